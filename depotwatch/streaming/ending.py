@@ -1,0 +1,37 @@
+"""Ending a watermarked stream, so that the rows it still holds come out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from depotwatch.operators.rows import union_all
+from depotwatch.streaming.job import StreamJob
+
+# A moment in the year 10001, in microseconds: later than any time that a message can state.
+_END_OF_TIME = 253_450_000_000_000_000
+
+
+class EndOfInput:
+    """A control stream whose only row moves the watermark past every reading.
+
+    Spark releases held rows when later ones arrive, and at the end of a replay none do.
+    """
+
+    def __init__(self, job: StreamJob) -> None:
+        self._folder = (job.folder / "end_of_input").create()
+
+    def attach(self, readings: DataFrame) -> DataFrame:
+        """``readings`` together with the control stream. Do this for every watermarked input."""
+        control = self._folder.spark.readStream.schema("gudang_id string, event_time timestamp")
+        return union_all([readings, control.parquet(self._folder.path)])
+
+    def detach(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those that the control row caused."""
+        return rows.where(F.unix_micros("event_time") < _END_OF_TIME)
+
+    def announce(self) -> None:
+        """Declare that the topics are complete. Whatever they get after the next batch is late."""
+        if not self._folder.names():
+            end = [F.lit("").alias("gudang_id"), F.timestamp_micros(F.lit(_END_OF_TIME)).alias("event_time")]
+            self._folder.spark.range(1, numPartitions=1).select(*end).write.mode("append").parquet(self._folder.path)
