@@ -1 +1,6 @@
 """Keeping the archive of readings and its summary tables."""
+
+from depotwatch.plans.archive.readings import history_merge, history_retention
+from depotwatch.plans.archive.summaries import daily_summary_upsert, hourly_climate
+
+__all__ = ["daily_summary_upsert", "history_merge", "history_retention", "hourly_climate"]

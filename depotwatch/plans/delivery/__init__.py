@@ -1 +1,21 @@
 """How messages travel: loss, volume, delay and what the watermark makes of it."""
+
+from depotwatch.plans.delivery.lateness import (
+    approx_delay_percentiles,
+    clock_offsets,
+    late_readings,
+    watermark_delay_sweep,
+    watermark_progress,
+)
+from depotwatch.plans.delivery.traffic import alert_batch_headers, offset_gaps, partition_throughput
+
+__all__ = [
+    "alert_batch_headers",
+    "approx_delay_percentiles",
+    "clock_offsets",
+    "late_readings",
+    "offset_gaps",
+    "partition_throughput",
+    "watermark_delay_sweep",
+    "watermark_progress",
+]

@@ -1 +1,5 @@
 """Alert limits that individual warehouses set in place of the defaults."""
+
+from depotwatch.plans.limits.changes import custom_limit_alerts, limit_periods
+
+__all__ = ["custom_limit_alerts", "limit_periods"]

@@ -50,7 +50,7 @@ def stream_window_status(
             ["gudang_id", "window_start"],
             folds,
             partition=utc_date("window_start").alias("event_day"),
-            derived=[F.when(has_both, status(settings)).alias("status")],
+            finish=lambda rows: rows.withColumn("status", F.when(has_both, status(settings))),
         )
         job.wait()
     return windows.read().where(F.col("status").isNotNull()).drop("event_day")
@@ -84,7 +84,7 @@ def stream_sustained_humidity(
             ["gudang_id", "window_start"],
             folds,
             partition=utc_date("window_start").alias("event_day"),
-            derived=[mean.alias("mean_kelembaban"), mostly_high.alias("warning")],
+            finish=lambda rows: rows.withColumns({"mean_kelembaban": mean, "warning": mostly_high}),
         )
         job.wait()
     return windows.read().where("warning").drop("sum_kelembaban", "warning", "event_day")

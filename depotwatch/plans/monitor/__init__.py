@@ -1 +1,31 @@
 """The monitor itself: alerts, the combined status, their reports, and replays that exercise it."""
+
+from depotwatch.plans.monitor.feeds import (
+    stream_combined_status,
+    stream_critical_publish,
+    stream_humidity_alerts,
+    stream_outer_status,
+    stream_temperature_alerts,
+)
+from depotwatch.plans.monitor.replays import (
+    monitor_fresh_start,
+    monitor_resume_after_stop,
+    stream_join_late_drop,
+    stream_progress_metrics,
+)
+from depotwatch.plans.monitor.reports import monitor_live_broker, monitor_table_reports, monitor_text_reports
+
+__all__ = [
+    "monitor_fresh_start",
+    "monitor_live_broker",
+    "monitor_resume_after_stop",
+    "monitor_table_reports",
+    "monitor_text_reports",
+    "stream_combined_status",
+    "stream_critical_publish",
+    "stream_humidity_alerts",
+    "stream_join_late_drop",
+    "stream_outer_status",
+    "stream_progress_metrics",
+    "stream_temperature_alerts",
+]

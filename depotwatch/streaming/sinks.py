@@ -29,7 +29,7 @@ def keep_totals(
     keys: Sequence[str],
     folds: Folds,
     partition: Column,
-    derived: Sequence[Column] = (),
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     then: Callable[[DataFrame], None] | None = None,
 ) -> Table:
     """Start keeping a table with one row of ``folds`` per key, upserted by every batch.
@@ -38,20 +38,23 @@ def keep_totals(
     that jumps a year ahead would make it drop everything; a state store without one would grow for
     ever. Here a reading of any age updates its row, and only the partitions it touches are rewritten.
 
-    ``partition`` and ``derived`` are named columns computed from the keys and folds. ``then`` is called
-    with the whole table after each batch.
+    ``partition`` is a named column computed from the keys, ``finish`` adds the columns that follow from
+    the folds, and ``then`` is called with the whole table after each batch.
     """
 
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*aggregates(again(folds))).select("*", *derived, partition)
+        return rows.groupBy(*keys).agg(*aggregates(again(folds))).select("*", partition)
+
+    def added(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return finish(summed(stored.select(*incoming.columns).union(incoming)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(summed(batch), lambda stored, incoming: summed(stored.unionByName(incoming)), batch_label(batch_id))
+        table.merge(summed(batch), added, batch_label(batch_id))
         if then:
             then(table.read())
 
     narrow = feed.rows.select(*keys, *inputs(folds))
-    schema = summed(narrow).schema
-    table = MergeTable(job.folder / feed.name, schema, schema.names[-1])
+    totals = summed(narrow)
+    table = MergeTable(job.folder / feed.name, finish(totals).schema, totals.columns[-1])
     job.each_batch(replace(feed, rows=narrow), upsert)
     return table
