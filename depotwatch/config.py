@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from datetime import timedelta
+from dataclasses import dataclass, is_dataclass, replace
+from datetime import UTC, datetime, timedelta
+from typing import Any
 
 
 @dataclass(frozen=True)
 class Sensor:
-    """One kind of sensor: where it reports, what its messages hold and when it alerts."""
+    """One kind of sensor: where it reports, what its messages hold and when it alerts.
+
+    ``busy_warehouses`` send more of these readings within seconds than one task can pair, so joins salt them.
+    """
 
     kind: str
     topic: str
@@ -19,6 +23,7 @@ class Sensor:
     unit: str
     title: str
     trigger: timedelta
+    busy_warehouses: tuple[str, ...] = ()
 
     @property
     def payload_schema(self) -> str:
@@ -74,10 +79,20 @@ SHORT_LABELS = replace(LONG_LABELS, critical="Bahaya tinggi! Barang berisiko rus
 class Settings:
     """What a deployment may change. Derive variants with :func:`dataclasses.replace`.
 
-    ``tolerance`` is how far apart two readings may be and still form a pair, and ``watermark_delay``
-    how long the live join waits for stragglers. The last two never change a result: ``stretch`` is the
-    most event time of one warehouse that an ordered scan hands to a single task, and ``shards`` is the
-    number of partitions of a table keyed by warehouse, which must stay the same for a stored table.
+    Attributes:
+        tolerance: How far apart two readings may be and still form a pair.
+        watermark_delay: How long the live join waits for stragglers.
+        status_trigger: How often the live combined status takes a batch.
+        upsert_trigger: The same for streams that upsert into a table of windows, where a batch costs
+            a rewrite of the partitions it touches.
+        slot_tolerances: The width of the join's time slots, in tolerances. Wider slots mean less
+            state, narrower ones fewer comparisons.
+        salts: Into how many parts the join splits a busy warehouse's readings of one slot.
+        stretch: The most event time of one warehouse that an ordered scan hands to a single task.
+            Zero lets it follow from the session's number of shuffle partitions.
+        shards: The number of partitions of a table keyed by warehouse. It must stay the same for a table.
+
+    The last four never change a result.
     """
 
     temperature: Sensor = TEMPERATURE
@@ -86,15 +101,18 @@ class Settings:
     tolerance: timedelta = timedelta(seconds=10)
     watermark_delay: timedelta = timedelta(seconds=10)
     status_trigger: timedelta = timedelta(seconds=8)
+    upsert_trigger: timedelta = timedelta(minutes=1)
     warning_topic: str = "peringatan-kritis-gudang"
-    stretch: timedelta = timedelta(minutes=10)
+    slot_tolerances: int = 4
+    salts: int = 16
+    stretch: timedelta = timedelta(0)
     shards: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.tolerance, self.watermark_delay) < timedelta(0):
-            raise ValueError("tolerance and watermark_delay must not be negative")
-        if self.stretch <= timedelta(0):
-            raise ValueError("stretch must be positive")
+        if min(self.tolerance, self.watermark_delay, self.stretch) < timedelta(0):
+            raise ValueError("tolerance, watermark_delay and stretch must not be negative")
+        if min(self.slot_tolerances, self.salts, self.shards) < 1:
+            raise ValueError("slot_tolerances, salts and shards must be at least 1")
 
     @property
     def sensors(self) -> tuple[Sensor, Sensor]:
@@ -111,3 +129,17 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+
+def overridden(current: Any, change: Any) -> Any:
+    """``current`` with a ``change`` read from TOML: tables name fields, spans are seconds and bare times are UTC."""
+    if is_dataclass(current):
+        if unknown := change.keys() - vars(current).keys():
+            raise ValueError(f"{type(current).__name__} has no field {min(unknown)}")
+        return replace(current, **{name: overridden(getattr(current, name), value) for name, value in change.items()})
+    if isinstance(current, timedelta):
+        return timedelta(seconds=change)
+    if isinstance(current, datetime):
+        moment = datetime.fromisoformat(str(change))
+        return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return tuple(change) if isinstance(change, list) else change

@@ -26,7 +26,7 @@ def micros(span: timedelta) -> int:
 def floor_multiple(number: Column | str, step: int) -> Column:
     """The greatest multiple of ``step`` that is at most ``number``, exact for negative and huge values."""
     number = F.col(number) if isinstance(number, str) else number
-    return number - F.pmod(number, F.lit(step))
+    return number - F.pmod(number, step)
 
 
 def floor_time(time: Column | str, span: timedelta) -> Column:
@@ -56,25 +56,22 @@ def utc_date(time: Column | str) -> Column:
 
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of the day, 0 to 23."""
-    return (F.pmod(F.unix_seconds(time), F.lit(86400)) / 3600).cast("int")
+    return (F.pmod(F.unix_seconds(time), 86400) / 3600).cast("int")
 
 
-def clock_text(time: Column | str, separator: str = " ") -> Column:
+def clock_text(time: Column | str) -> Column:
     """``time`` as ``yyyy-MM-dd HH:mm:ss`` in UTC, without its fraction.
 
-    ``date_format`` always goes through the session's zone, so the text is put together from parts.
+    ``date_format`` always goes through the session's zone, which a timestamp without a zone does not.
     """
-    second = F.pmod(F.unix_seconds(time), F.lit(86400))
-    parts = (second / 3600, second % 3600 / 60, second % 60)
-    digits = [F.lpad(part.cast("int").cast("string"), 2, "0") for part in parts]
-    return F.concat(utc_date(time).cast("string"), F.lit(separator), F.concat_ws(":", *digits))
+    return F.timestamp_add("SECOND", F.unix_seconds(time), F.expr("timestamp_ntz '1970-01-01'")).cast("string")
 
 
 def iso_text(time: Column | str) -> Column:
     """``time`` the way senders write it: ISO-8601 in UTC, no zone, and six decimals unless they are zero."""
-    fraction = F.pmod(F.unix_micros(time), F.lit(1_000_000))
+    fraction = F.pmod(F.unix_micros(time), 1_000_000)
     decimals = F.when(fraction > 0, F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))).otherwise("")
-    return F.concat(clock_text(time, "T"), decimals)
+    return F.concat(F.replace(clock_text(time), F.lit(" "), F.lit("T")), decimals)
 
 
 def parse_iso(text: Column) -> Column:

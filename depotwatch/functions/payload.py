@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from depotwatch.config import Sensor
 from depotwatch.functions.clock import iso_text, parse_iso
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def payload_text(payload: Column) -> Column:
     """The bytes of a message as text, or null if they are not UTF-8."""
@@ -19,14 +21,12 @@ def payload_text(payload: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object.
 
-    Spark's JSON functions stop after the first value and ignore what follows. Only a text with nothing
-    after its first value fits both as the last element of an array and as the one before the last.
+    Spark's JSON functions stop after the first value and ignore what follows. So the text is put into
+    an array, followed by a mark that it cannot hold itself, and that mark must be the second element.
     """
-
-    def elements(ending: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
-
-    return text.rlike(r"\A\s*\{") & (elements("]") == 1) & (elements(",0]") == 2)
+    mark = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT_JSON)
+    return text.rlike(r"\A\s*\{") & (F.get(elements, 1) == mark)
 
 
 def has_usual_layout(text: Column, sensor: Sensor) -> Column:
@@ -56,7 +56,7 @@ def parse_payload(text: Column, sensor: Sensor) -> Column:
     )
     # The one-element array gives the parsed object a name, so that three fields cost one parse.
     parsed = F.transform(
-        F.array(F.from_json(text, sensor.payload_schema, {"allowSingleQuotes": "false"})),
+        F.array(F.from_json(text, sensor.payload_schema, _STRICT_JSON)),
         lambda body: _reading(body["gudang_id"], body[sensor.field], parse_iso(body["timestamp"])),
     )[0]
     return F.when(has_usual_layout(text, sensor), cut).when(is_json_object(text), parsed)

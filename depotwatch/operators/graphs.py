@@ -59,7 +59,7 @@ def chain_from(starts: DataFrame, links: DataFrame, keys: Sequence[str], keep: K
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between two different nodes ``a`` and ``b``: each ``node`` and a member that stands for its ``component``.
+    """For edges between two different nodes ``a`` and ``b``: each ``node``, and as ``component`` one member.
 
     In every pass each node joins the neighbour with the lowest hash, and the edges between the groups
     that form make the next, smaller graph. A new hash per pass shrinks even a long path by a constant

@@ -15,9 +15,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from depotwatch.functions.clock import MINUTE, floor_multiple, micros
-
-SHORTEST_BLOCK = 2 * MINUTE
+from depotwatch.config import Settings
+from depotwatch.functions.clock import floor_multiple, micros
+from depotwatch.operators.series import time_stretch
 
 
 @dataclass(frozen=True)
@@ -25,18 +25,19 @@ class Nearby:
     """The rows with the same ``keys`` whose ``at`` (in microseconds) is at most ``reach`` away.
 
     Build columns with the other methods and evaluate them with :meth:`measure`. Count identical rows
-    beforehand, so that a block holds a bounded number of rows per instant.
+    beforehand, so that a block holds a bounded number of rows per instant. Blocks are as long as
+    ``stretch``, which by default follows from the session, but at least twice the reach.
     """
 
     keys: Sequence[str]
     reach: timedelta
+    stretch: timedelta | None = None
 
     def measure(self, rows: DataFrame, **columns: Column) -> DataFrame:
         """``rows`` with ``columns`` added, in one shuffle."""
         at, reach = F.col("at"), micros(self.reach)
-        width = max(2 * reach, micros(SHORTEST_BLOCK))
-        first, last = floor_multiple(at - reach, width), floor_multiple(at + reach, width)
-        blocks = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
+        width = max(2 * reach, micros(self.stretch) if self.stretch else time_stretch(rows.sparkSession))
+        blocks = F.sequence(floor_multiple(at - reach, width), at + reach, F.lit(width))
         measured = rows.withColumn("_block", F.explode(blocks)).withColumns(columns)
         return measured.where(F.col("_block") == floor_multiple(at, width)).drop("_block")
 
@@ -65,6 +66,11 @@ class Nearby:
         return F.when(F.abs(found["at"] - F.col("at")) <= micros(self.reach), found)
 
 
+def pairing_range(settings: Settings) -> Nearby:
+    """The rows of the same warehouse that are close enough in time to form a pair."""
+    return Nearby(["gudang_id"], settings.tolerance, settings.stretch)
+
+
 def with_trailing_least(rows: DataFrame, keys: Sequence[str], span: timedelta, name: str, value: Column) -> DataFrame:
     """Add as ``name`` the least ``value`` from ``span`` before each row (included) up to the row (excluded).
 

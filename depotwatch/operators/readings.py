@@ -1,17 +1,19 @@
 """From messages to readings, and the usual ways of narrowing readings down.
 
 A reading is a row of ``kind, gudang_id, reading, kafka_timestamp, event_time``. Everything here
-except the two aggregations at the end works on streams as well as tables.
+except the aggregations at the end works on streams as well as tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotwatch.config import Sensor
+from depotwatch.config import Sensor, Settings
 from depotwatch.functions.payload import parse_payload, payload_text
-from depotwatch.functions.status import is_alert, is_kind
+from depotwatch.functions.status import by_kind, is_alert, is_kind
 
 # The columns that identify one physical sensor.
 SENSOR = ("kind", "gudang_id")
@@ -22,26 +24,23 @@ def decode(messages: DataFrame, sensor: Sensor) -> DataFrame:
 
     No payload raises an error or loses its row; what cannot be read is null.
     """
+    texts = messages.withColumn("_text", payload_text(F.col("payload")))
+    parsed = texts.withColumn("_parsed", parse_payload(F.col("_text"), sensor))
     # Catalyst copies a projected expression into every filter that uses it, but not a generator's
     # output. Exploding a one-element array therefore keeps this at one parse per message.
-    body = F.explode_outer(F.array(parse_payload(F.col("_text"), sensor)))
-    parsed = messages.withColumn("_text", payload_text(F.col("payload"))).withColumn("_body", body)
-    return parsed.select(
-        F.lit(sensor.kind).alias("kind"),
-        *messages.columns,
-        "_body.*",
-        F.col("_body").isNotNull().alias("well_formed"),
+    return parsed.selectExpr("*", "explode_outer(array(_parsed)) as _body").select(
+        F.lit(sensor.kind).alias("kind"), *messages.columns, "_body.*", F.isnotnull("_body").alias("well_formed")
     )
 
 
 def located(readings: DataFrame) -> DataFrame:
     """The readings that say where and when they were taken. Their value may be null."""
-    return readings.where(F.col("gudang_id").isNotNull() & F.col("event_time").isNotNull())
+    return readings.where("gudang_id is not null and event_time is not null")
 
 
 def complete(readings: DataFrame) -> DataFrame:
     """The readings that have a warehouse, a time and a value."""
-    return located(readings).where(F.col("reading").isNotNull())
+    return located(readings).where("reading is not null")
 
 
 def plausible(readings: DataFrame, sensor: Sensor) -> DataFrame:
@@ -64,3 +63,12 @@ def instants(readings: DataFrame, *more_keys: Column | str, **figures: Column) -
     """Aggregate the readings of both kinds per ``gudang_id`` and instant ``at``, so that copies shrink to one row."""
     grouped = located(readings).groupBy("gudang_id", F.unix_micros("event_time").alias("at"), *more_keys)
     return grouped.agg(*[figure.alias(name) for name, figure in figures.items()])
+
+
+def arrival_bound(rows: DataFrame, extreme: Callable[[Column], Column], settings: Settings) -> Column:
+    """The ``extreme`` arrival in ``rows`` for the row's kind, in microseconds; null for a kind that has no rows.
+
+    Both values are computed at once and become constants of the plan.
+    """
+    bounds = dict(rows.groupBy("kind").agg(extreme(F.unix_micros("kafka_timestamp"))).collect())
+    return by_kind(settings, lambda sensor: F.lit(bounds.get(sensor.kind)).cast("bigint"))

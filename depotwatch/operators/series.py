@@ -11,22 +11,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depotwatch.config import Settings
-from depotwatch.functions.clock import floor_multiple, micros
+from depotwatch.functions.clock import HOUR, SECOND, WEEK, floor_multiple, micros
 from depotwatch.functions.folds import Folds, again, aggregates, highest, inputs
 from depotwatch.operators.rows import union_all
 
 
+def time_stretch(spark: SparkSession) -> int:
+    """A stretch, in microseconds, that cuts a week into at least as many pieces as there are shuffle partitions.
+
+    A warehouse with most of a week's rows then fills no task beyond its share, on a laptop (6 hours) as
+    on a cluster with 100,000 partitions (6 seconds).
+    """
+    fair = WEEK / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return micros(min(max(fair, SECOND), 6 * HOUR))
+
+
 @dataclass(frozen=True)
 class Series:
-    """Rows grouped by ``keys`` and ordered by the whole number ``position``, in stretches of ``stretch``."""
+    """Rows grouped by ``keys`` and ordered by the whole number ``position``, in stretches of ``stretch``.
+
+    Without a ``stretch``, the position is a time in microseconds and :func:`time_stretch` applies.
+    """
 
     keys: Sequence[str]
     position: str
-    stretch: int
+    stretch: int | None = None
 
     def running(self, events: DataFrame, totals: Folds, own: Folds | None = None, inclusive: bool = True) -> DataFrame:
         """One row per key and position, with ``totals`` over all events up to there.
@@ -117,7 +130,8 @@ class Series:
         return settled.union(heads).drop("_stretch", "_head", "_tail")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_stretch", floor_multiple(self.position, self.stretch))
+        stretch = self.stretch or time_stretch(rows.sparkSession)
+        return rows.withColumn("_stretch", floor_multiple(self.position, stretch))
 
     def _within_stretch(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_stretch").orderBy(F.asc_nulls_first(self.position))
@@ -125,7 +139,7 @@ class Series:
 
 def timeline(settings: Settings, *keys: str) -> Series:
     """The series of ``keys`` along ``at``, a time in microseconds."""
-    return Series(keys, "at", micros(settings.stretch))
+    return Series(keys, "at", micros(settings.stretch) if settings.stretch else None)
 
 
 def _over(folds: Folds, window: WindowSpec) -> dict[str, Column]:

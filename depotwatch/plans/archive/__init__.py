@@ -2,5 +2,13 @@
 
 from depotwatch.plans.archive.readings import history_merge, history_retention
 from depotwatch.plans.archive.summaries import daily_summary_upsert, hourly_climate
+from depotwatch.plans.archive.upkeep import archive_reconciliation, stream_archive_readings
 
-__all__ = ["daily_summary_upsert", "history_merge", "history_retention", "hourly_climate"]
+__all__ = [
+    "archive_reconciliation",
+    "daily_summary_upsert",
+    "history_merge",
+    "history_retention",
+    "hourly_climate",
+    "stream_archive_readings",
+]

@@ -83,5 +83,5 @@ def check_totals(readings: DataFrame, periods: DataFrame) -> None:
 
 def _winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     versions = stored.unionByName(incoming).groupBy("kind", "gudang_id", "event_time", "event_day")
-    winners = versions.agg(F.max(F.struct("kafka_timestamp", "reading")).alias("winner"), F.min("is_new").alias("is_new"))
-    return winners.select("*", "winner.*")
+    winner = F.max(F.struct("kafka_timestamp", "reading")).alias("winner")
+    return versions.agg(winner, F.min("is_new").alias("is_new")).select("*", "winner.*")

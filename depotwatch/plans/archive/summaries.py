@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULTS, Settings
 from depotwatch.functions.clock import HOUR, floor_time, utc_date
 from depotwatch.functions.folds import again, aggregates, highest, lowest, tally, total
-from depotwatch.functions.status import by_kind, is_high, is_kind
-from depotwatch.operators.readings import complete
+from depotwatch.functions.status import is_high, is_kind
+from depotwatch.operators.readings import arrival_bound, complete
 from depotwatch.sources.tables import history, topic_readings
 from depotwatch.storage.folders import job_folder
 from depotwatch.storage.tables import MergeTable, materialize, partition_values, store
@@ -48,7 +48,8 @@ def daily_summary_upsert(
 
     archived = history(spark, data_dir, settings)
     summary.merge(summarised(archived), added, label="history")
-    news = _arrived_after(topic_readings(spark, data_dir, settings), archived, settings)
+    is_later = F.unix_micros("kafka_timestamp") > arrival_bound(archived, F.max, settings)
+    news = topic_readings(spark, data_dir, settings).where(F.coalesce(is_later, F.lit(True)))
     increments = materialize(summarised(news.withColumn("arrival_day", utc_date("kafka_timestamp")), "arrival_day"))
     for day in partition_values(increments, "arrival_day"):
         summary.merge(increments.where(F.col("arrival_day") == day).drop("arrival_day"), added, label=f"arrivals-{day}")
@@ -76,11 +77,3 @@ def hourly_climate(
     """Write the hourly dashboard table of temperature, humidity and alerts for every warehouse."""
     hours = hourly_summary(history(spark, data_dir, settings), settings)
     return store(hours, job_folder(spark, out_dir, "hourly-climate") / "hourly_climate")
-
-
-def _arrived_after(readings: DataFrame, archived: DataFrame, settings: Settings) -> DataFrame:
-    """The readings that arrived later than all archived ones of their kind."""
-    arrival = F.unix_micros("kafka_timestamp")
-    ends = archived.agg(*[F.max(F.when(is_kind(sensor), arrival)).alias(sensor.kind) for sensor in settings.sensors])
-    last = ends.first()
-    return readings.where(F.coalesce(arrival > by_kind(settings, lambda sensor: last[sensor.kind]), F.lit(True)))

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
-from depotwatch.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_multiple, floor_time, micros, utc_date, week_start
+from depotwatch.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    floor_multiple,
+    floor_time,
+    micros,
+    utc_date,
+    week_start,
+)
 from depotwatch.functions.folds import highest, tally
 from depotwatch.functions.status import is_high
 from depotwatch.operators.readings import SENSOR, plausible, points
@@ -74,7 +84,8 @@ def mean_kinetic_temperature(spark: SparkSession, data_dir: str, *, settings: Se
     It is taken over hourly means, so that bursts of readings do not dominate.
     """
     readings = plausible(sensor_history(spark, data_dir, settings.temperature), settings.temperature)
-    hours = readings.groupBy("gudang_id", floor_time("event_time", HOUR).alias("hour")).agg(F.avg("reading").alias("mean"))
+    hour = floor_time("event_time", HOUR).alias("hour")
+    hours = readings.groupBy("gudang_id", hour).agg(F.avg("reading").alias("mean"))
     reaction_rate = F.exp(-ACTIVATION_IN_KELVIN / (F.col("mean") + ZERO_CELSIUS_IN_KELVIN))
     return hours.groupBy("gudang_id", utc_date(week_start("hour")).alias("week_start")).agg(
         F.count("*").alias("hours"),

@@ -47,7 +47,7 @@ def rolling_mean_alerts(
 def rapid_rise_alerts(
     spark: SparkSession, data_dir: str, *, rise: int = 5, span: timedelta = 5 * MINUTE, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Catch failing cooling early: a temperature that climbs by ``rise`` degrees within ``span``, even below the limit."""
+    """Catch failing cooling early: a climb of ``rise`` degrees within ``span``, even below the limit."""
     lowest_then_latest = F.struct("reading", (-F.col("at")).alias("recency"))
     curve = points(_temperatures(spark, data_dir, settings))
     based = with_trailing_least(curve, ["gudang_id"], span, "base", lowest_then_latest)

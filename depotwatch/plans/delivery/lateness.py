@@ -98,7 +98,7 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str, *, settings: Se
 
 
 def clock_offsets(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the warehouses whose clocks or links are off by more than the watermark allows, by their exact median delay."""
+    """Find the warehouses whose clocks or links are off by more than the watermark allows, by their median delay."""
     allowed, delay = micros(settings.watermark_delay), F.col("delay")
     readings = located(history(spark, data_dir, settings))
     delays = value_counts(readings, "gudang_id", micros_between("event_time", "kafka_timestamp").alias("delay"))
@@ -115,7 +115,7 @@ def clock_offsets(spark: SparkSession, data_dir: str, *, settings: Settings = DE
 
 
 def _fronts(readings: DataFrame, arrival: Column, settings: Settings, inclusive: bool) -> DataFrame:
-    """For each ``arrival`` (as ``at``), both topics' greatest event time so far, and the ``front`` once both have one."""
+    """For each ``arrival`` (as ``at``), both topics' greatest event time so far, and the ``front``, if any."""
     maxima = {
         "temperature_max": highest(F.when(is_kind(settings.temperature), F.col("event_time"))),
         "humidity_max": highest(F.when(is_kind(settings.humidity), F.col("event_time"))),

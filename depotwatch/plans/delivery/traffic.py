@@ -17,7 +17,7 @@ OFFSETS_PER_STRETCH = 1 << 16
 
 
 def offset_gaps(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the message loss that the monitor tolerates in silence: the ranges of offsets missing from each partition."""
+    """Show the message loss that the monitor tolerates in silence: the offsets missing from each partition."""
     partition = ("kind", "kafka_partition")
     messages = topic_messages(spark, data_dir, settings).select(*partition, "kafka_offset", "kafka_timestamp")
     neighbours = Series(partition, "kafka_offset", OFFSETS_PER_STRETCH).with_previous(messages)
@@ -50,7 +50,7 @@ def partition_throughput(spark: SparkSession, data_dir: str, *, settings: Settin
 
 def alert_batch_headers(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the numbered report batches that the alert triggers would have sent, leaving out the empty ones."""
-    slot_end = by_kind(settings, lambda sensor: shift_time(floor_time("kafka_timestamp", sensor.trigger), sensor.trigger))
+    slot_end = by_kind(settings, lambda one: shift_time(floor_time("kafka_timestamp", one.trigger), one.trigger))
     alerts = topic_readings(spark, data_dir, settings).where(is_high(settings))
     slots = alerts.groupBy("kind", F.unix_micros(slot_end).alias("at")).agg(F.count("*").alias("alerts"))
     numbered = Series(["kind"], "at", micros(DAY)).running(

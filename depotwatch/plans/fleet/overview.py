@@ -72,7 +72,8 @@ def region_alert_rollup(spark: SparkSession, data_dir: str, *, settings: Setting
         F.count(F.when(F.col("alerts") > 0, F.col("gudang_id"))).alias("alerting_warehouses"),
     )
     share = (F.col("alerts") / F.col("readings")).alias("alert_share")
-    return cube.fillna("all", dimensions).select("grain", *dimensions, "readings", "alerts", share, "alerting_warehouses")
+    report = cube.select("grain", *dimensions, "readings", "alerts", share, "alerting_warehouses")
+    return report.fillna("all", dimensions)
 
 
 def approx_alerting_warehouses(

@@ -33,5 +33,5 @@ def shared_cause_groups(
     regions = read_table(spark, data_dir, "warehouses").where(F.col("region_name").isNotNull())
     onsets = sessions(alerts, ["gudang_id"], quiet).join(regions, "gudang_id")
     minute = F.unix_micros(floor_time("started_at", MINUTE))
-    groups = overlap_groups(onsets.select("region_name", "gudang_id", minute).toDF("scope", "owner", "item"), min_shared)
-    return groups.select(F.col("owner").alias("gudang_id"), "group_id", "group_size", "links")
+    holdings = onsets.select("region_name", "gudang_id", minute).toDF("scope", "owner", "item")
+    return overlap_groups(holdings, min_shared).withColumnRenamed("owner", "gudang_id")

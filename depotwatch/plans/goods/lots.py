@@ -61,7 +61,8 @@ def lot_recall_trace(spark: SparkSession, data_dir: str, *, settings: Settings =
         with_next_moment.select("lot_id", "parent_lot_id", F.when(still_there, F.col("exposed_at")).alias("exposed_at"))
     )
     is_exposed = F.col("exposed_at").isNotNull()
-    traced = nearest_marked_ancestor(checked.select("lot_id", "parent_lot_id", is_exposed).toDF("node", "parent", "marked"))
+    lineage = checked.select("lot_id", "parent_lot_id", is_exposed).toDF("node", "parent", "marked")
+    traced = nearest_marked_ancestor(lineage)
     sources = checked.where(is_exposed).select(F.col("lot_id").alias("ancestor"), "exposed_at")
     return traced.join(sources, "ancestor").select(
         F.col("node").alias("lot_id"), F.col("ancestor").alias("source_lot_id"), F.col("hops").cast("int"), "exposed_at"

@@ -43,7 +43,12 @@ def rejection_reason(settings: Settings) -> Column:
 
 
 def quarantine_messages(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, live: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    live: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Validate both streams and set aside, with a reason, the messages that the monitor would lose or misread.
 
@@ -64,7 +69,8 @@ def quarantine_messages(
         checked = job.readings().withColumns(
             {"reason": rejection_reason(settings), "payload_bytes": F.coalesce(F.length("payload"), F.lit(0))}
         )
-        job.each_batch(Feed("validation", checked.withColumn("payload", F.when(is_rejected, F.col("payload")))), sort_out)
+        slimmed = checked.withColumn("payload", F.when(is_rejected, F.col("payload")))
+        job.each_batch(Feed("validation", slimmed), sort_out)
         job.wait()
     return quarantine.read().drop("payload", "batch_id")
 

@@ -18,7 +18,12 @@ _IDENTITY = ["kind", "gudang_id", "event_time", "reading"]
 
 
 def stream_dedup_readings(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, live: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    live: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Append each distinct reading of both streams to a table once, however often and however late it is resent.
 

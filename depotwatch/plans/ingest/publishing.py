@@ -20,7 +20,7 @@ FEWEST_FILES = 4
 
 
 def outgoing_messages(outbox: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One message per outbox record of a known kind, addressed to its sensor's topic, with ``record_id`` as a header."""
+    """One message per outbox record of a known kind, for its sensor's topic, with ``record_id`` as a header."""
     records = outbox.where(F.col("kind").isin([sensor.kind for sensor in settings.sensors])).distinct()
     return records.select(
         by_kind(settings, lambda sensor: sensor.topic).alias("topic"),
@@ -44,12 +44,12 @@ def publish_readings(
     stand_in = FolderTopics(job_folder(spark, out_dir, "publish") / "topics")
     (outlet or stand_in).publish(outgoing_messages(read_table(spark, data_dir, "reading_outbox"), settings))
     sent = stand_in.read().select(header("record_id", "bigint"), "topic", F.col("payload").cast("string"))
-    return union_all(
-        sent.where(F.col("topic") == sensor.topic).select(
-            "*", F.inline(F.array(F.from_json("payload", sensor.payload_schema))).alias("gudang_id", "reading", "time_text")
-        )
-        for sensor in settings.sensors
-    )
+
+    def read_back(sensor: Sensor) -> DataFrame:
+        fields = F.inline(F.array(F.from_json("payload", sensor.payload_schema)))
+        return sent.where(F.col("topic") == sensor.topic).select("*", fields.alias("gudang_id", "reading", "time_text"))
+
+    return union_all(map(read_back, settings.sensors))
 
 
 def export_json_lines(readings: DataFrame, sensor: Sensor, target: Folder) -> None:

@@ -75,12 +75,14 @@ def stream_alarm_hysteresis(
         points = union_all([arrived.withColumn("is_new", F.lit(True)), remembered])
         signalled = alarm_signals(points, streak, settings.temperature.limit - margin, settings)
         action = F.when(F.col("is_new"), F.col("signal")).otherwise(F.col("verdict"))
-        signals = keep(signalled.select(*SENSOR, "at", "reading", "is_new", action.alias("action")).dropna(subset="action"))
+        actions = signalled.select(*SENSOR, "at", "reading", "is_new", action.alias("action"))
+        signals = keep(actions.where("action is not null"))
         switches = series.with_previous(signals).where(
             F.col("is_new") & (F.col("action") != F.coalesce("previous.action", F.lit(CLEARED)))
         )
 
         states = signals.groupBy(*SENSOR).agg(F.max_by("action", "at").alias("state"))
+        # Spark applies the limit on this rank before the shuffle, so no task gets all of a warehouse's points.
         recency = F.row_number().over(Window.partitionBy(*SENSOR).orderBy(F.desc("at")))
         newest = points.withColumn("recency", recency).where(F.col("recency") <= streak)
         verdict = F.when(F.col("recency") == 1, F.coalesce("state", F.lit(CLEARED)))

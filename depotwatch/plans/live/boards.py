@@ -54,7 +54,9 @@ def stream_current_status_upsert(
     believable = micros_between("kafka_timestamp", "event_time") <= micros(max_clock_lead)
     with stream_job(spark, "current-status", source, out_dir, settings, live) as job:
         feed = Feed("current_status", complete(job.readings()).where(believable), settings.status_trigger)
-        board = keep_totals(job, feed, ["gudang_id"], latest, shard(settings.shards), lambda rows: rows.select("*", *shown))
+        board = keep_totals(
+            job, feed, ["gudang_id"], latest, shard(settings.shards), finish=lambda rows: rows.select("*", *shown)
+        )
         job.wait()
     return board.read().drop(*latest, "shard")
 

@@ -46,7 +46,7 @@ def stream_window_status(
         readings = complete(job.readings()).withColumn("window_start", floor_time("event_time", window))
         windows = keep_totals(
             job,
-            Feed("window_status", readings, settings.status_trigger),
+            Feed("window_status", readings, settings.upsert_trigger),
             ["gudang_id", "window_start"],
             folds,
             partition=utc_date("window_start").alias("event_day"),
@@ -80,7 +80,7 @@ def stream_sustained_humidity(
         readings = complete(job.readings(sensor)).withColumn("window_start", sliding["start"])
         windows = keep_totals(
             job,
-            Feed("sustained_humidity", readings, sensor.trigger),
+            Feed("sustained_humidity", readings, settings.upsert_trigger),
             ["gudang_id", "window_start"],
             folds,
             partition=utc_date("window_start").alias("event_day"),
@@ -129,6 +129,6 @@ def stream_alert_sessions(
 
     with job:
         alerts = complete(job.readings()).where(is_high(settings)).select("kind", "gudang_id", "event_time")
-        job.each_batch(Feed("tickets", alerts, settings.status_trigger), upsert)
+        job.each_batch(Feed("tickets", alerts, settings.upsert_trigger), upsert)
         job.wait()
     return tickets.read().drop("ended_on")

@@ -25,7 +25,13 @@ FLEET_WEIGHT = 5
 LEAST_VARIANCE = 1 / 12
 
 _WINDOW = ["gudang_id", "window_start"]
-_MOMENTS = {"x": "suhu", "y": "kelembaban", "xx": "suhu * suhu", "yy": "kelembaban * kelembaban", "xy": "suhu * kelembaban"}
+_MOMENTS = {
+    "x": "suhu",
+    "y": "kelembaban",
+    "xx": "suhu * suhu",
+    "yy": "kelembaban * kelembaban",
+    "xy": "suhu * kelembaban",
+}
 
 
 def learned_anomaly_scores(
@@ -60,7 +66,7 @@ def learned_anomaly_scores(
         return scores.withColumn("anomalous", F.col("score") > math.sqrt(-2 * math.log(rarity)))
 
     with job:
-        feed = Feed("scores", windowed(job.readings()), settings.status_trigger)
+        feed = Feed("scores", windowed(job.readings()), settings.upsert_trigger)
         table = keep_totals(job, feed, _WINDOW, sums, utc_date("window_start").alias("event_day"), finish=scored)
         job.wait()
     result = table.read().where(F.col("score").isNotNull())
@@ -72,7 +78,8 @@ def learn_patterns(windows: DataFrame) -> tuple[DataFrame, dict[str, float | Non
     sums = [F.sum(F.expr(term)).alias(name) for name, term in _MOMENTS.items()]
     sites = materialize(windows.groupBy("gudang_id").agg(F.count("*").alias("windows"), *sums))
     fleet = sites.agg(*[(F.sum(name) / F.sum("windows")).alias(name) for name in _MOMENTS]).first().asDict()
-    blended = {name: (F.col(name) + FLEET_WEIGHT * F.lit(fleet[name])) / (F.col("windows") + FLEET_WEIGHT) for name in fleet}
+    weight = F.col("windows") + FLEET_WEIGHT
+    blended = {name: (F.col(name) + FLEET_WEIGHT * F.lit(mean)) / weight for name, mean in fleet.items()}
     return sites.withColumns(blended), fleet
 
 

@@ -61,7 +61,8 @@ def damage_risk_model(
     folder = job_folder(spark, out_dir, "damage-risk")
     lots = read_table(spark, data_dir, "stock_lots").where(F.col("stored_until") < score_until)
     labels = read_table(spark, data_dir, "lot_inspections").groupBy("lot_id").agg(F.bool_or("damaged").alias("damaged"))
-    described = materialize(stay_features(lots, history(spark, data_dir, settings), settings).join(labels, "lot_id", "left"))
+    stays = stay_features(lots, history(spark, data_dir, settings), settings)
+    described = materialize(stays.join(labels, "lot_id", "left"))
     is_past = F.col("stored_until") < train_until
     examples = described.where(is_past & F.col("damaged").isNotNull())
     risks = with_risk(examples, described.where(~is_past), "damaged", folder)

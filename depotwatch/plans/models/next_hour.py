@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULTS, Sensor, Settings
 from depotwatch.functions.clock import HOUR, floor_time, shift_time, utc_hour
 from depotwatch.operators.readings import plausible
-from depotwatch.plans.models.training import feature_vector, fit_and_save, report_quality, report_risk_quality, with_risk
+from depotwatch.plans.models.training import (
+    feature_vector,
+    fit_and_save,
+    report_quality,
+    report_risk_quality,
+    with_risk,
+)
 from depotwatch.sources.tables import sensor_history
 from depotwatch.storage.folders import job_folder
 from depotwatch.storage.tables import materialize, store
@@ -93,7 +99,8 @@ def temperature_forecast(
         examples = examples.withColumn("label", F.col("actual_suhu") - F.col("previous_suhu"))
         changes = fit_and_save(LinearRegression(solver="normal", regParam=0.01), examples, folder).transform(cases)
     predicted = (F.col("previous_suhu") + F.col("prediction")).alias("predicted_suhu")
-    scores = store(changes.select("gudang_id", "hour_start", "previous_suhu", "actual_suhu", predicted), folder / "scores")
+    forecasts = changes.select("gudang_id", "hour_start", "previous_suhu", "actual_suhu", predicted)
+    scores = store(forecasts, folder / "scores")
 
     def error(forecast: str) -> Column:
         return F.sqrt(F.avg((F.col(forecast) - F.col("actual_suhu")) ** 2))

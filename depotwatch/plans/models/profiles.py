@@ -74,7 +74,8 @@ def climate_profile_clusters(
 def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    fits = (KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(profiles) for seed in range(starts))
+    k_means = KMeans(k=clusters, maxIter=50, predictionCol="cluster_id")
+    fits = (k_means.setSeed(seed).fit(profiles) for seed in range(starts))
     return min(fits, key=lambda model: model.summary.trainingCost).transform(profiles)
 
 

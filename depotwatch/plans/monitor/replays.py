@@ -18,10 +18,10 @@ from depotwatch.sources.tables import topic_messages, topic_readings
 from depotwatch.sources.topics import TableTopics
 from depotwatch.storage.folders import Folder, job_folder
 from depotwatch.storage.tables import Table
-from depotwatch.streaming.health import HealthLog
+from depotwatch.streaming.health import HealthLog, countable
 from depotwatch.streaming.job import Feed, StreamJob
 from depotwatch.streaming.monitor import monitor_feeds, read_all
-from depotwatch.streaming.tuning import session_options
+from depotwatch.streaming.tuning import NO_IDLE_BATCHES, session_options
 
 HANDOVER = datetime(2024, 3, 5, 12, tzinfo=UTC)
 
@@ -45,7 +45,7 @@ def stream_join_late_drop(
     def pairs(job: StreamJob) -> list[Feed]:
         short_names = {"kafka_partition": "partition", "kafka_offset": "offset"}
         temperature, humidity = (job.readings(sensor).withColumnsRenamed(short_names) for sensor in settings.sensors)
-        paired = pair_readings(temperature, humidity, settings, carry=list(short_names.values()))
+        paired = pair_readings(temperature, humidity, job.join_settings, carry=list(short_names.values()))
         rows = paired.select("t_partition", "t_offset", "h_partition", "h_offset", *_FEED_COLUMNS)
         return [Feed("pairs", rows, joined=True)]
 
@@ -55,7 +55,12 @@ def stream_join_late_drop(
 
 
 def stream_progress_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slot: timedelta = DAY, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    slot: timedelta = DAY,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Write the health table of the three feeds: per batch, its rows, rate, duration, watermark, state and late drops.
 
@@ -81,7 +86,7 @@ def monitor_resume_after_stop(
     messages = topic_readings(spark, data_dir, settings)
     run_of_message = F.when(F.col("event_time") >= stop_at, 2).otherwise(1)
     for run_no in (1, 2):
-        topics = FolderTopics(folder / "topics", replay_of=TableTopics(spark, data_dir))
+        topics = FolderTopics(folder / "topics", recording=TableTopics(spark, data_dir))
         topics.deliver(messages.where(run_of_message == run_no), f"run{run_no}")
         with StreamJob(folder, topics, settings) as job:
             feeds = [replace(feed, rows=feed.rows.withColumn("run_no", F.lit(run_no))) for feed in monitor_feeds(job)]
@@ -105,10 +110,10 @@ def monitor_fresh_start(
     folder = job_folder(spark, out_dir, "fresh-start").fresh("start")
     messages = topic_messages(spark, data_dir, settings)
     is_backlog = F.col("kafka_timestamp") < start_at
-    topics = FolderTopics(folder / "topics", "latest", replay_of=TableTopics(spark, data_dir))
+    topics = FolderTopics(folder / "topics", "latest", recording=TableTopics(spark, data_dir))
     topics.deliver(messages.where(is_backlog), "backlog")
-    with StreamJob(folder, topics, settings, live=True) as job:
-        tables = {feed.name: job.append(replace(feed, every=None)) for feed in monitor_feeds(job)}
+    with _replay_job(folder, topics, settings) as job:
+        tables = _start_and_settle(job, monitor_feeds(job))
         topics.deliver(messages.where(~is_backlog), "news")
         job.catch_up()
     return read_all(tables, "feed").select("feed", *_FEED_COLUMNS)
@@ -119,16 +124,29 @@ def _replay_by_arrival(
 ) -> tuple[dict[str, Table], DataFrame]:
     """Give the feeds one batch per non-empty slot of arrival time. Returns their tables and the health table."""
     spark = folder.spark
-    topics = FolderTopics(folder / "topics", replay_of=TableTopics(spark, data_dir))
+    topics = FolderTopics(folder / "topics", recording=TableTopics(spark, data_dir))
     turn = F.unix_micros(floor_time("kafka_timestamp", slot))
     # The next slot follows at once and releases old readings, so Spark need not run empty batches to do that.
     with (
-        session_options(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}),
-        StreamJob(folder, topics, settings, live=True) as job,
+        session_options(spark, NO_IDLE_BATCHES),
+        _replay_job(folder, topics, countable(settings)) as job,
         HealthLog(job) as health,
     ):
-        tables = {feed.name: job.append(replace(feed, every=None)) for feed in feeds(job)}
+        tables = _start_and_settle(job, feeds(job))
         for _ in topics.deliver_in_turn(topic_messages(spark, data_dir, settings), turn):
             job.catch_up()
             health.poll()
     return tables, health.table.read()
+
+
+def _replay_job(folder: Folder, topics: FolderTopics, settings: Settings) -> StreamJob:
+    """A job whose streams keep running, unless they could then see half a delivery, as on an object store."""
+    return StreamJob(folder, topics, settings, live=folder.moves_atomically())
+
+
+def _start_and_settle(job: StreamJob, feeds: list[Feed]) -> dict[str, Table]:
+    """Start appending the feeds as soon as data arrives, and return when they are ready for a delivery."""
+    tables = {feed.name: job.append(replace(feed, every=None)) for feed in feeds}
+    if not job.live:
+        job.wait()
+    return tables

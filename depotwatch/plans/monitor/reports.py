@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotwatch.config import DEFAULTS, SHORT_LABELS, Settings
 from depotwatch.operators.reports import table_layouts, text_layouts
-from depotwatch.sources.broker import BrokerTopics
 from depotwatch.sources.folder import FolderTopics
 from depotwatch.sources.tables import topic_messages
-from depotwatch.sources.topics import TableTopics
+from depotwatch.sources.topics import TableTopics, Topics
 from depotwatch.storage.folders import job_folder
 from depotwatch.storage.tables import Table
-from depotwatch.streaming.health import HealthLog
+from depotwatch.streaming.health import HealthLog, countable
 from depotwatch.streaming.job import Source, StreamJob, stream_job
 from depotwatch.streaming.monitor import Echo, monitor_feeds, read_all, start_report
 
@@ -69,27 +67,26 @@ def monitor_live_broker(
     data_dir: str | None = None,
     out_dir: str | None = None,
     *,
-    brokers: Sequence[str] = (),
+    topics: Topics | None = None,
     echo: Echo | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run the text monitor as in production: from the latest offsets, on wall-clock triggers, with a health table.
 
-    Against ``brokers`` it runs until it is stopped. Without any it is a dress rehearsal: the monitor
-    subscribes to an empty folder, the stored topics are delivered to it, and it stops once it has
-    reported them.
+    Against ``topics``, usually :class:`~depotwatch.sources.broker.BrokerTopics`, it runs until it is
+    stopped. Without any it is a dress rehearsal: the monitor subscribes to an empty folder, the stored
+    topics of ``data_dir`` are delivered to it, and it stops once it has reported them.
     """
+    if not (topics or data_dir):
+        raise ValueError("the live monitor needs topics to subscribe to, or stored ones to rehearse with")
     folder = job_folder(spark, out_dir, "live-monitor")
-    if brokers:
-        topics = BrokerTopics(spark, brokers)
-    else:
-        topics = FolderTopics(folder / "topics", "latest", replay_of=TableTopics(spark, data_dir))
-    with StreamJob(folder, topics, settings, live=True) as job, HealthLog(job) as health:
+    source = topics or FolderTopics(folder / "topics", "latest", recording=TableTopics(spark, data_dir))
+    with StreamJob(folder, source, countable(settings), live=True) as job, HealthLog(job) as health:
         reports = _start_text_reports(job, echo)
-        if brokers:
+        if topics:
             job.wait(meanwhile=health.poll)
         else:
-            topics.deliver(topic_messages(spark, data_dir, settings), "rehearsal")
+            source.deliver(topic_messages(spark, data_dir, settings), "rehearsal")
             job.catch_up()
     return read_all(reports, "report").select("report", "batch_id", "title", "written_at", "line_no", "line")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULTS, Settings
 from depotwatch.functions.clock import utc_date
 from depotwatch.functions.status import in_range, is_alert, is_kind
-from depotwatch.operators.nearby import Nearby
+from depotwatch.operators.nearby import pairing_range
 from depotwatch.operators.readings import instants
 from depotwatch.sources.tables import history
 
@@ -25,7 +25,7 @@ def status_daily_counts(spark: SparkSession, data_dir: str, *, settings: Setting
         humidities=F.count_if(is_kind(humidity)),
         damp=F.count_if(is_alert(humidity)),
     )
-    near = Nearby(["gudang_id"], settings.tolerance)
+    near = pairing_range(settings)
     measured = near.measure(counted, partners=near.total("humidities"), damp_partners=near.total("damp"))
     days = (
         measured.where("temperatures > 0 and partners > 0")
@@ -42,10 +42,10 @@ def status_daily_counts(spark: SparkSession, data_dir: str, *, settings: Setting
 
 
 def pair_moments(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per warehouse, exact sums over its pairs of 1 (``n``), temperature ``x``, humidity ``y``, ``xx``, ``yy``, ``xy``."""
+    """Per warehouse, exact sums over its ``n`` pairs of temperature ``x``, humidity ``y`` and their products."""
     x, y = (F.when(is_kind(sensor), F.col("reading").cast("bigint")) for sensor in settings.sensors)
     sums = instants(readings, xs=F.count(x), x=F.sum(x), xx=F.sum(x * x), ys=F.count(y), y=F.sum(y), yy=F.sum(y * y))
-    near = Nearby(["gudang_id"], settings.tolerance)
+    near = pairing_range(settings)
     measured = near.measure(sums, **{name: near.total(name) for name in ("ys", "y", "yy")}).where("xs > 0 and ys > 0")
     factors = {"n": "xs ys", "x": "x ys", "xx": "xx ys", "y": "xs y", "yy": "xs yy", "xy": "x y"}
 

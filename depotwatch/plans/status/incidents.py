@@ -11,7 +11,7 @@ from depotwatch.config import DEFAULTS, Settings
 from depotwatch.functions.clock import MINUTE, floor_time, utc_date
 from depotwatch.functions.folds import highest, total
 from depotwatch.functions.status import is_high, is_kind, status_of
-from depotwatch.operators.nearby import Nearby
+from depotwatch.operators.nearby import pairing_range
 from depotwatch.operators.readings import complete, instants
 from depotwatch.operators.series import timeline
 from depotwatch.operators.sessions import sessions
@@ -33,7 +33,7 @@ def critical_moments(readings: DataFrame, settings: Settings = DEFAULTS) -> Data
         damp=F.count(kelembaban),
         kelembaban=F.max(kelembaban),
     )
-    near = Nearby(["gudang_id"], settings.tolerance)
+    near = pairing_range(settings)
     measured = near.measure(
         highs, damp_partners=near.total("damp"), hot_partner=near.latest(F.col("suhu"), ahead=settings.tolerance)
     )

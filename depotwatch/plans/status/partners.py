@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
 from depotwatch.functions.status import is_high, is_kind, status
-from depotwatch.operators.nearby import Nearby
+from depotwatch.operators.nearby import pairing_range
 from depotwatch.operators.readings import complete, instants
 from depotwatch.operators.rows import repeat_rows
 from depotwatch.sources.tables import history
@@ -17,7 +17,7 @@ def unpaired_readings(spark: SparkSession, data_dir: str, *, settings: Settings
     """List the readings that never reach the combined status, and why: no warehouse, no time or no partner."""
     readings = history(spark, data_dir, settings).select("kind", "gudang_id", "reading", "event_time")
     is_temperature = is_kind(settings.temperature)
-    near = Nearby(["gudang_id"], settings.tolerance)
+    near = pairing_range(settings)
     measured = near.measure(
         instants(readings, "kind", "reading", copies=F.count("*")),
         temperatures=near.total(is_temperature.cast("int")),
@@ -43,7 +43,7 @@ def nearest_humidity(spark: SparkSession, data_dir: str, *, settings: Settings =
     suhu, kelembaban = (F.when(is_kind(sensor), F.col("reading")) for sensor in settings.sensors)
     readings = complete(history(spark, data_dir, settings))
     counted = instants(readings, suhu.alias("suhu"), copies=F.count(suhu), wettest=F.max(kelembaban))
-    near = Nearby(["gudang_id"], settings.tolerance)
+    near = pairing_range(settings)
     measured = near.measure(counted, before=near.latest(F.col("wettest")), after=near.soonest(F.col("wettest")))
     after_is_nearer = F.col("after.at") - F.col("at") < F.col("at") - F.col("before.at")
     partner = F.when(F.col("before").isNull() | after_is_nearer, F.col("after")).otherwise(F.col("before"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULTS, Settings
 from depotwatch.functions.clock import SECOND
 from depotwatch.functions.status import is_alert, is_kind
-from depotwatch.operators.nearby import Nearby
+from depotwatch.operators.nearby import Nearby, pairing_range
 from depotwatch.operators.readings import instants
 from depotwatch.sources.tables import history
 
@@ -35,7 +35,7 @@ def tolerance_sweep(
         humidities=F.count_if(is_kind(humidity)),
         damp=F.count_if(is_alert(humidity)),
     )
-    near = Nearby(["gudang_id"], max(tolerance_seconds) * SECOND)
+    near = Nearby(["gudang_id"], max(tolerance_seconds) * SECOND, settings.stretch)
     around = {
         f"{name}_{seconds}": near.total(name, within=seconds * SECOND)
         for seconds in tolerance_seconds
@@ -93,7 +93,7 @@ def _critical_by_limits(
     columns = {f"above_{i}": limit for i, limit in enumerate(humidity_limits)}
     suhu, kelembaban = F.col("suhu"), F.col("kelembaban")
     relevant = readings.where((suhu > min(temperature_limits)) | (kelembaban > min(humidity_limits)))
-    near = Nearby(["gudang_id"], settings.tolerance)
+    near = pairing_range(settings)
     measured = near.measure(
         instants(relevant, "suhu", "kelembaban", copies=F.count("*")),
         **{name: near.total(F.when(kelembaban > limit, F.col("copies"))) for name, limit in columns.items()},
@@ -110,4 +110,5 @@ def _critical_by_limits(
         )
         for name, limit in columns.items()
     ]
-    return by_warehouse.groupBy("suhu_limit").agg(F.array(*cells).alias("cells")).select("suhu_limit", F.inline("cells"))
+    by_limit = by_warehouse.groupBy("suhu_limit").agg(F.array(*cells).alias("cells"))
+    return by_limit.select("suhu_limit", F.inline("cells"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from depotwatch.config import DEFAULTS, Sensor, Settings
 from depotwatch.operators.readings import decode
@@ -32,8 +33,9 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """One stored table."""
-    return spark.read.schema(schema or SCHEMAS[name]).parquet(table_location(spark, data_dir, name).path)
+    """The declared columns of one stored table, however it is partitioned."""
+    declared = StructType.fromDDL(schema or SCHEMAS[name])
+    return spark.read.schema(declared).parquet(table_location(spark, data_dir, name).path).selectExpr(*declared.names)
 
 
 def sensor_history(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from depotwatch.config import Sensor
-from depotwatch.sources.tables import MESSAGE_SCHEMA, table_location
+from depotwatch.sources.tables import MESSAGE_SCHEMA, sensor_messages, table_location
 from depotwatch.storage.folders import Folder
 
 
 class Topics(Protocol):
     """A place to read sensor messages from."""
 
+    @property
+    def recording(self) -> TableTopics | None:
+        """The stored topics that hold all that the streams will ever deliver, if there are such. Joins plan by them."""
+
     def subscribe(self, sensor: Sensor) -> DataFrame:
         """The sensor's messages as a stream of ``kafka_partition, kafka_offset, kafka_timestamp, payload``."""
 
-    def volume(self, sensor: Sensor) -> int | None:
-        """About how many bytes the stream will ever deliver, or None if there is no telling."""
-
 
 class Outlet(Protocol):
     """A place to send messages to. They are rows of ``topic``, ``payload`` (text) and optionally ``headers``."""
@@ -46,6 +47,10 @@ class TableTopics:
     data_dir: str
     files_per_batch: int | None = None
 
+    @property
+    def recording(self) -> TableTopics:
+        return self
+
     def subscribe(self, sensor: Sensor) -> DataFrame:
         table = self._table(sensor)
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
@@ -54,7 +59,12 @@ class TableTopics:
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
         return reader.parquet(table.path.removesuffix("parquet") + "{parquet}" if table.is_file() else table.path)
 
+    def read(self, sensor: Sensor) -> DataFrame:
+        """The sensor's messages as a table."""
+        return sensor_messages(self.spark, self.data_dir, sensor)
+
     def volume(self, sensor: Sensor) -> int:
+        """The bytes that the sensor's messages take up."""
         return self._table(sensor).size()
 
     def _table(self, sensor: Sensor) -> Folder:
@@ -69,6 +79,7 @@ class JsonLinesTopics:
     """
 
     folder: Folder
+    recording = None
 
     def subscribe(self, sensor: Sensor) -> DataFrame:
         lines = self.folder.spark.readStream.text((self.folder / sensor.topic).path)
@@ -78,6 +89,3 @@ class JsonLinesTopics:
             F.col("_metadata.file_modification_time").alias("kafka_timestamp"),
             F.col("value").cast("binary").alias("payload"),
         )
-
-    def volume(self, sensor: Sensor) -> int:
-        return (self.folder / sensor.topic).size()

@@ -6,13 +6,15 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
+_SCHEMES_WITH_REAL_FOLDERS = ("file", "hdfs", "viewfs")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -27,7 +29,7 @@ class Folder:
     @property
     def parent(self) -> Folder:
         """The folder that holds this one."""
-        files, path = self._open()
+        files, path = self._hadoop
         return Folder(self.spark, files.makeQualified(path).getParent().toString())
 
     def fresh(self, prefix: str) -> Folder:
@@ -36,39 +38,57 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
-        files, path = self._open()
+        files, path = self._hadoop
         return files.exists(path)
 
     def is_file(self) -> bool:
         """Whether the path is a single file."""
-        files, path = self._open()
+        files, path = self._hadoop
         return files.isFile(path)
 
     def is_mounted(self) -> bool:
         """Whether the path is on an ordinary mounted disk, as opposed to HDFS or an object store."""
-        return self._open()[0].getUri().getScheme() == "file"
+        return self._hadoop[0].getUri().getScheme() == "file"
+
+    def moves_atomically(self) -> bool:
+        """Whether a moved folder appears all at once. Object stores move it file by file."""
+        return self._hadoop[0].getUri().getScheme() in _SCHEMES_WITH_REAL_FOLDERS
 
     def names(self) -> list[str]:
         """The names of the children, sorted; none if the folder is missing."""
-        files, path = self._open()
+        files, path = self._hadoop
         return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
 
     def size(self) -> int:
         """The bytes stored at and below this path."""
-        files, path = self._open()
+        files, path = self._hadoop
         return files.getContentSummary(path).getLength() if files.exists(path) else 0
 
     def create(self) -> Folder:
         """Make the folder, with its parents, unless it exists."""
-        files, path = self._open()
+        files, path = self._hadoop
         if not files.mkdirs(path):
             raise OSError(f"cannot create {self.path}")
         return self
 
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        files, path = self._hadoop
+        with closing(files.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Make a small file at this path, which must not exist. A crash leaves no half-written one."""
+        draft = self.parent.fresh("_draft")
+        files, path = draft._hadoop
+        with closing(files.create(path)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
+
     def move_to(self, target: Folder) -> None:
-        """Rename the folder in one step. ``target`` must not exist."""
-        files, path = self._open()
-        if target.exists() or not files.rename(path, target._open()[1]):
+        """Rename the folder. ``target`` must not exist."""
+        files, path = self._hadoop
+        if target.exists() or not files.rename(path, target._hadoop[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     @contextmanager
@@ -76,11 +96,12 @@ class Folder:
         """A fresh child that is removed when the block succeeds, and kept for recovery when it fails."""
         child = self.fresh(prefix)
         yield child
-        files, path = child._open()
+        files, path = child._hadoop
         files.delete(path, True)
 
-    def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @functools.cached_property
+    def _hadoop(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from depotwatch.operators.pairing import ROWS_PER_READING
+from depotwatch.config import Settings
+from depotwatch.operators.pairing import rows_per_reading
 from depotwatch.storage.tables import Table
 from depotwatch.streaming.job import StreamJob
 
@@ -19,8 +21,17 @@ HEALTH_SCHEMA = (
 WRITE_EVERY_SECONDS = 60
 
 
+def countable(settings: Settings) -> Settings:
+    """``settings`` with the narrowest slots, where every reading makes exactly two rows of a join's state."""
+    return replace(settings, slot_tolerances=1)
+
+
 class HealthLog:
-    """Copies Spark's progress reports, of which it keeps only the latest, into the job's ``health`` table."""
+    """Copies Spark's progress reports, of which it keeps only the latest, into the job's ``health`` table.
+
+    Spark counts state rows. They convert to readings exactly if the job's settings are :func:`countable`,
+    except that the partners of a salted warehouse count once per salt.
+    """
 
     def __init__(self, job: StreamJob) -> None:
         self._job = job
@@ -42,7 +53,7 @@ class HealthLog:
             for progress in query.recentProgress:
                 if "addBatch" in progress.durationMs and progress.batchId > self._last_batch.get(name, -1):
                     self._last_batch[name] = progress.batchId
-                    self._unwritten.append(_figures(name, progress))
+                    self._unwritten.append(_figures(name, progress, rows_per_reading(self._job.join_settings)))
         if time.monotonic() - self._written_at >= WRITE_EVERY_SECONDS:
             self._write()
 
@@ -54,7 +65,7 @@ class HealthLog:
         self._unwritten, self._written_at = [], time.monotonic()
 
 
-def _figures(stream: str, progress: StreamingQueryProgress) -> dict:
+def _figures(stream: str, progress: StreamingQueryProgress, copies: float) -> dict:
     joins = progress.stateOperators
     return {
         "stream": stream,
@@ -64,7 +75,7 @@ def _figures(stream: str, progress: StreamingQueryProgress) -> dict:
         "rows_per_second": float(progress.processedRowsPerSecond),
         "duration_ms": progress.batchDuration,
         "watermark": progress.eventTime.get("watermark"),
-        "held_readings": sum(join.numRowsTotal for join in joins) // ROWS_PER_READING,
-        "released_readings": sum(join.numRowsRemoved for join in joins) // ROWS_PER_READING,
-        "late_readings": sum(join.numRowsDroppedByWatermark for join in joins) // ROWS_PER_READING,
+        "held_readings": round(sum(join.numRowsTotal for join in joins) / copies),
+        "released_readings": round(sum(join.numRowsRemoved for join in joins) / copies),
+        "late_readings": round(sum(join.numRowsDroppedByWatermark for join in joins) / copies),
     }

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from depotwatch.operators.rows import union_all
 from depotwatch.sources.topics import TableTopics, Topics
 from depotwatch.storage.folders import Folder, job_folder
 from depotwatch.storage.tables import Table
-from depotwatch.streaming.tuning import checkpoint_options, session_options, state_options
+from depotwatch.streaming.layout import fixed_layout
+from depotwatch.streaming.tuning import NO_IDLE_BATCHES, checkpoint_options, session_options, state_options
 
 Source = Topics | str
 
@@ -29,13 +31,15 @@ class Feed:
     """A named stream of rows.
 
     Live, it takes a batch ``every`` so often, or else as soon as data arrives. A ``joined`` feed
-    matches two streams, and so keeps readings in Spark's state store.
+    matches two streams, and so keeps readings in Spark's state store. If it ``holds_back`` rows until
+    the watermark has passed them, it needs one more batch after its last input.
     """
 
     name: str
     rows: DataFrame
     every: timedelta | None = None
     joined: bool = False
+    holds_back: bool = False
 
 
 class StreamJob:
@@ -52,6 +56,7 @@ class StreamJob:
         self.settings = settings
         self.live = live
         self.queries: dict[str, StreamingQuery] = {}
+        self._started: dict[str, tuple[Feed, DataStreamWriter]] = {}
         self._cleanup = ExitStack()
 
     def __enter__(self) -> StreamJob:
@@ -61,6 +66,11 @@ class StreamJob:
     def __exit__(self, *failure) -> None:
         self._cleanup.close()
 
+    @cached_property
+    def join_settings(self) -> Settings:
+        """The settings to join streams with, so that a resumed join finds its held readings where it left them."""
+        return fixed_layout(self.folder / "checkpoints", self.topics, self.settings)
+
     def readings(self, *sensors: Sensor) -> DataFrame:
         """The decoded messages of ``sensors``, or of both if none is named, as one stream."""
         return union_all(decode(self.topics.subscribe(sensor), sensor) for sensor in sensors or self.settings.sensors)
@@ -71,21 +81,21 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         elif feed.every:
             writer = writer.trigger(processingTime=f"{feed.every.total_seconds():g} seconds")
-        spark = self.folder.spark
-        with session_options(spark, state_options(spark, self._volume()) if feed.joined else {}):
+        with session_options(self.folder.spark, self._options(feed)):
             self.queries[feed.name] = writer.start(
                 outputMode="append",
                 queryName=f"{feed.name}_{uuid.uuid4().hex[:8]}",
                 checkpointLocation=(self.folder / "checkpoints" / feed.name).path,
             )
+        self._started[feed.name] = feed, writer
         self._cleanup.callback(self.queries[feed.name].stop)
 
-    def append(self, feed: Feed) -> Table:
-        """Start appending the feed to a table of its name, exactly once, through Spark's file sink.
+    def append(self, feed: Feed, target: Folder | None = None) -> Table:
+        """Start appending the feed to a table of its name, or at ``target``, exactly once, through Spark's file sink.
 
         The table is partitioned by the day of writing, so an empty batch makes no file.
         """
-        table = Table(self.folder / feed.name, feed.rows.schema)
+        table = Table(target or self.folder / feed.name, feed.rows.schema)
         writer = feed.rows.withColumn("written_on", utc_date(F.current_timestamp())).writeStream
         self.start(feed, writer.format("parquet").partitionBy("written_on").option("path", table.folder.path))
         return table
@@ -101,13 +111,24 @@ class StreamJob:
             meanwhile()
 
     def catch_up(self) -> None:
-        """Block until every stream has handled all that its topics hold now."""
-        for query in self._running():
-            query.processAllAvailable()
-
-    def _volume(self) -> int | None:
-        volumes = [self.topics.volume(sensor) for sensor in self.settings.sensors]
-        return None if None in volumes else sum(volumes)
+        """Block until every stream has handled all that its topics hold now. Unless live, they run once more."""
+        if self.live:
+            for query in self._running():
+                query.processAllAvailable()
+            return
+        self.wait()
+        for feed, writer in list(self._started.values()):
+            self.start(feed, writer)
+        self.wait()
+
+    def _options(self, feed: Feed) -> dict[str, str]:
+        if not feed.joined:
+            return {}
+        recording = self.topics.recording
+        volume = sum(map(recording.volume, self.settings.sensors)) if recording else None
+        options = state_options(self.folder.spark, volume)
+        # A run that is about to end can leave the release of old readings to the first batch of the next.
+        return options if self.live or feed.holds_back else {**options, **NO_IDLE_BATCHES}
 
     def _running(self) -> list[StreamingQuery]:
         running = [query for query in self.queries.values() if query.isActive]

@@ -22,21 +22,20 @@ PREVIEW_LINES = 200
 Echo = Callable[[str], None]
 
 
-def status_feed(job: StreamJob) -> Feed:
+def status_feed(job: StreamJob, temperature: DataFrame, humidity: DataFrame) -> Feed:
     """Every pair with its status. This is the only feed with a watermark; alerts are never late."""
-    settings = job.settings
-    pairs = combined_status(job.readings(settings.temperature), job.readings(settings.humidity), settings)
-    return Feed(COMBINED, pairs, settings.status_trigger, joined=True)
+    pairs = combined_status(temperature, humidity, job.join_settings)
+    return Feed(COMBINED, pairs, job.settings.status_trigger, joined=True)
 
 
 def monitor_feeds(job: StreamJob) -> list[Feed]:
     """The three feeds. Each has ``gudang_id``, ``event_time`` and one or both of ``suhu`` and ``kelembaban``."""
+    streams = [job.readings(sensor) for sensor in job.settings.sensors]
     feeds = []
-    for sensor, value in zip(job.settings.sensors, ("suhu", "kelembaban"), strict=True):
-        alerts = threshold_alerts(job.readings(sensor), sensor)
-        rows = alerts.select("gudang_id", F.col("reading").alias(value), "event_time")
-        feeds.append(Feed(sensor.kind, rows, sensor.trigger))
-    return [*feeds, status_feed(job)]
+    for sensor, readings, value in zip(job.settings.sensors, streams, ("suhu", "kelembaban"), strict=True):
+        alerts = threshold_alerts(readings, sensor).select("gudang_id", F.col("reading").alias(value), "event_time")
+        feeds.append(Feed(sensor.kind, alerts, sensor.trigger))
+    return [*feeds, status_feed(job, *streams)]
 
 
 def start_report(job: StreamJob, feed: Feed, layout: Layout, echo: Echo | None = None) -> Table:
@@ -59,7 +58,7 @@ def start_report(job: StreamJob, feed: Feed, layout: Layout, echo: Echo | None =
 
 def preview(lines: DataFrame, batch_id: int) -> str:
     """A written batch as console text: its heading and its first lines."""
-    first = lines.select("title", clock_text("written_at").alias("time"), "column_names", "line").head(PREVIEW_LINES + 1)
+    first = lines.withColumn("time", clock_text("written_at")).head(PREVIEW_LINES + 1)
     heading = f"{first[0].title} - {first[0].time} (batch {batch_id})"
     more = "... the report table has the rest" if len(first) > PREVIEW_LINES else None
     text = [heading, first[0].column_names, *[row.line for row in first[:PREVIEW_LINES]], more]

@@ -12,6 +12,7 @@ from depotwatch.storage.folders import Folder
 
 BYTES_PER_STATE_PARTITION = 1 << 20
 LARGEST_VOLUME_ON_HEAP = 16 << 20
+NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_ON_DISK = {
@@ -21,7 +22,9 @@ _STATE_ON_DISK = {
 # On a mounted disk Hadoop checksums every file already, and its default way of renaming starts
 # several child processes per checkpoint file.
 _MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
