@@ -56,7 +56,12 @@ class FolderTopics:
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         def send(batch: DataFrame, batch_id: int) -> None:
             stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.publish(batch, f"{stream}-{batch_id}")
+            label = f"{stream}-{batch_id}"
+            if self._delivery(label).exists():
+                # A stateful stream only saves its state if the batch is computed, so a replayed one must be too.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.publish(batch, label)
 
         return messages.writeStream.foreachBatch(send)
 

@@ -28,7 +28,7 @@ def ask(data_dir: Path | str, statement: str) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, job, data_dir: Path | str) -> int:
     """Fail unless ``result`` is what the SQL of ``job`` gives on ``data_dir``. Returns the number of rows."""
-    return assert_same_rows(result.toArrow(), connect(data_dir).execute(sql_for(job)).to_arrow_table())
+    return assert_same_rows(result.toArrow(), connect(data_dir).sql(sql_for(job)).to_arrow_table())
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> int:
