@@ -12,6 +12,7 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
+FOREVER = timedelta.max
 
 _EPOCH_TO_MONDAY = 4 * DAY
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -23,6 +24,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def span_text(span: timedelta) -> str:
+    """``span`` as Spark takes it for intervals, windows, watermarks and triggers, such as ``2.5 seconds``."""
+    return f"{span.total_seconds():f}".rstrip("0").removesuffix(".") + " seconds"
+
+
 def floor_multiple(number: Column | str, step: int) -> Column:
     """The greatest multiple of ``step`` that is at most ``number``, exact for negative and huge values."""
     number = F.col(number) if isinstance(number, str) else number

@@ -7,11 +7,13 @@ except the aggregations at the end works on streams as well as tables.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.config import Sensor, Settings
+from depotwatch.functions.clock import MINUTE, micros, micros_between
 from depotwatch.functions.payload import parse_payload, payload_text
 from depotwatch.functions.status import by_kind, is_alert, is_kind
 
@@ -43,6 +45,11 @@ def complete(readings: DataFrame) -> DataFrame:
     return located(readings).where("reading is not null")
 
 
+def believable(readings: DataFrame, max_clock_lead: timedelta = MINUTE) -> DataFrame:
+    """The readings that are dated at most ``max_clock_lead`` after their arrival."""
+    return readings.where(micros_between("kafka_timestamp", "event_time") <= micros(max_clock_lead))
+
+
 def plausible(readings: DataFrame, sensor: Sensor) -> DataFrame:
     """One sensor's complete readings, without the glitches outside its measuring range."""
     return complete(readings).where(is_kind(sensor) & F.col("reading").between(*sensor.valid_range))

@@ -12,7 +12,7 @@ from depotwatch.functions.status import is_high, is_kind
 from depotwatch.operators.readings import arrival_bound, complete
 from depotwatch.sources.tables import history, topic_readings
 from depotwatch.storage.folders import job_folder
-from depotwatch.storage.tables import MergeTable, materialize, partition_values, store
+from depotwatch.storage.tables import MergeTable, Table, materialize, partition_values, store
 
 DAILY_SCHEMA = (
     "kind string, gudang_id string, event_day date, readings bigint, high_readings bigint, "
@@ -25,10 +25,13 @@ def daily_summary_upsert(
 ) -> DataFrame:
     """Maintain a daily summary per sensor incrementally, so that late readings correct earlier days.
 
-    The histories make the first version. Messages that arrived after them are added one arrival day
-    at a time. The table records each day it has taken and never takes one twice, so run this on whole days.
+    The histories make the first version, and no later run reads them. Messages that arrived after them
+    are added one arrival day at a time. The table records each day it has taken and never takes one
+    twice, so run this on whole days.
     """
-    summary = MergeTable(job_folder(spark, out_dir, "daily-summary") / "daily_summary", DAILY_SCHEMA, "event_day")
+    folder = job_folder(spark, out_dir, "daily-summary")
+    summary = MergeTable(folder / "daily_summary", DAILY_SCHEMA, "event_day")
+    history_ends = Table(folder / "history_ends", "kind string, kafka_timestamp timestamp")
     keys = ["kind", "gudang_id", "event_day"]
     folds = {
         "readings": tally(),
@@ -46,9 +49,11 @@ def daily_summary_upsert(
         sums = stored.drop("mean_reading").unionByName(incoming).groupBy(*keys).agg(*aggregates(again(folds)))
         return sums.withColumn("mean_reading", F.col("sum_reading") / F.col("readings"))
 
-    archived = history(spark, data_dir, settings)
-    summary.merge(summarised(archived), added, label="history")
-    is_later = F.unix_micros("kafka_timestamp") > arrival_bound(archived, F.max, settings)
+    if not summary.has_merged("history"):
+        archived = history(spark, data_dir, settings)
+        store(archived.groupBy("kind").agg(F.max("kafka_timestamp").alias("kafka_timestamp")), history_ends.folder)
+        summary.merge(summarised(archived), added, label="history")
+    is_later = F.unix_micros("kafka_timestamp") > arrival_bound(history_ends.read(), F.max, settings)
     news = topic_readings(spark, data_dir, settings).where(F.coalesce(is_later, F.lit(True)))
     increments = materialize(summarised(news.withColumn("arrival_day", utc_date("kafka_timestamp")), "arrival_day"))
     for day in partition_values(increments, "arrival_day"):

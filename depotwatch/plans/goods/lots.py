@@ -11,6 +11,7 @@ from depotwatch.functions.status import is_alert, is_kind
 from depotwatch.operators.graphs import nearest_marked_ancestor
 from depotwatch.operators.ranges import range_totals
 from depotwatch.operators.readings import complete, threshold_alerts
+from depotwatch.operators.rows import lookup
 from depotwatch.operators.series import timeline
 from depotwatch.plans.status.incidents import critical_moments
 from depotwatch.sources.tables import history, read_table
@@ -100,7 +101,7 @@ def stream_goods_at_risk(
 ) -> DataFrame:
     """Enrich each temperature alert with its region and the goods stored at that moment, so responders can prioritise.
 
-    The warehouse and lot tables are read anew for every batch.
+    The warehouse and lot tables are read anew for every batch, and only the lots of its warehouses are summed up.
     """
     job = stream_job(spark, "goods-at-risk", topics or data_dir, out_dir, settings, live)
     table = Table(job.folder / "goods_at_risk", AT_RISK_SCHEMA, "batch_id")
@@ -108,8 +109,9 @@ def stream_goods_at_risk(
     def enrich(batch: DataFrame, batch_id: int) -> None:
         regions = read_table(spark, data_dir, "warehouses").select("gudang_id", "region_name")
         with cached(batch):
-            stocked = with_stock(batch, read_table(spark, data_dir, "stock_lots"), settings)
-            write_batch(table, stocked.join(regions, "gudang_id", "left"), batch_id)
+            alerting = batch.select("gudang_id").distinct()
+            lots = lookup(read_table(spark, data_dir, "stock_lots"), alerting, ["gudang_id"], "left_semi")
+            write_batch(table, with_stock(batch, lots, settings).join(regions, "gudang_id", "left"), batch_id)
 
     with job:
         sensor = settings.temperature

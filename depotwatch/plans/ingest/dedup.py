@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
-from depotwatch.functions.clock import utc_date
+from depotwatch.functions.clock import FOREVER, span_text, utc_date
 from depotwatch.operators.readings import complete
 from depotwatch.storage.tables import Table, cached, partition_values
-from depotwatch.streaming.job import Feed, Source, stream_job
+from depotwatch.streaming.job import Feed, Source, StreamJob, stream_job
 from depotwatch.streaming.sinks import write_batch
 
 UNIQUE_SCHEMA = "kind string, gudang_id string, event_time timestamp, reading int, event_day date, batch_id bigint"
@@ -22,18 +24,32 @@ def stream_dedup_readings(
     source: Source,
     out_dir: str | None = None,
     *,
+    horizon: timedelta = FOREVER,
     live: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Append each distinct reading of both streams to a table once, however often and however late it is resent.
 
     Retries can come days later, which is too long to hold every reading in a state store. So a batch
-    is checked against the table itself, reading only the days that its readings were taken on.
+    is checked against the table itself, reading only the days that its readings were taken on. Where
+    retries are known to arrive within a ``horizon``, Spark's state store does the check without that read.
     """
-    job = stream_job(spark, "dedup", source, out_dir, settings, live)
+    with stream_job(spark, "dedup", source, out_dir, settings, live) as job:
+        readings = complete(job.readings())
+        if horizon == FOREVER:
+            unique = _append_unseen(job, readings.select(*_IDENTITY))
+        else:
+            recent = readings.withWatermark("kafka_timestamp", span_text(horizon))
+            first_copies = recent.select(*_IDENTITY, "kafka_timestamp").dropDuplicatesWithinWatermark(_IDENTITY)
+            unique = job.append(Feed("unique_readings", first_copies, stateful=True))
+        job.wait()
+    return unique.read().select(*_IDENTITY)
+
+
+def _append_unseen(job: StreamJob, readings: DataFrame) -> Table:
     unique = Table(job.folder / "unique_readings", UNIQUE_SCHEMA, "event_day", "batch_id")
 
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.distinct().withColumn("event_day", utc_date("event_time"))
         if not unique.folder.exists():
             write_batch(unique, arrived, batch_id)
@@ -43,7 +59,5 @@ def stream_dedup_readings(
             seen = unique.read().where(same_days & (F.col("batch_id") < batch_id))
             write_batch(unique, arrived.join(seen, _IDENTITY, "left_anti"), batch_id)
 
-    with job:
-        job.each_batch(Feed("unique_readings", complete(job.readings()).select(*_IDENTITY)), append_unseen)
-        job.wait()
-    return unique.read().select(*_IDENTITY)
+    job.each_batch(Feed("unique_readings", readings, job.settings.upsert_trigger), append)
+    return unique

@@ -39,11 +39,19 @@ def publish_readings(
 ) -> DataFrame:
     """Encode the readings that wait in the outbox as JSON messages and send each to its sensor's topic.
 
-    Without an ``outlet`` a folder stands in for the broker, and the result is read back from it.
+    What was sent is kept in a folder, so a later run in the same ``out_dir`` sends only new records.
+    Without an ``outlet`` that folder stands in for the broker. The result is read back from it.
     """
-    stand_in = FolderTopics(job_folder(spark, out_dir, "publish") / "topics")
-    (outlet or stand_in).publish(outgoing_messages(read_table(spark, data_dir, "reading_outbox"), settings))
-    sent = stand_in.read().select(header("record_id", "bigint"), "topic", F.col("payload").cast("string"))
+    log = FolderTopics(job_folder(spark, out_dir, "publish") / "topics")
+    record_id = header("record_id", "bigint")
+    waiting = read_table(spark, data_dir, "reading_outbox")
+    if log.deliveries():
+        waiting = waiting.join(log.read().select(record_id), "record_id", "left_anti")
+    messages = outgoing_messages(waiting, settings)
+    if outlet:
+        outlet.publish(messages)
+    log.publish(messages)
+    sent = log.read().select(record_id, "topic", F.col("payload").cast("string"))
 
     def read_back(sensor: Sensor) -> DataFrame:
         fields = F.inline(F.array(F.from_json("payload", sensor.payload_schema)))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
 from depotwatch.functions.folds import highest
-from depotwatch.functions.status import by_kind
+from depotwatch.functions.status import by_kind, is_high
 from depotwatch.operators.readings import SENSOR
 from depotwatch.operators.rows import lookup
 from depotwatch.operators.series import timeline
 from depotwatch.sources.tables import SCHEMAS, history, read_table
 from depotwatch.storage.folders import Folder, job_folder
-from depotwatch.storage.tables import MergeTable, shard
+from depotwatch.storage.tables import MergeTable, materialize, shard
 
 PERIOD_SCHEMA = "gudang_id string, kind string, valid_from timestamp, valid_to timestamp, upper_limit int, shard int"
 FIRST_LOAD_UNTIL = datetime(2024, 3, 1, tzinfo=UTC)
@@ -91,12 +91,19 @@ def limit_periods(
 
 
 def custom_limit_alerts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Raise alerts against the limit that was in force for each warehouse at the time of the reading."""
-    winners = winning_changes(read_table(spark, data_dir, "limit_changes"), settings)
-    changes = winners.withColumn("at", F.unix_micros("valid_from"))
-    readings = history(spark, data_dir, settings).where(F.col("reading").isNotNull())
+    """Raise alerts against the limit that was in force for each warehouse at the time of the reading.
+
+    Only the readings above the lowest limit that their sensor ever had are looked up.
+    """
+    winners = materialize(winning_changes(read_table(spark, data_dir, "limit_changes"), settings))
+    strictest = winners.groupBy(*SENSOR).agg(F.min("upper_limit").alias("strictest"))
+    suspects = lookup(history(spark, data_dir, settings), strictest, SENSOR, "left").where(
+        is_high(settings) | F.expr("reading > strictest")
+    )
     in_force = timeline(settings, *SENSOR).as_of(
-        readings.withColumn("at", F.unix_micros("event_time")), changes, {"valid_from": highest("valid_from")}
+        suspects.withColumn("at", F.unix_micros("event_time")),
+        winners.withColumn("at", F.unix_micros("valid_from")),
+        {"valid_from": highest("valid_from")},
     )
     limited = in_force.join(winners, [*SENSOR, "valid_from"], "left").withColumn(
         "upper_limit", _or_default("upper_limit", settings)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
-from depotwatch.functions.clock import HOUR, MINUTE, SECOND, micros, micros_between
+from depotwatch.functions.clock import HOUR, MINUTE, SECOND, micros
 from depotwatch.functions.folds import highest
 from depotwatch.functions.status import is_high, is_kind, status_of
-from depotwatch.operators.readings import SENSOR, complete
+from depotwatch.operators.readings import SENSOR, believable, complete
 from depotwatch.operators.rows import union_all
 from depotwatch.sources.tables import read_table
 from depotwatch.sources.topics import Topics
@@ -51,9 +51,8 @@ def stream_current_status_upsert(
         F.col("humidity.event_time").alias("kelembaban_time"),
         status_of(suhu > settings.temperature.limit, kelembaban > settings.humidity.limit, settings.labels),
     ]
-    believable = micros_between("kafka_timestamp", "event_time") <= micros(max_clock_lead)
     with stream_job(spark, "current-status", source, out_dir, settings, live) as job:
-        feed = Feed("current_status", complete(job.readings()).where(believable), settings.status_trigger)
+        feed = Feed("current_status", believable(complete(job.readings()), max_clock_lead), settings.status_trigger)
         board = keep_totals(
             job, feed, ["gudang_id"], latest, shard(settings.shards), finish=lambda rows: rows.select("*", *shown)
         )

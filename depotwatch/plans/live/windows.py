@@ -1,20 +1,28 @@
-"""Fixed, sliding and session windows. Their results do not depend on batch boundaries or arrival order."""
+"""Fixed, sliding and session windows.
+
+By default a reading counts however late it comes: every batch is upserted into the table of windows,
+so the result does not depend on batch boundaries or arrival order, and a batch costs a rewrite of the
+days it touches. Where that is too slow, set ``allowed_lateness``. Open windows then live in Spark's
+state store, and each is appended once, when the watermark has passed it. A batch then costs only its
+own rows, but readings behind the watermark, and those from clocks that run ahead, are left out.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
-from depotwatch.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, shift_time, utc_date
-from depotwatch.functions.folds import again, highest, tally, total
+from depotwatch.functions.clock import FOREVER, HOUR, MINUTE, SECOND, shift_time, span_text, utc_date
+from depotwatch.functions.folds import Folds, again, aggregates, highest, tally, total
 from depotwatch.functions.status import is_alert, is_high, is_kind, status
-from depotwatch.operators.readings import complete
+from depotwatch.operators.readings import SENSOR, believable, complete
 from depotwatch.operators.sessions import sessions
-from depotwatch.storage.tables import MergeTable
-from depotwatch.streaming.job import Feed, Source, stream_job
+from depotwatch.storage.tables import MergeTable, Table
+from depotwatch.streaming.job import Feed, Source, StreamJob, stream_job
 from depotwatch.streaming.sinks import batch_label, keep_totals
 
 TICKET_SCHEMA = (
@@ -29,31 +37,28 @@ def stream_window_status(
     out_dir: str | None = None,
     *,
     window: timedelta = 10 * SECOND,
+    allowed_lateness: timedelta = FOREVER,
     live: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Give one status per warehouse and fixed window, from each kind's highest reading: calmer than a row per pair.
 
-    The table also holds the windows that still lack one kind. They have no status yet.
+    The table also holds the windows that lack one kind. They have no status.
     """
     folds = {
         "suhu": highest(F.when(is_kind(settings.temperature), F.col("reading"))),
         "kelembaban": highest(F.when(is_kind(settings.humidity), F.col("reading"))),
         "readings": tally(),
     }
-    has_both = F.col("suhu").isNotNull() & F.col("kelembaban").isNotNull()
+
+    def labelled(windows: DataFrame) -> DataFrame:
+        return windows.withColumn("status", F.when(F.isnotnull("suhu") & F.isnotnull("kelembaban"), status(settings)))
+
+    fixed = F.window("event_time", span_text(window))
     with stream_job(spark, "window-status", source, out_dir, settings, live) as job:
-        readings = complete(job.readings()).withColumn("window_start", floor_time("event_time", window))
-        windows = keep_totals(
-            job,
-            Feed("window_status", readings, settings.upsert_trigger),
-            ["gudang_id", "window_start"],
-            folds,
-            partition=utc_date("window_start").alias("event_day"),
-            finish=lambda rows: rows.withColumn("status", F.when(has_both, status(settings))),
-        )
+        table = _keep_windows(job, "window_status", job.readings(), fixed, folds, labelled, allowed_lateness)
         job.wait()
-    return windows.read().where(F.col("status").isNotNull()).drop("event_day")
+    return table.read().where("status is not null").drop("event_day")
 
 
 def stream_sustained_humidity(
@@ -64,6 +69,7 @@ def stream_sustained_humidity(
     window: timedelta = HOUR,
     slide: timedelta = 15 * MINUTE,
     min_readings: int = 3,
+    allowed_lateness: timedelta = FOREVER,
     live: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -73,21 +79,16 @@ def stream_sustained_humidity(
     """
     sensor = settings.humidity
     folds = {"readings": tally(), "high_readings": tally(is_alert(sensor)), "sum_kelembaban": total("reading")}
-    mostly_high = (F.col("readings") >= min_readings) & (2 * F.col("high_readings") > F.col("readings"))
-    mean = F.col("sum_kelembaban") / F.col("readings")
-    sliding = F.window("event_time", f"{micros(window)} microseconds", f"{micros(slide)} microseconds")
+
+    def judged(windows: DataFrame) -> DataFrame:
+        mostly_high = (F.col("readings") >= min_readings) & F.expr("2 * high_readings > readings")
+        return windows.withColumns({"mean_kelembaban": F.expr("sum_kelembaban / readings"), "warning": mostly_high})
+
+    sliding = F.window("event_time", span_text(window), span_text(slide))
     with stream_job(spark, "sustained-humidity", source, out_dir, settings, live) as job:
-        readings = complete(job.readings(sensor)).withColumn("window_start", sliding["start"])
-        windows = keep_totals(
-            job,
-            Feed("sustained_humidity", readings, settings.upsert_trigger),
-            ["gudang_id", "window_start"],
-            folds,
-            partition=utc_date("window_start").alias("event_day"),
-            finish=lambda rows: rows.withColumns({"mean_kelembaban": mean, "warning": mostly_high}),
-        )
+        table = _keep_windows(job, "sustained_humidity", job.readings(sensor), sliding, folds, judged, allowed_lateness)
         job.wait()
-    return windows.read().where("warning").drop("sum_kelembaban", "warning", "event_day")
+    return table.read().where("warning").drop("sum_kelembaban", "warning", "event_day")
 
 
 def stream_alert_sessions(
@@ -96,19 +97,51 @@ def stream_alert_sessions(
     out_dir: str | None = None,
     *,
     quiet: timedelta = 30 * MINUTE,
+    allowed_lateness: timedelta = FOREVER,
     live: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Bundle a warehouse's temperature and humidity alerts into one ticket until it has been ``quiet`` for a while.
 
-    Tickets are in the table from their first alert on. Later alerts extend them, and a late one can join two.
+    By default tickets are in the table from their first alert on. Later alerts extend them, and a late
+    one can join two.
     """
-    job = stream_job(spark, "alert-sessions", source, out_dir, settings, live)
-    tickets = MergeTable(job.folder / "tickets", TICKET_SCHEMA, "ended_on")
     counts = {
         "temperature_alerts": tally(is_kind(settings.temperature)),
         "humidity_alerts": tally(is_kind(settings.humidity)),
     }
+    with stream_job(spark, "alert-sessions", source, out_dir, settings, live) as job:
+        alerts = complete(job.readings()).where(is_high(settings))
+        if allowed_lateness == FOREVER:
+            tickets = _upsert_tickets(job, alerts, quiet, counts)
+        else:
+            tickets = _append_closed_tickets(job, _watermarked(alerts, allowed_lateness), quiet, counts)
+        job.wait()
+    return tickets.read().drop("ended_on")
+
+
+def _keep_windows(
+    job: StreamJob,
+    name: str,
+    readings: DataFrame,
+    window: Column,
+    folds: Folds,
+    finish: Callable[[DataFrame], DataFrame],
+    allowed_lateness: timedelta,
+) -> Table:
+    """Start keeping a table with the ``folds`` of each warehouse and window, and the columns that ``finish`` adds."""
+    readings = complete(readings)
+    if allowed_lateness == FOREVER:
+        feed = Feed(name, readings.withColumn("window_start", window["start"]), job.settings.upsert_trigger)
+        day = utc_date("window_start").alias("event_day")
+        return keep_totals(job, feed, ["gudang_id", "window_start"], folds, day, finish)
+    totals = _watermarked(readings, allowed_lateness).groupBy("gudang_id", window).agg(*aggregates(folds))
+    closed = finish(totals.selectExpr("gudang_id", "window.start as window_start", *folds))
+    return job.append(Feed(name, closed, job.settings.status_trigger, stateful=True, holds_back=True))
+
+
+def _upsert_tickets(job: StreamJob, alerts: DataFrame, quiet: timedelta, counts: Folds) -> Table:
+    tickets = MergeTable(job.folder / "tickets", TICKET_SCHEMA, "ended_on")
 
     def dated(rows: DataFrame) -> DataFrame:
         return rows.withColumn("ended_on", utc_date("ended_at"))
@@ -127,8 +160,18 @@ def stream_alert_sessions(
         incoming = dated(sessions(batch, ["gudang_id"], quiet, counts))
         tickets.merge(incoming, bridged, batch_label(batch_id), also_touches=within_reach)
 
-    with job:
-        alerts = complete(job.readings()).where(is_high(settings)).select("kind", "gudang_id", "event_time")
-        job.each_batch(Feed("tickets", alerts, settings.upsert_trigger), upsert)
-        job.wait()
-    return tickets.read().drop("ended_on")
+    job.each_batch(Feed("tickets", alerts.select(*SENSOR, "event_time"), job.settings.upsert_trigger), upsert)
+    return tickets
+
+
+def _append_closed_tickets(job: StreamJob, alerts: DataFrame, quiet: timedelta, counts: Folds) -> Table:
+    tickets = alerts.groupBy("gudang_id", F.session_window("event_time", span_text(quiet))).agg(
+        F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), *aggregates(counts)
+    )
+    closed = tickets.drop("session_window")
+    return job.append(Feed("tickets", closed, job.settings.status_trigger, stateful=True, holds_back=True))
+
+
+def _watermarked(readings: DataFrame, delay: timedelta) -> DataFrame:
+    # One clock that jumps a year ahead would otherwise close every window of that year.
+    return believable(readings).withWatermark("event_time", span_text(delay))

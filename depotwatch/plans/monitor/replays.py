@@ -18,7 +18,7 @@ from depotwatch.sources.tables import topic_messages, topic_readings
 from depotwatch.sources.topics import TableTopics
 from depotwatch.storage.folders import Folder, job_folder
 from depotwatch.storage.tables import Table
-from depotwatch.streaming.health import HealthLog, countable
+from depotwatch.streaming.health import countable, health_log
 from depotwatch.streaming.job import Feed, StreamJob
 from depotwatch.streaming.monitor import monitor_feeds, read_all
 from depotwatch.streaming.tuning import NO_IDLE_BATCHES, session_options
@@ -47,7 +47,7 @@ def stream_join_late_drop(
         temperature, humidity = (job.readings(sensor).withColumnsRenamed(short_names) for sensor in settings.sensors)
         paired = pair_readings(temperature, humidity, job.join_settings, carry=list(short_names.values()))
         rows = paired.select("t_partition", "t_offset", "h_partition", "h_offset", *_FEED_COLUMNS)
-        return [Feed("pairs", rows, joined=True)]
+        return [Feed("pairs", rows, stateful=True)]
 
     tables, health = _replay_by_arrival(job_folder(spark, out_dir, "late-drop"), data_dir, slot, settings, pairs)
     _log.warning("%s readings were dropped as late", health.agg(F.sum("late_readings")).first()[0] or 0)
@@ -130,7 +130,7 @@ def _replay_by_arrival(
     with (
         session_options(spark, NO_IDLE_BATCHES),
         _replay_job(folder, topics, countable(settings)) as job,
-        HealthLog(job) as health,
+        health_log(job) as health,
     ):
         tables = _start_and_settle(job, feeds(job))
         for _ in topics.deliver_in_turn(topic_messages(spark, data_dir, settings), turn):

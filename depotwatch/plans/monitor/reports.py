@@ -13,7 +13,7 @@ from depotwatch.sources.tables import topic_messages
 from depotwatch.sources.topics import TableTopics, Topics
 from depotwatch.storage.folders import job_folder
 from depotwatch.storage.tables import Table
-from depotwatch.streaming.health import HealthLog, countable
+from depotwatch.streaming.health import countable, health_log
 from depotwatch.streaming.job import Source, StreamJob, stream_job
 from depotwatch.streaming.monitor import Echo, monitor_feeds, read_all, start_report
 
@@ -81,7 +81,7 @@ def monitor_live_broker(
         raise ValueError("the live monitor needs topics to subscribe to, or stored ones to rehearse with")
     folder = job_folder(spark, out_dir, "live-monitor")
     source = topics or FolderTopics(folder / "topics", "latest", recording=TableTopics(spark, data_dir))
-    with StreamJob(folder, source, countable(settings), live=True) as job, HealthLog(job) as health:
+    with StreamJob(folder, source, countable(settings), live=True) as job, health_log(job) as health:
         reports = _start_text_reports(job, echo)
         if topics:
             job.wait(meanwhile=health.poll)

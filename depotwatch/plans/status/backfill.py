@@ -29,7 +29,8 @@ def status_backfill(
     """
     table = Table(job_folder(spark, out_dir, "backfill") / "status", STATUS_SCHEMA, "event_day")
     temperature, humidity = (sensor_history(spark, data_dir, sensor) for sensor in settings.sensors)
-    table.replace(combined_status(temperature, humidity, settings).withColumn("event_day", utc_date("event_time")))
+    pairs = combined_status(temperature, humidity, settings)
+    table.replace(pairs.withColumn("event_day", utc_date("event_time")))
     return table.read().drop("event_day")
 
 

@@ -41,11 +41,15 @@ class FolderTopics:
         """Every message delivered so far, with its ``topic`` and ``headers``."""
         return self.folder.spark.read.schema(_SCHEMA).parquet(self.folder.path).drop("delivery")
 
+    def deliveries(self) -> list[str]:
+        """The labels of the deliveries so far."""
+        return [name.removeprefix("delivery=") for name in self.folder.names() if name.startswith("delivery=")]
+
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Add new messages as one delivery, which counts as a partition of its own. A ``label`` is taken once."""
         stamped = messages.withColumns(
             {
-                "kafka_partition": F.lit(len(self._labels())),
+                "kafka_partition": F.lit(len(self.deliveries())),
                 "kafka_offset": F.monotonically_increasing_id(),
                 "kafka_timestamp": F.current_timestamp(),
                 "payload": F.col("payload").cast("binary"),
@@ -88,15 +92,12 @@ class FolderTopics:
         # One source serves all topics, so that a query over two of them gets a delivery in one micro-batch.
         # Files that expired before they were read are skipped, like lost offsets on a broker.
         reader = self.folder.spark.readStream.schema(_SCHEMA).option("ignoreMissingFiles", "true")
-        skipped = self._labels() if self.start == "latest" else []
+        skipped = self.deliveries() if self.start == "latest" else []
         return reader.parquet(self.folder.path).where(~F.col("delivery").isin(skipped))
 
     def _delivery(self, label: str) -> Folder:
         return self.folder / f"delivery={label}"
 
-    def _labels(self) -> list[str]:
-        return [name.removeprefix("delivery=") for name in self.folder.names() if name.startswith("delivery=")]
-
 
 def _kept(messages: DataFrame, *extra: Column) -> DataFrame:
     headers = ["headers"] if "headers" in messages.columns else []

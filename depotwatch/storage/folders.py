@@ -105,6 +105,11 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, as opposed to on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -113,7 +118,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     path = spark.conf.get(SHARED_FOLDER_OPTION, None) or spark.sparkContext.getCheckpointDir()
     if path:
         return Folder(spark, path)
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_one_machine(spark):
         raise ValueError(f"set {SHARED_FOLDER_OPTION} to a folder that all executors can reach")
     return Folder(spark, _local_stand_in())
 

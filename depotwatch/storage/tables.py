@@ -57,7 +57,7 @@ class Table:
         blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.folder.spark.range(0).select(*blanks).limit(0)
 
-    def replace(self, rows: DataFrame, *, compact: bool = True) -> None:
+    def replace(self, rows: DataFrame, *, compact: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in and leave the rest. No rows, no files.
 
         ``compact`` spends a shuffle on evenly sized files; adaptive execution splits large partitions.
@@ -129,7 +129,7 @@ class MergeTable(Table):
 
     def _publish(self, staged: Folder, label: str) -> None:
         rows = self._load(staged)
-        self.replace(rows, compact=False)
+        self.replace(rows)
         for name in staged.names():
             if name.startswith(f"{self._partition}=") and not (staged / name).names():
                 rows.drop(self._partition).limit(0).write.mode("overwrite").parquet((self.folder / name).path)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 import pyarrow as pa
@@ -13,6 +15,7 @@ from depotwatch.config import Settings
 from depotwatch.operators.pairing import rows_per_reading
 from depotwatch.storage.tables import Table
 from depotwatch.streaming.job import StreamJob
+from depotwatch.streaming.tuning import COUNTED_STATE, session_options
 
 HEALTH_SCHEMA = (
     "stream string, batch_id bigint, started_at timestamp, input_rows bigint, rows_per_second double, "
@@ -40,13 +43,6 @@ class HealthLog:
         self._unwritten: list[dict] = []
         self._written_at = time.monotonic()
 
-    def __enter__(self) -> HealthLog:
-        return self
-
-    def __exit__(self, *failure) -> None:
-        self.poll()
-        self._write()
-
     def poll(self) -> None:
         """Note the batches that ended since the last call, and write them out now and then."""
         for name, query in self._job.queries.items():
@@ -55,9 +51,10 @@ class HealthLog:
                     self._last_batch[name] = progress.batchId
                     self._unwritten.append(_figures(name, progress, rows_per_reading(self._job.join_settings)))
         if time.monotonic() - self._written_at >= WRITE_EVERY_SECONDS:
-            self._write()
+            self.write()
 
-    def _write(self) -> None:
+    def write(self) -> None:
+        """Append the batches noted so far to the table."""
         if self._unwritten:
             rows = self._job.folder.spark.createDataFrame(pa.Table.from_pylist(self._unwritten))
             typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.table.schema])
@@ -65,6 +62,18 @@ class HealthLog:
         self._unwritten, self._written_at = [], time.monotonic()
 
 
+@contextmanager
+def health_log(job: StreamJob) -> Iterator[HealthLog]:
+    """Keep the health table of the streams that are started inside the block, up to their last batch."""
+    log = HealthLog(job)
+    try:
+        with session_options(job.folder.spark, COUNTED_STATE):
+            yield log
+    finally:
+        log.poll()
+        log.write()
+
+
 def _figures(stream: str, progress: StreamingQueryProgress, copies: float) -> dict:
     joins = progress.stateOperators
     return {

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from depotwatch.config import DEFAULTS, Sensor, Settings
-from depotwatch.functions.clock import utc_date
+from depotwatch.functions.clock import span_text, utc_date
 from depotwatch.operators.readings import decode
 from depotwatch.operators.rows import union_all
 from depotwatch.sources.topics import TableTopics, Topics
@@ -30,15 +30,15 @@ Source = Topics | str
 class Feed:
     """A named stream of rows.
 
-    Live, it takes a batch ``every`` so often, or else as soon as data arrives. A ``joined`` feed
-    matches two streams, and so keeps readings in Spark's state store. If it ``holds_back`` rows until
-    the watermark has passed them, it needs one more batch after its last input.
+    Live, it takes a batch ``every`` so often, or else as soon as data arrives. A ``stateful`` feed
+    keeps rows in Spark's state store. If it ``holds_back`` output until the watermark has passed, it
+    needs one more batch after its last input.
     """
 
     name: str
     rows: DataFrame
     every: timedelta | None = None
-    joined: bool = False
+    stateful: bool = False
     holds_back: bool = False
 
 
@@ -80,7 +80,7 @@ class StreamJob:
         if not self.live:
             writer = writer.trigger(availableNow=True)
         elif feed.every:
-            writer = writer.trigger(processingTime=f"{feed.every.total_seconds():g} seconds")
+            writer = writer.trigger(processingTime=span_text(feed.every))
         with session_options(self.folder.spark, self._options(feed)):
             self.queries[feed.name] = writer.start(
                 outputMode="append",
@@ -122,13 +122,13 @@ class StreamJob:
         self.wait()
 
     def _options(self, feed: Feed) -> dict[str, str]:
-        if not feed.joined:
+        if not feed.stateful:
             return {}
         recording = self.topics.recording
         volume = sum(map(recording.volume, self.settings.sensors)) if recording else None
         options = state_options(self.folder.spark, volume)
         # A run that is about to end can leave the release of old readings to the first batch of the next.
-        return options if self.live or feed.holds_back else {**options, **NO_IDLE_BATCHES}
+        return options if self.live or feed.holds_back else options | NO_IDLE_BATCHES
 
     def _running(self) -> list[StreamingQuery]:
         running = [query for query in self.queries.values() if query.isActive]

@@ -25,7 +25,7 @@ Echo = Callable[[str], None]
 def status_feed(job: StreamJob, temperature: DataFrame, humidity: DataFrame) -> Feed:
     """Every pair with its status. This is the only feed with a watermark; alerts are never late."""
     pairs = combined_status(temperature, humidity, job.join_settings)
-    return Feed(COMBINED, pairs, job.settings.status_trigger, joined=True)
+    return Feed(COMBINED, pairs, job.settings.status_trigger, stateful=True)
 
 
 def monitor_feeds(job: StreamJob) -> list[Feed]:

@@ -11,6 +11,7 @@ import pytest
 from depotwatch.config import DEFAULTS, SHORT_LABELS, TEMPERATURE
 from depotwatch.plans import archive, ingest, limits, status
 from depotwatch.plans.archive.readings import check_totals
+from depotwatch.sources.folder import FolderTopics
 from tests.builders import add_rows, at, data_files, frame, payload, rows, send
 from tests.compare import assert_matches_sql
 
@@ -24,6 +25,22 @@ def test_a_second_run_adds_nothing(spark, odd_dir, out, job):
     assert_matches_sql(job(spark, odd_dir, out.path), job, odd_dir)
 
 
+def test_later_daily_summaries_do_not_read_the_histories(spark, tmp_path, out):
+    archived = add_rows(tmp_path / "first", temperature_history=[("G1", 70, at(5), at(5))])
+    archive.daily_summary_upsert(spark, archived, out.path)
+    summary = archive.daily_summary_upsert(spark, send(tmp_path / "later", [("G1", 70, 5), ("G1", 90, 6)]), out.path)
+    assert rows(summary.select("readings", "high_readings", "mean_reading")) == {(2, 1, 80.0): 1}
+
+
+def test_a_record_is_published_once(spark, tmp_path, out):
+    outlet = FolderTopics(out / "broker")
+    for record_id in (1, 2):
+        data_dir = add_rows(tmp_path, reading_outbox=[(record_id, "humidity", "G1", 60, at(0))] * 2)
+        sent = ingest.publish_readings(spark, data_dir, out.path, outlet=outlet)
+    assert rows(sent.select("record_id")) == {(1,): 1, (2,): 1}
+    assert outlet.read().count() == 2
+
+
 def test_a_repair_leaves_the_stored_pairs_as_they_are(spark, odd_dir, out):
     status.status_late_repair(spark, odd_dir, out.path)
     stored = data_files(out / "status" / "repaired=false")

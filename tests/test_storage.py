@@ -41,8 +41,8 @@ def test_a_merge_can_empty_a_partition(spark, sums):
 
 @pytest.mark.parametrize("copied", ["false", "day = 1", "true"], ids=["nothing", "half", "all"])
 def test_an_interrupted_merge_is_finished_by_the_next(spark, sums, monkeypatch, copied):
-    def crash(table: Table, staged: DataFrame, compact: bool) -> None:
-        Table.replace(table, staged.where(copied), compact=compact)
+    def crash(table: Table, staged: DataFrame) -> None:
+        Table.replace(table, staged.where(copied))
         raise ConnectionError
 
     incoming = frame(spark, SUMS, [("a", 10, 1), ("a", 10, 2)])
