@@ -41,16 +41,14 @@ class Nearby:
         measured = rows.withColumn("_block", F.explode(blocks)).withColumns(columns)
         return measured.where(F.col("_block") == floor_multiple(at, width)).drop("_block")
 
-    def total(self, value: Column | str, within: timedelta | None = None) -> Column:
-        """The sum of ``value`` over the rows in reach, or over the nearer ones ``within``; 0 if there are none."""
+    def total(self, value: str, within: timedelta | None = None) -> Column:
+        """The sum of the SQL expression ``value`` over the rows in reach, or only those ``within``; 0 for none."""
         if within is not None and within > self.reach:
             raise ValueError("within must not exceed the reach")
         distance = micros(self.reach if within is None else within)
-
-        def up_to(edge: int) -> Column:
-            return F.coalesce(F.sum(value).over(_growing(self.keys, F.asc("at"), edge)), F.lit(0))
-
-        return up_to(distance) - up_to(-distance - 1)
+        up_to = f"partition by {', '.join(self.keys)}, _block order by at range between unbounded preceding and"
+        through, before = f"{distance}L following", f"{distance + 1}L preceding"
+        return F.expr(" - ".join(f"coalesce(sum({value}) over ({up_to} {edge}), 0)" for edge in (through, before)))
 
     def latest(self, value: Column, ahead: timedelta = timedelta(0)) -> Column:
         """``at`` and ``value`` of the last row in reach that has a value and is no more than ``ahead`` later."""

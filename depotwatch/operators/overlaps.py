@@ -1,8 +1,10 @@
 """Grouping the owners of sets that overlap, without pairing all owners of a popular item.
 
-Three exact steps keep the candidates close to the true links:
+Three exact steps keep the pairs that are built few:
 
-* Owners of identical sets are represented by one of them.
+* The items that a large share of a scope holds, as after a regional power cut, are a set's *core*. Owners
+  with the same large enough core are all linked to each other. They form a *bloc*, which is counted and
+  compared as one, so links that cores alone explain are never built.
 * Items are ordered from rare to popular. Two sets that share enough items also share one of their
   rarer ones, so the most popular items of a set are never used on their own (prefix filtering).
 * Where even the rarest shared item has a crowd of owners, candidates must share two items at once.
@@ -18,57 +20,71 @@ from depotwatch.operators.rows import lookup
 from depotwatch.storage.tables import materialize
 
 CROWD = 64
+CORE_SHARE = 0.05
 
 
-def overlap_groups(holdings: DataFrame, min_shared: int, crowd: int = CROWD) -> DataFrame:
+def overlap_groups(
+    holdings: DataFrame, min_shared: int, crowd: int = CROWD, core_share: float = CORE_SHARE
+) -> DataFrame:
     """For rows of ``scope, owner, item``: link the owners in a scope that share ``min_shared`` items, and group them.
 
     Each linked ``owner`` gets its number of ``links``, and the ``group_id`` (least owner) and ``group_size``
     of all that it is connected to. An owner's items go into one row, so their number must be bounded.
+    ``crowd`` and ``core_share`` only steer the work.
     """
-    sets = materialize(_ordered_sets(holdings, min_shared))
-    twins = materialize(sets.groupBy("scope", "items").agg(F.min("owner").alias("node"), F.count("*").alias("owners")))
-    edges = materialize(_overlapping(twins, min_shared, crowd))
-
-    ends = edges.select(F.inline(F.array(*[_end(own, other) for own, other in ("ab", "ba")])))
-    neighbours = ends.groupBy("node").agg(F.sum("others").alias("others"))
-    nodes = (
-        twins.join(neighbours, "node", "left")
-        .withColumn("links", F.coalesce("others", F.lit(0)) + F.col("owners") - 1)
-        .where("links > 0")
-        .join(connected_components(edges), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    groups = nodes.groupBy("component").agg(F.min("node").alias("group_id"), F.sum("owners").alias("group_size"))
-    members = sets.join(lookup(nodes, groups, ["component"]), ["scope", "items"])
-    return members.select("owner", "group_id", "group_size", "links")
-
-
-def _ordered_sets(holdings: DataFrame, min_shared: int) -> DataFrame:
-    """Each owner's ``items`` that somebody else has too, rarest first, if there are enough of them."""
-    distinct = materialize(holdings.distinct())
-    popularity = distinct.groupBy("scope", "item").agg(F.count("*").alias("holders")).where("holders > 1")
-    rated = lookup(distinct, popularity, ["scope", "item"])
-    items = F.sort_array(F.collect_list(F.struct("holders", "item")))
-    return rated.groupBy("scope", "owner").agg(items.alias("items")).where(F.size("items") >= min_shared)
+    nodes = materialize(_owners_and_blocs(_ordered_sets(holdings, min_shared, crowd, core_share), min_shared))
+    edges = materialize(_overlapping(nodes, min_shared, crowd))
 
+    ends = edges.selectExpr("is_bloc", "stack(2, a, b_owners, b, a_owners) as (node, others)")
+    neighbours = ends.groupBy("is_bloc", "node").agg(F.sum("others").alias("others"))
+    counted = nodes.join(neighbours, ["is_bloc", "node"], "left").fillna(0, "others")
+    blocs = counted.where("is_bloc").selectExpr("anchor", "others + owners - 1 as through_bloc")
+    owners = lookup(counted.where("not is_bloc"), blocs, ["anchor"], "left")
+    linked = owners.withColumn("links", F.expr("others + coalesce(through_bloc, 0)")).where("links > 0")
 
-def _overlapping(twins: DataFrame, min_shared: int, crowd: int) -> DataFrame:
-    """The nodes ``a`` and ``b`` whose sets share enough items, with the number of owners behind each."""
-    size = F.size("items")
-    firsts = twins.select("*", F.posexplode(F.slice("items", 1, size - min_shared + 1)).alias("index", "first"))
-    later_items = F.slice(F.col("items.item"), F.col("index") + 2, size - min_shared + 1 - F.col("index"))
-    needs_second = (F.col("first.holders") > crowd) & F.lit(min_shared > 1)
-    seconds = F.when(needs_second, later_items).otherwise(F.array("first.item"))
-    keys = firsts.select("scope", F.col("first.item").alias("first"), F.explode(seconds).alias("second"), "node")
+    components = connected_components(edges.selectExpr("a_anchor as a", "b_anchor as b").where("a <> b"))
+    placed = lookup(linked, components.toDF("anchor", "component"), ["anchor"], "left")
+    members = materialize(placed.selectExpr("node as owner", "links", "coalesce(component, anchor) as component"))
+    groups = members.groupBy("component").agg(F.min("owner").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup(members, groups, ["component"]).select("owner", "group_id", "group_size", "links")
 
-    on_key = keys.withColumnRenamed("node", "a").join(keys.withColumnRenamed("node", "b"), ["scope", "first", "second"])
-    candidates = on_key.where("a < b").select("a", "b").distinct()
-    for end in "ab":
-        described = twins.select("node", "owners", "items.item").toDF(end, f"{end}_owners", f"{end}_items")
-        candidates = candidates.join(described, end)
-    return candidates.where(F.size(F.array_intersect("a_items", "b_items")) >= min_shared).drop("a_items", "b_items")
 
+def _ordered_sets(holdings: DataFrame, min_shared: int, crowd: int, core_share: float) -> DataFrame:
+    """Each owner's ``items`` that somebody else has too, rarest first, if there are enough; and their ``core``."""
+    distinct = materialize(holdings.distinct())
+    popularity = distinct.groupBy("scope", "item").agg(F.count("*").alias("holders")).where("holders > 1")
+    items = F.sort_array(F.collect_list(F.struct("holders", "item"))).alias("items")
+    sets = lookup(distinct, popularity, ["scope", "item"]).groupBy("scope", "owner").agg(items)
+    bars = distinct.groupBy("scope").agg(F.greatest(core_share * F.count_distinct("owner"), F.lit(crowd)).alias("bar"))
+    rated = lookup(sets.where(F.size("items") >= min_shared), bars, ["scope"])
+    return materialize(rated.selectExpr("scope", "owner", "items", "filter(items, one -> one.holders > bar) as core"))
+
+
+def _owners_and_blocs(sets: DataFrame, min_shared: int) -> DataFrame:
+    """A ``node`` for each owner and for each bloc, whose items are its core. An ``anchor`` stands for a whole bloc."""
+    by_core = sets.where(F.size("core") >= min_shared).groupBy("scope", "core")
+    blocs = by_core.agg(F.min("owner").alias("anchor"), F.count("*").alias("owners"))
+    owners = lookup(sets, blocs, ["scope", "core"], "left").withColumn("anchor", F.coalesce("anchor", "owner"))
+    nodes = owners.selectExpr("scope", "anchor", "false as is_bloc", "owner as node", "1 as owners", "items", "core")
+    return nodes.union(blocs.selectExpr("scope", "anchor", "true", "anchor", "owners", "core", "array()"))
+
+
+def _overlapping(nodes: DataFrame, min_shared: int, crowd: int) -> DataFrame:
+    """The owners, and the blocs, ``a`` and ``b`` that share enough items, unless their cores alone do."""
+    prefix = F.size("items") - min_shared + 1
+    rare_items = F.slice("items", 1, F.least(prefix, F.size("items") - F.size("core")))
+    firsts = nodes.select("*", F.posexplode(rare_items).alias("index", "first"))
+    later_items = F.slice(F.col("items.item"), F.col("index") + 2, prefix - F.col("index"))
+    needs_second = (F.col("first.holders") > crowd) & F.lit(min_shared > 1)
+    second = F.explode(F.when(needs_second, later_items).otherwise(F.array("first.item"))).alias("second")
+    keys = firsts.select("scope", "is_bloc", "first.item", second, "node")
 
-def _end(own: str, other: str):
-    return F.struct(F.col(own).alias("node"), F.col(f"{other}_owners").alias("others"))
+    shared_key = keys.columns[:-1]
+    on_key = keys.toDF(*shared_key, "a").join(keys.toDF(*shared_key, "b"), shared_key)
+    candidates = on_key.where("a < b").select("is_bloc", "a", "b").distinct()
+    for end in "ab":
+        details = [f"{name} as {end}_{name}" for name in ("anchor", "owners", "items", "core")]
+        candidates = candidates.join(nodes.selectExpr("is_bloc", f"node as {end}", *details), ["is_bloc", end])
+    shared, in_cores = (F.size(F.array_intersect(f"a_{part}.item", f"b_{part}.item")) for part in ("items", "core"))
+    linked = candidates.where((shared >= min_shared) & (in_cores < min_shared))
+    return linked.drop("a_items", "b_items", "a_core", "b_core")

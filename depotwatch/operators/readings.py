@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +27,17 @@ def decode(messages: DataFrame, sensor: Sensor) -> DataFrame:
 
     No payload raises an error or loses its row; what cannot be read is null.
     """
-    texts = messages.withColumn("_text", payload_text(F.col("payload")))
-    parsed = texts.withColumn("_parsed", parse_payload(F.col("_text"), sensor))
+    parsed = messages.withColumn("_text", payload_text(F.col("payload"))).withColumn("_parsed", _parsed_text(sensor))
     # Catalyst copies a projected expression into every filter that uses it, but not a generator's
     # output. Exploding a one-element array therefore keeps this at one parse per message.
-    return parsed.selectExpr("*", "explode_outer(array(_parsed)) as _body").select(
-        F.lit(sensor.kind).alias("kind"), *messages.columns, "_body.*", F.isnotnull("_body").alias("well_formed")
-    )
+    bodies = parsed.select(F.lit(sensor.kind).alias("kind"), "*", F.expr("explode_outer(array(_parsed)) as _body"))
+    return bodies.selectExpr("* except (_text, _parsed, _body)", "_body.*", "_body is not null as well_formed")
+
+
+@cache
+def _parsed_text(sensor: Sensor) -> Column:
+    """The parse of the column ``_text``. Building it takes hundreds of calls to the JVM, so it is kept."""
+    return parse_payload(F.col("_text"), sensor)
 
 
 def located(readings: DataFrame) -> DataFrame:

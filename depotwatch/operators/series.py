@@ -24,7 +24,8 @@ def time_stretch(spark: SparkSession) -> int:
     """A stretch, in microseconds, that cuts a week into at least as many pieces as there are shuffle partitions.
 
     A warehouse with most of a week's rows then fills no task beyond its share, on a laptop (6 hours) as
-    on a cluster with 100,000 partitions (6 seconds).
+    on a cluster with 100,000 partitions (6 seconds). Rows are combined per instant before they are
+    scanned, so even a burst gives a stretch no more rows than it has microseconds.
     """
     fair = WEEK / int(spark.conf.get("spark.sql.shuffle.partitions"))
     return micros(min(max(fair, SECOND), 6 * HOUR))

@@ -67,21 +67,17 @@ def watermark_delay_sweep(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Choose a watermark delay: how many readings, and how many high ones, each candidate would treat as late."""
+    flags = {f"kind_{number}": is_kind(sensor) for number, sensor in enumerate(settings.sensors)}
+    readings = topic_readings(spark, data_dir, settings).withColumns({**flags, "high": is_high(settings)})
     candidates = []
-    for sensor in settings.sensors:
+    for sensor, of_kind in zip(settings.sensors, flags, strict=True):
+        kind = F.lit(sensor.kind).alias("kind")
         for seconds in delay_seconds:
-            late = is_kind(sensor) & (F.col("behind_micros") > micros(seconds * SECOND))
-            candidates.append(
-                F.struct(
-                    F.lit(sensor.kind).alias("kind"),
-                    F.lit(seconds).alias("delay_seconds"),
-                    F.count_if(is_kind(sensor)).alias("messages"),
-                    F.count_if(late).alias("late"),
-                    F.count_if(late & F.col("high")).alias("late_high"),
-                )
-            )
-    lagged = with_lag(topic_readings(spark, data_dir, settings), settings).withColumn("high", is_high(settings))
-    return lagged.agg(F.array(*candidates).alias("candidates")).select(F.inline("candidates"))
+            late = f"{of_kind} and behind_micros > {micros(seconds * SECOND)}"
+            counts = {"messages": of_kind, "late": late, "late_high": f"{late} and high"}
+            figures = [F.expr(f"count_if({condition}) as {name}") for name, condition in counts.items()]
+            candidates.append(F.struct(kind, F.expr(f"{seconds} as delay_seconds"), *figures))
+    return with_lag(readings, settings).agg(F.array(*candidates).alias("candidates")).select(F.inline("candidates"))
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

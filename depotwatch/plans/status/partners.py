@@ -16,12 +16,12 @@ from depotwatch.sources.tables import history
 def unpaired_readings(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the readings that never reach the combined status, and why: no warehouse, no time or no partner."""
     readings = history(spark, data_dir, settings).select("kind", "gudang_id", "reading", "event_time")
-    is_temperature = is_kind(settings.temperature)
+    counted = instants(readings, "kind", "reading", copies=F.count("*"))
     near = pairing_range(settings)
     measured = near.measure(
-        instants(readings, "kind", "reading", copies=F.count("*")),
-        temperatures=near.total(is_temperature.cast("int")),
-        humidities=near.total((~is_temperature).cast("int")),
+        counted.withColumn("is_temperature", is_kind(settings.temperature)),
+        temperatures=near.total("int(is_temperature)"),
+        humidities=near.total("int(not is_temperature)"),
     )
     alone = measured.where("temperatures = 0 or humidities = 0").withColumn("event_time", F.timestamp_micros("at"))
     unpaired = repeat_rows(alone.select(*readings.columns, "copies"), "copies").union(

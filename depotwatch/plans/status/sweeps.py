@@ -41,18 +41,14 @@ def tolerance_sweep(
         for seconds in tolerance_seconds
         for name in ("temperatures", "humidities", "damp")
     }
-
-    def summed(own: str, factor: Column) -> Column:
-        return F.coalesce(F.sum(F.col(own) * factor), F.lit(0))
-
     candidates = [
-        F.struct(
-            F.lit(seconds).alias("tolerance_seconds"),
-            summed("temperatures", F.col(f"humidities_{seconds}")).alias("pairs"),
-            summed("hot", F.col(f"damp_{seconds}")).alias("critical_pairs"),
-            summed("temperatures", F.least(f"humidities_{seconds}", F.lit(1))).alias("paired_temperature"),
-            summed("humidities", F.least(f"temperatures_{seconds}", F.lit(1))).alias("paired_humidity"),
-        )
+        F.expr(f"""struct(
+            {seconds} as tolerance_seconds,
+            coalesce(sum(temperatures * humidities_{seconds}), 0) as pairs,
+            coalesce(sum(hot * damp_{seconds}), 0) as critical_pairs,
+            coalesce(sum(if(humidities_{seconds} > 0, temperatures, 0)), 0) as paired_temperature,
+            coalesce(sum(if(temperatures_{seconds} > 0, humidities, 0)), 0) as paired_humidity
+        )""")
         for seconds in tolerance_seconds
     ]
     return near.measure(counted, **around).agg(F.array(*candidates).alias("candidates")).select(F.inline("candidates"))
@@ -71,10 +67,7 @@ def threshold_sweep(
     readings = history(spark, data_dir, settings).withColumns({"suhu": suhu, "kelembaban": kelembaban})
 
     def alerts_by_limit(value: str, limits: Sequence[int], name: str) -> Column:
-        counts = [
-            F.struct(F.lit(limit).alias(f"{value}_limit"), F.count_if(F.col(value) > limit).alias(name))
-            for limit in limits
-        ]
+        counts = [F.expr(f"struct({one} as {value}_limit, count_if({value} > {one}) as {name})") for one in limits]
         return F.array(*counts).alias(value)
 
     alerts = readings.agg(
@@ -96,18 +89,16 @@ def _critical_by_limits(
     near = pairing_range(settings)
     measured = near.measure(
         instants(relevant, "suhu", "kelembaban", copies=F.count("*")),
-        **{name: near.total(F.when(kelembaban > limit, F.col("copies"))) for name, limit in columns.items()},
+        **{name: near.total(f"if(kelembaban > {limit}, copies, 0)") for name, limit in columns.items()},
     )
     by_value = measured.where(suhu.isNotNull()).groupBy("gudang_id", "suhu")
-    pairs = by_value.agg(*[F.sum(F.col("copies") * F.col(name)).alias(name) for name in columns])
+    pairs = by_value.agg(*[F.expr(f"sum(copies * {name}) as {name}") for name in columns])
     exceeded = pairs.withColumn("suhu_limit", F.explode(F.lit(list(temperature_limits)))).where("suhu > suhu_limit")
-    by_warehouse = exceeded.groupBy("gudang_id", "suhu_limit").agg(*[F.sum(name).alias(name) for name in columns])
+    by_warehouse = exceeded.groupBy("gudang_id", "suhu_limit").sum(*columns).toDF("gudang_id", "suhu_limit", *columns)
     cells = [
-        F.struct(
-            F.lit(limit).alias("kelembaban_limit"),
-            F.sum(name).alias("critical_pairs"),
-            F.count_if(F.col(name) > 0).alias("critical_warehouses"),
-        )
+        F.expr(f"""struct(
+            {limit} as kelembaban_limit, sum({name}) as critical_pairs, count_if({name} > 0) as critical_warehouses
+        )""")
         for name, limit in columns.items()
     ]
     by_limit = by_warehouse.groupBy("suhu_limit").agg(F.array(*cells).alias("cells"))

@@ -54,8 +54,12 @@ class Table:
         """The rows stored now."""
         if self.folder.exists():
             return self._load(self.folder)
-        blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.folder.spark.range(0).select(*blanks).limit(0)
+        blanks = [f"null as `{name}`" for name in self.schema.names]
+        return self.conform(self.folder.spark.range(0).selectExpr(*blanks)).limit(0)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its order and with its types."""
+        return rows.selectExpr(*[f"cast(`{one.name}` as {one.dataType.simpleString()})" for one in self.schema])
 
     def replace(self, rows: DataFrame, *, compact: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in and leave the rest. No rows, no files.
@@ -65,10 +69,10 @@ class Table:
         self._writer(rows, compact).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
 
     def _load(self, folder: Folder) -> DataFrame:
-        return folder.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names)
+        return self.conform(folder.spark.read.schema(self.schema).parquet(folder.path))
 
     def _writer(self, rows: DataFrame, compact: bool):
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        rows = self.conform(rows)
         if compact:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.format("parquet").partitionBy(*self.partition_by)

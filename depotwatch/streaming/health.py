@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from depotwatch.config import Settings
@@ -57,8 +56,7 @@ class HealthLog:
         """Append the batches noted so far to the table."""
         if self._unwritten:
             rows = self._job.folder.spark.createDataFrame(pa.Table.from_pylist(self._unwritten))
-            typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.table.schema])
-            typed.hint("rebalance", "stream").write.mode("append").parquet(self.table.folder.path)
+            self.table.conform(rows).hint("rebalance", "stream").write.mode("append").parquet(self.table.folder.path)
         self._unwritten, self._written_at = [], time.monotonic()
 
 

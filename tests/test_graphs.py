@@ -44,17 +44,26 @@ def test_connected_components_of_a_path_a_star_and_a_pair(spark):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, set(groups_of(edges).values())))
 
 
-@pytest.mark.parametrize("crowd", [1000, 2], ids=["rare items", "popular items"])
-def test_overlap_groups(spark, crowd):
+@pytest.mark.parametrize(("crowd", "core_share"), [(1000, 1), (2, 1), (2, 0.15)], ids=["rare", "popular", "in cores"])
+def test_overlap_groups(spark, crowd, core_share):
     random = Random(4)
     sets = {f"w{n:02}": {0, *random.sample(range(1, 14), random.randrange(5))} for n in range(60)}
     sets |= {f"twin{n}0": {90, 91, 92} for n in range(3)}
+    sets |= {f"cut{n}1": {*random.sample(range(80, 85), 3), *random.sample(range(14), 2)} for n in range(25)}
     scope = {owner: int(owner[-1]) % 2 for owner in sets}
     links = [(a, b) for a, b in combinations(sets, 2) if scope[a] == scope[b] and len(sets[a] & sets[b]) >= 3]
     holdings = [(scope[owner], owner, item) for owner, items in sets.items() for item in items]
 
-    result = overlap_groups(frame(spark, "scope int, owner string, item int", holdings * 2), 3, crowd)
+    result = overlap_groups(frame(spark, "scope int, owner string, item int", holdings * 2), 3, crowd, core_share)
     assert rows(result) == Counter(
         (owner, min(group), len(group), sum(owner in link for link in links))
         for owner, group in groups_of(links).items()
     )
+
+
+def test_a_scope_in_which_all_are_linked_is_counted_without_its_billion_pairs(spark):
+    owners = 50_000
+    items = "explode(array(-1, -2, -3, id div 2)) as item"
+    holdings = spark.range(owners).selectExpr("0 as scope", "id as owner", items)
+    result = overlap_groups(holdings, 3).groupBy("group_id", "group_size", "links").count()
+    assert list(rows(result)) == [(0, owners, owners - 1, owners)]
