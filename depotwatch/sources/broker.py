@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from depotwatch.config import Sensor
 
+MESSAGES_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class BrokerTopics:
@@ -18,8 +20,8 @@ class BrokerTopics:
 
     ``start`` only applies to a stream without a checkpoint. By default, offsets that the brokers have
     already expired are skipped, because a monitor that stops is worse than one with a gap.
-    ``options`` go to the connector as they are, for example ``maxOffsetsPerTrigger``, ``minPartitions``
-    (to read a busy partition with several tasks) or ``kafka.security.protocol``.
+    A busy partition is read by several tasks. ``options`` go to the connector as they are, for example
+    ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
     """
 
     spark: SparkSession
@@ -48,6 +50,7 @@ class BrokerTopics:
             "subscribe": sensor.topic,
             "startingOffsets": self.start,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
             **self.connection_options(),
         }
 

@@ -1,4 +1,4 @@
-"""Ending a watermarked stream, so that the rows it still holds come out."""
+"""Ending an outer join of streams, so that the rows it still holds come out."""
 
 from __future__ import annotations
 
@@ -26,9 +26,10 @@ class EndOfInput:
         control = self._folder.spark.readStream.schema("gudang_id string, event_time timestamp")
         return union_all([readings, control.parquet(self._folder.path)])
 
-    def detach(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without those that the control row caused."""
-        return rows.where(F.unix_micros("event_time") < _END_OF_TIME)
+    def detach(self, joined: DataFrame) -> DataFrame:
+        """The result of an outer join without the pair that the control rows of its two inputs form."""
+        # A test of the time alone would be pushed below the watermark, which would then never see the control row.
+        return joined.where((F.col("sides") != "both") | (F.unix_micros("event_time") < _END_OF_TIME))
 
     def announce(self) -> None:
         """Declare that the topics are complete. Whatever they get after the next batch is late."""

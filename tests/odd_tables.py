@@ -67,6 +67,8 @@ def _readings(random: Random, sensor: Sensor, start: datetime) -> Iterator[tuple
             wrong = [None, taken - timedelta(days=8800), taken + timedelta(days=365)]
             row = (site, random.choice(values), arrival, random.choice([taken] * 50 + wrong))
             yield from [row] * random.choice([1] * 8 + [2, 3])
+    for second in (-sensor.limit, -100, -40, 0):
+        yield "reset clock", sensor.limit + 1, start, datetime(1970, 1, 1, tzinfo=UTC) + timedelta(seconds=second)
     storm = 900 if sensor is DEFAULTS.temperature else 2
     yield from [("A1", sensor.limit + 1, start, start)] * storm
 

@@ -19,6 +19,7 @@ def test_a_subscription_starts_at_the_end_and_outlasts_lost_offsets(spark):
         "subscribe": "sensor-kelembaban-gudang",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "250000",
         "minPartitions": "64",
     }
 
