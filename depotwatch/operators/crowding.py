@@ -1,0 +1,38 @@
+"""Finding the warehouses that a join must salt. This only steers the work and never changes a result."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from depotwatch.config import Sensor
+from depotwatch.functions.clock import MINUTE, floor_time
+from depotwatch.operators.readings import located
+
+CROWDED_SHARE = 0.01
+# A table of at most this many bytes fits one task. Of a larger one, about this much is looked at.
+SAMPLE_BYTES = 4 << 20
+
+
+def with_busy_warehouses(
+    sensor: Sensor, table: DataFrame, size: int, to_readings: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Sensor:
+    """``sensor``, with the warehouses that crowd its stored ``table`` of ``size`` bytes added to its busy ones."""
+    if size <= SAMPLE_BYTES:
+        return sensor
+    crowded = crowded_warehouses(to_readings(table.sample(SAMPLE_BYTES / size, seed=0)))
+    return replace(sensor, busy_warehouses=tuple(sorted(crowded.union(sensor.busy_warehouses))))
+
+
+def crowded_warehouses(readings: DataFrame, share: float = CROWDED_SHARE) -> set[str]:
+    """The warehouses that have over ``share`` of all readings in a single minute, where time slots cannot spread them.
+
+    There are fewer than 1 / ``share`` such minutes, so only that many counts are fetched, beside the total.
+    """
+    minutes = located(readings).select(F.struct("gudang_id", floor_time("event_time", MINUTE)).alias("minute"))
+    counts = minutes.rollup("minute").count().select("minute.gudang_id", "count")
+    largest = counts.orderBy(F.desc("count")).take(1 + int(1 / share))
+    return {site for site, count in largest if site is not None and count > share * largest[0]["count"]}

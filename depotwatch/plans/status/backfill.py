@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULTS, SHORT_LABELS, Settings
 from depotwatch.functions.clock import micros, micros_between, utc_date
 from depotwatch.functions.status import status
+from depotwatch.operators.crowding import with_busy_warehouses
 from depotwatch.operators.pairing import combined_status, pair_readings
 from depotwatch.operators.readings import threshold_alerts
-from depotwatch.sources.tables import sensor_history
+from depotwatch.sources.tables import sensor_history, table_location
 from depotwatch.storage.folders import job_folder
 from depotwatch.storage.tables import Table
 
@@ -28,8 +29,7 @@ def status_backfill(
     The tolerance, the thresholds and the labels come from ``settings``.
     """
     table = Table(job_folder(spark, out_dir, "backfill") / "status", STATUS_SCHEMA, "event_day")
-    temperature, humidity = (sensor_history(spark, data_dir, sensor) for sensor in settings.sensors)
-    pairs = combined_status(temperature, humidity, settings)
+    pairs = combined_status(*_join_inputs(spark, data_dir, settings))
     table.replace(pairs.withColumn("event_day", utc_date("event_time")))
     return table.read().drop("event_day")
 
@@ -39,7 +39,8 @@ def critical_pairs(spark: SparkSession, data_dir: str, *, settings: Settings = E
 
     Both thresholds are applied at the scan, so only high readings enter the join.
     """
-    hot, damp = (threshold_alerts(sensor_history(spark, data_dir, sensor), sensor) for sensor in settings.sensors)
+    temperature, humidity, settings = _join_inputs(spark, data_dir, settings)
+    hot, damp = threshold_alerts(temperature, settings.temperature), threshold_alerts(humidity, settings.humidity)
     return pair_readings(hot, damp, settings).select("*", status(settings))
 
 
@@ -54,9 +55,8 @@ def status_late_repair(
     folder = job_folder(spark, out_dir, "late-repair") / "status"
     table = Table(folder, f"{STATUS_SCHEMA}, delayed_side string, repaired boolean", "repaired", "event_day")
     is_delayed = micros_between("event_time", "kafka_timestamp") > micros(settings.watermark_delay)
-    temperature, humidity = (
-        sensor_history(spark, data_dir, sensor).withColumn("delayed", is_delayed) for sensor in settings.sensors
-    )
+    *histories, settings = _join_inputs(spark, data_dir, settings)
+    temperature, humidity = (readings.withColumn("delayed", is_delayed) for readings in histories)
     punctual_stored = folder / "_punctual_stored"
     if not punctual_stored.exists():
         table.replace(_status_rows(temperature.where("not delayed"), humidity.where("not delayed"), settings))
@@ -67,6 +67,17 @@ def status_late_repair(
     return table.read().drop("event_day", "repaired")
 
 
+def _join_inputs(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame, Settings]:
+    """Both histories, and the settings to join them with. A row's place in its file lets salts tell copies apart."""
+    histories, sensors = [], []
+    for sensor in settings.sensors:
+        readings = sensor_history(spark, data_dir, sensor)
+        size = table_location(spark, data_dir, f"{sensor.kind}_history").size()
+        sensors.append(with_busy_warehouses(sensor, readings, size))
+        histories.append(readings.select("*", "_metadata.row_index") if sensors[-1].busy_warehouses else readings)
+    return *histories, replace(settings, temperature=sensors[0], humidity=sensors[1])
+
+
 def _status_rows(temperature: DataFrame, humidity: DataFrame, settings: Settings) -> DataFrame:
     late_temperature, late_humidity = F.col("t_delayed"), F.col("h_delayed")
     side = (

@@ -5,47 +5,33 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from depotwatch.config import Sensor, Settings
-from depotwatch.functions.clock import MINUTE, floor_time
-from depotwatch.operators.readings import decode, located
-from depotwatch.sources.topics import Topics
+from depotwatch.operators.crowding import with_busy_warehouses
+from depotwatch.operators.readings import decode
+from depotwatch.sources.topics import TableTopics, Topics
 from depotwatch.storage.folders import Folder
 
-CROWDED_SHARE = 0.01
-# A topic of at most this many bytes fits one task. Of a larger one, about this much is looked at.
-SAMPLE_BYTES = 4 << 20
-
 
 def fixed_layout(checkpoints: Folder, topics: Topics, settings: Settings) -> Settings:
     """``settings`` with the slots, salts and busy warehouses of the first start that used these ``checkpoints``.
 
     That start adds the warehouses that crowd its recorded topics to those that ``settings`` names as busy.
+    Slots are measured in tolerances, so another tolerance would miss held readings, and is refused.
     """
-    record = checkpoints / "join_layout.json"
+    record, tolerance = checkpoints / "join_layout.json", settings.tolerance.total_seconds()
     if not record.exists():
-        busy = {sensor.kind: _busy_warehouses(topics, sensor) for sensor in settings.sensors}
-        record.write_text(json.dumps({"slot_tolerances": settings.slot_tolerances, "salts": settings.salts, **busy}))
+        tuning = {"slot_tolerances": settings.slot_tolerances, "salts": settings.salts}
+        busy = {sensor.kind: _busy_warehouses(sensor, topics.recording) for sensor in settings.sensors}
+        record.write_text(json.dumps({"tolerance": tolerance, "tuning": tuning, "busy": busy}))
     layout = json.loads(record.read_text())
-    temperature, humidity = (replace(one, busy_warehouses=tuple(layout.pop(one.kind))) for one in settings.sensors)
-    return replace(settings, temperature=temperature, humidity=humidity, **layout)
-
-
-def crowded_warehouses(readings: DataFrame, share: float = CROWDED_SHARE) -> set[str]:
-    """The warehouses that have over ``share`` of all readings in a single minute, where time slots cannot spread them.
-
-    There are fewer than 1 / ``share`` such minutes, so only that many counts are fetched, beside the total.
-    """
-    minutes = located(readings).select(F.struct("gudang_id", floor_time("event_time", MINUTE)).alias("minute"))
-    counts = minutes.rollup("minute").count().select("minute.gudang_id", "count")
-    largest = counts.orderBy(F.desc("count")).take(1 + int(1 / share))
-    return {site for site, count in largest if site is not None and count > share * largest[0]["count"]}
+    if layout["tolerance"] != tolerance:
+        raise ValueError(f"{checkpoints.path} was made for a tolerance of {layout['tolerance']:g} s; use a new folder")
+    temperature, humidity = (replace(one, busy_warehouses=tuple(layout["busy"][one.kind])) for one in settings.sensors)
+    return replace(settings, temperature=temperature, humidity=humidity, **layout["tuning"])
 
 
-def _busy_warehouses(topics: Topics, sensor: Sensor) -> list[str]:
-    busy, recording = set(sensor.busy_warehouses), topics.recording
-    if recording and (volume := recording.volume(sensor)) > SAMPLE_BYTES:
-        busy |= crowded_warehouses(decode(recording.read(sensor).sample(SAMPLE_BYTES / volume, seed=0), sensor))
-    return sorted(busy)
+def _busy_warehouses(sensor: Sensor, recording: TableTopics | None) -> tuple[str, ...]:
+    if not recording:
+        return sensor.busy_warehouses
+    messages, size = recording.read(sensor), recording.volume(sensor)
+    return with_busy_warehouses(sensor, messages, size, lambda sample: decode(sample, sensor)).busy_warehouses
