@@ -1,18 +1,17 @@
 """Following links between rows in a number of passes that grows with the logarithm of the longest path.
 
 Every pass is a join whose result is written to the shared folder, so plans stay short and a lost
-executor only repeats the current pass.
+executor only repeats the current pass. Only the final result stays there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotwatch.storage.tables import Keep, materialize
+from depotwatch.storage.tables import Keep, materialize, passing_steps
 
 
 def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
@@ -21,28 +20,29 @@ def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
     A marked node is its own, at 0 hops. Nodes whose chain ends or loops before a mark give no row.
     """
     marked = F.col("marked")
-    state = materialize(
-        nodes.where(marked | F.col("parent").isNotNull()).select(
-            "node",
-            F.when(marked, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
-            F.when(marked, 0).otherwise(1).cast("bigint").alias("hops"),
-            marked.alias("found"),
-        )
-    )
-    found_before = 0
-    while True:
-        found, searching = state.agg(F.count_if("found"), F.count_if(~F.col("found"))).first()
-        # Each pass doubles the distance searched. If that finds nobody, nobody is farther away either.
-        if searching == 0 or found == found_before:
-            return state.where("found").drop("found")
-        found_before = found
-        onward = state.toDF("ancestor", "further", "further_hops", "further_found")
-        jumped = state.where(~F.col("found")).join(onward, "ancestor")
-        state = materialize(
-            state.where("found").union(
-                jumped.select("node", "further", F.col("hops") + F.col("further_hops"), "further_found")
+    with passing_steps(nodes.sparkSession) as keep:
+        state = keep(
+            nodes.where(marked | F.col("parent").isNotNull()).select(
+                "node",
+                F.when(marked, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
+                F.when(marked, 0).otherwise(1).cast("bigint").alias("hops"),
+                marked.alias("found"),
             )
         )
+        found_before = 0
+        while True:
+            found, searching = state.agg(F.count_if("found"), F.count_if(~F.col("found"))).first()
+            # Each pass doubles the distance searched. If that finds nobody, nobody is farther away either.
+            if searching == 0 or found == found_before:
+                return materialize(state.where("found").drop("found"))
+            found_before = found
+            onward = state.toDF("ancestor", "further", "further_hops", "further_found")
+            jumped = state.where(~F.col("found")).join(onward, "ancestor")
+            state = keep(
+                state.where("found").union(
+                    jumped.select("node", "further", F.col("hops") + F.col("further_hops"), "further_found")
+                )
+            )
 
 
 def chain_from(starts: DataFrame, links: DataFrame, keys: Sequence[str], keep: Keep = materialize) -> DataFrame:
@@ -62,21 +62,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between two different nodes ``a`` and ``b``: each ``node``, and as ``component`` one member.
 
     In every pass each node joins the neighbour with the lowest hash, and the edges between the groups
-    that form make the next, smaller graph. A new hash per pass shrinks even a long path by a constant
-    share (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
+    that form make the next, smaller graph. A new hash shrinks even a long path by a constant share
+    (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020). Each hash serves two passes: in
+    the first a hub takes the lowest hash around it, and in the second all its neighbours follow.
     """
-    edges = materialize(edges.select("a", "b"))
-    members = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
-    for number in count():
-        if edges.isEmpty():
-            return members
-        around = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        lower = F.least(*[F.struct(F.xxhash64(F.lit(number), end).alias("h"), F.col(end).alias("n")) for end in "ab"])
-        leaders = materialize(around.groupBy("node").agg(F.min(lower)["n"].alias("component")))
-        if number == 0:
-            members = leaders
-        else:
-            moved = members.join(leaders.toDF("component", "leader"), "component", "left")
-            members = moved.select("node", F.coalesce("leader", "component").alias("component"))
-        between = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").where("x <> y")
-        edges = materialize(between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    with passing_steps(edges.sparkSession) as keep:
+        edges = keep(edges.select("a", "b"))
+        passes = []
+        while not edges.isEmpty():
+            seed = F.lit(len(passes) // 2)
+            around = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+            lower = F.least(*[F.struct(F.xxhash64(seed, end).alias("h"), F.col(end).alias("n")) for end in "ab"])
+            leaders = keep(around.groupBy("node").agg(F.min(lower)["n"].alias("component")))
+            between = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").where("x <> y")
+            edges = keep(between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+            passes.append(leaders)
+        # Going backwards, the large tables of the first passes are joined only once.
+        members = passes.pop() if passes else edges.toDF("node", "component")
+        for leaders in reversed(passes):
+            moved = leaders.join(members.toDF("component", "final"), "component", "left")
+            members = moved.select("node", F.coalesce("final", "component").alias("component"))
+        return materialize(members)

@@ -77,12 +77,12 @@ class Folder:
         with closing(files.open(path)) as stream:
             return stream.readAllBytes().decode()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Make a small file at this path, which must not exist. A crash leaves no half-written one."""
         draft = self.parent.fresh("_draft")
         files, path = draft._hadoop
         with closing(files.create(path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.move_to(self)
 
     def move_to(self, target: Folder) -> None:
@@ -107,7 +107,7 @@ class Folder:
 
 def is_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode, as opposed to on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> Folder:

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, (shared_folder(rows.sparkSession) / "steps").fresh("step"))
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Keep]:
+    """A function like :func:`materialize` for results that are needed only within the block, and removed after it."""
+    with (shared_folder(spark) / "steps").scratch("passing") as steps:
+        yield lambda rows: store(rows, steps.fresh("step"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block runs several actions on them."""

@@ -22,7 +22,7 @@ def fixed_layout(checkpoints: Folder, topics: Topics, settings: Settings) -> Set
     if not record.exists():
         tuning = {"slot_tolerances": settings.slot_tolerances, "salts": settings.salts}
         busy = {sensor.kind: _busy_warehouses(sensor, topics.recording) for sensor in settings.sensors}
-        record.write_text(json.dumps({"tolerance": tolerance, "tuning": tuning, "busy": busy}))
+        record.write_bytes(json.dumps({"tolerance": tolerance, "tuning": tuning, "busy": busy}).encode())
     layout = json.loads(record.read_text())
     if layout["tolerance"] != tolerance:
         raise ValueError(f"{checkpoints.path} was made for a tolerance of {layout['tolerance']:g} s; use a new folder")

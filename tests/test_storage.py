@@ -54,7 +54,7 @@ def test_an_interrupted_merge_is_finished_by_the_next(spark, sums, monkeypatch,
 
 
 def test_scratch_removes_only_what_it_made(out):
-    (out / "kept.txt").write_text("ünchanged")
+    (out / "kept.txt").write_bytes("ünchanged".encode())
     with out.scratch("work") as work:
         work.create()
     assert out.names() == ["kept.txt"]
