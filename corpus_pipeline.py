@@ -7,7 +7,6 @@ a stage does not know pass through, whatever their names, and an empty table giv
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from depotwatch.llm import bpe
 from depotwatch.llm.decontamination import drop_contaminated

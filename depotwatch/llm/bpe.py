@@ -22,7 +22,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -31,7 +31,7 @@ from depotwatch.llm.columns import whole_text
 from depotwatch.llm.workers import ship_library, slices
 
 SLICE_SIZE = 1 << 22
-CACHED_ENTRIES = 1 << 18
+CACHED_ENTRIES = 200_000
 CACHED_LENGTH = 64
 
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -54,15 +54,15 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = _broadcast(docs.sparkSession, tokenizer_file)
 
     @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        codec = _codec(definition.value)
-        return pa.concat_arrays([codec.encode(part) for part in slices(texts, SLICE_SIZE)])
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(_codec(definition.value).encode, slices(texts, SLICE_SIZE))
 
     return docs.withColumn("token_ids", token_ids(F.make_valid_utf8(whole_text())))
 
 
-def decode(rows: DataFrame, tokenizer_file: str, into: str = "decoded") -> DataFrame:
-    """Add the text of ``token_ids`` as the column ``into``, with special tokens kept.
+def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add ``decoded``, the text of ``token_ids``, with special tokens kept.
 
     A tokenizer without a decoder joins its tokens by spaces. Null and unknown ids are skipped, and a null list
     gives an empty text.
@@ -70,11 +70,25 @@ def decode(rows: DataFrame, tokenizer_file: str, into: str = "decoded") -> DataF
     definition = _broadcast(rows.sparkSession, tokenizer_file)
 
     @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            yield from map(_codec(definition.value).decode, slices(ids, SLICE_SIZE // 4))
+
+    return rows.withColumn("decoded", decoded(F.coalesce("token_ids", F.array().cast("array<int>"))))
+
+
+def round_trip(spark: SparkSession, tokenizer_file: str) -> Column:
+    """A struct of what :func:`encode` and then :func:`decode` give for the row's ``text``, in one visit to Python."""
+    definition = _broadcast(spark, tokenizer_file)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def token_ids_and_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition.value)
-        return pa.concat_arrays([codec.decode(part) for part in slices(ids, SLICE_SIZE // 4)])
+        for texts in batches:
+            for ids in map(codec.encode, slices(texts, SLICE_SIZE)):
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
-    return rows.withColumn(into, decoded(F.coalesce("token_ids", F.array().cast("array<int>"))))
+    return token_ids_and_text(F.make_valid_utf8(whole_text()))
 
 
 class Codec:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.llm import bpe, toxicity
-from depotwatch.llm.columns import whole_text
+from depotwatch.llm.columns import spare_name, whole_text
 from depotwatch.llm.decontamination import find_leaks
 from depotwatch.llm.fixity import audit, build_forest
 from depotwatch.llm.line_dedup import drop_common_lines
@@ -33,14 +33,15 @@ URL_RULES = (
 
 def with_token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, ``ids_sha256`` (of the ids joined by spaces) and ``decoded_sha256``."""
-    decoded = bpe.decode(bpe.encode(docs, tokenizer_file), tokenizer_file, into="decoded_sha256")
-    return decoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
-            "decoded_sha256": F.sha2("decoded_sha256", 256),
-        }
-    )
+    both = spare_name(docs)
+    ids, decoded = F.col(both)["token_ids"], F.col(both)["decoded"]
+    results = {
+        "token_ids": ids,
+        "n_tokens": F.size(ids).cast("bigint"),
+        "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), " "), 256),
+        "decoded_sha256": F.sha2(decoded, 256),
+    }
+    return docs.withColumn(both, bpe.round_trip(docs.sparkSession, tokenizer_file)).withColumns(results).drop(both)
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -83,5 +83,5 @@ def test_the_query_digests_every_sample_document_in_one_pass(spark, samples, cap
         expected[doc["doc_id"]] = [len(ids), *[sha256(text.encode()).hexdigest() for text in texts]]
     result = token_digests(spark, str(samples / "sf0.001"))
     plan = plan_of(result, capsys)
-    assert "Exchange" not in plan and plan.count("token_ids(") == 1
+    assert "Exchange" not in plan and plan.count("token_ids_and_text(") == 1
     assert {doc_id: rest for doc_id, *rest in result.collect()} == expected

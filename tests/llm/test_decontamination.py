@@ -56,7 +56,8 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(monkeypatch, matchin
                     best[item_id] = min(edits, best.get(item_id, edits))
         expected.append(best)
     found = PassageIndex(items, matching).leaks(texts)
-    assert [{one.item_id: one.edits for one in sorted(leaks, key=lambda one: -one.edits)} for leaks in found] == expected
+    closest = [{one.item_id: one.edits for one in sorted(leaks, key=lambda one: -one.edits)} for leaks in found]
+    assert closest == expected
     assert 5 < sum(map(bool, expected)) < len(texts)
 
 

@@ -38,7 +38,8 @@ def packed(plain: bytes) -> bytes:
 
 @pytest.mark.parametrize("store", [bytes, packed])
 def test_records_are_framed_whatever_their_blocks_hold(store):
-    blocks = [b"", b"\r\n\r\n", record(99, b"nested"), packed(record(98, b"nested")), Random(1).randbytes(300_000), b"end"]
+    nested = record(99, b"nested")
+    blocks = [b"", b"\r\n\r\n", nested, packed(nested), Random(1).randbytes(300_000), b"end"]
     parts = [store(record(number, block)) for number, block in enumerate(blocks)]
     offsets = accumulate(map(len, parts), initial=0)
     assert list(entries(b"".join(parts))) == [
@@ -60,7 +61,8 @@ def test_a_flip_at_any_byte_spoils_only_its_own_record(store):
 def test_files_with_flips_cuts_additions_and_losses(spark, tmp_path):
     plain = [record(number, prose(number, 3000).encode()) for number in range(12)]
     zipped = [packed(part) for part in plain]
-    good = {"x.warc": plain, "deep folder/x.warc.gz": zipped, "same.warc": plain, "lost.warc": plain[:2], "empty.warc": []}
+    good = {"x.warc": plain, "deep folder/x.warc.gz": zipped, "same.warc": plain}
+    good |= {"lost.warc": plain[:2], "empty.warc": []}
     copies = {
         "a": good,
         "b": good | {"x.warc": [*plain[:5], flipped(plain[5], 500), *plain[6:], plain[0]]},

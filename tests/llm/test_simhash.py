@@ -58,9 +58,10 @@ def scattered_points() -> list[int]:
 def component_ids(content: list[tuple]) -> Counter:
     prints = [fingerprint(text) for _, text in content]
     group, first = by_all_pairs(sorted(set(prints))), {}
-    for (doc_id, _), one in sorted(zip(content, prints, strict=True), key=lambda pair: (pair[0][0] is None, pair[0][0])):
+    docs = [(doc_id, one) for (doc_id, _), one in zip(content, prints, strict=True)]
+    for doc_id, one in sorted(docs, key=lambda doc: (doc[0] is None, doc[0])):
         first.setdefault(group[one], doc_id)
-    return Counter((doc_id, one, first[group[one]]) for (doc_id, _), one in zip(content, prints, strict=True))
+    return Counter((doc_id, one, first[group[one]]) for doc_id, one in docs)
 
 
 def test_fingerprints_follow_the_definition():
@@ -82,7 +83,7 @@ def test_overlapping_shards_lose_no_link_and_prune_most_comparisons(max_distance
 
 def test_links_across_tasks_connect_what_all_pairs_connect(spark):
     points = scattered_points()
-    signed = frame(spark, "fingerprint bigint", [(point,) for point in np.array(points, np.uint64).view(np.int64).tolist()])
+    signed = frame(spark, "fingerprint bigint", [((point + 2**63) % 2**64 - 2**63,) for point in points])
     links = rows(close_links(signed.repartition(3), Nearness(shard_points=600, sample_points=2500)))
     assert smallest_reachable(points, [(a % 2**64, b % 2**64) for a, b in links]) == by_all_pairs(points)
     assert links.total() < 5 * len(points)
@@ -92,7 +93,8 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark):
     words = prose(1, 400).split()
     near = [" ".join([*words[:n], "changed", *words[n + 1 :]]) for n in range(0, 400, 10)]
     content = [*enumerate([*ODD_TEXTS, *near, prose(2, 60_000)]), *[(200 + n, prose(3, 50)) for n in range(30)]]
-    content += [(None, near[0]), (None, prose(4, 50)), (None, prose(4, 50)), (7, prose(5, 50)), *[(-3, prose(6, 50))] * 3]
+    content += [(None, near[0]), (None, prose(4, 50)), (None, prose(4, 50))]
+    content += [(7, prose(5, 50)), *[(-3, prose(6, 50))] * 3]
     docs = with_clashing_columns(documents(spark, content))
     groups = records(near_duplicate_groups(docs))
     found = Counter((row["doc_id"], row["fingerprint"] % 2**64, row["component_id"]) for row in groups)

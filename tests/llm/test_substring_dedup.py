@@ -67,7 +67,8 @@ def test_later_copies_lose_the_passage_and_short_phrases_stay(spark):
 
 def test_odd_rows_give_what_the_loop_gives_in_any_partitioning(spark):
     ideographs = "".join(chr(code) for code in Random(1).choices(range(0x4E00, 0x9FFF), k=200))
-    texts = [*ODD_TEXTS, "ab " * 5000, "x" * 100_000, prose(1, 50_000), f"é {prose(1, 200)}", ideographs, f"前{ideographs}"]
+    texts = [*ODD_TEXTS, "ab " * 5000, "x" * 100_000, prose(1, 50_000), f"é {prose(1, 200)}"]
+    texts += [ideographs, f"前{ideographs}"]
     content = [*enumerate(texts), *[(100 + n, prose(2, 80)) for n in range(50)], (None, prose(2, 80))]
     content += [(500, prose(3, 80))] * 5 + [(500, prose(4, 80))]
     for partitions in (1, 5):

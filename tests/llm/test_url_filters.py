@@ -55,7 +55,8 @@ def test_blocks_reach_all_aliases_unless_a_rule_allows_one(spark):
     links = [*zip(chain, chain[1:], strict=False), (chain[-1], "http://uncrawled.net/fr/"), (chain[5], chain[0])]
     links += [(spoke, "http://hub.org/") for spoke in spokes] + [("http://a.net/es/1", "http://hub.org/")]
     links += [("http://both.org/", "http://b.net/es/"), ("http://both.org/", "http://good.com/")]
-    links += [("http://free.org/", "http://free.org/2")] * 2 + [(None, chain[0]), ("junk", chain[0]), (chain[0], chain[0])]
+    links += [("http://free.org/", "http://free.org/2")] * 2
+    links += [(None, chain[0]), ("junk", chain[0]), (chain[0], chain[0])]
     expected = {url: ("block", "net/fr/") for url in [*chain, "https://HOP.org/3#part"]}
     expected |= {url: ("block", "net/es/") for url in spokes}
     expected |= {url: ("block", None) for url in ("http://a.net/es/1", "http://b.net/es/")}
