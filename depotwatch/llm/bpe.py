@@ -2,42 +2,53 @@
 
 A merge only ever joins two bytes that stand side by side in some token of the vocabulary. Between any other two
 bytes there is a token boundary, whatever surrounds them. So a word is cut at those places, each fragment is
-merged on its own, and the ids are concatenated. Fragments are shorter than words and recur more often, which
-makes them cheap to merge and worth caching.
+merged on its own, and the ids are concatenated. Because fragments are independent and short, all fragments of
+a batch are merged side by side, in a few steps over arrays.
 
 Both directions are one pass over the rows without a shuffle. Only the tokenizer's file is broadcast.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from depotwatch.llm.columns import whole_text
 from depotwatch.llm.workers import ship_library, slices
 
-SLICE_SIZE = 1 << 22
-CACHED_ENTRIES = 200_000
-CACHED_LENGTH = 64
+SLICE_SIZE = 1 << 23
 
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_ADDED_TOKEN = ("single_word", "lstrip", "rstrip", "normalized")
 
-Ids = tuple[int, ...]
+# Byte-level vocabularies write a printable byte as itself, and number the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
+_ALPHABET = [chr(code) for code in sorted(_BYTE_OF, key=_BYTE_OF.get)]
+# No UTF-8 text holds this byte, so it can mark the words that stand for added tokens.
+_ADDED = b"\xff"
+_NO_MERGE = np.iinfo(np.int32).max
+
+# Visible Latin characters are in normal form already, and every Unicode version cases and classes them alike.
+_LATIN = "^[!-~\u00a1-\u024f]*$"
+_LOWER_CASING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -92,43 +103,44 @@ def round_trip(spark: SparkSession, tokenizer_file: str) -> Column:
 
 
 class Codec:
-    """One tokenizer, for use within a task. Its normalizer and pre-tokenizer make the words that are merged here."""
+    """One tokenizer, for use within a task. It turns texts into pieces, pieces into words, and words into ids."""
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
         _check_supported(spec)
-        model = spec["model"]
         self._tokenizer = Tokenizer.from_str(definition)
-        self._ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {(self._ids[a], self._ids[b]): (rank, self._ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self._joinable = {pair for token in self._ids for pair in pairwise(token.removesuffix(self._word_end))}
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._drops_white_space = list(self._words("a b\n\tc")) == ["a", "b", "c"] and not any(
-            character.isspace() for token in self._added for character in token
-        )
-        tokens = {number: token for token, number in (self._ids | self._added).items()}
+        self._around_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._latin_word = _latin_word_pattern(spec)
+
+        ids, word_end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
+        self._byte_ids = np.int32([[ids[letter + ending] for letter in _ALPHABET] for ending in ("", word_end)])
+        self._joinable = np.zeros((256, 256), bool)
+        for left, right in {pair for token in ids for pair in pairwise(token.removesuffix(word_end))}:
+            if ord(left) in _BYTE_OF and ord(right) in _BYTE_OF:
+                self._joinable[_BYTE_OF[ord(left)], _BYTE_OF[ord(right)]] = True
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
+        lefts, rights, self._merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).T
+        made_at = np.full(max(ids.values()) + 1, -1)
+        made_at[self._merged] = np.arange(len(lefts))
+        if (np.maximum(made_at[lefts], made_at[rights]) >= np.arange(len(lefts))).any():
+            raise ValueError("the tokenizer has a merge that ranks before the merges of its own parts")
+        self._pairs, self._ranks = np.unique(lefts << 32 | rights, return_index=True)
+        tokens = {number: token for token, number in (ids | self._added).items()}
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 1)])
-        self._piece_ids = _cached_if_short(self._encode_piece)
-        self._fragment_ids = _cached_if_short(self._merge)
 
-    def fragments(self, word: str) -> list[str]:
-        """A word, written with one character per byte, cut between all bytes that no token holds side by side."""
-        cuts = [place for place, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
-        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
+    def forced_cuts(self, content: np.ndarray) -> np.ndarray:
+        """Whether a token must end with each byte: it is the last, or no token holds it together with the next."""
+        cuts = np.ones(len(content), bool)
+        cuts[:-1] = ~self._joinable[content[:-1], content[1:]]
+        return cuts
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Where white space only separates words, each distinct word is looked at once."""
-        if not self._drops_white_space:
-            return pa.array([self._piece_ids(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
-        pieces = pc.ascii_split_whitespace(texts)
-        distinct = pieces.flatten().dictionary_encode()
-        known = pa.array([self._piece_ids(piece) for piece in distinct.dictionary.to_pylist()], pa.list_(pa.int32()))
-        by_piece = known.take(distinct.indices)
-        return pa.ListArray.from_arrays(by_piece.offsets.take(pieces.offsets), by_piece.values)
+        """The ids of each text. Every distinct piece is split once, and every distinct word merged once."""
+        whole = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
+        pieces = pc.ascii_split_whitespace(texts) if self._latin_word else whole
+        return _expanded(pieces, lambda distinct: _expanded(self._words(distinct), self._word_ids))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -142,48 +154,103 @@ class Codec:
         join = " ".join if decoder is None else decoder.decode
         return pa.array([join(list(filter(None, row))) for row in tokens.to_pylist()], pa.string())
 
-    def _words(self, text: str) -> Iterator[str]:
-        normalizer = self._tokenizer.normalizer
-        normal = text if normalizer is None else normalizer.normalize_str(text)
-        return (word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
-
-    def _encode_piece(self, piece: str) -> Ids:
-        ids: list[int] = []
+    def _words(self, pieces: pa.Array) -> pa.ListArray:
+        """The words of each piece as bytes. The tokenizer's own slow splitting is needed only beyond Latin."""
+        if not self._latin_word:
+            return pa.array(map(self._split, pieces.to_pylist()), pa.list_(pa.binary()))
+        is_latin = pc.match_substring_regex(pieces, _LATIN)
+        for token in self._added:
+            is_latin = pc.and_not(is_latin, pc.match_substring(pieces, token))
+        spaced = " ".join([*pieces.filter(is_latin).to_pylist(), ""]).lower()
+        found = pa.array(self._latin_word.findall(spaced), pa.string()).cast(pa.binary())
+        is_space = pc.equal(found, b" ")
+        spaces = np.flatnonzero(is_space.to_numpy(zero_copy_only=False))
+        offsets = np.append(0, spaces - np.arange(len(spaces)))
+        latin = pa.ListArray.from_arrays(offsets, found.filter(pc.invert(is_space)))
+        others = pa.array(map(self._split, pieces.filter(pc.invert(is_latin)).to_pylist()), latin.type)
+        latin_first = np.argsort(~is_latin.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([latin, others]).take(np.argsort(latin_first))
+
+    def _split(self, piece: str) -> list[bytes]:
+        normalizer, words = self._tokenizer.normalizer, []
         for part in filter(None, self._around_added.split(piece)):
             if part in self._added:
-                ids.append(self._added[part])
-                continue
-            for word in self._words(part):
-                *inner, last = self.fragments(word)
-                for fragment in inner:
-                    ids += self._fragment_ids(fragment, "")
-                ids += self._fragment_ids(last, self._word_end)
-        return tuple(ids)
-
-    def _merge(self, fragment: str, ending: str) -> Ids:
-        """Apply the merges by rank, leftmost first. A heap keeps even a fragment of megabytes at n log n."""
-        symbols = [self._ids[byte] for byte in fragment[:-1]] + [self._ids[fragment[-1] + ending], None]
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        queue = [(merge, place) for place, pair in enumerate(pairwise(symbols)) if (merge := self._merges.get(pair))]
-        heapq.heapify(queue)
-        while queue:
-            merge, left = heapq.heappop(queue)
-            right = after[left]
-            if self._merges.get((symbols[left], symbols[right])) != merge:
+                words.append(_ADDED + part.encode())
                 continue
-            symbols[left], symbols[right] = merge[1], None
-            after[left], before[after[right]] = after[right], left
-            for place in (before[left], left):
-                if place >= 0 and (merge := self._merges.get((symbols[place], symbols[after[place]]))):
-                    heapq.heappush(queue, (merge, place))
-        return tuple(symbol for symbol in symbols if symbol is not None)
+            found = self._tokenizer.pre_tokenizer.pre_tokenize_str(
+                part if normalizer is None else normalizer.normalize_str(part)
+            )
+            words += [word.translate(_BYTE_OF).encode("latin-1") for word, _ in found]
+        return words
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word: cut it into fragments, merge those, and read the tokens off in order."""
+        offsets = np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
+        content = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
+        symbols, ends, last_bytes = self._byte_ids[0, content], self.forced_cuts(content), offsets[1:] - 1
+        symbols[last_bytes], ends[last_bytes] = self._byte_ids[1, content[last_bytes]], True
+        tokens = self._merge(symbols, ends)
+        for token, number in self._added.items():
+            if (word := words.index(_ADDED + token.encode()).as_py()) >= 0:
+                tokens[offsets[word] : offsets[word + 1]] = -1
+                tokens[offsets[word]] = number
+        starts = np.flatnonzero(tokens >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), tokens[starts])
+
+    def _merge(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each byte, the id of the token that starts with it, or -1. ``ends`` marks each fragment's last byte.
+
+        In every step, each fragment applies its own best-ranked merge wherever it fits, or leaves if it has none.
+        """
+        tokens, places = np.full(len(symbols), -1, np.int32), np.arange(len(symbols), dtype=np.int32)
+        ranks, stale = np.empty_like(tokens), np.ones_like(ends)
+        while len(symbols):
+            asked = np.flatnonzero(stale & ~ends)
+            pairs = symbols[asked].astype(np.int64) << 32 | symbols[asked + 1]
+            known = np.searchsorted(self._pairs, pairs).clip(max=len(self._pairs) - 1)
+            ranks[asked], ranks[ends] = np.where(self._pairs[known] == pairs, self._ranks[known], _NO_MERGE), _NO_MERGE
+
+            bounds = np.append(0, np.flatnonzero(ends) + 1)
+            best = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
+            stays = best != _NO_MERGE
+            tokens[places[~stays]] = symbols[~stays]
+            left = np.flatnonzero(stays & (ranks == best))
+            # In a run of one symbol the pairs overlap, and every other one merges, starting from the left.
+            left = left[(left - np.maximum.accumulate(np.where(np.diff(left, prepend=-2) > 1, left, 0))) % 2 == 0]
+            symbols[left], ends[left], stays[left + 1] = self._merged[ranks[left]], ends[left + 1], False
+            stale = np.zeros_like(ends)
+            stale[left] = stale[left - 1] = True
+            symbols, ends, places, ranks, stale = (one[stays] for one in (symbols, ends, places, ranks, stale))
+        return tokens
+
+
+def _expanded(lists: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """``lists`` with every element replaced by the elements that ``expand`` gives for it. It sees each only once."""
+    distinct = lists.flatten().dictionary_encode()
+    parts = expand(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(parts.offsets.take(lists.offsets), parts.values)
+
+
+def _latin_word_pattern(spec: dict) -> regex.Pattern | None:
+    """What finds the words, and the spaces between pieces, if the tokenizer just lower-cases and drops white space."""
+    split, *rest = spec["pre_tokenizer"].get("pretokenizers", [{}])
+    pattern = split.get("pattern", {}).get("Regex")
+    is_simple = (
+        (spec["normalizer"] or {}).get("normalizers") == _LOWER_CASING
+        and (split.get("behavior"), split.get("invert")) == ("Removed", True)
+        and [step.get("use_regex") for step in rest] == [False]
+        and not any(character.isspace() for token in spec["added_tokens"] for character in token["content"])
+    )
+    if is_simple and pattern and regex.findall(pattern, " a 1\n\t. ") == ["a", "1", "."]:
+        return regex.compile(f"{pattern}| ")
+    return None
 
 
 def _check_supported(spec: dict) -> None:
     model = spec["model"]
     steps = [spec["pre_tokenizer"] or {}]
     byte_level = [step for step in steps[0].get("pretokenizers", steps) if step.get("type") == "ByteLevel"]
-    if model.get("type") != "BPE" or not byte_level or not set(ByteLevel.alphabet()) <= model["vocab"].keys():
+    if model.get("type") != "BPE" or not byte_level or not set(_ALPHABET) <= model["vocab"].keys():
         raise ValueError("the tokenizer must be a byte-level BPE model")
     used = [name for name in _UNSUPPORTED_IN_MODEL if model.get(name)]
     used += [name for name in _UNSUPPORTED_IN_ADDED_TOKEN if any(token[name] for token in spec["added_tokens"])]
@@ -192,11 +259,6 @@ def _check_supported(spec: dict) -> None:
         raise ValueError(f"the tokenizer uses options that are not supported: {', '.join(used)}")
 
 
-def _cached_if_short(function: Callable[..., Ids]) -> Callable[..., Ids]:
-    cached = lru_cache(CACHED_ENTRIES)(function)
-    return lambda text, *more: (cached if len(text) <= CACHED_LENGTH else function)(text, *more)
-
-
 def _broadcast(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _check_supported(json.loads(definition))
@@ -206,5 +268,5 @@ def _broadcast(spark: SparkSession, tokenizer_file: str) -> Broadcast:
 
 @lru_cache(maxsize=1)
 def _codec(definition: str) -> Codec:
-    """The worker's codec. Its caches stay warm from one task to the next."""
+    """The worker's codec, built once for all its tasks."""
     return Codec(definition)

@@ -6,6 +6,7 @@ import json
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -52,8 +53,14 @@ def test_any_text_gets_the_ids_of_the_library(codec, library, texts):
 
 
 def test_words_are_cut_only_between_bytes_that_no_token_joins(codec):
-    assert codec.fragments("nation") == ["nation"]
-    assert codec.fragments("naqĀtion") == ["naq", "Ā", "tion"]
+    assert np.flatnonzero(codec.forced_cuts(np.frombuffer(b"nation", np.uint8))).tolist() == [5]
+    assert np.flatnonzero(codec.forced_cuts(np.frombuffer(b"naq\0tion", np.uint8))).tolist() == [2, 3, 7]
+
+
+def test_every_character_in_and_around_latin_is_split_as_the_library_splits_it(codec, library):
+    texts = [f"{c} a{c}{c}b 1{c}. '{c} {c}'S" for c in map(chr, range(0x400))]
+    expected = [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_decoding_skips_null_and_unknown_ids(spark, path, library):
