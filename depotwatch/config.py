@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, is_dataclass, replace
 from datetime import UTC, datetime, timedelta
 from typing import Any
+from zoneinfo import available_timezones
 
 
 @dataclass(frozen=True)
@@ -83,16 +85,19 @@ class Settings:
         tolerance: How far apart two readings may be and still form a pair.
         watermark_delay: How long the live join waits for stragglers.
         status_trigger: How often the live combined status takes a batch.
-        upsert_trigger: The same for streams that upsert into a table of windows, where a batch costs
-            a rewrite of the partitions it touches.
+        upsert_trigger: The same for streams that keep a table of windows, where each batch adds files.
+        sender_zone: The zone of the times that senders write without one, such as ``+07:00`` or ``Asia/Jakarta``.
         slot_tolerances: The width of the join's time slots, in tolerances. Wider slots mean less
             state, narrower ones fewer comparisons.
         salts: Into how many parts the join splits a busy warehouse's readings of one slot.
+        live_salts: Into how many parts a live join splits each kind's readings of any other warehouse. A hub
+            that nobody has named then still reaches the square of this many tasks with one batch.
+        count_readings: Whether a stream join also keeps one state row per reading, for the health table.
         stretch: The most event time of one warehouse that an ordered scan hands to a single task.
             Zero lets it follow from the session's number of shuffle partitions.
         shards: The number of partitions of a table keyed by warehouse. It must stay the same for a table.
 
-    The last four never change a result.
+    The last six never change a result.
     """
 
     temperature: Sensor = TEMPERATURE
@@ -103,16 +108,22 @@ class Settings:
     status_trigger: timedelta = timedelta(seconds=8)
     upsert_trigger: timedelta = timedelta(minutes=1)
     warning_topic: str = "peringatan-kritis-gudang"
+    sender_zone: str = "UTC"
     slot_tolerances: int = 4
     salts: int = 16
+    live_salts: int = 2
+    count_readings: bool = False
     stretch: timedelta = timedelta(0)
     shards: int = 4
 
     def __post_init__(self) -> None:
         if min(self.tolerance, self.watermark_delay, self.stretch) < timedelta(0):
             raise ValueError("tolerance, watermark_delay and stretch must not be negative")
-        if min(self.slot_tolerances, self.salts, self.shards) < 1:
-            raise ValueError("slot_tolerances, salts and shards must be at least 1")
+        if min(self.slot_tolerances, self.salts, self.live_salts, self.shards) < 1:
+            raise ValueError("slot_tolerances, salts, live_salts and shards must be at least 1")
+        is_fixed = re.fullmatch(r"UTC|[+-](0\d|1[0-7]):[0-5]\d", self.sender_zone)
+        if not (is_fixed or self.sender_zone in available_timezones()):
+            raise ValueError(f"sender_zone must be an offset such as +07:00 or a region, not {self.sender_zone!r}")
 
     @property
     def sensors(self) -> tuple[Sensor, Sensor]:

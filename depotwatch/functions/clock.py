@@ -80,11 +80,11 @@ def iso_text(time: Column | str) -> Column:
     return F.concat(F.replace(clock_text(time), F.lit(" "), F.lit("T")), decimals)
 
 
-def parse_iso(text: Column) -> Column:
-    """Read an ISO-8601 date and time, as UTC unless it states an offset. Anything else is null.
+def parse_iso(text: Column, zone: str = "UTC") -> Column:
+    """Read an ISO-8601 date and time, in ``zone`` unless it states an offset. Anything else is null.
 
     Spark's own cast also takes bare years, dates and times of day, so the shape is checked first.
     """
     with_seconds = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")
-    zone = F.when(text.rlike(_ISO_ZONE + r"\z"), "").otherwise("Z")
-    return F.when(text.rlike(_ISO_TIME), F.concat(with_seconds, zone).try_cast("timestamp"))
+    missing_zone = F.when(text.rlike(_ISO_ZONE + r"\z"), "").otherwise(zone)
+    return F.when(text.rlike(_ISO_TIME), F.concat(with_seconds, missing_zone).try_cast("timestamp"))

@@ -38,12 +38,12 @@ def has_usual_layout(text: Column, sensor: Sensor) -> Column:
     )
 
 
-def parse_payload(text: Column, sensor: Sensor) -> Column:
+def parse_payload(text: Column, sensor: Sensor, zone: str = "UTC") -> Column:
     """A struct of ``gudang_id``, ``reading`` and ``event_time``, or null if ``text`` is not a JSON object.
 
     Each field stands alone: one that is missing or mistyped is null and leaves the others readable.
     Nearly all messages have the usual layout, and cutting those at their quotes is several times
-    cheaper than ``from_json``, which reads all the others.
+    cheaper than ``from_json``, which reads all the others. A time without an offset is local to ``zone``.
     """
 
     def after_quote(number: int) -> Column:
@@ -52,22 +52,25 @@ def parse_payload(text: Column, sensor: Sensor) -> Column:
     cut = _reading(
         after_quote(3),
         F.btrim(after_quote(6), F.lit(":, ")).try_cast("int"),
-        F.concat(after_quote(9), F.lit("Z")).try_cast("timestamp"),
+        F.concat(after_quote(9), F.lit(zone)).try_cast("timestamp"),
     )
     # The one-element array gives the parsed object a name, so that three fields cost one parse.
     parsed = F.transform(
         F.array(F.from_json(text, sensor.payload_schema, _STRICT_JSON)),
-        lambda body: _reading(body["gudang_id"], body[sensor.field], parse_iso(body["timestamp"])),
+        lambda body: _reading(body["gudang_id"], body[sensor.field], parse_iso(body["timestamp"], zone)),
     )[0]
     return F.when(has_usual_layout(text, sensor), cut).when(is_json_object(text), parsed)
 
 
-def encode_payload(sensor: Sensor, **extra: Column) -> Column:
-    """The row's ``gudang_id``, ``reading`` and ``event_time`` as a message text, with nulls written out."""
+def encode_payload(sensor: Sensor, zone: str = "UTC", **extra: Column) -> Column:
+    """The row's ``gudang_id``, ``reading`` and ``event_time`` as a message text, with nulls written out.
+
+    The time is in UTC, and says so if its readers assume another ``zone``.
+    """
     body = F.struct(
         "gudang_id",
         F.col("reading").alias(sensor.field),
-        iso_text("event_time").alias("timestamp"),
+        F.concat(iso_text("event_time"), F.lit("" if zone == "UTC" else "Z")).alias("timestamp"),
         *[value.alias(name) for name, value in extra.items()],
     )
     return F.to_json(body, {"ignoreNullFields": "false"})

@@ -15,9 +15,9 @@ def shown(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("None"))
 
 
-def shown_time(name: str) -> Column:
-    """A timestamp column as report text in UTC, with ``N/A`` for a null."""
-    return F.coalesce(clock_text(name), F.lit("N/A"))
+def shown_time(name: str, zone: str = "UTC") -> Column:
+    """A timestamp column as report text in ``zone``, with ``N/A`` for a null."""
+    return F.coalesce(clock_text(F.from_utc_timestamp(name, zone)), F.lit("N/A"))
 
 
 def sentence(*parts: Column | str) -> Column:

@@ -17,31 +17,18 @@ from depotwatch.operators.series import timeline
 from depotwatch.storage.tables import Keep, materialize
 
 RAISED, CLEARED = "raised", "cleared"
-MOST_ALERTS_IN_ONE_ROW = 500_000
 
 
 def spaced_alerts(
-    alerts: DataFrame,
-    wait: timedelta,
-    settings: Settings = DEFAULTS,
-    keep: Keep = materialize,
-    most_in_one_row: int = MOST_ALERTS_IN_ONE_ROW,
+    alerts: DataFrame, wait: timedelta, settings: Settings = DEFAULTS, keep: Keep = materialize
 ) -> DataFrame:
     """Each sensor's first alert, and then every one at least ``wait`` after the last one chosen.
 
-    ``held_back`` counts the alerts passed over since the previous choice. Every choice depends on the
-    one before, so a sensor's alerts are walked as one sorted array, as long as a count shows that they
-    fit. Busier sensors are handled by joins, with the same result.
+    ``held_back`` counts the alerts passed over since the previous choice. Every choice depends on the one
+    before, yet no task gets all alerts of a sensor: each is linked to its successor within stretches of time.
     """
     keys = list(SENSOR)
-    crowded = alerts.groupBy(*keys).count().where(F.col("count") > most_in_one_row).select(*keys)
-    if crowded.isEmpty():
-        chosen = _walked(alerts, micros(wait))
-    else:
-        crowded = keep(crowded)
-        chosen = _walked(alerts.join(crowded, keys, "left_anti"), micros(wait)).unionByName(
-            _chained(alerts.join(crowded, keys, "left_semi"), micros(wait), settings, keep)
-        )
+    chosen = _chained(alerts, micros(wait), settings, keep)
     previous = F.lag("number", default=0).over(Window.partitionBy(*keys).orderBy("at"))
     return chosen.withColumn("held_back", F.col("number") - previous - 1).drop("number")
 
@@ -61,22 +48,8 @@ def alarm_signals(points: DataFrame, streak: int, clear_at: int, settings: Setti
     return looked_back.select(*points.columns, signal.alias("signal"))
 
 
-def _walked(alerts: DataFrame, wait: int) -> DataFrame:
-    """The chosen alerts with their ``number`` among the sensor's, from one pass over an array per sensor."""
-    ordered = F.sort_array(F.collect_list(F.struct("at", "reading")))
-    numbered = F.transform(ordered, lambda alert, index: alert.withField("number", index.cast("bigint") + 1))
-    chosen = F.aggregate(
-        "alerts",
-        F.slice("alerts", 1, 1),
-        lambda so_far, alert: F.when(
-            alert["at"] >= F.element_at(so_far, -1)["at"] + wait, F.concat(so_far, F.array(alert))
-        ).otherwise(so_far),
-    )
-    return alerts.groupBy(*SENSOR).agg(numbered.alias("alerts")).select(*SENSOR, F.inline(chosen))
-
-
 def _chained(alerts: DataFrame, wait: int, settings: Settings, keep: Keep) -> DataFrame:
-    """The same as :func:`_walked`: link every alert to the first one after its wait, and follow the links."""
+    """The chosen alerts with their ``number``: link each to the first one after its wait, and follow the links."""
     series = timeline(settings, *SENSOR)
     numbered = keep(series.running(alerts, {"node": tally()}, own={"reading": highest("reading")}))
     waits_ends = numbered.select(*SENSOR, "node", (F.col("at") + wait - 1).alias("at"))

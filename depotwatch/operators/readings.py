@@ -22,12 +22,13 @@ from depotwatch.functions.status import by_kind, is_alert, is_kind
 SENSOR = ("kind", "gudang_id")
 
 
-def decode(messages: DataFrame, sensor: Sensor) -> DataFrame:
+def decode(messages: DataFrame, sensor: Sensor, zone: str = "UTC") -> DataFrame:
     """Add ``kind``, ``gudang_id``, ``reading``, ``event_time`` and ``well_formed`` to every message.
 
-    No payload raises an error or loses its row; what cannot be read is null.
+    No payload raises an error or loses its row; what cannot be read is null. Senders write local time in ``zone``.
     """
-    parsed = messages.withColumn("_text", payload_text(F.col("payload"))).withColumn("_parsed", _parsed_text(sensor))
+    texts = messages.withColumn("_text", payload_text(F.col("payload")))
+    parsed = texts.withColumn("_parsed", _parsed_text(sensor, zone))
     # Catalyst copies a projected expression into every filter that uses it, but not a generator's
     # output. Exploding a one-element array therefore keeps this at one parse per message.
     bodies = parsed.select(F.lit(sensor.kind).alias("kind"), "*", F.expr("explode_outer(array(_parsed)) as _body"))
@@ -35,9 +36,9 @@ def decode(messages: DataFrame, sensor: Sensor) -> DataFrame:
 
 
 @cache
-def _parsed_text(sensor: Sensor) -> Column:
+def _parsed_text(sensor: Sensor, zone: str) -> Column:
     """The parse of the column ``_text``. Building it takes hundreds of calls to the JVM, so it is kept."""
-    return parse_payload(F.col("_text"), sensor)
+    return parse_payload(F.col("_text"), sensor, zone)
 
 
 def located(readings: DataFrame) -> DataFrame:

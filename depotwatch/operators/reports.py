@@ -53,13 +53,14 @@ def table_layouts(settings: Settings) -> dict[str, Layout]:
     """Fixed-width tables: a line per alert or pair."""
     temperature, humidity = settings.sensors
     return {
-        temperature.kind: _table(temperature.title, "gudang_id", "suhu", "timestamp"),
-        humidity.kind: _table(humidity.title, "gudang_id", "kelembaban", "timestamp"),
-        COMBINED: _table(STATUS_TITLE, "gudang_id", "suhu", "kelembaban", "status"),
+        temperature.kind: _table(settings, temperature.title, "gudang_id", "suhu", "timestamp"),
+        humidity.kind: _table(settings, humidity.title, "gudang_id", "kelembaban", "timestamp"),
+        COMBINED: _table(settings, STATUS_TITLE, "gudang_id", "suhu", "kelembaban", "status"),
     }
 
 
-def _table(title: str, *names: str) -> Layout:
-    cells = [(shown_time("event_time") if name == "timestamp" else shown(name), CELL_WIDTHS[name]) for name in names]
+def _table(settings: Settings, title: str, *names: str) -> Layout:
+    time = shown_time("event_time", settings.sender_zone)
+    cells = [(time if name == "timestamp" else shown(name), CELL_WIDTHS[name]) for name in names]
     heading = " | ".join(f"{name:<{CELL_WIDTHS[name]}}" for name in names)
     return Layout(title, [table_line(cells)], f"| {heading} |")

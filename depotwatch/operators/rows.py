@@ -19,14 +19,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: str, piece: int = COPIES_PER_PIECE) -> DataFrame:
     """Undo a count of identical rows: emit each row as often as its ``copies`` column says.
 
-    A huge count is cut into pieces that are spread over the cluster before they are expanded.
+    Only a huge count is shuffled: it is cut into pieces that are spread over the cluster before they are expanded.
     """
-    pieces = rows.where(F.col(copies) > 0).withColumn(
+    pieces = rows.where(F.col(copies) > piece).withColumn(
         "_done", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(piece)))
     )
-    size = F.least(F.col(copies) - F.col("_done"), F.lit(piece)).cast("int")
-    spread = pieces.repartition(*pieces.columns)
-    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size))).drop(copies, "_done", "_copy")
+    size = F.least(F.col(copies) - F.col("_done"), F.lit(piece))
+    spread = pieces.repartition(*pieces.columns).withColumn(copies, size).drop("_done")
+    both = rows.where(F.col(copies).between(1, piece)).union(spread)
+    each = F.explode(F.array_repeat(F.lit(True), F.col(copies).cast("int")))
+    return both.withColumn("_copy", each).drop(copies, "_copy")
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -51,7 +51,8 @@ class Series:
         steps = placed.groupBy(*self.keys, "_stretch", self.position).agg(*aggregates({**totals, **(own or {})}))
         earlier = Window.partitionBy(*self.keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
         # Each stretch gets an opening row with the totals before it. Its position is null, so it sorts first.
-        openings = placed.groupBy(*self.keys, "_stretch").agg(*aggregates(totals)).withColumns(_over(totals, earlier))
+        stretches = steps.groupBy(*self.keys, "_stretch").agg(*aggregates(again(totals)))
+        openings = stretches.withColumns(_over(totals, earlier))
         so_far = self._within_stretch().rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         scanned = union_all([steps, openings]).withColumns(_over(totals, so_far))
         return scanned.where(F.col(self.position).isNotNull()).drop("_stretch")

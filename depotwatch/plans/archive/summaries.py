@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
 from depotwatch.functions.clock import HOUR, floor_time, utc_date
-from depotwatch.functions.folds import again, aggregates, highest, lowest, tally, total
+from depotwatch.functions.folds import Folds, again, aggregates, highest, lowest, tally, total
 from depotwatch.functions.status import is_high, is_kind
 from depotwatch.operators.readings import arrival_bound, complete
 from depotwatch.sources.tables import history, topic_readings
@@ -26,11 +26,12 @@ def daily_summary_upsert(
     """Maintain a daily summary per sensor incrementally, so that late readings correct earlier days.
 
     The histories make the first version, and no later run reads them. Messages that arrived after them
-    are added one arrival day at a time. The table records each day it has taken and never takes one
-    twice, so run this on whole days.
+    are added one arrival day at a time. What each day contributed is kept, and replaced if the day has grown
+    since, so a run may come at any time and any number of times.
     """
     folder = job_folder(spark, out_dir, "daily-summary")
     summary = MergeTable(folder / "daily_summary", DAILY_SCHEMA, "event_day")
+    shares = Table(folder / "contributions", f"{DAILY_SCHEMA}, source string", "event_day", "source")
     history_ends = Table(folder / "history_ends", "kind string, kafka_timestamp timestamp")
     keys = ["kind", "gudang_id", "event_day"]
     folds = {
@@ -41,23 +42,34 @@ def daily_summary_upsert(
         "sum_reading": total("reading"),
     }
 
-    def summarised(readings: DataFrame, *more_keys: str) -> DataFrame:
-        dated = complete(readings).withColumn("event_day", utc_date("event_time"))
-        return dated.groupBy(*keys, *more_keys).agg(*aggregates(folds))
-
-    def added(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        sums = stored.drop("mean_reading").unionByName(incoming).groupBy(*keys).agg(*aggregates(again(folds)))
+    def summed(rows: DataFrame, figures: Folds, *more_keys: str) -> DataFrame:
+        sums = rows.groupBy(*keys, *more_keys).agg(*aggregates(figures))
         return sums.withColumn("mean_reading", F.col("sum_reading") / F.col("readings"))
 
+    def contributions(readings: DataFrame, source: Column) -> DataFrame:
+        dated = complete(readings).withColumns({"event_day": utc_date("event_time"), "source": source})
+        return materialize(summed(dated, folds, "source"))
+
+    def take(contribution: DataFrame, label: str) -> None:
+        shares.replace(contribution, compact=True)
+        touched = shares.read().where(F.col("event_day").isin(partition_values(contribution, "event_day")))
+        summary.merge(summed(touched, again(folds)), lambda stored, incoming: incoming, label)
+
+    def sizes(rows: DataFrame) -> dict[str, int]:
+        return dict(sorted(rows.groupBy("source").sum("readings").collect()))
+
     if not summary.has_merged("history"):
         archived = history(spark, data_dir, settings)
         store(archived.groupBy("kind").agg(F.max("kafka_timestamp").alias("kafka_timestamp")), history_ends.folder)
-        summary.merge(summarised(archived), added, label="history")
+        take(contributions(archived, F.lit("history")), "history")
     is_later = F.unix_micros("kafka_timestamp") > arrival_bound(history_ends.read(), F.max, settings)
     news = topic_readings(spark, data_dir, settings).where(F.coalesce(is_later, F.lit(True)))
-    increments = materialize(summarised(news.withColumn("arrival_day", utc_date("kafka_timestamp")), "arrival_day"))
-    for day in partition_values(increments, "arrival_day"):
-        summary.merge(increments.where(F.col("arrival_day") == day).drop("arrival_day"), added, label=f"arrivals-{day}")
+    increments = contributions(news, F.concat(F.lit("arrivals-"), utc_date("kafka_timestamp").cast("string")))
+    offered = sizes(increments)
+    taken = sizes(shares.read().where(F.col("source").isin(list(offered))))
+    for day, size in offered.items():
+        if size >= taken.get(day, 0) and not summary.has_merged(f"{day}-{size}"):
+            take(increments.where(F.col("source") == day), f"{day}-{size}")
     return summary.read().drop("sum_reading")
 
 

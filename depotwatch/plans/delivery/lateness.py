@@ -19,6 +19,7 @@ from depotwatch.operators.medians import lower_median_in_bins, value_counts
 from depotwatch.operators.readings import located
 from depotwatch.operators.series import timeline
 from depotwatch.sources.tables import history, topic_readings
+from depotwatch.storage.tables import materialize
 
 CANDIDATE_DELAY_SECONDS = (0, 5, 10, 30, 60, 600, 3600)
 PERCENTILE_ACCURACY = 10_000
@@ -45,7 +46,7 @@ def watermark_progress(spark: SparkSession, data_dir: str, *, settings: Settings
 
 def with_lag(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``behind_micros``: how far a reading is behind the front of all that arrived strictly before it."""
-    readings = located(readings)
+    readings = materialize(located(readings).drop("payload"))
     fronts = _fronts(readings, F.col("kafka_timestamp"), settings, inclusive=False).select("at", "front")
     placed = readings.withColumn("at", F.unix_micros("kafka_timestamp")).join(fronts, "at")
     return placed.select(*readings.columns, micros_between("event_time", "front").alias("behind_micros"))

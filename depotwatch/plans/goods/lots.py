@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from depotwatch.operators.readings import complete, threshold_alerts
 from depotwatch.operators.rows import lookup
 from depotwatch.operators.series import timeline
 from depotwatch.plans.status.incidents import critical_moments
-from depotwatch.sources.tables import history, read_table
+from depotwatch.sources.tables import history, read_table, table_location
 from depotwatch.sources.topics import Topics
 from depotwatch.storage.tables import Table, cached, materialize
 from depotwatch.streaming.job import Feed, stream_job
@@ -70,8 +72,8 @@ def lot_recall_trace(spark: SparkSession, data_dir: str, *, settings: Settings =
     )
 
 
-def with_stock(alerts: DataFrame, lots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the ``lots``, ``units`` and ``medicine_units`` in the alert's warehouse at its event time.
+def stock_steps(lots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``lots``, ``units`` and ``medicine_units`` in each warehouse from one change ``at`` ``until`` the next.
 
     Stock is the running sum of arrivals and departures, so an alert never meets the lots one by one.
     """
@@ -85,9 +87,17 @@ def with_stock(alerts: DataFrame, lots: DataFrame, settings: Settings = DEFAULTS
         "units": total(units),
         "medicine_units": total(F.when(F.col("goods_class") == "medicine", units)),
     }
+    series = timeline(settings, "gudang_id")
+    steps = series.with_next(series.running(moves.where(F.col("at").isNotNull()), stock))
+    return steps.withColumn("until", F.col("next.at")).drop("next")
+
+
+def with_stock(alerts: DataFrame, steps: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the figures of the :func:`stock_steps` in force in the alert's warehouse at its event time, or zeros."""
+    figures = ["lots", "units", "medicine_units"]
     timed = alerts.withColumn("at", F.unix_micros("event_time"))
-    stocked = timeline(settings, "gudang_id").as_of(timed, moves.where(F.col("at").isNotNull()), stock)
-    return stocked.drop("at").fillna(0, list(stock))
+    stocked = timeline(settings, "gudang_id").as_of(timed, steps, {"step": highest(F.struct("at", *figures))})
+    return stocked.select(*alerts.columns, *[f"step.{name}" for name in figures]).fillna(0, figures)
 
 
 def stream_goods_at_risk(
@@ -101,17 +111,24 @@ def stream_goods_at_risk(
 ) -> DataFrame:
     """Enrich each temperature alert with its region and the goods stored at that moment, so responders can prioritise.
 
-    The warehouse and lot tables are read anew for every batch, and only the lots of its warehouses are summed up.
+    The stock is summed up once, and again when the table of lots changes in size. A batch reads the steps of its time.
     """
     job = stream_job(spark, "goods-at-risk", topics or data_dir, out_dir, settings, live)
     table = Table(job.folder / "goods_at_risk", AT_RISK_SCHEMA, "batch_id")
 
+    @lru_cache(maxsize=1)
+    def steps_of(version: int) -> DataFrame:
+        steps = stock_steps(read_table(spark, data_dir, "stock_lots"), settings)
+        return materialize(steps.sortWithinPartitions("until"))
+
     def enrich(batch: DataFrame, batch_id: int) -> None:
         regions = read_table(spark, data_dir, "warehouses").select("gudang_id", "region_name")
         with cached(batch):
-            alerting = batch.select("gudang_id").distinct()
-            lots = lookup(read_table(spark, data_dir, "stock_lots"), alerting, ["gudang_id"], "left_semi")
-            write_batch(table, with_stock(batch, lots, settings).join(regions, "gudang_id", "left"), batch_id)
+            first, last = batch.agg(*[bound(F.unix_micros("event_time")) for bound in (F.min, F.max)]).first()
+            steps = steps_of(table_location(spark, data_dir, "stock_lots").size())
+            current = steps.where((F.col("at") <= last) & (F.isnull("until") | (F.col("until") > first)))
+            steps = lookup(current, batch.select("gudang_id").distinct(), ["gudang_id"], "left_semi")
+            write_batch(table, with_stock(batch, steps, settings).join(regions, "gudang_id", "left"), batch_id)
 
     with job:
         sensor = settings.temperature

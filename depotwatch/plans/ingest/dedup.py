@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
-from depotwatch.functions.clock import FOREVER, span_text, utc_date
+from depotwatch.functions.clock import FOREVER, HOUR, floor_time, span_text
 from depotwatch.operators.readings import complete
 from depotwatch.storage.tables import Table, cached, partition_values
 from depotwatch.streaming.job import Feed, Source, StreamJob, stream_job
 from depotwatch.streaming.sinks import write_batch
 
-UNIQUE_SCHEMA = "kind string, gudang_id string, event_time timestamp, reading int, event_day date, batch_id bigint"
+UNIQUE_SCHEMA = "kind string, gudang_id string, event_time timestamp, reading int, event_hour bigint, batch_id bigint"
 
 _IDENTITY = ["kind", "gudang_id", "event_time", "reading"]
 
@@ -31,7 +31,7 @@ def stream_dedup_readings(
     """Append each distinct reading of both streams to a table once, however often and however late it is resent.
 
     Retries can come days later, which is too long to hold every reading in a state store. So a batch
-    is checked against the table itself, reading only the days that its readings were taken on. Where
+    is checked against the table itself, reading only the hours that its readings were taken on. Where
     retries are known to arrive within a ``horizon``, Spark's state store does the check without that read.
     """
     with stream_job(spark, "dedup", source, out_dir, settings, live) as job:
@@ -47,16 +47,16 @@ def stream_dedup_readings(
 
 
 def _append_unseen(job: StreamJob, readings: DataFrame) -> Table:
-    unique = Table(job.folder / "unique_readings", UNIQUE_SCHEMA, "event_day", "batch_id")
+    unique = Table(job.folder / "unique_readings", UNIQUE_SCHEMA, "event_hour", "batch_id")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.distinct().withColumn("event_day", utc_date("event_time"))
+        arrived = batch.distinct().withColumn("event_hour", F.unix_seconds(floor_time("event_time", HOUR)))
         if not unique.folder.exists():
             write_batch(unique, arrived, batch_id)
             return
         with cached(arrived):
-            same_days = F.col("event_day").isin(partition_values(arrived, "event_day"))
-            seen = unique.read().where(same_days & (F.col("batch_id") < batch_id))
+            same_hours = F.col("event_hour").isin(partition_values(arrived, "event_hour"))
+            seen = unique.read().where(same_hours & (F.col("batch_id") < batch_id))
             write_batch(unique, arrived.join(seen, _IDENTITY, "left_anti"), batch_id)
 
     job.each_batch(Feed("unique_readings", readings, job.settings.upsert_trigger), append)

@@ -16,15 +16,13 @@ from depotwatch.sources.topics import JsonLinesTopics, Outlet
 from depotwatch.storage.folders import Folder, job_folder
 from depotwatch.streaming.job import StreamJob
 
-FEWEST_FILES = 4
-
 
 def outgoing_messages(outbox: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One message per outbox record of a known kind, for its sensor's topic, with ``record_id`` as a header."""
     records = outbox.where(F.col("kind").isin([sensor.kind for sensor in settings.sensors])).distinct()
     return records.select(
         by_kind(settings, lambda sensor: sensor.topic).alias("topic"),
-        by_kind(settings, encode_payload).alias("payload"),
+        by_kind(settings, lambda sensor: encode_payload(sensor, settings.sender_zone)).alias("payload"),
         headers("record_id"),
     )
 
@@ -60,11 +58,11 @@ def publish_readings(
     return union_all(map(read_back, settings.sensors))
 
 
-def export_json_lines(readings: DataFrame, sensor: Sensor, target: Folder) -> None:
+def export_json_lines(readings: DataFrame, sensor: Sensor, target: Folder, zone: str = "UTC") -> None:
     """Write one sensor's readings to the new folder ``target``, in the senders' layout, one per line."""
-    lines = readings if readings.rdd.getNumPartitions() >= FEWEST_FILES else readings.repartition(FEWEST_FILES)
+    lines = readings.repartition(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     with target.parent.scratch("export") as staged:
-        lines.select(encode_payload(sensor)).write.text(staged.path)
+        lines.select(encode_payload(sensor, zone)).write.text(staged.path)
         staged.move_to(target)
 
 
@@ -78,6 +76,6 @@ def replay_json_files(
     folder, sensor = job_folder(spark, out_dir, "json-replay"), settings.temperature
     files = folder / "json" / sensor.topic
     if not files.exists():
-        export_json_lines(sensor_history(spark, data_dir, sensor), sensor, files)
+        export_json_lines(sensor_history(spark, data_dir, sensor), sensor, files, settings.sender_zone)
     alerts = append_alerts(StreamJob(folder, JsonLinesTopics(folder / "json"), settings), sensor)
     return alerts.select("gudang_id", sensor.field, "event_time")

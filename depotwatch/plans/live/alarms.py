@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
@@ -12,14 +12,10 @@ from depotwatch.functions.clock import MINUTE
 from depotwatch.functions.status import is_high
 from depotwatch.operators.alarms import CLEARED, alarm_signals, spaced_alerts
 from depotwatch.operators.readings import SENSOR
-from depotwatch.operators.rows import union_all
 from depotwatch.operators.series import timeline
 from depotwatch.storage.tables import Keep
 from depotwatch.streaming.job import Feed, Source, stream_job
-from depotwatch.streaming.ordered import follow_in_order
-
-NOTIFICATION_SCHEMA = "kind string, gudang_id string, event_time timestamp, reading int, held_back bigint"
-SWITCH_SCHEMA = "gudang_id string, event_time timestamp, action string, suhu int"
+from depotwatch.streaming.ordered import follow_in_order, standing
 
 
 def stream_alert_cooldown(
@@ -33,26 +29,17 @@ def stream_alert_cooldown(
 ) -> DataFrame:
     """Stop alert storms: notify at most once per ``wait`` for each sensor, and count what was held back.
 
-    Between batches, a sensor is remembered by its last notified alert and those held back since.
+    A late alert counts in its proper place, and the notifications that it displaces are withdrawn.
     """
 
-    def rule(arrived: DataFrame, remembered: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
-        alerts = union_all([arrived, remembered]).groupBy(*SENSOR, "at").agg(F.max("reading").alias("reading"))
-        is_last = F.lead("at").over(Window.partitionBy(*SENSOR).orderBy("at")).isNull()
-        chosen = keep(spaced_alerts(alerts, wait, settings, keep).withColumn("is_last", is_last))
-        unsent = chosen.join(remembered.where(F.col("verdict").isNotNull()), [*SENSOR, "at"], "left_anti")
-        waits = chosen.where("is_last").select(*SENSOR, F.col("at").alias("since"))
-        waiting = alerts.join(waits, list(SENSOR)).where("at >= since")
-        return (
-            unsent.withColumn("event_time", F.timestamp_micros("at")),
-            waiting.withColumn("verdict", F.when(F.col("at") == F.col("since"), "notified")),
-        )
+    def rule(alerts: DataFrame, keep: Keep) -> DataFrame:
+        return spaced_alerts(alerts, wait, settings, keep)
 
     with stream_job(spark, "cooldown", source, out_dir, settings, live) as job:
         feed = Feed("notifications", job.readings().where(is_high(settings)), settings.temperature.trigger)
-        notifications = follow_in_order(job, feed, NOTIFICATION_SCHEMA, rule)
+        log = follow_in_order(job, feed, "held_back bigint", rule, is_restart=F.lit(True))
         job.wait()
-    return notifications.read().drop("batch_id")
+    return standing(log.read()).select(*SENSOR, "event_time", "reading", "held_back")
 
 
 def stream_alarm_hysteresis(
@@ -67,32 +54,17 @@ def stream_alarm_hysteresis(
 ) -> DataFrame:
     """Switch a temperature alarm on after ``streak`` high readings in a row, and off ``margin`` below the limit.
 
-    Between batches, a warehouse is remembered by its last few points and the state of its alarm.
+    A late or corrected reading counts in its proper place, and the switches that it disproves are withdrawn.
     """
-    series = timeline(settings, *SENSOR)
 
-    def rule(arrived: DataFrame, remembered: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
-        points = union_all([arrived.withColumn("is_new", F.lit(True)), remembered])
+    def rule(points: DataFrame, keep: Keep) -> DataFrame:
         signalled = alarm_signals(points, streak, settings.temperature.limit - margin, settings)
-        action = F.when(F.col("is_new"), F.col("signal")).otherwise(F.col("verdict"))
-        actions = signalled.select(*SENSOR, "at", "reading", "is_new", action.alias("action"))
-        signals = keep(actions.where("action is not null"))
-        switches = series.with_previous(signals).where(
-            F.col("is_new") & (F.col("action") != F.coalesce("previous.action", F.lit(CLEARED)))
-        )
-
-        states = signals.groupBy(*SENSOR).agg(F.max_by("action", "at").alias("state"))
-        # Spark applies the limit on this rank before the shuffle, so no task gets all of a warehouse's points.
-        recency = F.row_number().over(Window.partitionBy(*SENSOR).orderBy(F.desc("at")))
-        newest = points.withColumn("recency", recency).where(F.col("recency") <= streak)
-        verdict = F.when(F.col("recency") == 1, F.coalesce("state", F.lit(CLEARED)))
-        return (
-            switches.withColumns({"event_time": F.timestamp_micros("at"), "suhu": F.col("reading")}),
-            newest.join(states, list(SENSOR), "left").withColumn("verdict", verdict),
-        )
+        signals = keep(signalled.where("signal is not null").withColumnRenamed("signal", "action"))
+        compared = timeline(settings, *SENSOR).with_previous(signals)
+        return compared.where(F.col("action") != F.coalesce("previous.action", F.lit(CLEARED)))
 
     with stream_job(spark, "hysteresis", source, out_dir, settings, live) as job:
         feed = Feed("alarm_switches", job.readings(settings.temperature), settings.temperature.trigger)
-        switches = follow_in_order(job, feed, SWITCH_SCHEMA, rule)
+        log = follow_in_order(job, feed, "action string", rule, is_restart=F.col("action") == CLEARED)
         job.wait()
-    return switches.read().drop("batch_id")
+    return standing(log.read()).select("gudang_id", "event_time", "action", F.col("reading").alias("suhu"))

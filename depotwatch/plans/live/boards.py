@@ -16,7 +16,7 @@ from depotwatch.operators.readings import SENSOR, believable, complete
 from depotwatch.operators.rows import union_all
 from depotwatch.sources.tables import read_table
 from depotwatch.sources.topics import Topics
-from depotwatch.storage.tables import MergeTable, Table, shard, store
+from depotwatch.storage.tables import MergeTable, Table
 from depotwatch.streaming.job import Feed, Source, stream_job
 from depotwatch.streaming.sinks import batch_label, keep_totals
 
@@ -53,11 +53,9 @@ def stream_current_status_upsert(
     ]
     with stream_job(spark, "current-status", source, out_dir, settings, live) as job:
         feed = Feed("current_status", believable(complete(job.readings()), max_clock_lead), settings.status_trigger)
-        board = keep_totals(
-            job, feed, ["gudang_id"], latest, shard(settings.shards), finish=lambda rows: rows.select("*", *shown)
-        )
+        board = keep_totals(job, feed, ["gudang_id"], latest, finish=lambda rows: rows.select("gudang_id", *shown))
         job.wait()
-    return board.read().drop(*latest, "shard")
+    return board.read()
 
 
 def stream_silent_sensors(
@@ -75,8 +73,9 @@ def stream_silent_sensors(
     Silence is measured against the newest arrival on either topic, never against the wall clock.
     """
     job = stream_job(spark, "silent-sensors", topics or data_dir, out_dir, settings, live)
-    silent = Table(job.folder / "silent_sensors", SILENT_SCHEMA)
+    silent = Table(job.folder / "silent_sensors", SILENT_SCHEMA, "kind")
     kinds = F.lit([sensor.kind for sensor in settings.sensors])
+    both_kinds = spark.range(1).select(F.explode(kinds).alias("kind"))
 
     def update_list(heard: DataFrame) -> None:
         now = heard.agg(F.max(F.unix_micros("last_heard"))).first()[0]
@@ -84,12 +83,12 @@ def stream_silent_sensors(
         expected = read_table(spark, data_dir, "warehouses").select("gudang_id", F.explode(kinds).alias("kind"))
         quiet = expected.join(heard, list(SENSOR), "left").where(silence.isNull() | (silence > micros(patience)))
         seconds = F.floor(silence / micros(SECOND)).alias("silent_seconds")
-        store(quiet.select("gudang_id", "kind", "last_heard", seconds), silent.folder)
+        silent.replace_covered(quiet.select("gudang_id", "kind", "last_heard", seconds), both_kinds)
 
     with job:
         feed = Feed("last_heard", job.readings(), settings.status_trigger)
         last_heard = {"last_heard": highest("kafka_timestamp")}
-        keep_totals(job, feed, SENSOR, last_heard, shard(settings.shards), then=update_list)
+        keep_totals(job, feed, SENSOR, last_heard, then=update_list)
         job.wait()
     return silent.read()
 

@@ -1,10 +1,10 @@
 """Fixed, sliding and session windows.
 
-By default a reading counts however late it comes: every batch is upserted into the table of windows,
-so the result does not depend on batch boundaries or arrival order, and a batch costs a rewrite of the
-days it touches. Where that is too slow, set ``allowed_lateness``. Open windows then live in Spark's
-state store, and each is appended once, when the watermark has passed it. A batch then costs only its
-own rows, but readings behind the watermark, and those from clocks that run ahead, are left out.
+By default a reading counts however late it comes: every batch adds its partial windows to a table that
+combines them, so the result does not depend on batch boundaries or arrival order. For a plain table of
+final rows, set ``allowed_lateness``. Open windows then live in Spark's state store, and each is appended
+once, when the watermark has passed it. Readings behind the watermark are then left out, and those dated
+over ``max_clock_lead`` after their arrival go to the table ``dated_ahead``.
 """
 
 from __future__ import annotations
@@ -16,19 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
-from depotwatch.functions.clock import FOREVER, HOUR, MINUTE, SECOND, shift_time, span_text, utc_date
+from depotwatch.functions.clock import FOREVER, HOUR, MINUTE, SECOND, micros, micros_between, span_text
 from depotwatch.functions.folds import Folds, again, aggregates, highest, tally, total
 from depotwatch.functions.status import is_alert, is_high, is_kind, status
-from depotwatch.operators.readings import SENSOR, believable, complete
+from depotwatch.operators.readings import believable, complete
 from depotwatch.operators.sessions import sessions
-from depotwatch.storage.tables import MergeTable, Table
+from depotwatch.storage.tables import PartialTable, Table
 from depotwatch.streaming.job import Feed, Source, StreamJob, stream_job
-from depotwatch.streaming.sinks import batch_label, keep_totals
-
-TICKET_SCHEMA = (
-    "gudang_id string, started_at timestamp, ended_at timestamp, temperature_alerts bigint, humidity_alerts bigint, "
-    "ended_on date"
-)
+from depotwatch.streaming.sinks import keep_totals
 
 
 def stream_window_status(
@@ -38,6 +33,7 @@ def stream_window_status(
     *,
     window: timedelta = 10 * SECOND,
     allowed_lateness: timedelta = FOREVER,
+    max_clock_lead: timedelta = MINUTE,
     live: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -56,9 +52,11 @@ def stream_window_status(
 
     fixed = F.window("event_time", span_text(window))
     with stream_job(spark, "window-status", source, out_dir, settings, live) as job:
-        table = _keep_windows(job, "window_status", job.readings(), fixed, folds, labelled, allowed_lateness)
+        table = _keep_windows(
+            job, "window_status", job.readings(), fixed, folds, labelled, allowed_lateness, max_clock_lead
+        )
         job.wait()
-    return table.read().where("status is not null").drop("event_day")
+    return table.read().where("status is not null")
 
 
 def stream_sustained_humidity(
@@ -70,6 +68,7 @@ def stream_sustained_humidity(
     slide: timedelta = 15 * MINUTE,
     min_readings: int = 3,
     allowed_lateness: timedelta = FOREVER,
+    max_clock_lead: timedelta = MINUTE,
     live: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -86,9 +85,11 @@ def stream_sustained_humidity(
 
     sliding = F.window("event_time", span_text(window), span_text(slide))
     with stream_job(spark, "sustained-humidity", source, out_dir, settings, live) as job:
-        table = _keep_windows(job, "sustained_humidity", job.readings(sensor), sliding, folds, judged, allowed_lateness)
+        table = _keep_windows(
+            job, "sustained_humidity", job.readings(sensor), sliding, folds, judged, allowed_lateness, max_clock_lead
+        )
         job.wait()
-    return table.read().where("warning").drop("sum_kelembaban", "warning", "event_day")
+    return table.read().where("warning").drop("sum_kelembaban", "warning")
 
 
 def stream_alert_sessions(
@@ -98,6 +99,7 @@ def stream_alert_sessions(
     *,
     quiet: timedelta = 30 * MINUTE,
     allowed_lateness: timedelta = FOREVER,
+    max_clock_lead: timedelta = MINUTE,
     live: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -115,9 +117,10 @@ def stream_alert_sessions(
         if allowed_lateness == FOREVER:
             tickets = _upsert_tickets(job, alerts, quiet, counts)
         else:
-            tickets = _append_closed_tickets(job, _watermarked(alerts, allowed_lateness), quiet, counts)
+            punctual = _watermarked(job, alerts, allowed_lateness, max_clock_lead)
+            tickets = _append_closed_tickets(job, punctual, quiet, counts)
         job.wait()
-    return tickets.read().drop("ended_on")
+    return tickets.read()
 
 
 def _keep_windows(
@@ -128,39 +131,28 @@ def _keep_windows(
     folds: Folds,
     finish: Callable[[DataFrame], DataFrame],
     allowed_lateness: timedelta,
-) -> Table:
+    max_clock_lead: timedelta,
+) -> PartialTable | Table:
     """Start keeping a table with the ``folds`` of each warehouse and window, and the columns that ``finish`` adds."""
     readings = complete(readings)
     if allowed_lateness == FOREVER:
         feed = Feed(name, readings.withColumn("window_start", window["start"]), job.settings.upsert_trigger)
-        day = utc_date("window_start").alias("event_day")
-        return keep_totals(job, feed, ["gudang_id", "window_start"], folds, day, finish)
-    totals = _watermarked(readings, allowed_lateness).groupBy("gudang_id", window).agg(*aggregates(folds))
+        return keep_totals(job, feed, ["gudang_id", "window_start"], folds, finish)
+    punctual = _watermarked(job, readings, allowed_lateness, max_clock_lead)
+    totals = punctual.groupBy("gudang_id", window).agg(*aggregates(folds))
     closed = finish(totals.selectExpr("gudang_id", "window.start as window_start", *folds))
-    return job.append(Feed(name, closed, job.settings.status_trigger, stateful=True, holds_back=True))
-
-
-def _upsert_tickets(job: StreamJob, alerts: DataFrame, quiet: timedelta, counts: Folds) -> Table:
-    tickets = MergeTable(job.folder / "tickets", TICKET_SCHEMA, "ended_on")
-
-    def dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("ended_on", utc_date("ended_at"))
-
-    def within_reach(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        reach = incoming.groupBy(F.col("gudang_id").alias("site")).agg(
-            shift_time(F.min("started_at"), -quiet).alias("low"), shift_time(F.max("ended_at"), quiet).alias("high")
-        )
-        return stored.join(reach, F.expr("gudang_id = site and ended_at >= low and started_at <= high"), "left_semi")
+    return job.append(Feed(name, closed, job.settings.status_trigger, stateful=True))
 
-    def bridged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.unionByName(incoming)
-        return dated(sessions(both, ["gudang_id"], quiet, again(counts), span=("started_at", "ended_at")))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = dated(sessions(batch, ["gudang_id"], quiet, counts))
-        tickets.merge(incoming, bridged, batch_label(batch_id), also_touches=within_reach)
+def _upsert_tickets(job: StreamJob, alerts: DataFrame, quiet: timedelta, counts: Folds) -> PartialTable:
+    def bridged(pieces: DataFrame) -> DataFrame:
+        return sessions(pieces, ["gudang_id"], quiet, again(counts), span=("started_at", "ended_at"))
 
-    job.each_batch(Feed("tickets", alerts.select(*SENSOR, "event_time"), job.settings.upsert_trigger), upsert)
+    times = [F.col("event_time").alias(name) for name in ("started_at", "ended_at")]
+    singles = alerts.select("gudang_id", *times, *[one.value.cast("bigint").alias(n) for n, one in counts.items()])
+    tickets = PartialTable(job.folder / "tickets", singles.schema, bridged)
+    feed = Feed("tickets", singles, job.settings.upsert_trigger)
+    job.each_batch(feed, lambda batch, batch_id: tickets.add(bridged(batch), batch_id))
     return tickets
 
 
@@ -169,9 +161,11 @@ def _append_closed_tickets(job: StreamJob, alerts: DataFrame, quiet: timedelta,
         F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), *aggregates(counts)
     )
     closed = tickets.drop("session_window")
-    return job.append(Feed("tickets", closed, job.settings.status_trigger, stateful=True, holds_back=True))
+    return job.append(Feed("tickets", closed, job.settings.status_trigger, stateful=True))
 
 
-def _watermarked(readings: DataFrame, delay: timedelta) -> DataFrame:
+def _watermarked(job: StreamJob, readings: DataFrame, delay: timedelta, max_clock_lead: timedelta) -> DataFrame:
     # One clock that jumps a year ahead would otherwise close every window of that year.
-    return believable(readings).withWatermark("event_time", span_text(delay))
+    ahead = readings.where(micros_between("kafka_timestamp", "event_time") > micros(max_clock_lead))
+    job.append(Feed("dated_ahead", ahead.drop("payload", "well_formed"), job.settings.status_trigger))
+    return believable(readings, max_clock_lead).withWatermark("event_time", span_text(delay))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
-from depotwatch.functions.clock import MINUTE, floor_time, utc_date
+from depotwatch.functions.clock import MINUTE, floor_time
 from depotwatch.functions.folds import Folds, aggregates, tally, total
 from depotwatch.functions.status import in_range, is_kind
 from depotwatch.operators.readings import complete
@@ -50,6 +51,7 @@ def learned_anomaly_scores(
     The pattern is a two-dimensional normal distribution of window means; an unknown warehouse gets the
     fleet's. A window's ``score`` is its Mahalanobis distance, so it also catches odd combinations of two
     ordinary values. It is ``anomalous`` if the pattern gives that distance a chance below ``rarity``.
+    The first start in ``out_dir`` learns the patterns, and later ones load them.
     """
     job = stream_job(spark, "anomalies", topics or data_dir, out_dir, settings, live)
     sums = _window_sums(settings)
@@ -57,9 +59,13 @@ def learned_anomaly_scores(
     def windowed(readings: DataFrame) -> DataFrame:
         return complete(readings).where(in_range(settings)).withColumn("window_start", floor_time("event_time", window))
 
-    past = windowed(history(spark, data_dir, settings)).groupBy(*_WINDOW).agg(*aggregates(sums))
-    own_patterns, fleet = learn_patterns(_with_means(past).dropna())
-    patterns = store(own_patterns, job.folder / "patterns")
+    saved, saved_fleet = job.folder / "patterns", job.folder / "fleet_pattern.json"
+    if not saved_fleet.exists():
+        past = windowed(history(spark, data_dir, settings)).groupBy(*_WINDOW).agg(*aggregates(sums))
+        patterns, fleet = learn_patterns(_with_means(past).dropna())
+        store(patterns, saved)
+        saved_fleet.write_bytes(json.dumps(fleet).encode())
+    patterns, fleet = spark.read.parquet(saved.path), json.loads(saved_fleet.read_text())
 
     def scored(windows: DataFrame) -> DataFrame:
         scores = with_scores(_with_means(windows), patterns, fleet)
@@ -67,7 +73,7 @@ def learned_anomaly_scores(
 
     with job:
         feed = Feed("scores", windowed(job.readings()), settings.upsert_trigger)
-        table = keep_totals(job, feed, _WINDOW, sums, utc_date("window_start").alias("event_day"), finish=scored)
+        table = keep_totals(job, feed, _WINDOW, sums, finish=scored)
         job.wait()
     result = table.read().where(F.col("score").isNotNull())
     return result.select(*_WINDOW, "suhu", "kelembaban", "usual_suhu", "usual_kelembaban", "score", "anomalous")

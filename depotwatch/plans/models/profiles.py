@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Sensor, Settings
-from depotwatch.functions.clock import utc_hour
+from depotwatch.functions.clock import utc_date, utc_hour
 from depotwatch.operators.readings import plausible
 from depotwatch.sources.tables import read_table, sensor_history
 from depotwatch.storage.folders import job_folder
@@ -18,8 +18,13 @@ HOURS_OF_DAY = range(24)
 
 
 def daily_profiles(readings: DataFrame, sensor: Sensor) -> DataFrame:
-    """Each warehouse's ``profile``: its mean for every UTC hour of the day less the mean of those, 0 where missing."""
-    hourly = plausible(readings, sensor).groupBy("gudang_id", utc_hour("event_time").alias("hour"))
+    """Each warehouse's ``profile``: its mean for every UTC hour of the day less the mean of those, 0 where missing.
+
+    Every date counts once in an hour's mean, so a burst of readings does not decide it.
+    """
+    hour = utc_hour("event_time").alias("hour")
+    dated = plausible(readings, sensor).groupBy("gudang_id", hour, utc_date("event_time"))
+    hourly = dated.agg(F.avg("reading").alias("reading")).groupBy("gudang_id", "hour")
     curves = (
         hourly.agg(F.avg("reading").alias("mean"))
         .groupBy("gudang_id")

@@ -1,6 +1,7 @@
 """The monitor itself: alerts, the combined status, their reports, and replays that exercise it."""
 
 from depotwatch.plans.monitor.feeds import (
+    monitor_sender_zone,
     stream_combined_status,
     stream_critical_publish,
     stream_humidity_alerts,
@@ -10,6 +11,7 @@ from depotwatch.plans.monitor.feeds import (
 from depotwatch.plans.monitor.replays import (
     monitor_fresh_start,
     monitor_resume_after_stop,
+    sliced_status_replay,
     stream_join_late_drop,
     stream_progress_metrics,
 )
@@ -19,8 +21,10 @@ __all__ = [
     "monitor_fresh_start",
     "monitor_live_broker",
     "monitor_resume_after_stop",
+    "monitor_sender_zone",
     "monitor_table_reports",
     "monitor_text_reports",
+    "sliced_status_replay",
     "stream_combined_status",
     "stream_critical_publish",
     "stream_humidity_alerts",

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULTS, Settings
 from depotwatch.functions.clock import DAY, HOUR, floor_time
 from depotwatch.operators.pairing import pair_readings
+from depotwatch.operators.readings import located
 from depotwatch.sources.folder import FolderTopics
 from depotwatch.sources.tables import topic_messages, topic_readings
-from depotwatch.sources.topics import TableTopics
 from depotwatch.storage.folders import Folder, job_folder
 from depotwatch.storage.tables import Table
-from depotwatch.streaming.health import countable, health_log
+from depotwatch.streaming.health import counting, health_log
 from depotwatch.streaming.job import Feed, StreamJob
-from depotwatch.streaming.monitor import monitor_feeds, read_all
+from depotwatch.streaming.monitor import monitor_feeds, read_all, status_feed
 from depotwatch.streaming.tuning import NO_IDLE_BATCHES, session_options
 
 HANDOVER = datetime(2024, 3, 5, 12, tzinfo=UTC)
@@ -69,6 +69,27 @@ def stream_progress_metrics(
     return _replay_by_arrival(job_folder(spark, out_dir, "health"), data_dir, slot, settings, monitor_feeds)[1]
 
 
+def sliced_status_replay(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    span: timedelta = DAY,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Replay long stored topics through the combined status with bounded state: one ``span`` of event time per batch.
+
+    No reading is late in that order, so the rows equal those of a replay in one batch. Every run starts afresh.
+    """
+    folder = job_folder(spark, out_dir, "sliced-replay").fresh("start")
+    topics, messages = FolderTopics(folder / "topics"), located(topic_readings(spark, data_dir, settings))
+    with _replay_job(folder, topics, replace(settings, live_salts=1)) as job:
+        [table] = _start_and_settle(job, [status_feed(job, *map(job.readings, settings.sensors))]).values()
+        for _ in topics.deliver_in_turn(messages, F.unix_micros(floor_time("event_time", span))):
+            job.catch_up()
+    return table.read()
+
+
 def monitor_resume_after_stop(
     spark: SparkSession,
     data_dir: str,
@@ -86,7 +107,7 @@ def monitor_resume_after_stop(
     messages = topic_readings(spark, data_dir, settings)
     run_of_message = F.when(F.col("event_time") >= stop_at, 2).otherwise(1)
     for run_no in (1, 2):
-        topics = FolderTopics(folder / "topics", recording=TableTopics(spark, data_dir))
+        topics = FolderTopics(folder / "topics")
         topics.deliver(messages.where(run_of_message == run_no), f"run{run_no}")
         with StreamJob(folder, topics, settings) as job:
             feeds = [replace(feed, rows=feed.rows.withColumn("run_no", F.lit(run_no))) for feed in monitor_feeds(job)]
@@ -110,7 +131,7 @@ def monitor_fresh_start(
     folder = job_folder(spark, out_dir, "fresh-start").fresh("start")
     messages = topic_messages(spark, data_dir, settings)
     is_backlog = F.col("kafka_timestamp") < start_at
-    topics = FolderTopics(folder / "topics", "latest", recording=TableTopics(spark, data_dir))
+    topics = FolderTopics(folder / "topics", "latest")
     topics.deliver(messages.where(is_backlog), "backlog")
     with _replay_job(folder, topics, settings) as job:
         tables = _start_and_settle(job, monitor_feeds(job))
@@ -124,12 +145,12 @@ def _replay_by_arrival(
 ) -> tuple[dict[str, Table], DataFrame]:
     """Give the feeds one batch per non-empty slot of arrival time. Returns their tables and the health table."""
     spark = folder.spark
-    topics = FolderTopics(folder / "topics", recording=TableTopics(spark, data_dir))
+    topics = FolderTopics(folder / "topics")
     turn = F.unix_micros(floor_time("kafka_timestamp", slot))
     # The next slot follows at once and releases old readings, so Spark need not run empty batches to do that.
     with (
         session_options(spark, NO_IDLE_BATCHES),
-        _replay_job(folder, topics, countable(settings)) as job,
+        _replay_job(folder, topics, counting(settings)) as job,
         health_log(job) as health,
     ):
         tables = _start_and_settle(job, feeds(job))

@@ -10,12 +10,12 @@ from depotwatch.config import DEFAULTS, SHORT_LABELS, Settings
 from depotwatch.operators.reports import table_layouts, text_layouts
 from depotwatch.sources.folder import FolderTopics
 from depotwatch.sources.tables import topic_messages
-from depotwatch.sources.topics import TableTopics, Topics
+from depotwatch.sources.topics import Topics
 from depotwatch.storage.folders import job_folder
 from depotwatch.storage.tables import Table
-from depotwatch.streaming.health import countable, health_log
+from depotwatch.streaming.health import counting, health_log
 from depotwatch.streaming.job import Source, StreamJob, stream_job
-from depotwatch.streaming.monitor import Echo, monitor_feeds, read_all, start_report
+from depotwatch.streaming.monitor import PREVIEW_LINES, Echo, monitor_feeds, read_all, start_report
 
 TABLE_SETTINGS = replace(DEFAULTS, labels=SHORT_LABELS)
 
@@ -27,6 +27,7 @@ def monitor_text_reports(
     *,
     live: bool = False,
     echo: Echo | None = None,
+    echo_lines: int = PREVIEW_LINES,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Report temperature alerts, humidity alerts and the combined status as text, resuming where the last run stopped.
@@ -35,7 +36,7 @@ def monitor_text_reports(
     If one of the three fails, all stop and the failure is raised.
     """
     with stream_job(spark, "text-reports", source, out_dir, settings, live) as job:
-        reports = _start_text_reports(job, echo)
+        reports = _start_text_reports(job, echo, echo_lines)
         job.wait()
     return read_all(reports, "report").select("report", "line_no", "line")
 
@@ -47,6 +48,7 @@ def monitor_table_reports(
     *,
     live: bool = False,
     echo: Echo | None = None,
+    echo_lines: int = PREVIEW_LINES,
     settings: Settings = TABLE_SETTINGS,
 ) -> DataFrame:
     """Report the three feeds as fixed-width tables as soon as data arrives, with the short critical label.
@@ -57,7 +59,7 @@ def monitor_table_reports(
     layouts = table_layouts(settings)
     with StreamJob(start, source, settings, live) as job:
         feeds = [replace(feed, every=None) for feed in monitor_feeds(job)]
-        reports = {feed.name: start_report(job, feed, layouts[feed.name], echo) for feed in feeds}
+        reports = {feed.name: start_report(job, feed, layouts[feed.name], echo, echo_lines) for feed in feeds}
         job.wait()
     return read_all(reports, "report").select("report", "line")
 
@@ -69,6 +71,7 @@ def monitor_live_broker(
     *,
     topics: Topics | None = None,
     echo: Echo | None = None,
+    echo_lines: int = PREVIEW_LINES,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run the text monitor as in production: from the latest offsets, on wall-clock triggers, with a health table.
@@ -80,9 +83,9 @@ def monitor_live_broker(
     if not (topics or data_dir):
         raise ValueError("the live monitor needs topics to subscribe to, or stored ones to rehearse with")
     folder = job_folder(spark, out_dir, "live-monitor")
-    source = topics or FolderTopics(folder / "topics", "latest", recording=TableTopics(spark, data_dir))
-    with StreamJob(folder, source, countable(settings), live=True) as job, health_log(job) as health:
-        reports = _start_text_reports(job, echo)
+    source = topics or FolderTopics(folder / "topics", "latest")
+    with StreamJob(folder, source, counting(settings), live=True) as job, health_log(job) as health:
+        reports = _start_text_reports(job, echo, echo_lines)
         if topics:
             job.wait(meanwhile=health.poll)
         else:
@@ -91,6 +94,6 @@ def monitor_live_broker(
     return read_all(reports, "report").select("report", "batch_id", "title", "written_at", "line_no", "line")
 
 
-def _start_text_reports(job: StreamJob, echo: Echo | None) -> dict[str, Table]:
+def _start_text_reports(job: StreamJob, echo: Echo | None, echo_lines: int) -> dict[str, Table]:
     layouts = text_layouts(job.settings)
-    return {feed.name: start_report(job, feed, layouts[feed.name], echo) for feed in monitor_feeds(job)}
+    return {feed.name: start_report(job, feed, layouts[feed.name], echo, echo_lines) for feed in monitor_feeds(job)}

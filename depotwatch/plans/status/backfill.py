@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULTS, SHORT_LABELS, Settings
 from depotwatch.functions.clock import micros, micros_between, utc_date
 from depotwatch.functions.status import status
-from depotwatch.operators.crowding import with_busy_warehouses
-from depotwatch.operators.pairing import combined_status, pair_readings
+from depotwatch.operators.pairing import pair_stored
 from depotwatch.operators.readings import threshold_alerts
-from depotwatch.sources.tables import sensor_history, table_location
+from depotwatch.sources.tables import sensor_history
 from depotwatch.storage.folders import job_folder
 from depotwatch.storage.tables import Table
 
@@ -26,11 +25,13 @@ def status_backfill(
 ) -> DataFrame:
     """Recompute the combined status over stored history into a status table. A run replaces the days it covers.
 
-    The tolerance, the thresholds and the labels come from ``settings``.
+    Those are the days of its temperature readings, with or without pairs. The tolerance, the thresholds and the
+    labels come from ``settings``.
     """
     table = Table(job_folder(spark, out_dir, "backfill") / "status", STATUS_SCHEMA, "event_day")
-    pairs = combined_status(*_join_inputs(spark, data_dir, settings))
-    table.replace(pairs.withColumn("event_day", utc_date("event_time")))
+    temperature, humidity = _histories(spark, data_dir, settings)
+    pairs = pair_stored(temperature, humidity, settings).select("*", status(settings))
+    table.replace_covered(_dated(pairs), _dated(temperature))
     return table.read().drop("event_day")
 
 
@@ -39,9 +40,9 @@ def critical_pairs(spark: SparkSession, data_dir: str, *, settings: Settings = E
 
     Both thresholds are applied at the scan, so only high readings enter the join.
     """
-    temperature, humidity, settings = _join_inputs(spark, data_dir, settings)
+    temperature, humidity = _histories(spark, data_dir, settings)
     hot, damp = threshold_alerts(temperature, settings.temperature), threshold_alerts(humidity, settings.humidity)
-    return pair_readings(hot, damp, settings).select("*", status(settings))
+    return pair_stored(hot, damp, settings).select("*", status(settings))
 
 
 def status_late_repair(
@@ -55,7 +56,7 @@ def status_late_repair(
     folder = job_folder(spark, out_dir, "late-repair") / "status"
     table = Table(folder, f"{STATUS_SCHEMA}, delayed_side string, repaired boolean", "repaired", "event_day")
     is_delayed = micros_between("event_time", "kafka_timestamp") > micros(settings.watermark_delay)
-    *histories, settings = _join_inputs(spark, data_dir, settings)
+    histories = _histories(spark, data_dir, settings)
     temperature, humidity = (readings.withColumn("delayed", is_delayed) for readings in histories)
     punctual_stored = folder / "_punctual_stored"
     if not punctual_stored.exists():
@@ -63,19 +64,17 @@ def status_late_repair(
         punctual_stored.create()
     with_late_temperature = _status_rows(temperature.where("delayed"), humidity, settings)
     with_late_humidity = _status_rows(temperature.where("not delayed"), humidity.where("delayed"), settings)
-    table.replace(with_late_temperature.union(with_late_humidity))
+    covered = _dated(temperature).withColumn("repaired", F.lit(True))
+    table.replace_covered(with_late_temperature.union(with_late_humidity), covered)
     return table.read().drop("event_day", "repaired")
 
 
-def _join_inputs(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame, Settings]:
-    """Both histories, and the settings to join them with. A row's place in its file lets salts tell copies apart."""
-    histories, sensors = [], []
-    for sensor in settings.sensors:
-        readings = sensor_history(spark, data_dir, sensor)
-        size = table_location(spark, data_dir, f"{sensor.kind}_history").size()
-        sensors.append(with_busy_warehouses(sensor, readings, size))
-        histories.append(readings.select("*", "_metadata.row_index") if sensors[-1].busy_warehouses else readings)
-    return *histories, replace(settings, temperature=sensors[0], humidity=sensors[1])
+def _histories(spark: SparkSession, data_dir: str, settings: Settings) -> list[DataFrame]:
+    return [sensor_history(spark, data_dir, sensor) for sensor in settings.sensors]
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.where("event_time is not null").withColumn("event_day", utc_date("event_time"))
 
 
 def _status_rows(temperature: DataFrame, humidity: DataFrame, settings: Settings) -> DataFrame:
@@ -86,7 +85,7 @@ def _status_rows(temperature: DataFrame, humidity: DataFrame, settings: Settings
         .when(late_humidity, settings.humidity.kind)
         .otherwise("none")
     )
-    return pair_readings(temperature, humidity, settings, carry=["delayed"]).select(
+    return pair_stored(temperature, humidity, settings, carry=["delayed"]).select(
         "*",
         status(settings),
         side.alias("delayed_side"),

@@ -29,7 +29,6 @@ class BrokerTopics:
     start: str = "latest"
     fail_on_data_loss: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
-    recording = None
 
     def subscribe(self, sensor: Sensor) -> DataFrame:
         return from_records(self.spark.readStream.load(format="kafka", **self.reader_options(sensor)))

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from depotwatch.config import Sensor
 from depotwatch.sources.tables import MESSAGE_SCHEMA
-from depotwatch.sources.topics import TableTopics
 from depotwatch.storage.folders import Folder
 
 _SCHEMA = f"{MESSAGE_SCHEMA}, headers array<struct<key: string, value: binary>>, delivery string, topic string"
@@ -24,15 +23,14 @@ class FolderTopics:
 
     A delivery is written aside and then moved in, so subscribers see all of it, on every topic, or
     none of it. With ``start="latest"`` they skip the deliveries that are there when the first of them
-    subscribes. ``recording`` names the stored topics that this folder re-enacts, if any.
+    subscribes.
     """
 
-    def __init__(self, folder: Folder, start: str = "earliest", recording: TableTopics | None = None) -> None:
+    def __init__(self, folder: Folder, start: str = "earliest") -> None:
         if start not in ("earliest", "latest"):
             raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
         self.folder = folder.create()
         self.start = start
-        self.recording = recording
 
     def subscribe(self, sensor: Sensor) -> DataFrame:
         return self._stream.where(F.col("topic") == sensor.topic).select(*_MESSAGE)

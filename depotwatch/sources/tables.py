@@ -57,7 +57,9 @@ def sensor_messages(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataF
 
 def topic_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored messages of both topics, decoded."""
-    return union_all(decode(sensor_messages(spark, data_dir, sensor), sensor) for sensor in settings.sensors)
+    return union_all(
+        decode(sensor_messages(spark, data_dir, sensor), sensor, settings.sender_zone) for sensor in settings.sensors
+    )
 
 
 def topic_messages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

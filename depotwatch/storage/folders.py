@@ -46,10 +46,6 @@ class Folder:
         files, path = self._hadoop
         return files.isFile(path)
 
-    def is_mounted(self) -> bool:
-        """Whether the path is on an ordinary mounted disk, as opposed to HDFS or an object store."""
-        return self._hadoop[0].getUri().getScheme() == "file"
-
     def moves_atomically(self) -> bool:
         """Whether a moved folder appears all at once. Object stores move it file by file."""
         return self._hadoop[0].getUri().getScheme() in _SCHEMES_WITH_REAL_FOLDERS

@@ -15,6 +15,8 @@ from depotwatch.storage.folders import Folder, shared_folder
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Keep = Callable[[DataFrame], DataFrame]
 
+PARTS_PER_COMPACTION = 16
+
 
 def store(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write ``rows`` as the whole table at ``folder`` and return that table."""
@@ -75,6 +77,18 @@ class Table:
         """
         self._writer(rows, compact).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
 
+    def replace_covered(self, rows: DataFrame, covered: DataFrame) -> None:
+        """Like :meth:`replace`, and also empty the stored partitions that ``covered`` falls in but no row does."""
+        before = {}
+        if self.folder.exists():
+            names = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
+            partitions = (self.folder / "/".join(path) for path in covered.select(*names).distinct().collect())
+            before = {partition: partition.names() for partition in partitions}
+        self.replace(rows, compact=True)
+        for partition, files in before.items():
+            if files and partition.names() == files:
+                store(self.conform(rows).drop(*self.partition_by).limit(0), partition)
+
     def _load(self, folder: Folder) -> DataFrame:
         return self.conform(folder.spark.read.schema(self.schema).parquet(folder.path))
 
@@ -147,6 +161,46 @@ class MergeTable(Table):
         _receipt(self.folder, label).create()
 
 
+class PartialTable:
+    """An aggregate over a stream, kept as the partial results of its batches, which reading combines.
+
+    A batch writes only its own rows, however old they are. Every ``PARTS_PER_COMPACTION`` neighbouring parts
+    are also combined into one, and so on upwards, so a reader opens few. A part is called after its first and
+    last batch; those within a wider part are no longer read and may expire.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, combine: Keep, finish: Keep = lambda rows: rows) -> None:
+        self.folder, self._schema, self._combine, self._finish = folder, schema, combine, finish
+
+    def add(self, partial: DataFrame, batch_id: int) -> None:
+        """Store the partial result of a batch, unless it is stored already."""
+        self._write(partial, batch_id, batch_id)
+        batches = PARTS_PER_COMPACTION
+        while (batch_id + 1) % batches == 0:
+            self._write(self._combined(batch_id + 1 - batches), batch_id + 1 - batches, batch_id)
+            batches *= PARTS_PER_COMPACTION
+
+    def read(self) -> DataFrame:
+        """The aggregate over all batches so far."""
+        return self._finish(self._combined(0))
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        part = self.folder / f"batches-{first}-{last}"
+        if not part.exists():
+            with self.folder.scratch("_staged") as staged:
+                rows.write.parquet(staged.path)
+                staged.move_to(part)
+
+    def _combined(self, since: int) -> DataFrame:
+        spans = [tuple(map(int, name.split("-")[1:])) for name in self.folder.names() if name.startswith("batches-")]
+        paths = []
+        for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if first >= since:
+                paths.append((self.folder / f"batches-{first}-{last}").path)
+                since = last + 1
+        return self._combine(self.folder.spark.read.schema(self._schema).parquet(*paths))
+
+
 def partition_values(rows: DataFrame, column: str) -> list[str]:
     """The distinct values of a partition column as text. There is one per folder, however many rows there are."""
     return sorted(row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect())

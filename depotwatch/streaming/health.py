@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from depotwatch.config import Settings
-from depotwatch.operators.pairing import rows_per_reading
 from depotwatch.storage.tables import Table
 from depotwatch.streaming.job import StreamJob
 from depotwatch.streaming.tuning import COUNTED_STATE, session_options
@@ -23,16 +22,15 @@ HEALTH_SCHEMA = (
 WRITE_EVERY_SECONDS = 60
 
 
-def countable(settings: Settings) -> Settings:
-    """``settings`` with the narrowest slots, where every reading makes exactly two rows of a join's state."""
-    return replace(settings, slot_tolerances=1)
+def counting(settings: Settings) -> Settings:
+    """``settings`` under which a stream join counts its readings, before slots and salts multiply them."""
+    return replace(settings, count_readings=True)
 
 
 class HealthLog:
     """Copies Spark's progress reports, of which it keeps only the latest, into the job's ``health`` table.
 
-    Spark counts state rows. They convert to readings exactly if the job's settings are :func:`countable`,
-    except that the partners of a salted warehouse count once per salt.
+    The job's settings must be :func:`counting`. A reading counts as held until the watermark has passed it.
     """
 
     def __init__(self, job: StreamJob) -> None:
@@ -48,7 +46,7 @@ class HealthLog:
             for progress in query.recentProgress:
                 if "addBatch" in progress.durationMs and progress.batchId > self._last_batch.get(name, -1):
                     self._last_batch[name] = progress.batchId
-                    self._unwritten.append(_figures(name, progress, rows_per_reading(self._job.join_settings)))
+                    self._unwritten.append(_figures(name, progress))
         if time.monotonic() - self._written_at >= WRITE_EVERY_SECONDS:
             self.write()
 
@@ -72,8 +70,8 @@ def health_log(job: StreamJob) -> Iterator[HealthLog]:
         log.write()
 
 
-def _figures(stream: str, progress: StreamingQueryProgress, copies: float) -> dict:
-    joins = progress.stateOperators
+def _figures(stream: str, progress: StreamingQueryProgress) -> dict:
+    counters = [operator for operator in progress.stateOperators if operator.operatorName == "dedupe"]
     return {
         "stream": stream,
         "batch_id": progress.batchId,
@@ -82,7 +80,7 @@ def _figures(stream: str, progress: StreamingQueryProgress, copies: float) -> di
         "rows_per_second": float(progress.processedRowsPerSecond),
         "duration_ms": progress.batchDuration,
         "watermark": progress.eventTime.get("watermark"),
-        "held_readings": round(sum(join.numRowsTotal for join in joins) / copies),
-        "released_readings": round(sum(join.numRowsRemoved for join in joins) / copies),
-        "late_readings": round(sum(join.numRowsDroppedByWatermark for join in joins) / copies),
+        "held_readings": sum(counter.numRowsTotal for counter in counters),
+        "released_readings": sum(counter.numRowsRemoved for counter in counters),
+        "late_readings": sum(counter.numRowsDroppedByWatermark for counter in counters),
     }

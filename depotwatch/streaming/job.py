@@ -21,7 +21,7 @@ from depotwatch.sources.topics import TableTopics, Topics
 from depotwatch.storage.folders import Folder, job_folder
 from depotwatch.storage.tables import Table
 from depotwatch.streaming.layout import fixed_layout
-from depotwatch.streaming.tuning import NO_IDLE_BATCHES, checkpoint_options, session_options, state_options
+from depotwatch.streaming.tuning import session_options, state_options
 
 Source = Topics | str
 
@@ -31,15 +31,13 @@ class Feed:
     """A named stream of rows.
 
     Live, it takes a batch ``every`` so often, or else as soon as data arrives. A ``stateful`` feed
-    keeps rows in Spark's state store. If it ``holds_back`` output until the watermark has passed, it
-    needs one more batch after its last input.
+    keeps rows in Spark's state store.
     """
 
     name: str
     rows: DataFrame
     every: timedelta | None = None
     stateful: bool = False
-    holds_back: bool = False
 
 
 class StreamJob:
@@ -60,7 +58,6 @@ class StreamJob:
         self._cleanup = ExitStack()
 
     def __enter__(self) -> StreamJob:
-        self._cleanup.enter_context(session_options(self.folder.spark, checkpoint_options(self.folder)))
         return self
 
     def __exit__(self, *failure) -> None:
@@ -69,11 +66,12 @@ class StreamJob:
     @cached_property
     def join_settings(self) -> Settings:
         """The settings to join streams with, so that a resumed join finds its held readings where it left them."""
-        return fixed_layout(self.folder / "checkpoints", self.topics, self.settings)
+        return fixed_layout(self.folder / "checkpoints", self.settings, self.live)
 
     def readings(self, *sensors: Sensor) -> DataFrame:
         """The decoded messages of ``sensors``, or of both if none is named, as one stream."""
-        return union_all(decode(self.topics.subscribe(sensor), sensor) for sensor in sensors or self.settings.sensors)
+        zone = self.settings.sender_zone
+        return union_all(decode(self.topics.subscribe(one), one, zone) for one in sensors or self.settings.sensors)
 
     def start(self, feed: Feed, writer: DataStreamWriter) -> None:
         """Start ``writer`` under the feed's name, checkpoint and trigger."""
@@ -81,7 +79,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         elif feed.every:
             writer = writer.trigger(processingTime=span_text(feed.every))
-        with session_options(self.folder.spark, self._options(feed)):
+        with session_options(self.folder.spark, state_options(self.folder.spark) if feed.stateful else {}):
             self.queries[feed.name] = writer.start(
                 outputMode="append",
                 queryName=f"{feed.name}_{uuid.uuid4().hex[:8]}",
@@ -121,15 +119,6 @@ class StreamJob:
             self.start(feed, writer)
         self.wait()
 
-    def _options(self, feed: Feed) -> dict[str, str]:
-        if not feed.stateful:
-            return {}
-        recording = self.topics.recording
-        volume = sum(map(recording.volume, self.settings.sensors)) if recording else None
-        options = state_options(self.folder.spark, volume)
-        # A run that is about to end can leave the release of old readings to the first batch of the next.
-        return options if self.live or feed.holds_back else options | NO_IDLE_BATCHES
-
     def _running(self) -> list[StreamingQuery]:
         running = [query for query in self.queries.values() if query.isActive]
         for query in self.queries.values():

@@ -3,35 +3,32 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import replace
 
-from depotwatch.config import Sensor, Settings
-from depotwatch.operators.crowding import with_busy_warehouses
-from depotwatch.operators.readings import decode
-from depotwatch.sources.topics import TableTopics, Topics
+from depotwatch.config import Settings
 from depotwatch.storage.folders import Folder
 
+_log = logging.getLogger(__name__)
 
-def fixed_layout(checkpoints: Folder, topics: Topics, settings: Settings) -> Settings:
-    """``settings`` with the slots, salts and busy warehouses of the first start that used these ``checkpoints``.
 
-    That start adds the warehouses that crowd its recorded topics to those that ``settings`` names as busy.
-    Slots are measured in tolerances, so another tolerance would miss held readings, and is refused.
+def fixed_layout(checkpoints: Folder, settings: Settings, live: bool) -> Settings:
+    """The settings to join with. Any that would miss the readings held in these ``checkpoints`` are refused.
+
+    ``live_salts`` apply if the first start was ``live``. A replay's batch spans many slots, which spread a hub already.
     """
-    record, tolerance = checkpoints / "join_layout.json", settings.tolerance.total_seconds()
+    record = checkpoints / "join_layout.json"
+    layout = {
+        "tolerance": f"{settings.tolerance.total_seconds():g} s",
+        "busy_warehouses": {sensor.kind: sorted(sensor.busy_warehouses) for sensor in settings.sensors},
+        **{name: getattr(settings, name) for name in ("slot_tolerances", "salts", "live_salts", "count_readings")},
+    }
     if not record.exists():
-        tuning = {"slot_tolerances": settings.slot_tolerances, "salts": settings.salts}
-        busy = {sensor.kind: _busy_warehouses(sensor, topics.recording) for sensor in settings.sensors}
-        record.write_bytes(json.dumps({"tolerance": tolerance, "tuning": tuning, "busy": busy}).encode())
-    layout = json.loads(record.read_text())
-    if layout["tolerance"] != tolerance:
-        raise ValueError(f"{checkpoints.path} was made for a tolerance of {layout['tolerance']:g} s; use a new folder")
-    temperature, humidity = (replace(one, busy_warehouses=tuple(layout["busy"][one.kind])) for one in settings.sensors)
-    return replace(settings, temperature=temperature, humidity=humidity, **layout["tuning"])
-
-
-def _busy_warehouses(sensor: Sensor, recording: TableTopics | None) -> tuple[str, ...]:
-    if not recording:
-        return sensor.busy_warehouses
-    messages, size = recording.read(sensor), recording.volume(sensor)
-    return with_busy_warehouses(sensor, messages, size, lambda sample: decode(sample, sensor)).busy_warehouses
+        record.write_bytes(json.dumps({**layout, "live": live}).encode())
+    first = json.loads(record.read_text())
+    for name, value in layout.items():
+        if first.get(name) != value:
+            raise ValueError(f"{checkpoints.path} was made for {name} of {first.get(name)}; use a new folder")
+    if live and not first["live"]:
+        _log.warning("%s was made by a replay, so only the named busy warehouses are salted", checkpoints.path)
+    return settings if first["live"] else replace(settings, live_salts=1)

@@ -38,10 +38,10 @@ def monitor_feeds(job: StreamJob) -> list[Feed]:
     return [*feeds, status_feed(job, *streams)]
 
 
-def start_report(job: StreamJob, feed: Feed, layout: Layout, echo: Echo | None = None) -> Table:
+def start_report(job: StreamJob, feed: Feed, layout: Layout, echo: Echo | None, echo_lines: int) -> Table:
     """Start writing a feed as report lines. Each batch carries its number, title, column names and wall-clock time.
 
-    ``echo`` also gets the start of every non-empty batch as one block of text, for a console.
+    ``echo`` also gets the first ``echo_lines`` of every non-empty batch as one block of text, for a console.
     """
     table = Table(job.folder / feed.name, REPORT_SCHEMA, "batch_id")
     heading = {"title": F.lit(layout.title), "column_names": F.lit(layout.column_names)}
@@ -50,18 +50,18 @@ def start_report(job: StreamJob, feed: Feed, layout: Layout, echo: Echo | None =
         write_batch(table, layout.render(batch).withColumns({**heading, "written_at": F.current_timestamp()}), batch_id)
         written = table.folder / f"batch_id={batch_id}"
         if echo and written.exists():
-            echo(preview(Table(written, REPORT_SCHEMA).read(), batch_id))
+            echo(preview(Table(written, REPORT_SCHEMA).read(), batch_id, echo_lines))
 
     job.each_batch(feed, write)
     return table
 
 
-def preview(lines: DataFrame, batch_id: int) -> str:
-    """A written batch as console text: its heading and its first lines."""
-    first = lines.withColumn("time", clock_text("written_at")).head(PREVIEW_LINES + 1)
+def preview(lines: DataFrame, batch_id: int, most: int = PREVIEW_LINES) -> str:
+    """A written batch as console text: its heading and at ``most`` so many lines."""
+    first = lines.withColumn("time", clock_text("written_at")).head(most + 1)
     heading = f"{first[0].title} - {first[0].time} (batch {batch_id})"
-    more = "... the report table has the rest" if len(first) > PREVIEW_LINES else None
-    text = [heading, first[0].column_names, *[row.line for row in first[:PREVIEW_LINES]], more]
+    more = "... the report table has the rest" if len(first) > most else None
+    text = [heading, first[0].column_names, *[row.line for row in first[:most]], more]
     return "\n".join(filter(None, text)) + "\n"
 
 

@@ -1,7 +1,8 @@
-"""Running a rule that depends on event-time order across micro-batches.
+"""Applying a rule that depends on event-time order to a stream that arrives in any order.
 
-A keyed state function would take all rows of a warehouse through one Python call. Here each batch is
-an ordinary distributed job, and the few points that the rule must remember are kept in a table.
+Every batch appends its points to a table, and the rule is applied again, as an ordinary distributed job, to the
+sensors that got one. What that changes is appended to a log: a decision with ``change`` 1 is made, and one with
+``change`` -1 is withdrawn. With punctual readings nothing is ever withdrawn.
 """
 
 from __future__ import annotations
@@ -9,49 +10,50 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.operators.readings import SENSOR, points
-from depotwatch.storage.tables import Keep, MergeTable, Table, store
+from depotwatch.storage.tables import Keep, Table, passing_steps
 from depotwatch.streaming.job import Feed, StreamJob
-from depotwatch.streaming.sinks import batch_label, write_batch
+from depotwatch.streaming.sinks import write_batch
 
-_MEMORY_SCHEMA = "kind string, gudang_id string, at bigint, reading int, verdict string"
-_OVERTAKEN_SCHEMA = "kind string, gudang_id string, event_time timestamp, reading int, batch_id bigint"
+_POINT = "kind string, gudang_id string, at bigint, reading int"
+_BEFORE_ALL = -(2**63)
 
-Rule = Callable[[DataFrame, DataFrame, Keep], tuple[DataFrame, DataFrame]]
+Rule = Callable[[DataFrame, Keep], DataFrame]
 
 
-def follow_in_order(job: StreamJob, feed: Feed, schema: str, rule: Rule) -> Table:
-    """Start appending the decisions of ``rule(new points, remembered points, keep)`` to a table with ``schema``.
+def follow_in_order(job: StreamJob, feed: Feed, outcome: str, rule: Rule, is_restart: Column) -> Table:
+    """Start logging the points that ``rule`` picks, with the column that it adds, declared as ``outcome``.
 
-    The rule returns its decisions and the points to remember. Of a sensor's remembered points, exactly
-    one has a ``verdict``: decisions up to that point have gone out and stand. A reading that arrives in
-    a later batch but was taken before it goes to the table ``overtaken``.
+    ``is_restart`` holds for the decisions from whose point on the rule needs no earlier one. A sensor is redone
+    from its last such decision before its earliest new point.
     """
-    decisions = Table(job.folder / feed.name, f"{schema}, batch_id bigint", "batch_id")
-    overtaken = Table(job.folder / "overtaken", _OVERTAKEN_SCHEMA, "batch_id")
-    memory = MergeTable(job.folder / "memory", _MEMORY_SCHEMA, "kind")
+    seen = Table(job.folder / "points", f"{_POINT}, batch_id bigint", "batch_id")
+    log_schema = f"{_POINT}, event_time timestamp, {outcome}, change int, batch_id bigint"
+    log, sensor = Table(job.folder / feed.name, log_schema, "batch_id"), list(SENSOR)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        if memory.has_merged(batch_label(batch_id)):
-            return
-        with (job.folder / "_steps").scratch(batch_label(batch_id)) as steps:
-
-            def keep(rows: DataFrame) -> DataFrame:
-                return store(rows, steps.fresh("step"))
-
-            remembered, arrived = memory.read(), keep(points(batch))
-            if memory.folder.exists():
-                decided = remembered.where(F.col("verdict").isNotNull()).select(*SENSOR, F.col("at").alias("front"))
-                placed = arrived.join(decided, list(SENSOR), "left")
-                behind = placed.where("at < front").withColumn("event_time", F.timestamp_micros("at"))
-                write_batch(overtaken, behind, batch_id)
-                arrived = placed.where("front is null or at > front").drop("front")
-            outcome, to_remember = rule(arrived, remembered, keep)
-            write_batch(decisions, outcome, batch_id)
-            memory.merge(to_remember, lambda stored, incoming: incoming, batch_label(batch_id))
+        write_batch(seen, points(batch), batch_id)
+        arrived = seen.read().where(F.col("batch_id") == batch_id).groupBy(sensor).agg(F.min("at").alias("earliest"))
+        before = standing(log.read().where(F.col("batch_id") < batch_id))
+        restart = F.max(F.when(F.expr("at < earliest"), F.col("at")).otherwise(_BEFORE_ALL)).alias("since")
+        with passing_steps(job.folder.spark) as keep:
+            starts = keep(arrived.join(before.where(is_restart), sensor, "left").groupBy(sensor).agg(restart))
+            recent = seen.read().where(F.col("at") >= starts.agg(F.min("since")).first()[0])
+            redone = recent.join(starts, sensor).where("at >= since").groupBy(*sensor, "at")
+            after = rule(redone.agg(F.max("reading").alias("reading")), keep)
+            made = after.withColumns({"event_time": F.timestamp_micros("at"), "change": F.lit(1)})
+            both = made.select(*before.columns, "change").union(before.withColumn("change", F.lit(-1)))
+            changes = both.join(starts, sensor).where("at > since").groupBy(before.columns)
+            write_batch(log, keep(changes.agg(F.sum("change").alias("change")).where("change <> 0")), batch_id)
 
     job.each_batch(replace(feed, rows=feed.rows.select(*SENSOR, "event_time", "reading")), decide)
-    return decisions
+    return log
+
+
+def standing(log: DataFrame) -> DataFrame:
+    """The decisions of a log that have not been withdrawn."""
+    decisions = log.groupBy(log.drop("change", "batch_id").columns)
+    return decisions.agg(F.sum("change").alias("change")).where("change > 0").drop("change")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.functions.folds import Folds, again, aggregates, inputs
-from depotwatch.storage.tables import MergeTable, Table
+from depotwatch.storage.tables import PartialTable, Table
 from depotwatch.streaming.job import Feed, StreamJob
 
 
@@ -28,33 +28,27 @@ def keep_totals(
     feed: Feed,
     keys: Sequence[str],
     folds: Folds,
-    partition: Column,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     then: Callable[[DataFrame], None] | None = None,
-) -> Table:
-    """Start keeping a table with one row of ``folds`` per key, upserted by every batch.
+) -> PartialTable:
+    """Start keeping a table that reads as one row of ``folds`` per key, brought up to date by every batch.
 
     The table is the stream's only state. A watermark would drop late readings, and a single clock
     that jumps a year ahead would make it drop everything; a state store without one would grow for
-    ever. Here a reading of any age updates its row, and only the partitions it touches are rewritten.
+    ever. Here a reading of any age counts, and a batch writes only the folds of its own rows.
 
-    ``partition`` is a named column computed from the keys, ``finish`` adds the columns that follow from
-    the folds, and ``then`` is called with the whole table after each batch.
+    ``finish`` adds the columns that follow from the folds, and ``then`` is called with the table after each batch.
     """
 
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*aggregates(again(folds))).select("*", partition)
-
-    def added(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return finish(summed(stored.select(*incoming.columns).union(incoming)))
+        return rows.groupBy(*keys).agg(*aggregates(again(folds)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(summed(batch), added, batch_label(batch_id))
+        table.add(summed(batch), batch_id)
         if then:
             then(table.read())
 
     narrow = feed.rows.select(*keys, *inputs(folds))
-    totals = summed(narrow)
-    table = MergeTable(job.folder / feed.name, finish(totals).schema, totals.columns[-1])
+    table = PartialTable(job.folder / feed.name, summed(narrow).schema, summed, finish)
     job.each_batch(replace(feed, rows=narrow), upsert)
     return table

@@ -1,20 +1,12 @@
-"""Session options that suit a stream's volume and the place of its checkpoint. What a deployment has set stays."""
+"""Session options for streams that keep state. What a deployment has set stays."""
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from depotwatch.storage.folders import Folder, is_one_machine
-
-BYTES_PER_STATE_PARTITION = 1 << 20
-# On the heap, state takes some tens of times the size of the compressed messages. The rest is headroom.
-HEAP_PER_STORED_BYTE = 256
-
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _COUNT_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
@@ -30,34 +22,12 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-# On a mounted disk Hadoop checksums every file already, and its default way of renaming starts
-# several child processes per checkpoint file.
-_MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
-def checkpoint_options(checkpoints: Folder) -> dict[str, str]:
-    """The options for streams that keep their checkpoints in this folder."""
-    return _unless_set(checkpoints.spark, _MOUNTED_CHECKPOINT) if checkpoints.is_mounted() else {}
 
-
-def state_options(spark: SparkSession, volume: int | None) -> dict[str, str]:
-    """The options for a stateful stream that will read ``volume`` bytes in all (None: without end).
-
-    State goes to RocksDB unless all of it is known to fit one executor. Adaptive execution does not
-    merge the partitions of a stateful stream, so a small replay also gets fewer of those. A checkpoint
-    keeps both choices for good.
-    """
+def state_options(spark: SparkSession) -> dict[str, str]:
+    """The options for a stateful stream: RocksDB in the session's shuffle partitions, which a checkpoint keeps."""
     options = _unless_set(spark, _SESSIONS_BEFORE_SHUFFLE)
-    if volume is None or volume * HEAP_PER_STORED_BYTE > _heap_bytes(spark):
-        return options if spark.conf.get(_PROVIDER, None) else options | _unless_set(spark, _STATE_ON_DISK)
-    needed = max(1, math.ceil(volume / BYTES_PER_STATE_PARTITION))
-    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return options | {"spark.sql.shuffle.partitions": str(partitions)}
+    return options if spark.conf.get(_PROVIDER, None) else options | _unless_set(spark, _STATE_ON_DISK)
 
 
 @contextmanager
@@ -76,12 +46,5 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
-def _heap_bytes(spark: SparkSession) -> int:
-    """The heap of one JVM that runs tasks."""
-    option = "spark.driver.memory" if is_one_machine(spark) else "spark.executor.memory"
-    number, unit = re.match(r"(\d+)([kmgt]?)", spark.conf.get(option, "1g").lower()).groups()
-    return int(number) * 1024 ** ("kmgt".index(unit or "m") + 1)
-
-
 def _unless_set(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
     return {name: value for name, value in options.items() if spark.conf.get(name, None) is None}

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+
 from depotwatch.config import HUMIDITY, TEMPERATURE
 from depotwatch.operators.readings import decode
 from depotwatch.plans.ingest.publishing import outgoing_messages
@@ -36,3 +39,20 @@ def test_outgoing_records_have_a_topic_and_no_key(spark):
     (record,) = to_records(outgoing_messages(outbox.union(outbox))).toArrow().to_pylist()
     assert json.loads(record.pop("value").decode()) == {"gudang_id": "Gé", "kelembaban": 60, "timestamp": None}
     assert record == {"topic": HUMIDITY.topic, "headers": [{"key": "record_id", "value": b"7"}]}
+
+
+def test_reading_and_writing_go_to_the_kafka_connector(spark, monkeypatch):
+    records = frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", [(b"x", 2, 40, at(1))])
+    calls = []
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader, **options: calls.append(options) or records)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: calls.append(options))
+    monkeypatch.setattr(DataStreamWriter, "format", lambda writer, name: calls.append(name) or writer)
+    monkeypatch.setattr(DataStreamWriter, "options", lambda writer, **options: calls.append(options) or writer)
+    monkeypatch.setattr(type(records), "writeStream", property(lambda rows: object.__new__(DataStreamWriter)))
+
+    brokers, message = BrokerTopics(spark, ["one:9092"]), spark.sql("select 't' as topic, 'p' as payload")
+    assert list(rows(brokers.subscribe(TEMPERATURE))) == [(2, 40, at(1), b"x")]
+    brokers.publish(message)
+    brokers.publisher(message)
+    kafka, servers = {"format": "kafka"}, {"kafka.bootstrap.servers": "one:9092"}
+    assert calls == [kafka | brokers.reader_options(TEMPERATURE), kafka | servers, "kafka", servers]

@@ -96,7 +96,10 @@ def test_the_features_of_an_hour_do_not_depend_on_that_hour_or_later_ones(spark)
 def test_profile_clusters_are_as_tight_as_the_best_of_many_tries(spark, samples, out):
     statement = """
         SELECT gudang_id, map(list(hour), list(mean))
-        FROM (SELECT gudang_id, hour(event_time) AS hour, avg(suhu) AS mean FROM plausible_temperature GROUP BY ALL)
+        FROM (SELECT gudang_id, hour(start) AS hour, avg(mean) AS mean FROM (
+            SELECT gudang_id, date_trunc('hour', event_time) AS start, avg(suhu) AS mean
+            FROM plausible_temperature GROUP BY ALL
+        ) GROUP BY ALL)
         JOIN warehouses USING (gudang_id) GROUP BY gudang_id HAVING count(*) >= 12 ORDER BY gudang_id"""
     sites, means = zip(*ask(samples / "sf0.1", statement), strict=True)
     curves = np.array([[by_hour.get(hour, np.nan) for hour in range(24)] for by_hour in means])
@@ -113,6 +116,7 @@ def test_profile_clusters_are_as_tight_as_the_best_of_many_tries(spark, samples,
     np.testing.assert_allclose(result["distance"], distances[np.arange(len(sites)), cluster], atol=1e-9)
     assert np.mean(distances.argmin(axis=1) == cluster) >= 0.95
     assert np.sum(result["distance"].to_numpy() ** 2) <= 1.001 * min(k_means_cost(profiles, seed) for seed in range(50))
+    assert np.sum(result["distance"].to_numpy() ** 2) <= 0.4 * np.sum((profiles - profiles.mean(axis=0)) ** 2)
 
 
 def test_profile_clusters_recover_four_shapes_of_day(spark, tmp_path):

@@ -166,8 +166,7 @@ def test_medians(spark):
     assert set(rows(middle)) == {(key, statistics.median(group)) for key, group in groups.items()}
 
 
-@pytest.mark.parametrize("most_in_one_row", [1000, 20], ids=["all walked", "the busy one chained"])
-def test_spaced_alerts(points, most_in_one_row):
+def test_spaced_alerts(points):
     expected = []
     for key, curve in CURVES.items():
         last, held_back = None, 0
@@ -178,7 +177,7 @@ def test_spaced_alerts(points, most_in_one_row):
             else:
                 held_back += 1
     alerts = points.selectExpr("'temperature' as kind", "key as gudang_id", "at", "value as reading")
-    chosen = spaced_alerts(alerts, 15 * TICK, replace(DEFAULTS, stretch=7 * TICK), most_in_one_row=most_in_one_row)
+    chosen = spaced_alerts(alerts, 15 * TICK, replace(DEFAULTS, stretch=7 * TICK))
     assert rows(chosen.select("gudang_id", "at", "reading", "held_back")) == Counter(expected)
 
 

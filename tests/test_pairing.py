@@ -11,13 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, HUMIDITY, TEMPERATURE
-from depotwatch.operators import crowding
-from depotwatch.operators.crowding import crowded_warehouses
 from depotwatch.operators.pairing import pair_or_keep, pair_readings, paired_temperature
 from depotwatch.plans import status
 from depotwatch.streaming.tuning import session_options
-from tests.builders import READING, at, frame, rows
-from tests.compare import assert_matches_sql
+from tests.builders import READING, add_rows, at, frame, rows
 
 PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 SALTED = replace(
@@ -74,17 +71,9 @@ def test_one_warehouse_is_spread_over_all_tasks(spark, seconds_apart, settings):
     assert max(per_task.values()) < per_task.total() / 4
 
 
-def test_jobs_on_tables_find_and_spread_a_storm_of_identical_rows(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(crowding, "SAMPLE_BYTES", 20_000)
-    for job in (status.status_backfill, status.status_late_repair, status.critical_pairs):
-        assert_matches_sql(job(spark, odd_dir), job, odd_dir)
+def test_jobs_on_tables_spread_a_storm_of_identical_rows(spark, tmp_path):
+    storm = [("A1", 99, at(0), at(0))] * 600
+    pairs = status.critical_pairs(spark, add_rows(tmp_path, temperature_history=storm, humidity_history=storm))
     with session_options(spark, PLAIN_SHUFFLES):
-        per_task = rows(status.critical_pairs(spark, odd_dir).where("gudang_id = 'A1'").select(F.spark_partition_id()))
-    assert max(per_task.values()) < per_task.total() / 2
-
-
-def test_only_a_crowded_minute_makes_a_warehouse_busy(spark):
-    hub = [("hub", 1, at(60 * minute)) for minute in range(600)]
-    storms = [(site, 1, at(5)) for site in ("storm", "", None) for _ in range(100)]
-    assert crowded_warehouses(frame(spark, READING, hub + storms)) == {"storm", ""}
-    assert crowded_warehouses(frame(spark, READING, [])) == set()
+        per_task = rows(pairs.select(F.spark_partition_id()))
+    assert per_task.total() == 600 * 600 and max(per_task.values()) < per_task.total() / 3

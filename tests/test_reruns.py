@@ -30,6 +30,15 @@ def test_later_daily_summaries_do_not_read_the_histories(spark, tmp_path, out):
     archive.daily_summary_upsert(spark, archived, out.path)
     summary = archive.daily_summary_upsert(spark, send(tmp_path / "later", [("G1", 70, 5), ("G1", 90, 6)]), out.path)
     assert rows(summary.select("readings", "high_readings", "mean_reading")) == {(2, 1, 80.0): 1}
+    summary = archive.daily_summary_upsert(spark, send(tmp_path / "later", [("G1", 98, 7)]), out.path)
+    assert rows(summary.select("readings", "high_readings", "mean_reading")) == {(3, 2, 86.0): 1}
+
+
+def test_a_backfill_empties_a_day_that_no_longer_has_pairs(spark, tmp_path, out):
+    add_rows(tmp_path, temperature_history=[("G1", 85, at(0), at(0))], humidity_history=[("G1", 75, at(8), at(8))])
+    assert status.status_backfill(spark, str(tmp_path), out.path).count() == 1
+    strict = replace(DEFAULTS, tolerance=timedelta(seconds=2))
+    assert status.status_backfill(spark, str(tmp_path), out.path, settings=strict).count() == 0
 
 
 def test_a_record_is_published_once(spark, tmp_path, out):

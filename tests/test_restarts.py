@@ -10,7 +10,7 @@ import pytest
 
 from depotwatch.plans import archive, goods, ingest, live, monitor
 from depotwatch.plans.sql import with_inputs
-from tests.builders import add_file, at, crash_before_commit, rows, send
+from tests.builders import add_file, at, crash_before_commit, data_files, rows, send
 from tests.compare import ask, assert_matches_sql, connect
 
 IN_TIME_ORDER = "coalesce(event_time < TIMESTAMP '2024-03-05 06:00:00', true)"
@@ -19,8 +19,8 @@ IN_ANY_ORDER = "hash(kafka_offset) % 2 = 0"
 FIRST_PART = {
     monitor.monitor_text_reports: IN_TIME_ORDER,
     monitor.stream_critical_publish: IN_TIME_ORDER,
-    live.stream_alert_cooldown: IN_TIME_ORDER,
-    live.stream_alarm_hysteresis: IN_TIME_ORDER,
+    live.stream_alert_cooldown: IN_ANY_ORDER,
+    live.stream_alarm_hysteresis: IN_ANY_ORDER,
     monitor.stream_temperature_alerts: IN_ANY_ORDER,
     ingest.quarantine_messages: IN_ANY_ORDER,
     ingest.stream_dedup_readings: IN_ANY_ORDER,
@@ -56,9 +56,25 @@ def test_nothing_is_lost_or_repeated(spark, odd_dir, tmp_path, out, job):
 def test_a_running_wait_outlasts_restarts(spark, tmp_path, out):
     for readings in ([("G1", 81, 0), ("G1", 82, 60)], [("G1", 83, 899), ("G1", 84, -5)], [("G1", 85, 900)]):
         notifications = live.stream_alert_cooldown(spark, send(tmp_path, readings), out.path)
-    assert sorted(rows(notifications.select("reading", "held_back")).elements()) == [(81, 0), (85, 2)]
-    overtaken = spark.read.parquet((out / "overtaken").path)
-    assert list(rows(overtaken.select("reading", "event_time"))) == [(84, at(-5))]
+    assert sorted(rows(notifications.select("reading", "held_back")).elements()) == [(83, 2), (84, 0)]
+    withdrawn = spark.read.parquet((out / "notifications").path).where("change = -1")
+    assert list(rows(withdrawn.select("reading", "event_time"))) == [(81, at(0))]
+
+
+def test_the_alarm_outlasts_a_clock_a_year_ahead_and_takes_corrections(spark, tmp_path, out):
+    first = [("G1", 70, 365 * 86_400), ("G1", 90, 0), ("G1", 90, 1), ("G1", 79, 2)]
+    assert live.stream_alarm_hysteresis(spark, send(tmp_path, first), out.path).isEmpty()
+    switches = live.stream_alarm_hysteresis(spark, send(tmp_path, [("G1", 91, 2), ("G1", 78, 3)]), out.path)
+    assert sorted(rows(switches).elements()) == [("G1", at(2), "raised", 91), ("G1", at(3), "cleared", 78)]
+
+
+def test_a_small_batch_rewrites_nothing_of_a_stored_day(spark, tmp_path, out):
+    day = [("G1", 60, second) for second in range(0, 5000, 10)]
+    live.stream_window_status(spark, send(tmp_path, day, day), out.path)
+    stored = data_files(out)
+    windows = live.stream_window_status(spark, send(tmp_path, [("G1", 99, 5)]), out.path)
+    assert rows(windows.select("suhu", "readings")) == {(60, 2): 499, (99, 3): 1}
+    assert stored < data_files(out) and sum(pq.read_metadata(file).num_rows for file in data_files(out) - stored) == 1
 
 
 def test_a_late_alert_joins_two_tickets_across_midnight(spark, tmp_path, out):

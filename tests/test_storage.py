@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.storage.folders import job_folder, shared_folder
-from depotwatch.storage.tables import MergeTable, Table, materialize
+from depotwatch.storage.tables import MergeTable, PartialTable, Table, materialize
 from tests.builders import data_files, frame, rows
 
 SUMS = "key string, amount bigint, day int"
@@ -71,3 +71,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_partial_results_read_the_same_through_replays_and_compactions(spark, out, monkeypatch):
+    monkeypatch.setattr("depotwatch.storage.tables.PARTS_PER_COMPACTION", 2)
+    table = PartialTable(out, spark.range(0).schema, lambda parts: parts.selectExpr("sum(id) as id"))
+    assert table.read().first().id is None
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        table.add(spark.sql(f"select {10**batch_id}L as id"), batch_id)
+    assert table.read().first().id == 11_111
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batches-0-3", "batches-4-4"}
