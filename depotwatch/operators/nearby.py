@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -69,18 +70,28 @@ def pairing_range(settings: Settings) -> Nearby:
     return Nearby(["gudang_id"], settings.tolerance, settings.stretch)
 
 
-def with_trailing_least(rows: DataFrame, keys: Sequence[str], span: timedelta, name: str, value: Column) -> DataFrame:
+def with_trailing_least(
+    rows: DataFrame, keys: Sequence[str], span: timedelta, name: str, value: Column, stretch: timedelta | None = None
+) -> DataFrame:
     """Add as ``name`` the least ``value`` from ``span`` before each row (included) up to the row (excluded).
 
-    In blocks as long as ``span``, that range is the end of the previous block and the start of the row's own.
+    Blocks divide the span evenly and are no longer than ``stretch``. That range is then the end of one block, some
+    whole blocks, of which only the least values are needed, and the start of the row's own.
     """
-    width = micros(span)
+    reach, longest = micros(span), micros(stretch) if stretch else time_stretch(rows.sparkSession)
+    width = next(reach // blocks for blocks in count(-(-reach // longest)) if reach % blocks == 0)
     home = floor_multiple("at", width)
     is_home = F.col("_block") == home
     own_start = F.min(F.when(is_home, value)).over(_growing(keys, F.asc("at"), -1))
-    previous_end = F.min(F.when(~is_home, value)).over(_growing(keys, F.desc("at"), width))
-    spread = rows.withColumn("_block", F.explode(F.array(home, home + width)))
-    return spread.withColumn(name, F.least(own_start, previous_end)).where(is_home).drop("_block")
+    first_end = F.min(F.when(~is_home, value)).over(_growing(keys, F.desc("at"), reach))
+    spread = rows.withColumn("_block", F.explode(F.array(home, home + reach)))
+    at_ends = spread.withColumn(name, F.least(own_start, first_end)).where(is_home)
+    if width == reach:
+        return at_ends.drop("_block")
+    between = Window.partitionBy(*keys).orderBy("_block").rangeBetween(width - reach, -width)
+    blocks = rows.groupBy(*keys, home.alias("_block")).agg(F.min(value).alias("_least"))
+    joined = at_ends.join(blocks.withColumn("_least", F.min("_least").over(between)), [*keys, "_block"])
+    return joined.select(*rows.columns, F.least(name, "_least").alias(name))
 
 
 def _growing(keys: Sequence[str], order: Column, edge: int) -> WindowSpec:

@@ -50,7 +50,7 @@ def rapid_rise_alerts(
     """Catch failing cooling early: a climb of ``rise`` degrees within ``span``, even below the limit."""
     lowest_then_latest = F.struct("reading", (-F.col("at")).alias("recency"))
     curve = points(_temperatures(spark, data_dir, settings))
-    based = with_trailing_least(curve, ["gudang_id"], span, "base", lowest_then_latest)
+    based = with_trailing_least(curve, ["gudang_id"], span, "base", lowest_then_latest, settings.stretch)
     return based.select(
         "gudang_id",
         F.timestamp_micros("at").alias("event_time"),

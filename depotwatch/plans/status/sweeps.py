@@ -1,4 +1,4 @@
-"""Backtests of other tolerances and thresholds. All candidates share one pass, and no pair is built."""
+"""Backtests of other tolerances and thresholds. No pair is built."""
 
 from __future__ import annotations
 
@@ -8,16 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
-from depotwatch.functions.clock import SECOND
+from depotwatch.functions.clock import SECOND, micros
+from depotwatch.functions.folds import total
 from depotwatch.functions.status import is_alert, is_kind
 from depotwatch.operators.nearby import Nearby, pairing_range
 from depotwatch.operators.readings import instants
+from depotwatch.operators.rows import union_all
+from depotwatch.operators.series import time_stretch, timeline
 from depotwatch.sources.tables import history
 
 CANDIDATE_TOLERANCE_SECONDS = (1, 2, 5, 10, 30, 60, 600)
 CANDIDATE_TEMPERATURE_LIMITS = range(75, 91)
 CANDIDATE_HUMIDITY_LIMITS = range(60, 81)
 
+_PARTNERS = ("temperatures", "humidities", "damp")
+
 
 def tolerance_sweep(
     spark: SparkSession,
@@ -26,7 +31,10 @@ def tolerance_sweep(
     tolerance_seconds: Sequence[int] = CANDIDATE_TOLERANCE_SECONDS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Choose the matching tolerance: how many pairs each candidate makes, and how many readings it covers."""
+    """Choose the matching tolerance: how many pairs each candidate makes, and how many readings it covers.
+
+    The candidates that fit a stretch of time share one pass. Wider ones use running sums, which need no longer blocks.
+    """
     temperature, humidity = settings.sensors
     counted = instants(
         history(spark, data_dir, settings),
@@ -35,12 +43,27 @@ def tolerance_sweep(
         humidities=F.count_if(is_kind(humidity)),
         damp=F.count_if(is_alert(humidity)),
     )
-    near = Nearby(["gudang_id"], max(tolerance_seconds) * SECOND, settings.stretch)
-    around = {
-        f"{name}_{seconds}": near.total(name, within=seconds * SECOND)
-        for seconds in tolerance_seconds
-        for name in ("temperatures", "humidities", "damp")
-    }
+    stretch = micros(settings.stretch) or time_stretch(spark)
+    short = [seconds for seconds in tolerance_seconds if 2 * micros(seconds * SECOND) <= stretch]
+    parts = [_figures(_by_running_sums(counted, one, settings), [one]) for one in tolerance_seconds if one not in short]
+    if short:
+        near = Nearby(["gudang_id"], max(short) * SECOND, settings.stretch)
+        around = {f"{name}_{one}": near.total(name, within=one * SECOND) for one in short for name in _PARTNERS}
+        parts.append(_figures(near.measure(counted, **around), short))
+    return union_all(parts)
+
+
+def _by_running_sums(counted: DataFrame, seconds: int, settings: Settings) -> DataFrame:
+    """Each instant with the counts within ``seconds`` of it. An instant enters the sums early and leaves them late."""
+    reach, sign = micros(seconds * SECOND), F.col("sign")
+    shift = F.when(sign > 0, -reach).when(sign < 0, reach + 1).otherwise(0)
+    changes = counted.withColumn("sign", F.explode(F.lit([1, 0, -1]))).withColumn("at", F.col("at") + shift)
+    around = {f"{name}_{seconds}": total(sign * F.col(name)) for name in _PARTNERS}
+    own = {name: total(F.when(sign == 0, F.col(name))) for name in (*_PARTNERS, "hot")}
+    return timeline(settings, "gudang_id").running(changes, around, own)
+
+
+def _figures(measured: DataFrame, tolerance_seconds: Sequence[int]) -> DataFrame:
     candidates = [
         F.expr(f"""struct(
             {seconds} as tolerance_seconds,
@@ -51,7 +74,7 @@ def tolerance_sweep(
         )""")
         for seconds in tolerance_seconds
     ]
-    return near.measure(counted, **around).agg(F.array(*candidates).alias("candidates")).select(F.inline("candidates"))
+    return measured.agg(F.array(*candidates).alias("candidates")).select(F.inline("candidates"))
 
 
 def threshold_sweep(
