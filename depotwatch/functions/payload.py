@@ -62,6 +62,15 @@ def parse_payload(text: Column, sensor: Sensor, zone: str = "UTC") -> Column:
     return F.when(has_usual_layout(text, sensor), cut).when(is_json_object(text), parsed)
 
 
+def rounded_reading(text: Column, sensor: Sensor) -> Column:
+    """The reading of a JSON object if it is any number or a quoted decimal, rounded with halves away from zero."""
+    digits, number = (
+        F.from_json(text, f"`{sensor.field}` {kind}", _STRICT_JSON)[sensor.field] for kind in ("string", "double")
+    )
+    is_numeric = number.isNotNull() | digits.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z")
+    return F.when(is_numeric, digits.try_cast("decimal(20, 0)").try_cast("int"))
+
+
 def encode_payload(sensor: Sensor, zone: str = "UTC", **extra: Column) -> Column:
     """The row's ``gudang_id``, ``reading`` and ``event_time`` as a message text, with nulls written out.
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotwatch.operators.rows import lookup, union_all
 from depotwatch.storage.tables import Keep, materialize, passing_steps
 
 
@@ -45,6 +46,38 @@ def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
             )
 
 
+def ancestor_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
+    """For rows of ``node, parent``: the sums of ``values`` over each node and all its ancestors, each counted once.
+
+    A null or unknown parent ends a chain. A loop becomes an end too, with the loop's totals at each of its nodes.
+    """
+    with passing_steps(nodes.sparkSession) as keep:
+        nodes = keep(nodes.select("node", "parent", *values))
+        looping = nodes.join(_nodes_in_loops(nodes, keep), "node", "left_semi")
+        loops = connected_components(looping.selectExpr("node as a", "parent as b").where("a <> b"))
+        members = looping.join(loops, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        totals = members.groupBy("component").agg(*[F.sum(name).alias(name) for name in values])
+        ends = lookup(members.select("node", "component"), totals, ["component"]).drop("component")
+        state = keep(union_all([nodes.join(looping, "node", "left_anti"), ends]))
+        while not (unfinished := state.where("parent is not null")).isEmpty():
+            onward = state.select(F.col("node").alias("parent"), F.struct("parent", *values).alias("above"))
+            sums = [F.col(name) + F.coalesce(F.col("above")[name], F.lit(0)) for name in values]
+            jumped = unfinished.join(onward, "parent", "left").select("node", "above.parent", *sums)
+            state = keep(state.where("parent is null").union(jumped))
+        return materialize(state.drop("parent"))
+
+
+def _nodes_in_loops(nodes: DataFrame, keep: Keep) -> DataFrame:
+    """Ever longer jumps land on ever fewer nodes, until only those in loops are left."""
+    jumps, landings_before = nodes.select("node", "parent").dropna(), None
+    while True:
+        landings = jumps.select(F.col("parent").alias("node")).distinct()
+        if (landings_now := landings.count()) in (0, landings_before):
+            return landings
+        landings_before = landings_now
+        jumps = keep(jumps.join(jumps.toDF("parent", "beyond"), "parent").selectExpr("node", "beyond as parent"))
+
+
 def chain_from(starts: DataFrame, links: DataFrame, keys: Sequence[str], keep: Keep = materialize) -> DataFrame:
     """Every ``node`` reached from each key's start by following ``links`` (``node`` to ``target``, no loops)."""
     place = [*keys, "node"]
