@@ -47,8 +47,11 @@ def spare_name(rows: DataFrame) -> str:
 
 
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
-    """``docs`` with the other columns of ``facts``, which has at most one row per ``document`` key; else nulls."""
+    """``docs`` with the other columns of ``facts``, which has at most one row per ``document`` key; else nulls.
+
+    Facts grow with the corpus, so they are never broadcast. A hash join saves sorting the texts.
+    """
     key = spare_name(docs)
     added = [name for name in facts.columns if name != "document"]
     keyed = docs.withColumn(key, document_key()).drop(*added)
-    return keyed.join(facts.withColumnRenamed("document", key), key, "left").drop(key)
+    return keyed.join(facts.withColumnRenamed("document", key).hint("shuffle_hash"), key, "left").drop(key)
