@@ -35,9 +35,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def document_key() -> Column:
     """What identifies a document in joins, as ``document``: its id and a hash of its text. It is never null."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias(
-        "document"
-    )
+    # The cast gives the type that a stored key has. A join would otherwise add one, and its shuffle not be reused.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id bigint, text_hash bigint>").alias("document")
 
 
 def spare_name(rows: DataFrame) -> str:

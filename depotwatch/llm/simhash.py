@@ -86,8 +86,10 @@ def near_duplicate_groups(docs: DataFrame, nearness: Nearness = Nearness()) -> D
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`, its keeper's, with the columns unchanged."""
-    losers = near_duplicate_groups(docs, nearness).where("document <> keeper").select("document")
-    keepers = docs.select(document_key(), F.struct("*").alias("row")).join(losers, "document", "left_anti")
+    losers = near_duplicate_groups(docs, nearness).where("document <> keeper").select("document").distinct()
+    marks = losers.withColumn("lost", F.lit(True)).hint("shuffle_hash")
+    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    keepers = keyed.join(marks, "document", "left").where("lost is null")
     copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return keepers.withColumn("copy", copy).where("copy = 1").select("row.*")
 

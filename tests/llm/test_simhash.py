@@ -13,7 +13,7 @@ from depotwatch.llm.queries import simhash_groups
 from depotwatch.llm.simhash import Nearness, close_links, drop_near_duplicates, near_duplicate_groups, simhash
 from depotwatch.llm.vantage import linked_groups, route, shard_tree
 from tests.builders import frame, rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, records, stored, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, records, stored, with_clashing_columns
 
 
 def fingerprint(text: str | None) -> int:
@@ -110,6 +110,11 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark):
     assert records(drop_near_duplicates(documents(spark, []))) == []
 
 
+def test_dropping_shuffles_the_texts_once_and_the_losers_once(spark, samples, capsys):
+    docs = spark.read.parquet(str(samples / "sf0.001" / "documents.parquet"))
+    assert plan_of(drop_near_duplicates(docs), capsys).count("Exchange") == 2
+
+
 def test_the_query_groups_the_sample_documents(spark, samples):
     expected = component_ids([(doc["doc_id"], doc["text"]) for doc in stored(samples / "sf0.01", "documents")])
     result = rows(simhash_groups(spark, str(samples / "sf0.01")))
