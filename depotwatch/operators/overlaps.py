@@ -2,12 +2,13 @@
 
 Three exact steps keep the pairs that are built few:
 
-* The items that a large share of a scope holds, as after a regional power cut, are a set's *core*. Owners
-  with the same large enough core are all linked to each other. They form a *bloc*, which is counted and
-  compared as one, so links that cores alone explain are never built.
 * Items are ordered from rare to popular. Two sets that share enough items also share one of their
   rarer ones, so the most popular items of a set are never used on their own (prefix filtering).
-* Where even the rarest shared item has a crowd of owners, candidates must share two items at once.
+* Owners are paired under a *key* of items that they share. A key that a crowd holds pairs nobody: it is made one
+  item longer, until few enough hold it or it is long enough to be a link.
+* The items of the keys that are then still crowded, as after a few power cuts, are a set's *core*. Owners with the
+  same core are all linked to each other. They form a *bloc*, which is counted and compared as one, so links that
+  cores alone explain are built only between blocs.
 """
 
 from __future__ import annotations
@@ -16,75 +17,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.operators.graphs import connected_components
-from depotwatch.operators.rows import lookup
-from depotwatch.storage.tables import materialize
+from depotwatch.operators.rows import lookup, union_all
+from depotwatch.storage.tables import Keep, materialize, passing_steps
 
 CROWD = 64
-CORE_SHARE = 0.05
 
 
-def overlap_groups(
-    holdings: DataFrame, min_shared: int, crowd: int = CROWD, core_share: float = CORE_SHARE
-) -> DataFrame:
+def overlap_groups(holdings: DataFrame, min_shared: int, crowd: int = CROWD) -> DataFrame:
     """For rows of ``scope, owner, item``: link the owners in a scope that share ``min_shared`` items, and group them.
 
     Each linked ``owner`` gets its number of ``links``, and the ``group_id`` (least owner) and ``group_size``
     of all that it is connected to. An owner's items go into one row, so their number must be bounded.
-    ``crowd`` and ``core_share`` only steer the work.
+    ``crowd`` only steers the work.
     """
-    nodes = materialize(_owners_and_blocs(_ordered_sets(holdings, min_shared, crowd, core_share), min_shared))
-    edges = materialize(_overlapping(nodes, min_shared, crowd))
-
-    ends = edges.selectExpr("is_bloc", "stack(2, a, b_owners, b, a_owners) as (node, others)")
-    neighbours = ends.groupBy("is_bloc", "node").agg(F.sum("others").alias("others"))
-    counted = nodes.join(neighbours, ["is_bloc", "node"], "left").fillna(0, "others")
-    blocs = counted.where("is_bloc").selectExpr("anchor", "others + owners - 1 as through_bloc")
-    owners = lookup(counted.where("not is_bloc"), blocs, ["anchor"], "left")
-    linked = owners.withColumn("links", F.expr("others + coalesce(through_bloc, 0)")).where("links > 0")
-
-    components = connected_components(edges.selectExpr("a_anchor as a", "b_anchor as b").where("a <> b"))
-    placed = lookup(linked, components.toDF("anchor", "component"), ["anchor"], "left")
-    members = materialize(placed.selectExpr("node as owner", "links", "coalesce(component, anchor) as component"))
+    with passing_steps(holdings.sparkSession) as keep:
+        sets = keep(_ordered_sets(keep(holdings.distinct()), min_shared))
+        keys, crowded = shared_keys(sets, min_shared, crowd, keep)
+        owners, blocs = _owners_and_blocs(sets, crowded, keep)
+        bloc_keys = union_all(shared_keys(blocs, min_shared, crowd, keep))
+        direct, between = keep(_links(owners, keys, min_shared)), keep(_links(blocs, bloc_keys, min_shared))
+
+        through_bloc = _with_others(blocs, between).selectExpr("anchor", "others + owners - 1 as through_bloc")
+        counted = lookup(_with_others(owners, direct), through_bloc, ["anchor"], "left")
+        linked = counted.withColumn("links", F.expr("others + coalesce(through_bloc, 0)")).where("links > 0")
+
+        edges = direct.union(between).selectExpr("a_anchor as a", "b_anchor as b").where("a <> b")
+        placed = lookup(linked, connected_components(edges).toDF("anchor", "component"), ["anchor"], "left")
+        members = materialize(placed.selectExpr("node as owner", "links", "coalesce(component, anchor) as component"))
     groups = members.groupBy("component").agg(F.min("owner").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups, ["component"]).select("owner", "group_id", "group_size", "links")
 
 
-def _ordered_sets(holdings: DataFrame, min_shared: int, crowd: int, core_share: float) -> DataFrame:
-    """Each owner's ``items`` that somebody else has too, rarest first, if there are enough; and their ``core``."""
-    distinct = materialize(holdings.distinct())
+def shared_keys(sets: DataFrame, min_shared: int, crowd: int, keep: Keep = materialize) -> tuple[DataFrame, DataFrame]:
+    """For rows of ``scope, node, items``: the ``scope, key, node`` of at most ``crowd`` holders, and those of more.
+
+    The latter keys have ``min_shared`` items. Any two nodes that share so many meet under a key of either kind.
+    Every set must have at least ``min_shared`` items, in an order that all sets of its scope follow.
+    """
+    sets = sets.select("scope", "node", "items")
+    growing, settled = sets.withColumns({"key": F.slice("items", 1, 0), "passed": F.lit(0)}), []
+    for still_needed in reversed(range(min_shared)):
+        choices = F.slice("items", F.col("passed") + 1, F.size("items") - F.col("passed") - still_needed)
+        longer = growing.select("*", F.posexplode(choices).alias("index", "item")).selectExpr(
+            "scope", "array_append(key, item) as key", "node", "passed + index + 1 as passed"
+        )
+        holders = longer.groupBy("scope", "key").agg(F.count("*").alias("holders")).where("holders > 1")
+        counted = keep(lookup(longer, holders, ["scope", "key"]))
+        settled.append(counted.where(F.col("holders") <= crowd))
+        crowded = counted.where(F.col("holders") > crowd)
+        if crowded.isEmpty():
+            break
+        growing = crowded.join(sets, ["scope", "node"])
+    return union_all(settled).select("scope", "key", "node"), crowded.select("scope", "key", "node")
+
+
+def _ordered_sets(distinct: DataFrame, min_shared: int) -> DataFrame:
+    """Each owner as ``node``, with its ``items`` that somebody else has too, rarest first, if there are enough."""
     popularity = distinct.groupBy("scope", "item").agg(F.count("*").alias("holders")).where("holders > 1")
-    items = F.sort_array(F.collect_list(F.struct("holders", "item"))).alias("items")
-    sets = lookup(distinct, popularity, ["scope", "item"]).groupBy("scope", "owner").agg(items)
-    bars = distinct.groupBy("scope").agg(F.greatest(core_share * F.count_distinct("owner"), F.lit(crowd)).alias("bar"))
-    rated = lookup(sets.where(F.size("items") >= min_shared), bars, ["scope"])
-    return materialize(rated.selectExpr("scope", "owner", "items", "filter(items, one -> one.holders > bar) as core"))
-
-
-def _owners_and_blocs(sets: DataFrame, min_shared: int) -> DataFrame:
-    """A ``node`` for each owner and for each bloc, whose items are its core. An ``anchor`` stands for a whole bloc."""
-    by_core = sets.where(F.size("core") >= min_shared).groupBy("scope", "core")
-    blocs = by_core.agg(F.min("owner").alias("anchor"), F.count("*").alias("owners"))
-    owners = lookup(sets, blocs, ["scope", "core"], "left").withColumn("anchor", F.coalesce("anchor", "owner"))
-    nodes = owners.selectExpr("scope", "anchor", "false as is_bloc", "owner as node", "1 as owners", "items", "core")
-    return nodes.union(blocs.selectExpr("scope", "anchor", "true", "anchor", "owners", "core", "array()"))
-
-
-def _overlapping(nodes: DataFrame, min_shared: int, crowd: int) -> DataFrame:
-    """The owners, and the blocs, ``a`` and ``b`` that share enough items, unless their cores alone do."""
-    prefix = F.size("items") - min_shared + 1
-    rare_items = F.slice("items", 1, F.least(prefix, F.size("items") - F.size("core")))
-    firsts = nodes.select("*", F.posexplode(rare_items).alias("index", "first"))
-    later_items = F.slice(F.col("items.item"), F.col("index") + 2, prefix - F.col("index"))
-    needs_second = (F.col("first.holders") > crowd) & F.lit(min_shared > 1)
-    second = F.explode(F.when(needs_second, later_items).otherwise(F.array("first.item"))).alias("second")
-    keys = firsts.select("scope", "is_bloc", "first.item", second, "node")
-
-    shared_key = keys.columns[:-1]
-    on_key = keys.toDF(*shared_key, "a").join(keys.toDF(*shared_key, "b"), shared_key)
-    candidates = on_key.where("a < b").select("is_bloc", "a", "b").distinct()
+    items = F.sort_array(F.collect_list(F.struct("holders", "item")))["item"].alias("items")
+    sets = lookup(distinct, popularity, ["scope", "item"]).groupBy("scope", F.col("owner").alias("node")).agg(items)
+    return sets.where(F.size("items") >= min_shared)
+
+
+def _owners_and_blocs(sets: DataFrame, crowded: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """A ``node`` for each owner, and one for each bloc, whose items are its core. An ``anchor`` stands for a bloc."""
+    items = crowded.select("scope", "node", F.explode("key").alias("item"))
+    cores = items.groupBy("scope", "node").agg(F.sort_array(F.collect_set("item")).alias("core"))
+    cored = keep(sets.join(cores, ["scope", "node"], "left"))
+    in_blocs, alone = cored.where("core is not null"), cored.where("core is null")
+    blocs = keep(in_blocs.groupBy("scope", "core").agg(F.min("node").alias("anchor"), F.count("*").alias("owners")))
+    anchored = [lookup(in_blocs, blocs.drop("owners"), ["scope", "core"]), alone.withColumn("anchor", F.col("node"))]
+    return (
+        union_all(anchored).withColumn("owners", F.lit(1)),
+        blocs.selectExpr("scope", "anchor as node", "anchor", "owners", "core as items", "slice(core, 1, 0) as core"),
+    )
+
+
+def _links(nodes: DataFrame, keys: DataFrame, min_shared: int) -> DataFrame:
+    """The nodes ``a`` and ``b`` that meet under a key and share enough items, unless their cores alone do."""
+    on_key = keys.toDF("scope", "key", "a").join(keys.toDF("scope", "key", "b"), ["scope", "key"])
+    candidates = on_key.where("a < b").select("a", "b").distinct()
     for end in "ab":
         details = [f"{name} as {end}_{name}" for name in ("anchor", "owners", "items", "core")]
-        candidates = candidates.join(nodes.selectExpr("is_bloc", f"node as {end}", *details), ["is_bloc", end])
-    shared, in_cores = (F.size(F.array_intersect(f"a_{part}.item", f"b_{part}.item")) for part in ("items", "core"))
-    linked = candidates.where((shared >= min_shared) & (in_cores < min_shared))
-    return linked.drop("a_items", "b_items", "a_core", "b_core")
+        candidates = candidates.join(nodes.selectExpr(f"node as {end}", *details), end)
+    shared, in_cores = (F.array_size(F.array_intersect(f"a_{part}", f"b_{part}")) for part in ("items", "core"))
+    linked = candidates.where((shared >= min_shared) & (F.coalesce(in_cores, F.lit(0)) < min_shared))
+    return linked.select("a", "b", "a_anchor", "b_anchor", "a_owners", "b_owners")
+
+
+def _with_others(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add as ``others`` the number of owners that each node's links lead to."""
+    ends = links.selectExpr("stack(2, a, b_owners, b, a_owners) as (node, others)")
+    return nodes.join(ends.groupBy("node").agg(F.sum("others").alias("others")), "node", "left").fillna(0, "others")

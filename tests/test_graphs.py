@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from depotwatch.operators.graphs import connected_components, nearest_marked_ancestor
-from depotwatch.operators.overlaps import overlap_groups
+from depotwatch.operators.overlaps import overlap_groups, shared_keys
 from tests.builders import frame, rows
 
 
@@ -44,8 +44,8 @@ def test_connected_components_of_a_path_a_star_and_a_pair(spark):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, set(groups_of(edges).values())))
 
 
-@pytest.mark.parametrize(("crowd", "core_share"), [(1000, 1), (2, 1), (2, 0.15)], ids=["rare", "popular", "in cores"])
-def test_overlap_groups(spark, crowd, core_share):
+@pytest.mark.parametrize("crowd", [1000, 6, 2], ids=["rare", "popular", "in cores"])
+def test_overlap_groups(spark, crowd):
     random = Random(4)
     sets = {f"w{n:02}": {0, *random.sample(range(1, 14), random.randrange(5))} for n in range(60)}
     sets |= {f"twin{n}0": {90, 91, 92} for n in range(3)}
@@ -54,7 +54,7 @@ def test_overlap_groups(spark, crowd, core_share):
     links = [(a, b) for a, b in combinations(sets, 2) if scope[a] == scope[b] and len(sets[a] & sets[b]) >= 3]
     holdings = [(scope[owner], owner, item) for owner, items in sets.items() for item in items]
 
-    result = overlap_groups(frame(spark, "scope int, owner string, item int", holdings * 2), 3, crowd, core_share)
+    result = overlap_groups(frame(spark, "scope int, owner string, item int", holdings * 2), 3, crowd)
     assert rows(result) == Counter(
         (owner, min(group), len(group), sum(owner in link for link in links))
         for owner, group in groups_of(links).items()
@@ -67,3 +67,12 @@ def test_a_scope_in_which_all_are_linked_is_counted_without_its_billion_pairs(sp
     holdings = spark.range(owners).selectExpr("0 as scope", "id as owner", items)
     result = overlap_groups(holdings, 3).groupBy("group_id", "group_size", "links").count()
     assert list(rows(result)) == [(0, owners, owners - 1, owners)]
+
+
+def test_a_crowd_that_is_a_small_share_of_its_scope_is_not_paired(spark):
+    owners, per_outage = 20_000, 800
+    minutes = ", ".join(f"-3 * (id div {per_outage}) - {number}" for number in (1, 2, 3))
+    sets = spark.range(owners).selectExpr("0 as scope", "id as node", f"array(id div 2, {minutes}) as items")
+    paired, crowded = shared_keys(sets, 3, crowd=64)
+    assert rows(paired.groupBy("key").count().select("count")) == {(2,): owners // 2}
+    assert rows(crowded.groupBy("key").count().select("count")) == {(per_outage,): owners // per_outage}
