@@ -31,7 +31,7 @@ def winning_changes(changes: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 def periods_of(winners: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per stretch of time in which a sensor's limit stayed the same. The last has no ``valid_to``."""
     limits = winners.select(
-        *SENSOR, F.unix_micros("valid_from").alias("at"), _or_default("upper_limit", settings).alias("upper_limit")
+        *SENSOR, F.unix_micros("valid_from").alias("at"), or_default("upper_limit", settings).alias("upper_limit")
     )
     return (
         timeline(settings, *SENSOR)
@@ -106,10 +106,11 @@ def custom_limit_alerts(spark: SparkSession, data_dir: str, *, settings: Setting
         {"valid_from": highest("valid_from")},
     )
     limited = in_force.join(winners, [*SENSOR, "valid_from"], "left").withColumn(
-        "upper_limit", _or_default("upper_limit", settings)
+        "upper_limit", or_default("upper_limit", settings)
     )
     return limited.where("reading > upper_limit").select(*SENSOR, "event_time", "reading", "upper_limit", "change_id")
 
 
-def _or_default(limit: str, settings: Settings) -> Column:
+def or_default(limit: str, settings: Settings) -> Column:
+    """The column ``limit``, or where that is null the default limit of the row's kind."""
     return F.coalesce(limit, by_kind(settings, lambda sensor: sensor.limit))

@@ -1,5 +1,6 @@
 """The monitor itself: alerts, the combined status, their reports, and replays that exercise it."""
 
+from depotwatch.plans.monitor.curated import monitor_curated_tables
 from depotwatch.plans.monitor.feeds import (
     monitor_sender_zone,
     stream_combined_status,
@@ -18,6 +19,7 @@ from depotwatch.plans.monitor.replays import (
 from depotwatch.plans.monitor.reports import monitor_live_broker, monitor_table_reports, monitor_text_reports
 
 __all__ = [
+    "monitor_curated_tables",
     "monitor_fresh_start",
     "monitor_live_broker",
     "monitor_resume_after_stop",

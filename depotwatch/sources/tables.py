@@ -38,6 +38,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
     return spark.read.schema(declared).parquet(table_location(spark, data_dir, name).path).selectExpr(*declared.names)
 
 
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """One stored table as a stream of its files, also those that are added later."""
+    table = table_location(spark, data_dir, name)
+    reader = spark.readStream.schema(schema or SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A file stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
+    return reader.parquet(table.path.removesuffix("parquet") + "{parquet}" if table.is_file() else table.path)
+
+
 def sensor_history(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:
     """One sensor's archive as readings: ``kind, gudang_id, reading, kafka_timestamp, event_time``."""
     schema = f"gudang_id string, `{sensor.field}` int, kafka_timestamp timestamp, event_time timestamp"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from depotwatch.config import Sensor
-from depotwatch.sources.tables import MESSAGE_SCHEMA, table_location
+from depotwatch.sources.tables import MESSAGE_SCHEMA, stream_table
 from depotwatch.storage.folders import Folder
 
 
@@ -44,15 +44,7 @@ class TableTopics:
     files_per_batch: int | None = None
 
     def subscribe(self, sensor: Sensor) -> DataFrame:
-        table = self._table(sensor)
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A file stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
-        return reader.parquet(table.path.removesuffix("parquet") + "{parquet}" if table.is_file() else table.path)
-
-    def _table(self, sensor: Sensor) -> Folder:
-        return table_location(self.spark, self.data_dir, f"{sensor.kind}_topic")
+        return stream_table(self.spark, self.data_dir, f"{sensor.kind}_topic", MESSAGE_SCHEMA, self.files_per_batch)
 
 
 @dataclass(frozen=True)

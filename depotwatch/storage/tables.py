@@ -184,8 +184,15 @@ class PartialTable:
         """The aggregate over all batches so far."""
         return self._finish(self._combined(0))
 
+    def part(self, batch_id: int) -> DataFrame:
+        """The stored partial result of one batch."""
+        return self.folder.spark.read.schema(self._schema).parquet(self._place(batch_id, batch_id).path)
+
+    def _place(self, first: int, last: int) -> Folder:
+        return self.folder / f"batches-{first}-{last}"
+
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        part = self.folder / f"batches-{first}-{last}"
+        part = self._place(first, last)
         if not part.exists():
             with self.folder.scratch("_staged") as staged:
                 rows.write.parquet(staged.path)
@@ -196,7 +203,7 @@ class PartialTable:
         paths = []
         for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
             if first >= since:
-                paths.append((self.folder / f"batches-{first}-{last}").path)
+                paths.append(self._place(first, last).path)
                 since = last + 1
         return self._combine(self.folder.spark.read.schema(self._schema).parquet(*paths))
 
