@@ -64,7 +64,7 @@ class CuratedTables:
         bearing = F.explode(self._hours_in_reach()).alias("report_hour")
         touched = self.readings.part(step).select("gudang_id", bearing).distinct()
         starts = map(int, partition_values(touched, "report_hour"))
-        around = {near for start in starts for near in range((start - reach) // hour * hour, start + hour + reach, hour)}
+        around = {start + shift for start in starts for shift in range(-reach // hour * hour, hour + reach, hour)}
         stored = self.readings.read().where(F.col("hour").isin(sorted(around)))
         context = lookup(stored.select("*", bearing), touched, touched.columns, "left_semi")
         self.report.add(self._hourly(context).withColumn("step", F.lit(step).cast("bigint")), step)
