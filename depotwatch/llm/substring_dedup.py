@@ -8,68 +8,92 @@ insertion shifts no cut beyond its own neighbourhood. Two choices make that a gu
 - A chunk starts at every cut and ends at the first cut that is at least ``min_words`` further, so chunks overlap.
   Starting only where the previous chunk ended would let the text before a passage decide how it is cut.
 
-Chunks are compared by a 128-bit digest. Only digests and offsets are shuffled to find the repeats.
+Chunks meet by digest. A chunk is shorter than a passage, so it also carries a digest of its context: all passages
+that contain it. A chunk that occurred before in the same context goes, with that context, and this settles the
+inside of every long repeat. Only where equal chunks have different contexts, at the edges of repeats and around
+stock phrases, does a second scan compare the passages one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest, xxh32_intdigest
+from xxhash import xxh3_64_digest, xxh3_128_digest, xxh32_intdigest
 
 from depotwatch.llm.columns import WHITE_SPACE, attach, document_key, let, whole_text
 from depotwatch.llm.workers import ship_library
-from depotwatch.storage.tables import materialize
+from depotwatch.storage.tables import materialize, passing_steps
 
 # One random number per byte value. The 16-bit hash shifts by one per byte, so it covers the last 16 bytes.
 GEAR = np.array([xxh32_intdigest(bytes([value])) for value in range(256)]).astype(np.uint16)
 GEAR_BYTES = 16
+PIECES_AT_ONCE = 1 << 19
 
 _IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 # The first UTF-8 bytes of U+3000 to U+9FFF. Chinese and Japanese have no spaces, so each such character is a word.
 _STARTS_IDEOGRAPH = np.isin(np.arange(256), range(0xE3, 0xEA))
-_CHUNKS = "doc_id bigint, text_hash bigint, start int, end int, high bigint, low bigint, seen boolean"
+_PIECES = (
+    "doc_id bigint, text_hash bigint, start int, end int, digest bigint, context bigint, "
+    "leads boolean, seen boolean, varies boolean"
+)
 _SPANS = "array<struct<start int, end int>>"
 
 
+class Words:
+    """A UTF-8 text with one space for each run of white space, and where its words start.
+
+    Attributes:
+        spaced: The text in that form.
+        starts: The offset of each word in ``spaced``, and then its length.
+        offsets: The same for the original text.
+    """
+
+    def __init__(self, text: bytes) -> None:
+        self.spaced = b" ".join(text.split())
+        self.starts, self.offsets = _word_starts(self.spaced), _word_starts(text)
+
+    def __len__(self) -> int:
+        return len(self.starts) - 1
+
+    def between(self, firsts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        """The text from each first word up to, but without, the word at each end."""
+        spans = zip(self.starts[firsts].tolist(), self.starts[ends].tolist(), strict=True)
+        return (self.spaced[start:end].rstrip() for start, end in spans)
+
+
 @dataclass(frozen=True)
 class Chunking:
-    """No repeat of under ``min_words`` words is removed, and every repeat of ``sure_words`` loses a chunk."""
+    """Repeats of at least ``passage_words`` words are removed. ``window`` only steers the work."""
 
-    min_words: int = 18
+    passage_words: int = 50
     window: int = 13
 
     def __post_init__(self) -> None:
         if min(self.min_words, self.window) < 1:
-            raise ValueError("min_words and window must be at least 1")
+            raise ValueError(f"window must be at least 1, and passage_words at least {GEAR_BYTES // 2} + 2 * window")
 
     @property
-    def sure_words(self) -> int:
-        """The words that the hash may need to settle, a chunk, and a window at either end to find a cut in."""
-        return GEAR_BYTES // 2 + self.min_words + 2 * self.window - 1
-
-    def chunks(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The byte offsets at which the chunks of a UTF-8 text start and end. Both ends of the text are cuts."""
-        content = np.frombuffer(text, np.uint8)
-        space = _IS_SPACE[content]
-        inner = np.flatnonzero(space[:-1] & ~space[1:] | _STARTS_IDEOGRAPH[content[1:]]) + 1
-        places = np.concatenate([[0], inner, [len(content)]])
-        is_cut = np.zeros(len(places), bool)
-        is_cut[0] = is_cut[-1] = len(content) > 0
-        if len(inner) >= self.window:
-            windows = sliding_window_view(gear_hashes(content)[inner - 1], self.window)
+    def min_words(self) -> int:
+        """What a passage leaves for a chunk, after the words for the hash to settle and a window at either end."""
+        return self.passage_words - GEAR_BYTES // 2 - 2 * self.window + 1
+
+    def chunks(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words at which the chunks of a text start and end."""
+        is_cut = np.zeros(len(words), bool)
+        if len(words) > self.window:
+            hashes = gear_hashes(np.frombuffer(words.spaced, np.uint8))[words.starts[1:-1] - 1]
+            windows = sliding_window_view(hashes, self.window)
             is_cut[1 + np.arange(len(windows)) + windows.argmin(axis=1)] = True
         cuts = np.flatnonzero(is_cut)
         ends = np.searchsorted(cuts, cuts + self.min_words)
         complete = ends < len(cuts)
-        return places[cuts[complete]], places[cuts[ends[complete]]]
+        return cuts[complete], cuts[ends[complete]]
 
 
 def gear_hashes(content: np.ndarray) -> np.ndarray:
@@ -81,70 +105,153 @@ def gear_hashes(content: np.ndarray) -> np.ndarray:
 
 
 def drop_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Remove from ``text`` every chunk that occurred before, and add ``removed_spans`` and ``removed_bytes``.
+    """Remove from ``text`` every passage that occurred before, and add ``removed_spans`` and ``removed_bytes``.
 
-    Before means in a document with a smaller id, or earlier in the same one. Spans are ``start`` and ``end`` in
-    UTF-8 bytes of the original text, in order and apart, and cover whole words. The few words of a repeat outside
-    its first and last cut stay. Null, empty and short texts, and those without repeats, are returned unchanged.
+    A passage is ``passage_words`` consecutive words, whatever white space parts them. Before means in a document
+    with a smaller id (null is the largest), or starting earlier in the same one. Spans are ``start`` and ``end``
+    in UTF-8 bytes of the original text, in order and apart, and cover whole words with the white space after them.
+    Null, empty and short texts, and those without repeats, are returned unchanged. Repeated rows share their fate.
     """
     ship_library(docs.sparkSession)
-    texts = docs.select(document_key(), whole_text().cast("binary").alias("text")).select("document.*", "text")
-    chunks = texts.mapInArrow(lambda batches: _chunk_batches(batches, chunking), _CHUNKS)
-
-    # A chunk that its own batch has seen before is settled, and goes wherever its document and offset send it.
-    # Only one row per batch competes for a digest, however many documents hold it.
-    detour = F.when(F.col("seen"), F.hash("doc_id", "text_hash", "start"))
-    rivals = Window.partitionBy("high", "low", detour).orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
-    repeats = chunks.withColumn("repeated", F.col("seen") | (F.rank().over(rivals) > 1)).where("repeated")
-    listed = repeats.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("chunks")
-    )
-    spans = materialize(listed.select("document", let(F.col("chunks"), _merged).alias("removed_spans")))
+    with passing_steps(docs.sparkSession) as keep:
+        shared = keep(_shared_chunks(docs, chunking))
+        edges = _repeated_passages(docs, shared.where(F.size("doubtful") > 0).drop("certain"), chunking)
+        removed = shared.select("document", F.inline("certain")).unionByName(edges)
+        spans = materialize(removed.groupBy("document").agg(_covered(F.lit(True)).alias("removed_spans")))
 
     kept = F.when(F.isnull("removed_spans"), F.col("text")).otherwise(let(F.col("text").cast("binary"), _remainder))
-    removed = F.coalesce("removed_spans", F.array().cast(_SPANS))
-    size = F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    return attach(docs, spans).withColumns({"text": kept, "removed_spans": removed, "removed_bytes": size})
-
-
-def _chunk_batches(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        keys = batch.select(["doc_id", "text_hash"]).append_column("row", pa.array(np.arange(len(batch))))
-        documents = pa.table(keys).group_by(["doc_id", "text_hash"], use_threads=False).aggregate([("row", "min")])
-        rows = documents.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])["row_min"].to_numpy()
-        starts, ends, digests = [], [], bytearray()
-        for row in rows:
-            text = batch["text"][row].as_py()
-            first, last = chunking.chunks(text)
-            starts.append(first.astype(np.int32))
-            ends.append(last.astype(np.int32))
-            spans = zip(first.tolist(), last.tolist(), strict=True)
-            digests += b"".join([xxh3_128_digest(text[start:end]) for start, end in spans])
-        if not digests:
-            continue
-        halves = np.frombuffer(digests, "<i8").reshape(-1, 2)
-        whole = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(halves), [None, pa.py_buffer(digests)])
-        # Dictionary codes count up, so the highest code so far rises exactly where a digest is new.
-        seen = np.diff(np.maximum.accumulate(pc.dictionary_encode(whole).indices.to_numpy()), prepend=-1) == 0
-        owners = keys.take(np.repeat(rows, [len(first) for first in starts]))
-        yield pa.record_batch(
-            {
-                "doc_id": owners["doc_id"],
-                "text_hash": owners["text_hash"],
-                "start": np.concatenate(starts),
-                "end": np.concatenate(ends),
-                "high": halves[:, 0],
-                "low": halves[:, 1],
-                "seen": seen,
-            }
-        )
-
-
-def _merged(chunks: Column) -> Column:
-    """Sorted chunks, with those that overlap or touch joined. A chunk that starts later never ends earlier."""
-    openers = F.filter(chunks, lambda chunk, n: F.coalesce(F.get(chunks, n - 1)["end"] < chunk["start"], F.lit(True)))
-    closers = F.filter(chunks, lambda chunk, n: F.coalesce(chunk["end"] < F.get(chunks, n + 1)["start"], F.lit(True)))
-    return F.zip_with(openers, closers, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
+    listed = F.coalesce("removed_spans", F.array().cast(_SPANS))
+    size = F.aggregate(listed, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return attach(docs, spans).withColumns({"text": kept, "removed_spans": listed, "removed_bytes": size})
+
+
+def _shared_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """Per ``document`` that shares chunks: the spans that are ``certain`` repeats, and those that are ``doubtful``."""
+
+    def contexts(row: dict) -> Iterator[np.ndarray]:
+        words = Words(row["text"])
+        if len(words) < chunking.passage_words:
+            return
+        firsts, ends = chunking.chunks(words)
+        lefts, rights = (ends - chunking.passage_words).clip(0), (firsts + chunking.passage_words).clip(0, len(words))
+        digests = map(xxh3_64_digest, words.between(firsts, ends))
+        around = map(xxh3_64_digest, words.between(lefts, rights), (firsts - lefts).tolist())
+        yield np.column_stack([words.offsets[lefts], words.offsets[rights], _longs(digests), _longs(around)])
+
+    chunks = _compared(_pieces(_texts(docs), contexts), settled=~F.col("leads"))
+    equal = Window.partitionBy("digest", "detour")
+    varies = F.bool_or("varies").over(equal) | (F.min("context").over(equal) != F.max("context").over(equal))
+    shared = chunks.withColumn("varies", varies).where("repeated or varies")
+    return shared.groupBy("document").agg(
+        _covered(F.col("repeated")).alias("certain"), _covered(~F.col("repeated")).alias("doubtful")
+    )
+
+
+def _repeated_passages(docs: DataFrame, doubtful: DataFrame, chunking: Chunking) -> DataFrame:
+    """The ``document, start, end`` of the passages in the ``doubtful`` spans that occurred before in any such span."""
+
+    def passages(row: dict) -> Iterator[np.ndarray]:
+        for span in row["doubtful"]:
+            words = Words(row["text"][span["start"] : span["end"]])
+            firsts = np.arange(len(words) - chunking.passage_words + 1)
+            ends, offsets = firsts + chunking.passage_words, words.offsets + span["start"]
+            halves = _longs(map(xxh3_128_digest, words.between(firsts, ends))).reshape(-1, 2)
+            yield np.column_stack([offsets[firsts], offsets[ends], halves])
+
+    texts = _texts(docs).join(doubtful.hint("shuffle_hash"), "document")
+    compared = _compared(_pieces(texts, passages), settled=F.col("seen"))
+    return compared.where("repeated").select("document", "start", "end")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key(), whole_text().cast("binary").alias("text"))
+
+
+def _pieces(texts: DataFrame, cut: Callable[[dict], Iterator[np.ndarray]]) -> DataFrame:
+    """The rows of ``start, end, digest, context`` that ``cut`` gives for each text, compared within their batch."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = batch.select(["doc_id", "text_hash"])
+            numbered = pa.table(keys).append_column("row", pa.array(np.arange(len(batch))))
+            documents = numbered.group_by(keys.column_names, use_threads=False).aggregate([("row", "min")])
+            owners, found, size = [], [], 0
+            for row in documents.sort_by([(name, "ascending") for name in keys.column_names])["row_min"].to_pylist():
+                for pieces in cut(batch.slice(row, 1).to_pylist()[0]):
+                    owners.append(np.full(len(pieces), row))
+                    found.append(pieces)
+                    size += len(pieces)
+                if size >= PIECES_AT_ONCE:
+                    yield _marked(keys.take(np.concatenate(owners)), np.concatenate(found))
+                    owners, found, size = [], [], 0
+            if size:
+                yield _marked(keys.take(np.concatenate(owners)), np.concatenate(found))
+
+    return texts.select("document.*", *texts.drop("document").columns).mapInArrow(scan, _PIECES)
+
+
+def _marked(owners: pa.RecordBatch, pieces: np.ndarray) -> pa.RecordBatch:
+    """Ordered pieces, with whether each ``leads`` its digest, was ``seen`` in its context, and ``varies`` in it."""
+    starts, ends, digests, contexts = np.ascontiguousarray(pieces.T)
+    chunk, context = (pa.array(values).dictionary_encode().indices.to_numpy() for values in (digests, contexts))
+    both = pa.array(chunk.astype(np.int64) << 32 | context).dictionary_encode().indices.to_numpy()
+    # Dictionary codes count up, so the highest code so far rises exactly where a value is new.
+    leads, is_new = (np.diff(np.maximum.accumulate(codes), prepend=-1) > 0 for codes in (chunk, both))
+    return pa.record_batch(
+        {
+            "doc_id": owners["doc_id"],
+            "text_hash": owners["text_hash"],
+            "start": starts.astype(np.int32),
+            "end": ends.astype(np.int32),
+            "digest": digests,
+            "context": contexts,
+            "leads": leads,
+            "seen": ~is_new,
+            "varies": np.bincount(chunk[is_new])[chunk] > 1,
+        }
+    )
+
+
+def _compared(pieces: DataFrame, settled: Column) -> DataFrame:
+    """Add the ``document`` key, and ``repeated``: whether an earlier piece has the same digest and context.
+
+    Only one piece per batch competes for a digest, however many documents hold it. The others are ``settled`` by
+    their marks, and take a ``detour`` to wherever their document and offset send them.
+    """
+    detour = F.when(settled, F.hash("doc_id", "text_hash", "start"))
+    spread = pieces.withColumn("detour", detour).repartition("digest", "detour")
+    rivals = Window.partitionBy("digest", "detour", "context").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
+    ranked = spread.withColumn("repeated", F.col("seen") | (F.rank().over(rivals) > 1))
+    return ranked.withColumn("document", F.struct("doc_id", "text_hash"))
+
+
+def _word_starts(text: bytes) -> np.ndarray:
+    content = np.frombuffer(b" " + text, np.uint8)
+    space = _IS_SPACE[content]
+    return np.append(np.flatnonzero(space[:-1] & ~space[1:] | _STARTS_IDEOGRAPH[content[1:]]), len(text))
+
+
+def _longs(digests: Iterator[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(digests), "<i8")
+
+
+def _covered(chosen: Column) -> Column:
+    """The aggregate of the ``chosen`` rows' spans, in order, with those that overlap or touch joined.
+
+    Starts and ends are sorted separately: that covers the same bytes, and leaves no span within another.
+    """
+    starts, ends = (F.sort_array(F.collect_list(F.when(chosen, F.col(name)))) for name in ("start", "end"))
+    return let(F.zip_with(starts, ends, _span), _merged)
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _merged(spans: Column) -> Column:
+    openers = F.filter(spans, lambda span, n: F.coalesce(F.get(spans, n - 1)["end"] < span["start"], F.lit(True)))
+    closers = F.filter(spans, lambda span, n: F.coalesce(span["end"] < F.get(spans, n + 1)["start"], F.lit(True)))
+    return F.zip_with(openers["start"], closers["end"], _span)
 
 
 def _remainder(content: Column) -> Column:

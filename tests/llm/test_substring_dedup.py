@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from random import Random
 
 import numpy as np
+import pytest
 
 from depotwatch.llm.queries import deduplicated_passages
-from depotwatch.llm.substring_dedup import GEAR, Chunking, drop_repeated_passages, gear_hashes
+from depotwatch.llm.substring_dedup import GEAR, Chunking, Words, drop_repeated_passages, gear_hashes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, stored, with_clashing_columns
 
+WORD_AND_SPACE = re.compile(rb"\S[^\s\xe3-\xe9]*\s*")
+
 
 def chunks_of(text: str) -> set[bytes]:
-    content = text.encode()
-    return {content[start:end] for start, end in zip(*Chunking().chunks(content), strict=True)}
+    words = Words(text.encode())
+    return set(words.between(*Chunking().chunks(words)))
 
 
-def by_loop(content: list[tuple]) -> Counter:
+def by_loop(content: list[tuple], length: int = 50) -> Counter:
+    """What stays if every run of ``length`` words is looked up among all earlier ones. It knows no chunks."""
     seen, kept = set(), {}
     for doc_id, text in sorted(set(content), key=lambda doc: (doc[0] is None, doc[0])):
         raw = (text or "").encode()
+        words = list(WORD_AND_SPACE.finditer(raw))
+        spaced = [re.sub(rb"\s+", b" ", word[0]) for word in words]
         stays = np.ones(len(raw), bool)
-        for start, end in zip(*Chunking().chunks(raw), strict=True):
-            stays[start:end] &= raw[start:end] not in seen
-            seen.add(raw[start:end])
+        for first in range(len(words) - length + 1):
+            passage = b"".join(spaced[first : first + length]).rstrip()
+            if passage in seen:
+                stays[words[first].start() : words[first + length - 1].end()] = False
+            seen.add(passage)
         kept[doc_id, text] = text and np.frombuffer(raw, np.uint8)[stays].tobytes().decode(), int((~stays).sum())
     return Counter((doc_id, *kept[doc_id, text]) for doc_id, text in content)
 
@@ -44,27 +53,54 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 
 def test_a_passage_of_the_promised_length_shares_a_chunk_in_any_surroundings():
-    assert Chunking().sure_words <= 51
+    assert Chunking().passage_words <= 51
     for seed in range(1500):
-        words = prose(seed, Chunking().sure_words).split()
+        words = prose(seed, Chunking().passage_words).split()
         passage = " ".join(word[0] for word in words) if seed % 2 else " ".join(words)
         first, second = (f"{prose(seed + n, seed % 40)} {passage} {prose(seed - n, 30)}" for n in (10**6, 10**7))
         assert chunks_of(first) & chunks_of(second)
 
 
 def test_later_copies_lose_the_passage_and_short_phrases_stay(spark):
-    passage, phrase = prose(1, 60), prose(2, Chunking().min_words - 1)
+    passage, phrase = prose(1, 60), prose(2, Chunking().passage_words - 1)
     content = [(n, f"{prose(10 + n, 40)} {passage if n < 6 else phrase} {prose(30 + n, 40)}") for n in range(12)]
     for row in records(drop_repeated_passages(documents(spark, content))):
         original = content[row["doc_id"]][1]
         if 0 < row["doc_id"] < 6:
             [span] = row["removed_spans"]
-            assert original[span["start"] : span["end"]] in f"{passage} "
+            assert original[span["start"] : span["end"]] == f"{passage} "
             assert row["text"] == original[: span["start"]] + original[span["end"] :]
         else:
             assert (row["text"], row["removed_spans"], row["removed_bytes"]) == (original, [], 0)
 
 
+def test_a_passage_is_found_under_other_white_space(spark):
+    passage = prose(1, 50)
+    content = [(1, passage), (2, "\n before " + passage.replace(" ", " \r\n\t") + "\n\nafter")]
+    result = records(drop_repeated_passages(documents(spark, content)))
+    assert {row["doc_id"]: row["text"] for row in result} == {1: passage, 2: "\n before after"}
+
+
+@pytest.mark.parametrize(("length", "window", "partitions"), [(50, 13, 4), (50, 3, 1), (12, 2, 7)])
+def test_spliced_and_periodic_texts_give_what_the_loop_gives(spark, length, window, partitions):
+    random = Random(window)
+    sources = [prose(1, 600).split(), random.choices("ab", k=600), ["la", "di", "da"] * 200]
+
+    def excerpt() -> str:
+        first = random.randrange(500)
+        return " ".join(random.choice(sources)[first : first + random.randint(1, 2 * length)])
+
+    content = [(n, random.choice(" \n").join(excerpt() for _ in range(n % 5))) for n in range(300)]
+    content += [(300 + n, text) for n, text in content[:60]]
+    result = records(drop_repeated_passages(documents(spark, content, partitions), Chunking(length, window)))
+    assert Counter((row["doc_id"], row["text"], row["removed_bytes"]) for row in result) == by_loop(content, length)
+
+
+def test_a_window_that_leaves_no_room_for_a_chunk_is_refused():
+    with pytest.raises(ValueError, match="window"):
+        Chunking(passage_words=33)
+
+
 def test_odd_rows_give_what_the_loop_gives_in_any_partitioning(spark):
     ideographs = "".join(chr(code) for code in Random(1).choices(range(0x4E00, 0x9FFF), k=200))
     texts = [*ODD_TEXTS, "ab " * 5000, "x" * 100_000, prose(1, 50_000), f"é {prose(1, 200)}"]
