@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -85,9 +86,14 @@ class ToxicityModel:
 
 
 def terms(text: str) -> set[str]:
-    """The words of ``text`` in lower case, and the beginnings of the long ones, which inflected forms share."""
+    """The words of ``text`` in lower case, and the beginnings of the long ones, which inflected forms share.
+
+    A beginning is written ``idiot-``. If different words have it there is also ``idiot+``, which tells a text that
+    dwells on a family of words from one that uses a member in passing.
+    """
     words = set(_WORD.findall(text.lower()))
-    return words | {f"{word[:STEM_LENGTH]}-" for word in words if len(word) > STEM_LENGTH}
+    stems = Counter([word[:STEM_LENGTH] for word in words if len(word) > STEM_LENGTH])
+    return words.union([f"{stem}-" for stem in stems], [f"{stem}+" for stem, forms in stems.items() if forms > 1])
 
 
 def counterfactual_swaps(text: str, identity_terms: Sequence[Sequence[str]]) -> Iterator[Swap]:
@@ -116,12 +122,15 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         sample = keep(_sample(docs, labels, training.rows_per_label))
         swaps = _counted_swaps(sample, training.identity_terms)
         named = {term for lost, gained, _ in swaps for term in (*lost, *gained)}
-        vocabulary = sorted(named.union(_telling_terms(sample, training.max_terms)))
+        # Forms of a group's name in different sentences would escape the swaps, which look at one sentence each.
+        unguarded = {f"{word[:STEM_LENGTH]}+" for group in training.identity_terms for word in group}
+        vocabulary = sorted(named.union(_telling_terms(sample, training.max_terms)) - unguarded)
         toxic, holders = _design(sample, vocabulary)
     changes = np.zeros((len(vocabulary), len(swaps)))
     for number, (lost, gained, weight) in enumerate(swaps):
-        changes[np.searchsorted(vocabulary, lost), number] = -math.sqrt(training.fairness * weight)
-        changes[np.searchsorted(vocabulary, gained), number] = math.sqrt(training.fairness * weight)
+        for sign, changed in ((-1, lost), (1, gained)):
+            places = np.searchsorted(vocabulary, sorted(set(changed) - unguarded))
+            changes[places, number] = sign * math.sqrt(training.fairness * weight)
     bias, weights = _fit(toxic, holders, changes, training)
     return ToxicityModel(bias, {vocabulary[term]: float(weights[term]) for term in np.flatnonzero(weights)})
 

@@ -43,6 +43,18 @@ def test_pairing_stops_the_model_from_flagging_a_group_that_it_saw_only_in_abuse
     assert paired.score(f"{prose(1, 50_000)} vile") > 0.7
 
 
+def test_several_forms_of_a_word_count_for_more_than_one_unless_it_names_a_group(spark):
+    abuse = [f"goblins here. goblinkind there {n}" for n in range(40)]
+    neutral = [f"{['goblins', 'goblinkind', 'hobbits'][n % 3]} here. there {n}" for n in range(300)]
+    docs = documents(spark, enumerate(abuse + neutral))
+    labels = frame(spark, LABELS, [(n, int(n < len(abuse))) for n in range(len(abuse + neutral))])
+    as_insult = train(docs, labels, TRAINING)
+    assert as_insult.score("goblins. goblinry") > 0.7 > as_insult.score("goblins. goblins")
+    as_group = train(docs, labels, Training(identity_terms=[("goblins", "hobbits"), ("goblinkind", "hobbitkind")]))
+    assert as_group.score("goblins. goblinkind") == pytest.approx(as_group.score("hobbits. hobbitkind"), abs=0.1)
+    assert "gobli+" not in as_group.weights
+
+
 def test_odd_rows_train_the_same_model_in_any_partitioning(spark):
     content = [*enumerate(ODD_TEXTS), *[(20 + n, f"{prose(n, 9)} {'vile' * (n % 2)}") for n in range(60)], (None, "x")]
     marks = [(doc_id, int("vile" in (text or ""))) for doc_id, text in content] + [(21, 0), (22, None), (999, 1)]
