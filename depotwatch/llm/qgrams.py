@@ -2,8 +2,9 @@
 
 An edit spoils at most q of a passage's q-grams. So a passage of m characters that occurs with at most k edits shares
 at least m + 1 - (k + 1) q of them with the text, all on k + 1 neighbouring diagonals (place in the text minus place
-in the passage). Shared q-grams are counted in overlapping bands of diagonals, and only the bands that reach this
-bound are aligned. The filter loses no match, and the alignment admits no false one.
+in the passage). The q-grams of each item are indexed once. Shared ones are counted in a window that slides along
+overlapping bands of diagonals, over every offset of the item, and only the windows that reach this bound are aligned.
+The filter loses no match, and the alignment admits no false one.
 
 This is the work of one task; :mod:`depotwatch.llm.decontamination` runs it over a corpus.
 """
@@ -32,31 +33,36 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 class Matching:
     """What counts as a leak. Lengths are in characters after :func:`fold`.
 
+    A passage is a whole item, or any stretch of it, at any offset, that has enough characters or enough words.
+
     Attributes:
-        passage_chars: A longer item is searched as passages of this length that overlap by half, so any
-            stretch of one and a half times this length is found without the rest of the item.
+        passage_chars: A stretch of this length or more is a passage.
         error_rate: The share of a passage's length that may be spent on insertions, deletions and substitutions.
         min_chars: Shorter items, such as "yes", occur in clean text too and are no evidence of a leak.
         q: The longest q-grams to use. Shorter ones are taken where the bound needs them. It never changes a result.
+        passage_words: A stretch that holds this many whole words is a passage too, unless it is under ``min_chars``.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 70
     error_rate: float = 0.07
     min_chars: int = 24
     q: int = 10
+    passage_words: int = 13
 
     def __post_init__(self) -> None:
         if not (1 <= self.min_chars <= self.passage_chars and self.q >= 1 and 0 <= self.error_rate < 0.5):
             raise ValueError("it takes 1 <= min_chars <= passage_chars, q >= 1 and 0 <= error_rate < 0.5")
-
-    def passages(self, item: str) -> list[np.ndarray]:
-        """The folded passages under which an item is searched."""
-        codes = fold(f"{item} ")[0][:-1]
-        if len(codes) < self.min_chars:
-            return []
-        last = max(len(codes) - self.passage_chars, 0)
-        starts = [*range(0, last, max(self.passage_chars // 2, 1)), last]
-        return [codes[start : start + self.passage_chars] for start in starts]
+        if self.passage_words < 1:
+            raise ValueError("passage_words must be at least 1")
+
+    def shortest_passages(self, item: np.ndarray) -> np.ndarray:
+        """For each offset of a folded item, how long a passage that begins there must be. The item may end sooner."""
+        offsets = np.arange(len(item))
+        ends = np.append(np.flatnonzero(item == _SPACE), len(item))
+        last_words = np.searchsorted(np.append(0, ends[:-1] + 1), offsets) + self.passage_words - 1
+        lengths = np.where(last_words < len(ends), ends.take(last_words, mode="clip") - offsets, self.passage_chars)
+        lengths[0] = min(lengths[0], len(item))
+        return lengths.clip(self.min_chars, self.passage_chars).astype(np.int32)
 
     def budget(self, length: int) -> int:
         """The edits that a passage of this length may have."""
@@ -86,23 +92,38 @@ class PassageIndex:
     def __init__(self, items: Sequence[tuple[int | None, str]], matching: Matching) -> None:
         owners: dict[bytes, set[int | None]] = {}
         for item_id, text in items:
-            for passage in matching.passages(text):
-                owners.setdefault(passage.tobytes(), set()).add(item_id)
+            codes = fold(f"{text} ")[0][:-1]
+            if len(codes) >= matching.min_chars:
+                owners.setdefault(codes.tobytes(), set()).add(item_id)
         self._owners = list(owners.values())
-        self._lengths = np.array([len(passage) // 4 for passage in owners], np.int64)
-        self._budgets = np.array([matching.budget(length) for length in self._lengths], np.int64)
-        padded = b"".join(passage.ljust(4 * matching.passage_chars, b"\0") for passage in owners)
-        self._passages = np.frombuffer(padded, np.uint32).reshape(-1, matching.passage_chars)
-
-        self._q = int(np.min(self._lengths // (self._budgets + 1), initial=matching.q))
-        self._needed = self._lengths + 1 - (self._budgets + 1) * self._q
-        self._slack = matching.budget(matching.passage_chars)
-        self._reach = matching.passage_chars + self._slack
-
-        places = np.flatnonzero(np.arange(matching.passage_chars) <= (self._lengths - self._q)[:, None])
-        hashes = _gram_hashes(self._passages.ravel(), self._q)[places]
+        if not owners:
+            return
+        # The items lie end to end, and offsets count from the start of the first.
+        self._codes = np.frombuffer(b"".join(owners), np.uint32)
+        sizes = np.array([len(item) // 4 for item in owners])
+        ends = np.cumsum(sizes)
+        self._item_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self._left = (ends[self._item_of] - np.arange(len(self._codes))).astype(np.int32)
+        self._shortest = np.concatenate([matching.shortest_passages(np.frombuffer(item, np.uint32)) for item in owners])
+        least = np.minimum.reduceat(self._shortest, ends - sizes)
+
+        # If a passage of twice ``passage_chars`` or more matches, so does one of its halves. Below that length, a
+        # passage can match without its shorter beginnings only at the steps, where it is allowed one more edit.
+        lengths = np.arange(2 * matching.passage_chars)
+        self._budgets = np.array([matching.budget(length) for length in lengths])
+        self._steps = np.flatnonzero(np.diff(self._budgets)) + 1
+        self._q = int(np.min((lengths // (self._budgets + 1))[least.min() :], initial=matching.q))
+        self._needed = lengths + 1 - (self._budgets + 1) * self._q
+        self._fewest = np.minimum.accumulate(self._needed[::-1])[::-1][least]
+        self._longest, self._slack = int(lengths[-1]), int(self._budgets[-1])
+        self._reach = self._longest + self._slack
+        # An alignment strays at most slack diagonals to either side of the strip that has its lowest hit.
+        self._width = 3 * self._slack + 1
+
+        places = np.flatnonzero(self._left >= self._q)
+        hashes = _gram_hashes(self._codes, self._q)[places]
         order = np.argsort(hashes)
-        self._passage_of, self._offset_of = np.divmod(places[order].astype(np.int32), matching.passage_chars)
+        self._offset_of = places[order].astype(np.int32)
         self._grams, self._firsts, self._sizes = np.unique(hashes[order], return_index=True, return_counts=True)
         self._shift = np.uint32(32 - min(len(self._grams).bit_length() + 6, 26))
         self._present = np.zeros(1 << (32 - int(self._shift)), bool)
@@ -119,62 +140,121 @@ class PassageIndex:
         origins = np.cumsum([0, *[len(codes) + len(gap) for codes, _ in folded]])
         joined = np.concatenate([part for codes, _ in folded for part in (codes, gap)])
         places: dict[int, np.ndarray] = {}
-        for passage, start, end, edits in self._matches(joined):
+        for item, start, end, edits in self._matches(joined):
             row = int(np.searchsorted(origins, start + self._slack, "right")) - 1
             if row not in places:
                 places[row] = np.flatnonzero(folded[row][1])
             covered = places[row][max(start - origins[row], 0) : end - origins[row]]
-            found[row] += [Leak(item, int(covered[0]), int(covered[-1]) + 1, edits) for item in self._owners[passage]]
+            found[row] += [Leak(owner, int(covered[0]), int(covered[-1]) + 1, edits) for owner in self._owners[item]]
         return [_merged(matches) for matches in found]
 
     def _matches(self, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         for start in range(0, len(text), SCAN_CHARS):
-            for passages, diagonals in self._bands(text, start, min(start + SCAN_CHARS, len(text))):
-                for first in range(0, len(passages), BANDS_AT_ONCE):
-                    some = slice(first, first + BANDS_AT_ONCE)
-                    yield from self._align(text, passages[some], diagonals[some])
+            for hits in self._hits(text, start, min(start + SCAN_CHARS, len(text))):
+                for windows in self._windows(hits):
+                    for first in range(0, len(windows), BANDS_AT_ONCE):
+                        yield from _united(self._verify(text, windows[first : first + BANDS_AT_ONCE]))
 
-    def _bands(self, text: np.ndarray, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band that may hold a match which begins from ``start`` to ``end``."""
+    def _hits(self, text: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
+        """The shared q-grams of matches that begin from ``start`` to ``end``, sorted, as ``band << 32 | offset``."""
         hashes = _gram_hashes(text[start : end + self._reach], self._q)
         places = np.flatnonzero(self._present[hashes >> self._shift])
         grams = np.searchsorted(self._grams, hashes[places]).clip(max=len(self._grams) - 1)
         sizes = np.where(self._grams[grams] == hashes[places], self._sizes[grams], 0)
         hits = int(sizes.sum())
         if hits > HITS_AT_ONCE and end - start > self._reach:
-            yield from self._bands(text, start, (start + end) // 2)
-            yield from self._bands(text, (start + end) // 2, end)
+            yield from self._hits(text, start, (start + end) // 2)
+            yield from self._hits(text, (start + end) // 2, end)
             return
         postings = np.arange(hits) + np.repeat(self._firsts[grams] - np.cumsum(sizes) + sizes, sizes)
-        width = self._slack + 1
-        strips = (np.repeat(places, sizes) - self._offset_of[postings] + self._reach) // width
-        keys, counts = np.unique(self._passage_of[postings].astype(np.int64) << 32 | strips, return_counts=True)
-        # A band is a strip and the next, so any slack + 1 neighbouring diagonals lie within one band.
-        counts[:-1] += np.where(np.diff(keys) == 1, counts[1:], 0)
-        keys = keys[counts >= self._needed[keys >> 32]]
-        yield keys >> 32, start + (keys & 0xFFFFFFFF) * width - self._reach
-
-    def _align(self, text: np.ndarray, passages: np.ndarray, bands: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The passage, start, end and edits of the best alignment around each band, where that is within budget.
-
-        All bands advance together, one character of their passage per step. A cell holds its edits times
-        ``width`` plus the diagonal on which its alignment began.
+        offsets = self._offset_of[postings]
+        strips = (start + np.repeat(places, sizes) - offsets) // (self._slack + 1)
+        # A band is a strip with hits and the next, so the hits on slack + 1 neighbouring diagonals lie within one band.
+        items = self._item_of[offsets]
+        follows = np.isin((strips - 1) << 32 | items, strips << 32 | items)
+        keys = np.sort(np.append(strips << 32 | offsets, (strips[follows] - 1) << 32 | offsets[follows]))
+        # The bound counts q-grams of the passage, so one that the text repeats within a band counts once.
+        yield np.delete(keys, np.flatnonzero(np.diff(keys) == 0))
+
+    def _windows(self, hits: np.ndarray) -> Iterator[np.ndarray]:
+        """Each ``band << 32 | offset`` at which a passage begins that has enough of the hits to be a match."""
+
+        def enough(firsts: np.ndarray, needed: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            lasts = firsts + needed - 1
+            return (lasts < len(hits)) & (hits.take(lasts, mode="clip") + self._q <= ends)
+
+        offsets = hits & 0xFFFFFFFF
+        dense = np.flatnonzero(enough(np.arange(len(hits)), self._fewest[self._item_of[offsets]], hits + self._longest))
+        # A hit is the first of all windows that begin after the hit before it and not after itself.
+        leads = np.minimum(offsets + 1, self._longest)
+        leads[1:] = np.minimum(leads[1:], np.diff(hits))
+        for first in range(0, len(dense), BANDS_AT_ONCE):
+            some = dense[first : first + BANDS_AT_ONCE]
+            counts = leads[some]
+            firsts = np.repeat(some, counts)
+            windows = np.arange(len(firsts)) + np.repeat(hits[some] + 1 - np.cumsum(counts), counts)
+            shortest, left = self._shortest[windows & 0xFFFFFFFF], self._left[windows & 0xFFFFFFFF]
+            passed = np.zeros(len(windows), bool)
+            for length in (shortest, *self._steps):
+                is_passage = (shortest <= length) & (length <= left)
+                passed |= is_passage & enough(firsts, self._needed[length], windows + length)
+            yield windows[passed]
+
+    def _verify(self, text: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """The matches in the windows. One whose longest passage stands in the text verbatim needs no alignment."""
+        offsets = windows & 0xFFFFFFFF
+        lowest = (windows >> 32) * (self._slack + 1) + offsets - self._slack
+        lengths = np.minimum(self._left[offsets], self._longest)
+        exact, diagonals = np.divmod(np.arange(len(windows) * self._width), self._width)
+        for compared in (1, 4, self._longest):
+            rows = np.minimum(np.arange(compared)[:, None], lengths[exact] - 1)
+            same = (_at(text, lowest[exact] + diagonals + rows) == self._codes[offsets[exact] + rows]).all(axis=0)
+            exact, diagonals = exact[same], diagonals[same]
+        starts = lowest[exact] + diagonals
+        verbatim = np.stack([self._item_of[offsets[exact]], starts, starts + lengths[exact], np.zeros_like(starts)], 1)
+        return np.concatenate([verbatim, self._align(text, np.delete(offsets, exact), np.delete(lowest, exact))])
+
+    def _align(self, text: np.ndarray, offsets: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        """The item, start, end and edits of the best alignment of each window's passages, where that is within budget.
+
+        All windows advance together, one character of their item per step. A cell holds its edits times ``width``
+        plus the number of diagonals above that on which its alignment began, so the tightest of equal ones wins.
         """
-        width, rows = 4 * self._slack + 2, self._passages.shape[1]
-        lowest, lengths, wanted = bands - self._slack, self._lengths[passages], self._passages[passages]
-        places = lowest[:, None] + np.arange(rows + width)
-        around = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), _GAP)
-        cells = np.tile(np.arange(width, dtype=np.int32), (len(passages), 1))
+        width, shortest, left = self._width, self._shortest[offsets], self._left[offsets]
+        rows = min(int(left.max(initial=0)), self._longest)
+        wanted = self._codes.take(offsets + np.arange(rows)[:, None], mode="clip")
+        around = _at(text, lowest + np.arange(rows + width)[:, None])
+        cells = np.tile(np.arange(width, dtype=np.int32)[::-1, None], (1, len(offsets)))
         edit = np.int32(width)
-        insertions = np.arange(width, dtype=np.int32) * edit
-        for row in range(lengths.max()):
-            step = cells + (around[:, row : row + width] != wanted[:, row, None]) * edit
-            np.minimum(step[:, :-1], cells[:, 1:] + edit, out=step[:, :-1])
-            step = np.minimum.accumulate(step - insertions, axis=1) + insertions
-            np.copyto(cells, step, where=(row < lengths)[:, None])
-        edits, began = np.divmod(cells.min(axis=1), width)
-        matches = np.stack([passages, lowest + began, lowest + lengths + cells.argmin(axis=1), edits], axis=1)
-        return map(tuple, matches[edits <= self._budgets[passages]].tolist())
+        matches = [np.empty((0, 4), np.int64)]
+        for length in range(1, rows + 1):
+            before, cells = cells, cells + (around[length - 1 : length - 1 + width] != wanted[length - 1]) * edit
+            np.minimum(cells[:-1], before[1:] + edit, out=cells[:-1])
+            for insertions in (1 << bit for bit in range(self._slack.bit_length())):
+                np.minimum(cells[insertions:], cells[:-insertions] + insertions * edit, out=cells[insertions:])
+            is_due = shortest <= length if length in self._steps else shortest == length
+            due = np.flatnonzero(is_due & (length <= left))
+            if len(due):
+                edits, above = np.divmod(cells[:, due].min(axis=0), width)
+                starts, ends = lowest[due] + width - 1 - above, lowest[due] + length + cells[:, due].argmin(axis=0)
+                best = np.stack([self._item_of[offsets[due]], starts, ends, edits], axis=1)
+                matches.append(best[edits <= self._budgets[length]])
+        return np.concatenate(matches)
+
+
+def _at(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), _GAP)
+
+
+def _united(matches: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Rows of item, start, end and edits, with overlapping ones of an item made one. A quote gives one per offset."""
+    if not len(matches):
+        return
+    items, starts, ends, edits = matches[np.argsort(matches[:, 0] << 32 | matches[:, 1].clip(0))].T
+    reached = np.maximum.accumulate((items << 32) + ends)
+    firsts = np.flatnonzero(np.append(True, ((items << 32) + starts)[1:] > reached[:-1]))
+    united = np.minimum.reduceat(starts, firsts), np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)
+    yield from map(tuple, np.stack([items[firsts], *united], axis=1).tolist())
 
 
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import cache
 from random import Random
 
 import numpy as np
@@ -19,13 +20,25 @@ from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, records, stor
 BENCHMARK = "item_id bigint, text string"
 
 
-def fewest_edits(passage: np.ndarray, text: np.ndarray) -> int:
-    ramp = np.arange(len(text) + 1)
-    row = np.zeros_like(ramp)
-    for number, code in enumerate(passage, 1):
-        row = np.append(number, np.minimum(row[:-1] + (text != code), row[1:] + 1))
-        row = np.minimum.accumulate(row - ramp) + ramp
-    return int(row.min())
+@cache
+def fewest_edits(item: str, text: str, matching: Matching) -> int | None:
+    """The edits of the closest passage that is within its budget, trying every offset and every length."""
+    codes, folded = fold(f"{item} ")[0][:-1], fold(text)[0]
+    spaced = f" {''.join(map(chr, codes))} "
+    ramp = np.arange(len(folded) + 1, dtype=np.int16)
+    rows, within = np.zeros((len(codes) + 1, len(ramp)), np.int16), []
+    for length in range(1, len(codes) + 1):
+        rows = np.minimum(rows[:-1, :-1] + (folded != codes[length - 1 :, None]), rows[:-1, 1:] + 1)
+        rows = np.minimum.accumulate(np.insert(rows, 0, length, axis=1) - ramp, axis=1) + ramp
+        edits = rows.min(axis=1)
+        if edits.min() > matching.budget(len(codes)):
+            break
+        for offset in np.flatnonzero(edits <= matching.budget(length)):
+            words = spaced.count(" ", offset, offset + length + 2) - 1
+            is_long = length >= min(matching.passage_chars, len(codes)) or words >= matching.passage_words
+            if is_long and length >= matching.min_chars:
+                within.append(int(edits[offset]))
+    return min(within, default=None)
 
 
 def edited(text: str, edits: int, random: Random) -> str:
@@ -51,9 +64,8 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(monkeypatch, matchin
     for text in texts:
         best = {}
         for item_id, item in items:
-            for passage in matching.passages(item):
-                if (edits := fewest_edits(passage, fold(text)[0])) <= matching.budget(len(passage)):
-                    best[item_id] = min(edits, best.get(item_id, edits))
+            if (edits := fewest_edits(item, text, matching)) is not None:
+                best[item_id] = edits
         expected.append(best)
     found = PassageIndex(items, matching).leaks(texts)
     closest = [{one.item_id: one.edits for one in sorted(leaks, key=lambda one: -one.edits)} for leaks in found]
@@ -61,6 +73,31 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(monkeypatch, matchin
     assert 5 < sum(map(bool, expected)) < len(texts)
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(40, 0.2, 10, 4, 5), Matching(30, 0, 5, 12, 3)], ids=str)
+def test_edited_excerpts_from_any_offset_are_judged_as_by_full_alignment(matching):
+    random, item = Random(6), prose(1, 40)
+    excerpts = [item[start : start + random.randint(20, 150)] for start in range(len(item) - 60)]
+    texts = [f"{prose(100 + n, n % 3)} {edited(excerpt, n % 11, random)}" for n, excerpt in enumerate(excerpts)]
+    expected = [fewest_edits(item, text, matching) for text in texts]
+    found = PassageIndex([(0, prose(2, 30)), (1, item)], matching).leaks(texts)
+    assert [min((one.edits for one in leaks), default=None) for leaks in found] == expected
+    assert 5 < expected.count(None) < len(texts) - 5
+
+
+@pytest.mark.parametrize("length", [13, 17, 20])
+def test_every_run_of_words_from_inside_an_item_is_found(length):
+    words = prose(1, 70).split()
+    texts = [" ".join(words[first : first + length]) for first in range(len(words) - length + 1)]
+    found = PassageIndex([(1, " ".join(words))], Matching()).leaks([*texts, " ".join(words[20:28])])
+    assert found == [*([Leak(1, 0, len(text), 0)] for text in texts), []]
+
+
+def test_a_longer_passage_has_its_whole_budget_even_if_no_shorter_one_matches():
+    item = prose(1, 40).replace(" ", "")[:100]
+    texts = [item[:46] + "0" * edits + item[46 + edits :] for edits in (7, 8)]
+    assert PassageIndex([(1, item)], Matching()).leaks(texts) == [[Leak(1, 0, 100, 7)], []]
+
+
 def test_spans_are_in_the_original_text_and_never_cross_texts():
     item = prose(1, 12)
     styled = ",  ".join(item.upper().split())
