@@ -18,10 +18,10 @@ FOOTER = "Subscribe to the newsletter for more of the same"
 QUESTION = prose(1, 30)
 
 
-def tables(spark, folder: Path, content: list[tuple]) -> str:
+def tables(spark, folder: Path, content: list[tuple], item: str = QUESTION) -> str:
     docs = [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in content]
     frame(spark, SCHEMAS["documents"], docs).write.parquet(str(folder / "documents.parquet"))
-    frame(spark, SCHEMAS["benchmark"], [(1, QUESTION)]).write.parquet(str(folder / "benchmark.parquet"))
+    frame(spark, SCHEMAS["benchmark"], [(1, item)]).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
@@ -47,6 +47,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert (row["text"], row["n_chars"], row["token_ids"], row["n_tokens"]) == (text, len(text), ids, len(ids))
 
 
+def test_what_line_dedup_leaves_of_a_much_quoted_item_is_still_a_leak(spark, tmp_path):
+    first, inner, last = prose(2, 13), prose(3, 20), prose(4, 6)
+    item = f"{first}\n{inner}\n{last}"
+    texts = {n: f"{readable(10 + n, 80)} {item} {readable(20 + n, 80)}" for n in range(1, 6)} | {6: readable(16, 80)}
+    result = corpus_pipeline.run(spark, tables(spark, tmp_path, [*texts.items()], item), str(tmp_path / "out"))
+
+    [folder] = (tmp_path / "out").iterdir()
+    searched = pq.read_table(folder / "near_dedup").to_pylist()
+    assert {row["doc_id"]: inner in row["text"] for row in searched} == {n: n == 5 for n in texts}
+    assert [row["doc_id"] for row in records(result)] == [6]
+
+
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
     folder = tables(spark, tmp_path, [*enumerate(ODD_TEXTS), (None, readable(2, 60)), *[(20, readable(3, 60))] * 2])
     docs = with_clashing_columns(spark.read.parquet(f"{folder}/documents.parquet"))
