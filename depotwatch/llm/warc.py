@@ -10,9 +10,12 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import islice
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,9 +23,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from depotwatch.llm.workers import ship_library
 from depotwatch.operators.rows import union_all
 from depotwatch.storage.folders import Folder
+from depotwatch.storage.tables import materialize
 
+RANGE_BYTES = 1 << 27
+READ_BYTES = 1 << 22
+SEARCH_BYTES = 1 << 16
 HEADER_BYTES = 1 << 16
 INFLATE_BYTES = 1 << 13
+ROWS_AT_ONCE = 1 << 13
 
 # The first bytes of a WARC record and of a gzip member, and what ends a record's header and its block.
 RECORD_START = b"WARC/1."
@@ -55,12 +63,57 @@ class Entry(NamedTuple):
     target_uri: str | None
 
 
-def read_replicas(spark: SparkSession, replicas: Mapping[str, str], pattern: str = "*.warc*") -> DataFrame:
+class _Archive(NamedTuple):
+    replica: str
+    name: str
+    path: str
+    size: int
+
+    def open(self) -> pa.NativeFile:
+        files, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", self.path), safe=":/@"))
+        return files.open_input_file(path)
+
+    def can_open(self) -> bool:
+        try:
+            with self.open() as file:
+                return file.size() == self.size
+        except (OSError, pa.ArrowException):
+            return False
+
+
+class _Streamed:
+    """An open file that is sliced like bytes. Only the part read last is in memory."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._start, self._held = file, file.size(), 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        if start < self._start or stop > self._start + len(self._held):
+            self._file.seek(start)
+            self._start, self._held = start, self._file.read(max(stop - start, READ_BYTES))
+        return self._held[start - self._start : stop - self._start]
+
+
+Content = bytes | _Streamed
+
+
+def read_replicas(
+    spark: SparkSession, replicas: Mapping[str, str], pattern: str = "*.warc*", range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """One row per :class:`Entry` of every file below each replica's folder whose name fits ``pattern``.
 
     ``replicas`` maps names to folders. Rows also have that ``replica`` name and, as ``archive``, the file's path
-    within the folder. A task holds one file at a time, and a file must be under 2 GiB, twice the usual size.
+    within the folder. A file over ``range_bytes`` is streamed in ranges of that size, one per task, with the same rows.
+
+    Spark has no reader for byte ranges, so the executors open such files through Arrow. In a store that Arrow cannot
+    reach, a task holds a whole file, and one over 2 GiB is an error.
     """
+    if range_bytes < 1:
+        raise ValueError("range_bytes must be at least 1")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,46 +125,121 @@ def read_replicas(spark: SparkSession, replicas: Mapping[str, str], pattern: str
         found = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
         root = (Folder(spark, path) / "any").parent.path.rstrip("/")
         archive = F.substr("path", F.lit(len(root) + 2))
-        return found.select(F.lit(replica).alias("replica"), archive.alias("archive"), "content")
+        found = found.withColumns({"replica": F.lit(replica), "archive": archive})
+        listed = found.where(F.col("length") > range_bytes).select("archive", "path", "length").collect()
+        large = [_Archive(replica, name, Folder(spark, file).resolved().path, size) for name, file, size in listed]
+        if large and all(spark.sparkContext.parallelize(large).map(_Archive.can_open).collect()):
+            to_split.extend(large)
+            found = found.where(F.col("length") <= range_bytes)
+        return found.select("replica", "archive", "content")
 
     ship_library(spark)
-    return union_all(files(*replica) for replica in replicas.items()).mapInArrow(scan, from_arrow_schema(_ENTRIES))
+    to_split: list[_Archive] = []
+    whole = union_all([files(*replica) for replica in replicas.items()]).mapInArrow(scan, from_arrow_schema(_ENTRIES))
+    return whole.unionByName(_read_in_ranges(spark, to_split, range_bytes)) if to_split else whole
 
 
-def entries(content: bytes) -> Iterator[Entry]:
-    """The records of one file and the damaged stretches between them, in order."""
-    view, start = memoryview(content), 0
+def entries(content: Content, start: int = 0, stop: int | None = None) -> Iterator[Entry]:
+    """The records of one file that begin from ``start`` up to ``stop`` and the damaged stretches after them, in order.
+
+    Damage before the file's first record comes with ``start`` 0.
+    """
+    stop = len(content) if stop is None else min(stop, len(content))
+    if start and (start := _next_record(content, start, stop)) == stop:
+        return
     while start < len(content):
-        end, header = _record_at(content, start) or (_next_record(content, start), None)
+        record = _record_at(content, start)
+        if record and start >= stop:
+            return
+        end, header = record or (_next_record(content, start + 1, len(content)), None)
         uri = _TARGET_URI.search(header or b"")
-        digest = hashlib.sha256(view[start:end]).digest()
-        yield Entry(start, end - start, digest, header is not None, uri and uri[1].decode(errors="replace"))
+        digest = hashlib.sha256()
+        for place in range(start, end, READ_BYTES):
+            digest.update(content[place : min(place + READ_BYTES, end)])
+        yield Entry(start, end - start, digest.digest(), header is not None, uri and uri[1].decode(errors="replace"))
         start = end
 
 
-def _next_record(content: bytes, after: int) -> int:
-    starts = (found.start() for found in _ANY_START.finditer(content, after + 1))
-    return next((start for start in starts if _record_at(content, start)), len(content))
+def _read_in_ranges(spark: SparkSession, archives: list[_Archive], range_bytes: int) -> DataFrame:
+    """The entries that reading each archive from its start would give.
+
+    The first record in a range may lie within the block of another. So a scan counts only if it began where the one
+    before it ended, and otherwise its range is scanned again from there. Only the ends of each scan are collected.
+    """
+    pending = [(archive, start) for archive in archives for start in range(0, archive.size, range_bytes)]
+    numbers, scans, range_ends, parts = {}, {}, {}, []
+    while pending:
+        if any(task in numbers for task in pending):
+            raise OSError("an archive changed while it was being read")
+        tasks = dict(enumerate(pending, len(numbers)))
+        numbers |= {task: number for number, task in tasks.items()}
+        parts.append(materialize(_scan_ranges(spark, tasks, range_bytes)))
+        spans = parts[-1].groupBy("scan").agg(F.min("offset"), F.max(F.col("offset") + F.col("length")))
+        for number, first, end in spans.collect():
+            scans[tasks[number][0], first] = number, end
+            range_ends[tasks[number][0], first // range_bytes] = end
+        pending, counted = [], []
+        for archive in archives:
+            place = 0
+            while place < archive.size:
+                if (archive, place) in scans:
+                    number, place = scans[archive, place]
+                    counted.append((number,))
+                else:
+                    # A scan that began wrongly mostly ends rightly, so later ranges can be repeated in the same pass.
+                    pending.append((archive, place))
+                    place = range_ends.get((archive, place // range_bytes), archive.size)
+    return union_all(parts).join(F.broadcast(spark.createDataFrame(counted, "scan bigint")), "scan").drop("scan")
+
+
+def _scan_ranges(spark: SparkSession, tasks: dict[int, tuple[_Archive, int]], range_bytes: int) -> DataFrame:
+    """The entries from each task's offset to the end of its range, with the task's number as ``scan``."""
+    schema = _ENTRIES.append(pa.field("scan", pa.int64()))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            archive, start = tasks[number]
+            with archive.open() as file:
+                found = entries(_Streamed(file), start, (start // range_bytes + 1) * range_bytes)
+                while rows := [(archive.replica, archive.name, *one, number) for one in islice(found, ROWS_AT_ONCE)]:
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
+    return spark.range(min(tasks), max(tasks) + 1, numPartitions=len(tasks)).mapInArrow(scan, from_arrow_schema(schema))
 
-def _record_at(content: bytes, start: int) -> tuple[int, bytes] | None:
+
+def _next_record(content: Content, start: int, stop: int) -> int:
+    """Where the first record from ``start`` on begins, or ``stop`` if none does before it."""
+    for place in range(start, stop, SEARCH_BYTES):
+        end = min(place + SEARCH_BYTES, stop)
+        for found in _ANY_START.finditer(content[place : end + len(RECORD_START)]):
+            if place + found.start() < end and _record_at(content, place + found.start()):
+                return place + found.start()
+    return stop
+
+
+def _record_at(content: Content, start: int) -> tuple[int, bytes] | None:
     """The end and the header of the record that begins at ``start``, if one does."""
-    if content.startswith(GZIP_START, start):
+    if _holds(content, start, GZIP_START):
         return _member_at(content, start)
     header = _header_at(content, start)
     length = header and _CONTENT_LENGTH.search(header)
     if not length:
         return None
     block_end = start + len(header) + len(BLANK_LINE) + int(length[1])
-    return (block_end + len(BLANK_LINE), header) if content.startswith(BLANK_LINE, block_end) else None
+    return (block_end + len(BLANK_LINE), header) if _holds(content, block_end, BLANK_LINE) else None
+
+
+def _holds(content: Content, start: int, expected: bytes) -> bool:
+    return content[start : start + len(expected)] == expected
 
 
-def _header_at(content: bytes, start: int) -> bytes | None:
-    end = content.find(BLANK_LINE, start, start + HEADER_BYTES)
-    return content[start:end] if end >= 0 and content.startswith(RECORD_START, start) else None
+def _header_at(content: Content, start: int) -> bytes | None:
+    beginning = content[start : start + HEADER_BYTES]
+    end = beginning.find(BLANK_LINE)
+    return beginning[:end] if end >= 0 and beginning.startswith(RECORD_START) else None
 
 
-def _member_at(content: bytes, start: int) -> tuple[int, bytes] | None:
+def _member_at(content: Content, start: int) -> tuple[int, bytes] | None:
     """The same for a gzip member. It is inflated piece by piece to find its end, and only its beginning is kept."""
     inflater, beginning, end = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", start
     try:

@@ -32,6 +32,11 @@ class Folder:
         files, path = self._hadoop
         return Folder(self.spark, files.makeQualified(path).getParent().toString())
 
+    def resolved(self) -> Folder:
+        """Where this path really is, behind mount points and links. It must exist."""
+        files, path = self._hadoop
+        return Folder(self.spark, files.resolvePath(path).toString())
+
     def fresh(self, prefix: str) -> Folder:
         """A child with a name that no other run has used."""
         return self / f"{prefix}.{uuid.uuid4().hex[:16]}"

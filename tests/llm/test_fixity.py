@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from depotwatch.llm.fixity import audit, build_forest
 from depotwatch.llm.queries import replica_faults
-from depotwatch.llm.warc import entries
+from depotwatch.llm.warc import entries, read_replicas
 from tests.builders import frame, rows
 from tests.llm.corpus import prose
 
@@ -89,6 +89,21 @@ def test_files_with_flips_cuts_additions_and_losses(spark, tmp_path):
     )
 
 
+def test_a_file_too_long_for_one_row_gives_the_same_entries_in_ranges(spark, tmp_path):
+    plain = [record(number, prose(number, 100).encode()) for number in range(8)]
+    nesting = record(99, b"".join(plain))
+    parts = [b"junk", plain[0], nesting, *map(packed, plain), bytes(7000), flipped(plain[1], 2), *plain[2:5], b"WARC"]
+    files = {"long 100%.warc.gz": b"".join(parts), "short.warc": plain[0]}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 3000)
+    try:
+        found = read_replicas(spark, {"a": str(tmp_path)}, range_bytes=3000).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert sorted(map(tuple, found)) == [("a", name, *entry) for name in files for entry in entries(files[name])]
+
+
 def test_deep_trees_find_what_comparing_every_record_finds_and_enter_no_other_branch(spark):
     random = Random(7)
     places = [(f"f{number % 3}", offset) for number, offset in enumerate(random.sample(range(50_000), 600))]
