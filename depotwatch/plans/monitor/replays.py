@@ -83,7 +83,7 @@ def sliced_status_replay(
     """
     folder = job_folder(spark, out_dir, "sliced-replay").fresh("start")
     topics, messages = FolderTopics(folder / "topics"), located(topic_readings(spark, data_dir, settings))
-    with _replay_job(folder, topics, replace(settings, live_salts=1)) as job:
+    with _replay_job(folder, topics, settings) as job:
         [table] = _start_and_settle(job, [status_feed(job, *map(job.readings, settings.sensors))]).values()
         for _ in topics.deliver_in_turn(messages, F.unix_micros(floor_time("event_time", span))):
             job.catch_up()
@@ -161,8 +161,11 @@ def _replay_by_arrival(
 
 
 def _replay_job(folder: Folder, topics: FolderTopics, settings: Settings) -> StreamJob:
-    """A job whose streams keep running, unless they could then see half a delivery, as on an object store."""
-    return StreamJob(folder, topics, settings, live=folder.moves_atomically())
+    """A job whose streams keep running, unless they could then see half a delivery, as on an object store.
+
+    Its batches span many slots, which spread a hub already, so it copies no readings to live salts.
+    """
+    return StreamJob(folder, topics, replace(settings, live_salts=1), live=folder.moves_atomically())
 
 
 def _start_and_settle(job: StreamJob, feeds: list[Feed]) -> dict[str, Table]:

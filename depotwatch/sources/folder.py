@@ -14,6 +14,8 @@ from depotwatch.config import Sensor
 from depotwatch.sources.tables import MESSAGE_SCHEMA
 from depotwatch.storage.folders import Folder
 
+MESSAGES_PER_FILE = 50_000
+
 _SCHEMA = f"{MESSAGE_SCHEMA}, headers array<struct<key: string, value: binary>>, delivery string, topic string"
 _MESSAGE = ("kafka_partition", "kafka_offset", "kafka_timestamp", "payload")
 
@@ -79,7 +81,8 @@ class FolderTopics:
         """Split ``messages`` by the whole number ``turn`` in one pass, then deliver one turn per iteration."""
         with (self.folder / "_incoming").scratch("turns") as staged:
             split = _kept(messages, turn.alias("turn")).hint("rebalance", "turn", "topic")
-            split.write.partitionBy("turn", "topic").parquet(staged.path)
+            # A turn that lay in one file per topic would be decoded by one task per topic.
+            split.write.option("maxRecordsPerFile", MESSAGES_PER_FILE).partitionBy("turn", "topic").parquet(staged.path)
             for number in sorted(int(name[5:]) for name in staged.names() if name.startswith("turn=")):
                 if not self._delivery(f"turn{number}").exists():
                     (staged / f"turn={number}").move_to(self._delivery(f"turn{number}"))

@@ -8,9 +8,11 @@ from contextlib import contextmanager
 from dataclasses import replace
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from depotwatch.config import Settings
+from depotwatch.operators.bundles import ARRIVALS, TURNOVER
 from depotwatch.storage.tables import Table
 from depotwatch.streaming.job import StreamJob
 from depotwatch.streaming.tuning import COUNTED_STATE, session_options
@@ -37,6 +39,7 @@ class HealthLog:
         self._job = job
         self.table = Table(job.folder / "health", HEALTH_SCHEMA)
         self._last_batch: dict[str, int] = {}
+        self._held: dict[str, tuple[int, int]] = {}
         self._unwritten: list[dict] = []
         self._written_at = time.monotonic()
 
@@ -46,7 +49,7 @@ class HealthLog:
             for progress in query.recentProgress:
                 if "addBatch" in progress.durationMs and progress.batchId > self._last_batch.get(name, -1):
                     self._last_batch[name] = progress.batchId
-                    self._unwritten.append(_figures(name, progress))
+                    self._unwritten.append(_figures(name, progress) | self._bundle_figures(name, progress))
         if time.monotonic() - self._written_at >= WRITE_EVERY_SECONDS:
             self.write()
 
@@ -57,6 +60,25 @@ class HealthLog:
             self.table.conform(rows).hint("rebalance", "stream").write.mode("append").parquet(self.table.folder.path)
         self._unwritten, self._written_at = [], time.monotonic()
 
+    def _bundle_figures(self, stream: str, progress: StreamingQueryProgress) -> dict:
+        """The counts of a join that keeps bundles, whose state rows say nothing about the number of readings."""
+        if TURNOVER not in progress.observedMetrics:
+            return {}
+        admitted, released = (count or 0 for count in progress.observedMetrics[TURNOVER])
+        [arrived] = progress.observedMetrics.get(ARRIVALS, [0])
+        held = self._held_after(stream, progress.batchId - 1) + admitted - released
+        self._held[stream] = progress.batchId, held
+        return {"held_readings": held, "released_readings": released, "late_readings": arrived - admitted}
+
+    def _held_after(self, stream: str, batch_id: int) -> int:
+        """The readings held after a batch. If this log has not seen it, as after a restart, the checkpoint tells."""
+        seen, held = self._held.get(stream, (-1, 0))
+        if seen == batch_id:
+            return held
+        checkpoint = self._job.folder / "checkpoints" / stream
+        bundles = checkpoint.spark.read.load(checkpoint.path, "statestore", batchId=batch_id)
+        return bundles.agg(F.sum("value.groupState.held")).first()[0] or 0
+
 
 @contextmanager
 def health_log(job: StreamJob) -> Iterator[HealthLog]:
