@@ -84,6 +84,8 @@ def monitor_live_broker(
         raise ValueError("the live monitor needs topics to subscribe to, or stored ones to rehearse with")
     folder = job_folder(spark, out_dir, "live-monitor")
     source = topics or FolderTopics(folder / "topics", "latest")
+    # A rehearsal's one batch spans many slots, which spread a hub without copying every reading to live salts.
+    settings = settings if topics else replace(settings, live_salts=1)
     with StreamJob(folder, source, counting(settings), live=True) as job, health_log(job) as health:
         reports = _start_text_reports(job, echo, echo_lines)
         if topics:

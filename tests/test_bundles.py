@@ -80,3 +80,8 @@ def test_a_large_turn_is_delivered_in_several_files(spark, crowd, out, monkeypat
     topics = folder.FolderTopics(out)
     assert list(topics.deliver_in_turn(topic_messages(spark, crowd), F.lit(1))) == [1]
     assert (len(data_files(out)), topics.read().count()) == (8, 2 * SITES)
+
+
+def test_a_rehearsal_keeps_no_salted_copies(spark, crowd, state_writes):
+    assert monitor.monitor_live_broker(spark, crowd).where("line_no = 1").count() == SITES
+    assert 0 < max(state_writes) <= DEFAULTS.state_shards
