@@ -73,11 +73,19 @@ class Series:
         """Add the rows after each row as structs ``next``, ``next2`` and so on. Positions must be unique."""
         return self._with_neighbours(rows, "next", F.desc(self.position), steps)
 
-    def runs(self, rows: DataFrame, same: str, folds: Folds | None = None, max_gap: int | None = None) -> DataFrame:
+    def runs(
+        self,
+        rows: DataFrame,
+        same: str,
+        folds: Folds | None = None,
+        max_gap: int | None = None,
+        only: Column | bool = True,
+    ) -> DataFrame:
         """One row per longest sequence of rows that agree in ``same`` and are at most ``max_gap`` apart.
 
         A run has its keys, ``same``, the ``folds``, its ``first`` and ``last`` position, and the position
-        of the row ``following`` it. Positions must be unique.
+        of the row ``following`` it. Positions must be unique. Runs for which ``only`` does not hold are left
+        out, most of them before they are shuffled.
         """
         folds = folds or {}
         position = F.col(self.position)
@@ -109,10 +117,12 @@ class Series:
         # Only the first and last piece of a stretch can go on in another. They share the null scope of their key.
         at_edge = F.col("_head") | F.col("following").isNull()
         across = Window.partitionBy(*self.keys, "_scope").orderBy("first")
-        scoped = pieces.withColumn("_scope", F.when(~at_edge, F.col("_stretch"))).withColumn(
+        wanted = pieces.where(at_edge | only)
+        scoped = wanted.withColumn("_scope", F.when(~at_edge, F.col("_stretch"))).withColumn(
             "following", F.coalesce("following", F.lead("first").over(across))
         )
-        return joined(scoped, "_scope", ~F.col("_head") | breaks(across), across).drop("_scope", "_run")
+        whole = joined(scoped, "_scope", ~F.col("_head") | breaks(across), across)
+        return whole.where(F.lit(only)).drop("_scope", "_run")
 
     def _with_neighbours(self, rows: DataFrame, name: str, order: Column, steps: int) -> DataFrame:
         def neighbours(window: WindowSpec) -> list[Column]:

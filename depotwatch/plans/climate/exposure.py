@@ -23,6 +23,7 @@ from depotwatch.functions.folds import highest, tally
 from depotwatch.functions.status import is_high
 from depotwatch.operators.readings import SENSOR, plausible, points
 from depotwatch.operators.series import timeline
+from depotwatch.sources.sizing import sized_to_history
 from depotwatch.sources.tables import history, sensor_history
 
 ZERO_CELSIUS_IN_KELVIN = 273.15
@@ -30,6 +31,7 @@ ZERO_CELSIUS_IN_KELVIN = 273.15
 ACTIVATION_IN_KELVIN = 10_000
 
 
+@sized_to_history
 def excursion_episodes(
     spark: SparkSession, data_dir: str, *, max_gap: timedelta = 30 * MINUTE, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -38,11 +40,10 @@ def excursion_episodes(
     A silence longer than ``max_gap`` ends a spell without a recovery.
     """
     marked = points(history(spark, data_dir, settings)).withColumn("high", is_high(settings))
-    runs = timeline(settings, *SENSOR).runs(
-        marked, same="high", folds={"points": tally(), "peak": highest("reading")}, max_gap=micros(max_gap)
-    )
+    folds = {"points": tally(), "peak": highest("reading")}
+    runs = timeline(settings, *SENSOR).runs(marked, "high", folds, max_gap=micros(max_gap), only=F.col("high"))
     recovery = F.when(F.col("following") - F.col("last") <= micros(max_gap), F.timestamp_micros("following"))
-    return runs.where("high").select(
+    return runs.select(
         *SENSOR,
         F.timestamp_micros("first").alias("started_at"),
         F.timestamp_micros("last").alias("ended_at"),

@@ -15,6 +15,7 @@ from depotwatch.operators.medians import lower_median, value_counts
 from depotwatch.operators.readings import SENSOR, complete, points
 from depotwatch.operators.series import timeline
 from depotwatch.operators.sessions import sessions
+from depotwatch.sources.sizing import sized_to_history
 from depotwatch.sources.tables import history, sensor_history
 from depotwatch.storage.tables import materialize
 
@@ -56,6 +57,7 @@ def sensor_outages(
     return counted.groupBy("outage").agg(heard_between.alias("other_readings")).select("outage.*", "other_readings")
 
 
+@sized_to_history
 def stuck_sensors(
     spark: SparkSession,
     data_dir: str,
@@ -66,10 +68,13 @@ def stuck_sensors(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Find the sensors that kept reporting one unchanged value for hours, which can hide a real alert."""
-    runs = timeline(settings, *SENSOR).runs(
-        points(history(spark, data_dir, settings)), same="reading", folds={"points": tally()}, max_gap=micros(max_gap)
+    stuck = timeline(settings, *SENSOR).runs(
+        points(history(spark, data_dir, settings)),
+        same="reading",
+        folds={"points": tally()},
+        max_gap=micros(max_gap),
+        only=(F.col("points") >= min_points) & (F.col("last") - F.col("first") >= micros(min_duration)),
     )
-    stuck = runs.where((F.col("points") >= min_points) & (F.col("last") - F.col("first") >= micros(min_duration)))
     return stuck.select(
         *SENSOR,
         F.timestamp_micros("first").alias("started_at"),

@@ -11,7 +11,7 @@ _INPUTS = Path(__file__).with_name("readings_and_pairs.sql")
 
 def sql_path(job: Callable) -> Path:
     """Where the statement of ``job`` lies, if it has one."""
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
 
 
 def sql_for(job: Callable) -> str:

@@ -15,6 +15,7 @@ from depotwatch.operators.nearby import pairing_range
 from depotwatch.operators.readings import complete, instants
 from depotwatch.operators.series import timeline
 from depotwatch.operators.sessions import sessions
+from depotwatch.sources.sizing import sized_to_history
 from depotwatch.sources.tables import history
 
 
@@ -73,6 +74,7 @@ def daily_worst_warehouses(
     return ranked.select("event_day", "place", "gudang_id", "critical_minutes", "peak_suhu")
 
 
+@sized_to_history
 def status_timeline(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn both sensors' readings into unbroken periods of one status per warehouse, to look up any moment.
 
