@@ -13,6 +13,7 @@ from depotwatch.functions.status import by_kind, is_high
 from depotwatch.operators.readings import SENSOR
 from depotwatch.operators.rows import lookup
 from depotwatch.operators.series import timeline
+from depotwatch.sources.sizing import sized_to_history
 from depotwatch.sources.tables import SCHEMAS, history, read_table
 from depotwatch.storage.folders import Folder, job_folder
 from depotwatch.storage.tables import MergeTable, materialize, shard
@@ -90,6 +91,7 @@ def limit_periods(
     return register.periods.read().drop("shard")
 
 
+@sized_to_history
 def custom_limit_alerts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Raise alerts against the limit that was in force for each warehouse at the time of the reading.
 

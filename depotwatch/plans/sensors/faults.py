@@ -20,6 +20,7 @@ from depotwatch.sources.tables import history, sensor_history
 from depotwatch.storage.tables import materialize
 
 
+@sized_to_history
 def sensor_outages(
     spark: SparkSession,
     data_dir: str,

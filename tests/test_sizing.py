@@ -44,3 +44,10 @@ def test_stuck_sensors_are_found_in_small_tasks(run_on_large_archive):
         ("temperature", "G1", at(2400), at(37_200), 75, 30): 1,
         ("temperature", "G1", at(40_800), at(51_600), 76, 10): 1,
     }
+
+
+def test_outages_are_found_in_small_tasks(run_on_large_archive):
+    temperature = [("G1", 75, at(second), at(second)) for second in (0, 30_000)]
+    humidity = [("G1", 65, at(second), at(second)) for second in range(0, 30_001, 3000)]
+    found = run_on_large_archive("sensor_outages", temperature, humidity * 2)
+    assert found == {("temperature", "G1", at(0), at(30_000), 9): 1}
