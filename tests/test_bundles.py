@@ -85,3 +85,8 @@ def test_a_large_turn_is_delivered_in_several_files(spark, crowd, out, monkeypat
 def test_a_rehearsal_keeps_no_salted_copies(spark, crowd, state_writes):
     assert monitor.monitor_live_broker(spark, crowd).where("line_no = 1").count() == SITES
     assert 0 < max(state_writes) <= DEFAULTS.state_shards
+
+
+def test_a_sliced_replay_writes_a_state_row_per_bundle(spark, crowd, state_writes):
+    assert monitor.sliced_status_replay(spark, crowd).count() == SITES
+    assert 0 < max(state_writes) <= DEFAULTS.state_shards
