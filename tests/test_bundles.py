@@ -90,3 +90,12 @@ def test_a_rehearsal_keeps_no_salted_copies(spark, crowd, state_writes):
 def test_a_sliced_replay_writes_a_state_row_per_bundle(spark, crowd, state_writes):
     assert monitor.sliced_status_replay(spark, crowd).count() == SITES
     assert 0 < max(state_writes) <= DEFAULTS.state_shards
+
+
+def test_health_counts_bundled_readings_across_a_restart(spark, tmp_path, crowd, out, state_writes):
+    monitor.stream_progress_metrics(spark, crowd, out.path)
+    later = [("G1", 60, day * 86_400 + 35) for day in (1, 2)]
+    health = monitor.stream_progress_metrics(spark, send(tmp_path, later, later), out.path).where("stream = 'combined'")
+    figures = health.select("batch_id", "held_readings", "released_readings", "late_readings")
+    assert sorted(rows(figures)) == [(0, 2 * SITES, 0, 0), (1, 2 * SITES + 2, 0, 0), (2, 4, 2 * SITES, 0)]
+    assert max(state_writes) <= DEFAULTS.state_shards
