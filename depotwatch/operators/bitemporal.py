@@ -3,6 +3,9 @@
 Joining probes to all facts of their key would grow with the square of a busy key. Instead a key's facts are numbered
 in the order in which they became known, and grouped into blocks of 1, 2, 4 and so on. The first n of them are then
 one block for each bit of n, as in a Fenwick tree, and within a block an ordinary as-of scan finds the answer.
+
+That shuffles a probe several times per block. Most keys have only a few facts, so theirs are put into one short
+list, which a probe meets in a single join.
 """
 
 from __future__ import annotations
@@ -13,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.functions.folds import highest, tally
+from depotwatch.operators.rows import lookup
 from depotwatch.operators.series import Series
 from depotwatch.storage.tables import Keep, materialize
 
+FACTS_PER_LIST = 32
+
 
 def best_known(series: Series, probes: DataFrame, facts: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Each distinct probe, with the greatest ``fact`` of its key that is later in neither ``at`` nor ``known_at``.
@@ -23,6 +29,22 @@ def best_known(series: Series, probes: DataFrame, facts: DataFrame, keep: Keep =
     Probes and facts have the keys of ``series`` and both times, in microseconds. Where no fact fits, or the probe
     has a null among them, ``fact`` is null.
     """
+    keys = list(series.keys)
+    crowded = keep(facts.groupBy(keys).count().where(F.col("count") > FACTS_PER_LIST).select(keys))
+    if crowded.isEmpty():
+        return _from_lists(keys, probes, facts)
+    few, many = ([rows.join(crowded, keys, how) for rows in (probes, facts)] for how in ("left_anti", "left_semi"))
+    return _from_lists(keys, *few).unionByName(_from_blocks(series, *many, keep)).select(*probes.columns, "fact")
+
+
+def _from_lists(keys: list[str], probes: DataFrame, facts: DataFrame) -> DataFrame:
+    greatest_first = F.sort_array(F.collect_list(F.struct("fact", "at", "known_at")), asc=False)
+    listed = lookup(probes, facts.groupBy(keys).agg(greatest_first.alias("_facts")), keys, "left")
+    fitting = F.filter("_facts", lambda one: (one["at"] <= F.col("at")) & (one["known_at"] <= F.col("known_at")))
+    return listed.select(*probes.columns, F.get(fitting, 0)["fact"].alias("fact")).distinct()
+
+
+def _from_blocks(series: Series, probes: DataFrame, facts: DataFrame, keep: Keep) -> DataFrame:
     by_knowledge = replace(series, position="known_at")
     numbered = keep(by_knowledge.as_of(facts, facts, {"_known": tally()}))
     levels = f"sequence(0, {(numbered.agg(F.max('_known')).first()[0] or 1).bit_length() - 1})"

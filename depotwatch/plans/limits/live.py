@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
+from depotwatch.functions.status import by_kind, is_high, is_kind
 from depotwatch.operators.bitemporal import best_known
 from depotwatch.operators.readings import SENSOR
 from depotwatch.operators.rows import lookup, union_all
@@ -68,7 +69,13 @@ class LimitWatch:
             F.unix_micros("recorded_at").alias("known_at"),
             F.struct("valid_from", "recorded_at", "change_id", "upper_limit").alias("fact"),
         )
-        probes = readings.withColumns({"at": F.unix_micros("event_time"), "known_at": F.unix_micros("kafka_timestamp")})
+        # A reading that is above no limit that its kind ever had needs no lookup.
+        lowest = self.changes.read().agg(
+            *[F.min(F.when(is_kind(one), F.col("upper_limit"))).alias(one.kind) for one in self.settings.sensors]
+        ).first()
+        strictest = by_kind(self.settings, lambda sensor: F.lit(lowest[sensor.kind]).cast("int"))
+        suspects = readings.where(is_high(self.settings) | (F.col("reading") > strictest))
+        probes = suspects.withColumns({"at": F.unix_micros("event_time"), "known_at": F.unix_micros("kafka_timestamp")})
         found = best_known(timeline(self.settings, *SENSOR), probes, facts.dropna(), keep)
         limit = or_default("fact.upper_limit", self.settings).alias("upper_limit")
         return found.select(*readings.columns, limit, "fact.change_id").where("reading > upper_limit")

@@ -9,6 +9,7 @@ from depotwatch.config import TEMPERATURE
 from depotwatch.operators.bitemporal import best_known
 from depotwatch.operators.series import Series
 from depotwatch.plans.limits import stream_custom_limit_alerts
+from depotwatch.storage.tables import materialize
 from tests.builders import add_rows, at, crash_before_commit, data_files, frame, payload, rows, send
 
 
@@ -54,3 +55,19 @@ def test_a_message_meets_the_limit_known_at_its_arrival_however_the_feeds_are_cu
 def test_a_batch_without_alerts_logs_nothing(spark, tmp_path, out):
     assert stream_custom_limit_alerts(spark, send(tmp_path, [("G1", 80, 0)], [("G1", 70, 0)]), out.path).isEmpty()
     assert not data_files(out / "limit_alerts")
+
+
+def test_only_the_probes_of_a_key_with_many_facts_are_stored_on_the_way(spark):
+    stored = []
+
+    def keep(step):
+        stored.append(materialize(step))
+        return stored[-1]
+
+    facts = [("busy", time, time, time) for time in range(100)] + [("calm", 1, 1, 1), ("calm", 2, 9, 2)]
+    probes = [("busy", 70, 50), ("calm", 5, 5), ("calm", 5, 5), ("calm", 5, 9), ("new", 5, 5)]
+    schema = "key string, at bigint, known_at bigint"
+    inputs = frame(spark, schema, probes), frame(spark, f"{schema}, fact int", facts)
+    found = best_known(Series(["key"], "at", 8), *inputs, keep)
+    assert rows(found) == Counter([("busy", 70, 50, 50), ("calm", 5, 5, 1), ("calm", 5, 9, 2), ("new", 5, 5, None)])
+    assert {key for step in stored for key in rows(step.select("key"))} == {("busy",)}
