@@ -99,3 +99,9 @@ def test_health_counts_bundled_readings_across_a_restart(spark, tmp_path, crowd,
     figures = health.select("batch_id", "held_readings", "released_readings", "late_readings")
     assert sorted(rows(figures)) == [(0, 2 * SITES, 0, 0), (1, 2 * SITES + 2, 0, 0), (2, 4, 2 * SITES, 0)]
     assert max(state_writes) <= DEFAULTS.state_shards
+
+
+def test_the_monitor_for_local_times_writes_a_state_row_per_bundle(spark, crowd, state_writes):
+    pairs = monitor.monitor_sender_zone(spark, crowd).select("feed", "event_time", "local_time")
+    assert rows(pairs) == {("combined", at(15 - 7 * 3600), "2024-03-04 00:00:15"): SITES}
+    assert 0 < max(state_writes) <= DEFAULTS.state_shards
