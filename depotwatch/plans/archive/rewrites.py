@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULTS, Settings
 from depotwatch.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_time, micros, micros_between, utc_date
 from depotwatch.operators.medians import lower_median_in_bins, value_counts
+from depotwatch.sources.sizing import history_tasks
 from depotwatch.sources.tables import history
 from depotwatch.storage.folders import job_folder
-from depotwatch.storage.tables import Table, store
+from depotwatch.storage.tables import Table, passing_steps, store
 
 _READING = "gudang_id string, reading int, kafka_timestamp timestamp, event_time timestamp, kind string"
 _COLUMNS = ("kind", "gudang_id", "reading", "kafka_timestamp", "event_time")
@@ -37,11 +38,20 @@ def history_clock_repair(
     readings = history(spark, data_dir, settings).withColumns(
         {"arrival_day": utc_date("kafka_timestamp"), "delay": micros_between("event_time", "kafka_timestamp")}
     )
-    delays = value_counts(readings.where(F.isnotnull("gudang_id") & (F.abs(delay) <= micros(max_skew))), *group, delay)
-    enough = delays.groupBy(group).agg(F.sum("copies").alias("delays")).where(F.col("delays") >= min_delays)
-    medians = lower_median_in_bins(delays, group, "delay", bin_width=micros(SECOND))
-    off = medians.where(F.abs(delay) > micros(settings.watermark_delay)).withColumnRenamed("delay", "skew_micros")
-    skews = store(off.join(enough, group), folder / "skews")
+    timed = readings.where(F.isnotnull("gudang_id") & (F.abs(delay) <= micros(max_skew)))
+    allowed = micros(settings.watermark_delay)
+    tallies = timed.groupBy(group).agg(
+        F.count("*").alias("delays"),
+        F.count_if(delay < -allowed).alias("ahead"),
+        F.count_if(delay > allowed).alias("behind"),
+    )
+    # Counts tell whether the delay at position ceil(n/2) is beyond the allowance, so only those groups are ranked.
+    is_off = (F.col("delays") >= min_delays) & F.expr("2 * ahead >= delays or 2 * behind > delays")
+    with history_tasks(spark, data_dir, settings), passing_steps(spark) as keep:
+        off = keep(tallies.where(is_off).select(*group, "delays"))
+        delays = value_counts(timed.join(off, group, "left_semi"), *group, delay)
+        medians = lower_median_in_bins(delays, group, "delay", bin_width=micros(SECOND))
+        skews = store(medians.withColumnRenamed("delay", "skew_micros").join(off, group), folder / "skews")
 
     is_possible, skew = delay.between(-micros(max_skew), micros(max_delay)), F.col("skew_micros")
     shifted = F.timestamp_micros(F.unix_micros("event_time") + F.zeroifnull(skew))
@@ -50,7 +60,8 @@ def history_clock_repair(
         F.when(is_possible, shifted).otherwise(F.col("kafka_timestamp")).alias("repaired_time"),
         F.when(is_possible, F.when(skew.isNull(), "kept").otherwise("shifted")).otherwise("arrival").alias("action"),
     )
-    return store(repaired, folder / "repaired")
+    with history_tasks(spark, data_dir, settings):
+        return store(repaired, folder / "repaired")
 
 
 def history_compaction(

@@ -18,6 +18,7 @@ from depotwatch.functions.status import is_high, is_kind
 from depotwatch.operators.medians import lower_median_in_bins, value_counts
 from depotwatch.operators.readings import located
 from depotwatch.operators.series import timeline
+from depotwatch.sources.sizing import sized_to_history
 from depotwatch.sources.tables import history, topic_readings
 from depotwatch.storage.tables import materialize
 
@@ -94,6 +95,7 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str, *, settings: Se
     return hours.select("kind", "hour_start", "messages", *percentiles, "max_micros")
 
 
+@sized_to_history
 def clock_offsets(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the warehouses whose clocks or links are off by more than the watermark allows, by their median delay."""
     allowed, delay = micros(settings.watermark_delay), F.col("delay")

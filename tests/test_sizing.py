@@ -51,3 +51,13 @@ def test_outages_are_found_in_small_tasks(run_on_large_archive):
     humidity = [("G1", 65, at(second), at(second)) for second in range(0, 30_001, 3000)]
     found = run_on_large_archive("sensor_outages", temperature, humidity * 2)
     assert found == {("temperature", "G1", at(0), at(30_000), 9): 1}
+
+
+def test_clocks_are_repaired_in_small_tasks_and_only_beyond_the_median(run_on_large_archive):
+    delays = {"fast": [-11] * 5 + [0] * 5, "even": [10] * 5 + [11] * 5, "slow": [0] * 5 + [11] * 6, "few": [11] * 9}
+    skews = {"fast": -11, "slow": 11}
+    readings = [(site, 75, at(100 + delay), at(100)) for site in delays for delay in delays[site]]
+    assert run_on_large_archive("history_clock_repair", readings, []) == Counter(
+        ("temperature", *row, at(100 + skews.get(row[0], 0)), "shifted" if row[0] in skews else "kept")
+        for row in readings
+    )
