@@ -83,7 +83,7 @@ def sliced_status_replay(
     """
     folder = job_folder(spark, out_dir, "sliced-replay").fresh("start")
     topics, messages = FolderTopics(folder / "topics"), located(topic_readings(spark, data_dir, settings))
-    with _replay_job(folder, topics, settings) as job:
+    with _replay_job(folder, topics, data_dir, settings) as job:
         [table] = _start_and_settle(job, [status_feed(job, *map(job.readings, settings.sensors))]).values()
         for _ in topics.deliver_in_turn(messages, F.unix_micros(floor_time("event_time", span))):
             job.catch_up()
@@ -133,7 +133,7 @@ def monitor_fresh_start(
     is_backlog = F.col("kafka_timestamp") < start_at
     topics = FolderTopics(folder / "topics", "latest")
     topics.deliver(messages.where(is_backlog), "backlog")
-    with _replay_job(folder, topics, settings) as job:
+    with _replay_job(folder, topics, data_dir, settings) as job:
         tables = _start_and_settle(job, monitor_feeds(job))
         topics.deliver(messages.where(~is_backlog), "news")
         job.catch_up()
@@ -150,7 +150,7 @@ def _replay_by_arrival(
     # The next slot follows at once and releases old readings, so Spark need not run empty batches to do that.
     with (
         session_options(spark, NO_IDLE_BATCHES),
-        _replay_job(folder, topics, counting(settings)) as job,
+        _replay_job(folder, topics, data_dir, counting(settings)) as job,
         health_log(job) as health,
     ):
         tables = _start_and_settle(job, feeds(job))
@@ -160,12 +160,12 @@ def _replay_by_arrival(
     return tables, health.table.read()
 
 
-def _replay_job(folder: Folder, topics: FolderTopics, settings: Settings) -> StreamJob:
+def _replay_job(folder: Folder, topics: FolderTopics, data_dir: str, settings: Settings) -> StreamJob:
     """A job whose streams keep running, unless they could then see half a delivery, as on an object store.
 
     Its batches span many slots, which spread a hub already, so it copies no readings to live salts.
     """
-    return StreamJob(folder, topics, replace(settings, live_salts=1), live=folder.moves_atomically())
+    return StreamJob(folder, topics, replace(settings, live_salts=1), live=folder.moves_atomically(), backlog=data_dir)
 
 
 def _start_and_settle(job: StreamJob, feeds: list[Feed]) -> dict[str, Table]:

@@ -86,7 +86,8 @@ def monitor_live_broker(
     source = topics or FolderTopics(folder / "topics", "latest")
     # A rehearsal's one batch spans many slots, which spread a hub without copying every reading to live salts.
     settings = settings if topics else replace(settings, live_salts=1)
-    with StreamJob(folder, source, counting(settings), live=True) as job, health_log(job) as health:
+    job = StreamJob(folder, source, counting(settings), live=True, backlog=None if topics else data_dir)
+    with job, health_log(job) as health:
         reports = _start_text_reports(job, echo, echo_lines)
         if topics:
             job.wait(meanwhile=health.poll)

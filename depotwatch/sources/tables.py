@@ -67,6 +67,11 @@ def sensor_messages(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataF
     return read_table(spark, data_dir, f"{sensor.kind}_topic", MESSAGE_SCHEMA).withColumn("topic", F.lit(sensor.topic))
 
 
+def topic_bytes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> int:
+    """The stored size of both topics."""
+    return sum(table_location(spark, data_dir, f"{sensor.kind}_topic").size() for sensor in settings.sensors)
+
+
 def topic_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored messages of both topics, decoded."""
     return union_all(

@@ -17,6 +17,7 @@ from depotwatch.config import DEFAULTS, Sensor, Settings
 from depotwatch.functions.clock import span_text, utc_date
 from depotwatch.operators.readings import decode
 from depotwatch.operators.rows import union_all
+from depotwatch.sources.tables import topic_bytes
 from depotwatch.sources.topics import TableTopics, Topics
 from depotwatch.storage.folders import Folder, job_folder
 from depotwatch.storage.tables import Table
@@ -45,15 +46,24 @@ class StreamJob:
 
     Tables go to ``folder/NAME`` and checkpoints to ``folder/checkpoints/NAME``, so a job that is given the
     same folder again resumes. A ``live`` job runs on wall-clock triggers until it is stopped; any other
-    takes what its topics hold now and then ends.
+    takes what its topics hold now and then ends. State is partitioned to suit the stored topics that the job
+    reads, or those in the folder ``backlog`` if they will be delivered to it.
     """
 
-    def __init__(self, folder: Folder, source: Source, settings: Settings = DEFAULTS, live: bool = False) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        source: Source,
+        settings: Settings = DEFAULTS,
+        live: bool = False,
+        backlog: str | None = None,
+    ) -> None:
         self.folder = folder
         self.topics = source if hasattr(source, "subscribe") else TableTopics(folder.spark, str(source))
         self.settings = settings
         self.live = live
         self.queries: dict[str, StreamingQuery] = {}
+        self._backlog = self.topics.data_dir if isinstance(self.topics, TableTopics) else backlog
         self._started: dict[str, tuple[Feed, DataStreamWriter]] = {}
         self._cleanup = ExitStack()
 
@@ -79,7 +89,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         elif feed.every:
             writer = writer.trigger(processingTime=span_text(feed.every))
-        with session_options(self.folder.spark, state_options(self.folder.spark) if feed.stateful else {}):
+        with session_options(self.folder.spark, self._state_options() if feed.stateful else {}):
             self.queries[feed.name] = writer.start(
                 outputMode="append",
                 queryName=f"{feed.name}_{uuid.uuid4().hex[:8]}",
@@ -119,6 +129,10 @@ class StreamJob:
             self.start(feed, writer)
         self.wait()
 
+    def _state_options(self) -> dict[str, str]:
+        spark = self.folder.spark
+        return state_options(spark, topic_bytes(spark, self._backlog, self.settings) if self._backlog else 0)
+
     def _running(self) -> list[StreamingQuery]:
         running = [query for query in self.queries.values() if query.isActive]
         for query in self.queries.values():

@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _COUNT_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
+BACKLOG_BYTES_PER_TASK = 16 * 2**20
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 COUNTED_STATE = {_COUNT_ROWS: "true"}
 
@@ -24,9 +26,14 @@ _STATE_ON_DISK = {
 _SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def state_options(spark: SparkSession) -> dict[str, str]:
-    """The options for a stateful stream: RocksDB in the session's shuffle partitions, which a checkpoint keeps."""
-    options = _unless_set(spark, _SESSIONS_BEFORE_SHUFFLE)
+def state_options(spark: SparkSession, backlog_bytes: int = 0) -> dict[str, str]:
+    """The options for a stateful stream: RocksDB in the session's shuffle partitions, which a checkpoint keeps.
+
+    A task sorts its share of a batch, so a large backlog gets a multiple of those partitions.
+    """
+    options, partitions = _unless_set(spark, _SESSIONS_BEFORE_SHUFFLE), int(spark.conf.get(_PARTITIONS))
+    if (multiple := -(-backlog_bytes // (partitions * BACKLOG_BYTES_PER_TASK))) > 1:
+        options[_PARTITIONS] = str(multiple * partitions)
     return options if spark.conf.get(_PROVIDER, None) else options | _unless_set(spark, _STATE_ON_DISK)
 
 

@@ -15,7 +15,8 @@ from depotwatch.operators import bundles
 from depotwatch.operators.pairing import pair_readings
 from depotwatch.plans import monitor
 from depotwatch.sources import folder
-from depotwatch.sources.tables import topic_messages
+from depotwatch.sources.tables import topic_bytes, topic_messages
+from depotwatch.streaming import tuning
 from depotwatch.streaming.job import Feed, StreamJob
 from tests.builders import add_rows, at, data_files, payload, rows, send
 
@@ -105,3 +106,16 @@ def test_the_monitor_for_local_times_writes_a_state_row_per_bundle(spark, crowd,
     pairs = monitor.monitor_sender_zone(spark, crowd).select("feed", "event_time", "local_time")
     assert rows(pairs) == {("combined", at(15 - 7 * 3600), "2024-03-04 00:00:15"): SITES}
     assert 0 < max(state_writes) <= DEFAULTS.state_shards
+
+
+def test_the_combined_status_writes_a_state_row_per_bundle_and_keeps_its_shards(spark, crowd, out, state_writes):
+    assert rows(monitor.stream_combined_status(spark, crowd, out.path).select("status")) == {("Aman",): SITES}
+    assert 0 < max(state_writes) <= DEFAULTS.state_shards
+    with pytest.raises(ValueError, match="state_shards"):
+        monitor.stream_combined_status(spark, crowd, out.path, settings=replace(DEFAULTS, state_shards=3))
+
+
+def test_a_large_backlog_gets_more_state_partitions(spark, crowd, out, monkeypatch):
+    monkeypatch.setattr(tuning, "BACKLOG_BYTES_PER_TASK", topic_bytes(spark, crowd) // 12)
+    assert monitor.stream_combined_status(spark, crowd, out.path).count() == SITES
+    assert sum(map(str.isdigit, (out / "checkpoints/combined/state/0").names())) == 16
