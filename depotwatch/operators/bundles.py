@@ -9,7 +9,7 @@ Spark still keeps the watermark, drops the late readings, and wakes a bundle whe
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ from depotwatch.config import Sensor, Settings
 from depotwatch.functions.clock import HOUR, micros
 
 PAIRS_PER_PIECE = 50_000
+PAIRS_PER_ROW = 32
 # The names under which a join that counts its readings reports them in the stream's progress.
 ARRIVALS, TURNOVER = "arrivals", "turnover"
 
@@ -44,18 +45,19 @@ def join_in_bundles(
     def advance(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         return _advance(chunks, state, shown, reach, counts)
 
-    fields = [f"{side}_{name} {rows.schema[name].dataType.simpleString()}" for side in "th" for name in shown]
-    pairs = rows.groupBy("bundle").applyInPandasWithState(
+    types = dict(rows.dtypes)
+    fields = {"t_gudang_id": "string"} | {f"{side}_{name}": types[name] for side in "th" for name in shown}
+    lists = [f"{name} array<{element}>" for name, element in fields.items()]
+    folded = rows.groupBy("bundle").applyInPandasWithState(
         advance,
-        ", ".join(["t_gudang_id string", *fields]),
+        ", ".join([*lists, "admitted bigint", "released bigint"]),
         "readings binary, held bigint",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
     if counts:
-        is_tally = F.isnull("t_gudang_id")
-        admitted, released = (F.sum(F.when(is_tally, F.col(name))) for name in ("t_at", "h_at"))
-        pairs = pairs.observe(TURNOVER, admitted.alias("admitted"), released.alias("released")).where(~is_tally)
+        folded = folded.observe(TURNOVER, *[F.sum(name).alias(name) for name in ("admitted", "released")])
+    pairs = folded.select(F.inline(F.arrays_zip(*fields)))
     return pairs.select("t_gudang_id", *_unpacked("t", values), *_unpacked("h", values))
 
 
@@ -113,7 +115,7 @@ def _advance(
             for left, right in _partners(cell, column["slot"], column["at"], reach, *map(np.flatnonzero, sides)):
                 rows = {"t": left, "h": right}
                 both = {f"{side}_{name}": column[name][rows[side]] for side in "th" for name in shown}
-                yield pd.DataFrame({"t_gudang_id": ids[site[left]], **both})
+                yield _folded({"t_gudang_id": ids[site[left]], **both})
 
     watermark_ms, clock = state.getCurrentWatermarkMs(), column["clock"]
     waiting = clock + reach > (watermark_ms - 1) * 1000
@@ -127,10 +129,20 @@ def _advance(
     elif state.exists:
         state.remove()
     if counts:
-        # A row without a warehouse is no pair. It has the admitted and the released readings in place of its times.
         admitted = int(np.count_nonzero(column["original"] & is_new))
-        tally = {f"{side}_{name}": column[name][:1] for side in "th" for name in shown}
-        yield pd.DataFrame({"t_gudang_id": [None], **tally, "t_at": admitted, "h_at": held_before + admitted - held})
+        no_pairs = dict.fromkeys(["t_gudang_id", *[f"{side}_{name}" for side in "th" for name in shown]], np.empty(0))
+        yield _folded(no_pairs, admitted, held_before + admitted - held)
+
+
+def _folded(pairs: Mapping[str, np.ndarray], admitted: int = 0, released: int = 0) -> pd.DataFrame:
+    """Pairs as rows of short lists, for Spark to unfold. Handing back a row costs many times more than its values."""
+
+    def lists(values: np.ndarray) -> pd.Series:
+        full = len(values) - len(values) % PAIRS_PER_ROW
+        return pd.Series([*values[:full].reshape(-1, PAIRS_PER_ROW).tolist(), values[full:].tolist()], dtype=object)
+
+    rows = {name: lists(values) for name, values in pairs.items()}
+    return pd.DataFrame({**rows, "admitted": admitted, "released": released})
 
 
 def _partners(

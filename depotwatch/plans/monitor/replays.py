@@ -21,7 +21,7 @@ from depotwatch.storage.tables import Table
 from depotwatch.streaming.health import counting, health_log
 from depotwatch.streaming.job import Feed, StreamJob
 from depotwatch.streaming.monitor import monitor_feeds, read_all, status_feed
-from depotwatch.streaming.tuning import NO_IDLE_BATCHES, session_options
+from depotwatch.streaming.tuning import NO_IDLE_BATCHES, session_options, slow_polling
 
 HANDOVER = datetime(2024, 3, 5, 12, tzinfo=UTC)
 
@@ -150,6 +150,7 @@ def _replay_by_arrival(
     # The next slot follows at once and releases old readings, so Spark need not run empty batches to do that.
     with (
         session_options(spark, NO_IDLE_BATCHES),
+        slow_polling(spark),
         _replay_job(folder, topics, data_dir, counting(settings)) as job,
         health_log(job) as health,
     ):

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from depotwatch.config import Sensor
 from depotwatch.sources.tables import MESSAGE_SCHEMA
 from depotwatch.storage.folders import Folder
+from depotwatch.streaming.tuning import unsorted_writes
 
 MESSAGES_PER_FILE = 50_000
 
@@ -78,11 +79,16 @@ class FolderTopics:
                     staged.move_to(self._delivery(label))
 
     def deliver_in_turn(self, messages: DataFrame, turn: Column) -> Iterator[int]:
-        """Split ``messages`` by the whole number ``turn`` in one pass, then deliver one turn per iteration."""
+        """Split ``messages`` by the whole number ``turn`` in one pass, then deliver one turn per iteration.
+
+        Nothing is shuffled: each task writes what it has read, in files of its own for every turn that it meets.
+        """
         with (self.folder / "_incoming").scratch("turns") as staged:
-            split = _kept(messages, turn.alias("turn")).hint("rebalance", "turn", "topic")
-            # A turn that lay in one file per topic would be decoded by one task per topic.
-            split.write.option("maxRecordsPerFile", MESSAGES_PER_FILE).partitionBy("turn", "topic").parquet(staged.path)
+            split = _kept(messages, turn.alias("turn")).write.partitionBy("turn", "topic")
+            # A turn that lay in one file per topic would be decoded by one task per topic. Messages hardly repeat.
+            options = {"maxRecordsPerFile": MESSAGES_PER_FILE, "parquet.enable.dictionary": False}
+            with unsorted_writes(self.folder.spark):
+                split.options(**options).parquet(staged.path)
             for number in sorted(int(name[5:]) for name in staged.names() if name.startswith("turn=")):
                 if not self._delivery(f"turn{number}").exists():
                     (staged / f"turn={number}").move_to(self._delivery(f"turn{number}"))

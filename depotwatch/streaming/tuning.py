@@ -1,9 +1,9 @@
-"""Session options for streams that keep state. What a deployment has set stays."""
+"""Session options for streams, their state and their files. What a deployment has set stays."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +24,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_SLOW_POLLING = {"spark.sql.streaming.pollingDelay": "250ms"}
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def state_options(spark: SparkSession, backlog_bytes: int = 0) -> dict[str, str]:
@@ -37,6 +39,16 @@ def state_options(spark: SparkSession, backlog_bytes: int = 0) -> dict[str, str]
     return options if spark.conf.get(_PROVIDER, None) else options | _unless_set(spark, _STATE_ON_DISK)
 
 
+def slow_polling(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started within the block rest while they wait for files, where Spark would list their folder nonstop."""
+    return session_options(spark, _unless_set(spark, _SLOW_POLLING))
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task that writes to few partitions keeps a file open for each instead of sorting its rows."""
+    return session_options(spark, _unless_set(spark, _OPEN_FILES))
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set session options for the length of a block."""
