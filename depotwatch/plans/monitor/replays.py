@@ -83,7 +83,8 @@ def sliced_status_replay(
     """
     folder = job_folder(spark, out_dir, "sliced-replay").fresh("start")
     topics, messages = FolderTopics(folder / "topics"), located(topic_readings(spark, data_dir, settings))
-    with _replay_job(folder, topics, data_dir, settings) as job:
+    # Each slice releases the one before it, so Spark need not run empty batches to do that.
+    with session_options(spark, NO_IDLE_BATCHES), _replay_job(folder, topics, data_dir, settings) as job:
         [table] = _start_and_settle(job, [status_feed(job, *map(job.readings, settings.sensors))]).values()
         for _ in topics.deliver_in_turn(messages, F.unix_micros(floor_time("event_time", span))):
             job.catch_up()

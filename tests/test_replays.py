@@ -48,3 +48,18 @@ def test_feeds_rest_while_they_wait_for_the_next_turn(spark, tmp_path, monkeypat
     assert monitor.stream_progress_metrics(spark, send(tmp_path, [("G1", 85, 0)], [("G1", 75, 0)])).count() == 3
     assert pauses == {"250ms": 3}
     assert spark.conf.getAll == options
+
+
+def test_a_sliced_replay_takes_one_batch_per_slice_and_releases_the_slices_before(spark, tmp_path, monkeypatch):
+    batches, leave = [], StreamJob.__exit__
+
+    def noted(job: StreamJob, *failure) -> None:
+        leave(job, *failure)
+        batches.extend(report for report in job.queries["combined"].recentProgress if "addBatch" in report.durationMs)
+
+    monkeypatch.setattr(StreamJob, "__exit__", noted)
+    readings = [("G1", 10 * day + hour, 86_400 * day + 3600 * hour + 15) for day in range(3) for hour in range(2)]
+    pairs = monitor.sliced_status_replay(spark, send(tmp_path, readings, readings)).select("suhu", "kelembaban")
+    assert rows(pairs) == Counter((value, value) for _, value, _ in readings)
+    figures = [(batch.numInputRows, batch.stateOperators[0].numRowsRemoved) for batch in batches]
+    assert figures == [(4, 0), (4, 1), (4, 2)]
