@@ -30,36 +30,40 @@ def is_json_object(text: Column) -> Column:
 
 
 def has_usual_layout(text: Column, sensor: Sensor) -> Column:
-    """Whether ``text`` holds just the three declared fields, in order, without escapes or a time zone."""
+    """Whether ``text`` holds just the three declared fields, in order, without escapes or a time zone.
+
+    A pattern sees bytes that are not UTF-8 as U+FFFD, so a text that fits this one is valid too.
+    """
     return text.rlike(
-        r'\A\{"gudang_id": ?"[^"\\\x00-\x1f]*", ?'
+        r'\A\{"gudang_id": ?"[^"\\\x00-\x1f\ufffd]*", ?'
         rf'"{re.escape(sensor.field)}": ?-?(?:0|[1-9]\d{{0,8}}), ?'
         r'"timestamp": ?"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"\}\z'
     )
 
 
+def cut_payload(text: Column, zone: str = "UTC") -> Column:
+    """:func:`parse_payload` for a ``text`` with the usual layout. Cutting it at its quotes is several times cheaper."""
+
+    def after_quote(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', number + 1), '"', -1)
+
+    digits = F.substring_index(F.substring_index(after_quote(6), ",", 1), ":", -1)
+    time = F.substring_index(F.substring_index(text, '"', -2), '"', 1)
+    return _reading(after_quote(3), digits.try_cast("int"), F.concat(time, F.lit(zone)).try_cast("timestamp"))
+
+
 def parse_payload(text: Column, sensor: Sensor, zone: str = "UTC") -> Column:
     """A struct of ``gudang_id``, ``reading`` and ``event_time``, or null if ``text`` is not a JSON object.
 
     Each field stands alone: one that is missing or mistyped is null and leaves the others readable.
-    Nearly all messages have the usual layout, and cutting those at their quotes is several times
-    cheaper than ``from_json``, which reads all the others. A time without an offset is local to ``zone``.
+    A time without an offset is local to ``zone``.
     """
-
-    def after_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index(text, '"', number + 1), '"', -1)
-
-    cut = _reading(
-        after_quote(3),
-        F.btrim(after_quote(6), F.lit(":, ")).try_cast("int"),
-        F.concat(after_quote(9), F.lit(zone)).try_cast("timestamp"),
-    )
     # The one-element array gives the parsed object a name, so that three fields cost one parse.
     parsed = F.transform(
         F.array(F.from_json(text, sensor.payload_schema, _STRICT_JSON)),
         lambda body: _reading(body["gudang_id"], body[sensor.field], parse_iso(body["timestamp"], zone)),
     )[0]
-    return F.when(has_usual_layout(text, sensor), cut).when(is_json_object(text), parsed)
+    return F.when(is_json_object(text), parsed)
 
 
 def rounded_reading(text: Column, sensor: Sensor) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from depotwatch.config import Sensor, Settings
 from depotwatch.functions.clock import MINUTE, micros, micros_between
-from depotwatch.functions.payload import parse_payload, payload_text
+from depotwatch.functions.payload import cut_payload, has_usual_layout, parse_payload, payload_text
 from depotwatch.functions.status import by_kind, is_alert, is_kind
 
 # The columns that identify one physical sensor.
@@ -26,19 +26,28 @@ def decode(messages: DataFrame, sensor: Sensor, zone: str = "UTC") -> DataFrame:
     """Add ``kind``, ``gudang_id``, ``reading``, ``event_time`` and ``well_formed`` to every message.
 
     No payload raises an error or loses its row; what cannot be read is null. Senders write local time in ``zone``.
+    Nearly all messages have the usual layout. Only the others need their bytes checked and a JSON parser.
     """
-    texts = messages.withColumn("_text", payload_text(F.col("payload")))
-    parsed = texts.withColumn("_parsed", _parsed_text(sensor, zone))
+    usual, cut, other_text, body = _decoding(sensor, zone)
+    # Spark cannot compile a projection that parses JSON, so the usual messages are cut in one of their own.
+    split = messages.withColumn("_usual", usual).withColumns({"_cut": cut, "_text": other_text})
+    parsed = split.withColumn("_parsed", body).drop("_usual", "_cut", "_text")
     # Catalyst copies a projected expression into every filter that uses it, but not a generator's
     # output. Exploding a one-element array therefore keeps this at one parse per message.
     bodies = parsed.select(F.lit(sensor.kind).alias("kind"), "*", F.expr("explode_outer(array(_parsed)) as _body"))
-    return bodies.selectExpr("* except (_text, _parsed, _body)", "_body.*", "_body is not null as well_formed")
+    return bodies.selectExpr("* except (_parsed, _body)", "_body.*", "_body is not null as well_formed")
 
 
 @cache
-def _parsed_text(sensor: Sensor, zone: str) -> Column:
-    """The parse of the column ``_text``. Building it takes hundreds of calls to the JVM, so it is kept."""
-    return parse_payload(F.col("_text"), sensor, zone)
+def _decoding(sensor: Sensor, zone: str) -> tuple[Column, Column, Column, Column]:
+    """The steps of :func:`decode`. Building them takes hundreds of calls to the JVM, so they are kept."""
+    payload, usual = F.col("payload"), F.col("_usual")
+    return (
+        has_usual_layout(payload.cast("string"), sensor),
+        F.when(usual, cut_payload(payload.cast("string"), zone)),
+        F.when(~usual, payload_text(payload)),
+        F.coalesce("_cut", parse_payload(F.col("_text"), sensor, zone)),
+    )
 
 
 def located(readings: DataFrame) -> DataFrame:

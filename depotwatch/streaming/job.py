@@ -22,7 +22,7 @@ from depotwatch.sources.topics import TableTopics, Topics
 from depotwatch.storage.folders import Folder, job_folder
 from depotwatch.storage.tables import Table
 from depotwatch.streaming.layout import fixed_layout
-from depotwatch.streaming.tuning import session_options, state_options
+from depotwatch.streaming.tuning import session_options, state_options, unsorted_writes
 
 Source = Topics | str
 
@@ -103,6 +103,8 @@ class StreamJob:
 
         The table is partitioned by the day of writing, so an empty batch makes no file.
         """
+        # The file sink looks this option up anew for every batch, so it must last as long as the job.
+        self._cleanup.enter_context(unsorted_writes(self.folder.spark))
         table = Table(target or self.folder / feed.name, feed.rows.schema)
         writer = feed.rows.withColumn("written_on", utc_date(F.current_timestamp())).writeStream
         self.start(feed, writer.format("parquet").partitionBy("written_on").option("path", table.folder.path))

@@ -94,3 +94,20 @@ def test_filters_do_not_make_a_message_be_parsed_again(spark, odd_dir, capsys):
 
     readings = decode(sensor_messages(spark, odd_dir, TEMPERATURE), TEMPERATURE)
     assert parses(complete(threshold_alerts(readings, TEMPERATURE))) == parses(readings) > 0
+
+
+def test_usual_messages_are_cut_in_compiled_code(spark, odd_dir, capsys):
+    decode(sensor_messages(spark, odd_dir, TEMPERATURE), TEMPERATURE, "+07:00").explain()
+    cuts = [step for step in capsys.readouterr().out.splitlines() if "substring_index" in step]
+    assert cuts
+    assert all(step.lstrip(" +-").startswith("*(") and "from_json" not in step for step in cuts)
+
+
+def test_a_replacement_character_in_an_id_is_told_from_broken_bytes(spark):
+    # Made up for the test: a lone tail, a cut-off character, an overlong one, a surrogate and one beyond Unicode.
+    broken = [b"\x80", b"\xe2\x82", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80"]
+    sound = ["\ufffd", "\uffff", "\U0010ffff", "a,b:c"]
+    sent = [(body().replace(b"G1", site),) for site in [*broken, *map(str.encode, sound)]]
+    readings = decode(frame(spark, "payload binary", sent).repartition(2), TEMPERATURE)
+    expected = Counter([MALFORMED] * len(broken) + [(site, 85, NOON, True) for site in sound])
+    assert rows(readings.select("gudang_id", "reading", "event_time", "well_formed")) == expected
