history_compaction: count the appends once

Symptom: Compaction read the appended files three times and joined every row to per-minute counts, even when each day fitted one file.
Evidence: On 5.5 million readings it read 33.09 million rows in 18 stages and wrote 532 MB of shuffle. Checksums and file offsets each counted the appends in a scan of their own.
Fix: One pass counts and hashes each sensor's slots of time, and both the checksums and the file offsets come from those counts. Rows are ranked only if some day needs several files, and then in a single sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1633 -> 1184 s, shuffle 5.65 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.60 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 772 -> 503 MB; at 6 GB of input CPU 7811 -> 4879 s, shuffle 34.03 -> 24.78 GB, spill 3.84 -> 0.11 GB, read 29.29 -> 27.14 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 1174 -> 872 MB; with hot keys, at 1 GB of input CPU 1473 -> 1107 s, shuffle 5.36 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.57 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 839 -> 503 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULTS, Settings
 from depotwatch.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_time, micros, micros_between, utc_date
 from depotwatch.operators.medians import lower_median_in_bins, value_counts
+from depotwatch.operators.rows import union_all
+from depotwatch.operators.series import time_stretch
 from depotwatch.sources.sizing import history_tasks
 from depotwatch.sources.tables import history
 from depotwatch.storage.folders import job_folder
@@ -17,6 +20,9 @@ from depotwatch.storage.tables import Table, passing_steps, store
 
 _READING = "gudang_id string, reading int, kafka_timestamp timestamp, event_time timestamp, kind string"
 _COLUMNS = ("kind", "gudang_id", "reading", "kafka_timestamp", "event_time")
+_DAY = ("kind", "event_day")
+# One sensor's rows in a slot of time. The id leads because Spark sorts fastest when the first key tells rows apart.
+_CELL = ("gudang_id", "slot", *_DAY)
 
 
 def history_clock_repair(
@@ -84,42 +90,66 @@ def history_compaction(
     appends.replace(history(spark, data_dir, settings).withColumn("arrival_hour", arrival_hour), compact=True)
 
     dated = appends.read().withColumn("event_day", F.coalesce(utc_date("event_time").cast("string"), F.lit("undated")))
-    wanted = _checksums(dated)
-    if stale := [f"{kind} {day}" for kind, day, *_ in wanted - _checksums(compacted.read())]:
-        numbered = _with_file_numbers(dated.where(F.concat_ws(" ", "kind", "event_day").isin(stale)), rows_per_file)
-        dealt = numbered.repartition("kind", "event_day", "file").select(compacted.schema.names)
-        # All but a day's last file are full, so the writer's limit also parts the files that share a task.
-        in_order = dealt.sortWithinPartitions("kind", "event_day", "gudang_id", "event_time")
-        writer = in_order.write.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="dynamic")
-        writer.parquet(compacted.folder.path, "overwrite", list(compacted.partition_by))
-        if differing := wanted - _checksums(compacted.read()):
-            raise RuntimeError(f"the compacted rows of {min(differing)[:2]} differ from the appended ones")
+    slot = max(timedelta(microseconds=time_stretch(spark)), HOUR)
+    placed = dated.withColumn("slot", floor_time("event_time", slot))
+    with passing_steps(spark) as keep:
+        # One pass over the appends tells both which days are stale and where their files part.
+        cells = keep(_tallies(placed, _CELL))
+        wanted = _checksums(cells)
+        if stale := wanted - _checksums(_tallies(compacted.read(), _DAY)):
+            is_stale = F.concat_ws(" ", *_DAY).isin([f"{kind} {day}" for kind, day, *_ in stale])
+            largest_day = max(count for _, _, count, _ in stale)
+            numbered = _with_file_numbers(placed.where(is_stale), cells.where(is_stale), largest_day, rows_per_file)
+            dealt = numbered.repartition(*_DAY, "file").select(compacted.schema.names)
+            # All but a day's last file are full, so the writer's limit also parts the files that share a task.
+            in_order = dealt.sortWithinPartitions(*_DAY, "gudang_id", "event_time")
+            writer = in_order.write.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="dynamic")
+            writer.parquet(compacted.folder.path, "overwrite", list(compacted.partition_by))
+            if differing := wanted - _checksums(_tallies(compacted.read(), _DAY)):
+                raise RuntimeError(f"the compacted rows of {min(differing)[:2]} differ from the appended ones")
     return spark.read.schema(compacted.schema).parquet(compacted.folder.create().path).select(
         *_COLUMNS, F.col("_metadata.file_path").alias("file_id")
     )
 
 
-def _checksums(rows: DataFrame) -> set[tuple]:
-    """Each kind and day with its number of rows and the sum of their hashes."""
+def _tallies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group with its ``count`` of rows and their ``checksum``, the sum of their hashes."""
     checksum = F.sum(F.xxhash64(*_COLUMNS).cast("decimal(20, 0)"))
-    return set(map(tuple, rows.groupBy("kind", "event_day").agg(F.count("*"), checksum).collect()))
+    return rows.groupBy(*keys).agg(F.count("*").alias("count"), checksum.alias("checksum"))
+
+
+def _checksums(tallies: DataFrame) -> set[tuple]:
+    """Each kind and day with its number of rows and the sum of their hashes."""
+    return set(map(tuple, tallies.groupBy(*_DAY).agg(F.sum("count"), F.sum("checksum")).collect()))
 
 
-def _with_file_numbers(rows: DataFrame, rows_per_file: int) -> DataFrame:
-    """Add each row's ``file`` within its kind and day. Rows are ranked within a warehouse's minute, never a day."""
-    day = ["kind", "event_day"]
-    cell = [*day, "site", "minute"]
-    # Structs let null ids and times join like any other.
-    placed = rows.withColumns({"site": F.struct("gudang_id"), "minute": F.struct(floor_time("event_time", MINUTE))})
-    minutes = placed.groupBy(cell).count()
-    sites = minutes.groupBy(*day, "site").agg(F.sum("count").alias("count"))
+def _with_file_numbers(rows: DataFrame, cells: DataFrame, largest_day: int, rows_per_file: int) -> DataFrame:
+    """Add each row's ``file`` within its kind and day, given the ``count`` of each of their ``cells``.
+
+    Rows are ranked within a cell, never a day. If a cell outgrows a file, they are counted again by the minute.
+    """
+    if largest_day <= rows_per_file:
+        return rows.withColumn("file", F.lit(0).cast("bigint"))
+    if not cells.where(F.col("count") > rows_per_file).isEmpty():
+        rows = rows.withColumn("slot", floor_time("event_time", MINUTE))
+        cells = _tallies(rows, _CELL)
+    # Each cell gets an opening row with the rows before it. Unlike a join, this takes a single sort.
+    in_order = Window.partitionBy(*_CELL).orderBy(F.asc_nulls_last("before"), "event_time")
+    rank = F.sum(F.coalesce("before", F.lit(1))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = union_all([rows, _openings(cells)]).withColumn("rank", rank).where(F.isnull("before"))
+    return ranked.withColumn("file", F.expr(f"rank div {rows_per_file}"))
+
+
+def _openings(cells: DataFrame) -> DataFrame:
+    """Each cell with the number of rows that come ``before`` it in its kind and day."""
+    site = [*_DAY, "site"]
+    # A struct lets the null id join like any other.
+    slots = cells.withColumn("site", F.struct("gudang_id"))
+    sites = slots.groupBy(site).agg(F.sum("count").alias("count"))
 
     def with_rows_before(counts: DataFrame, keys: list[str]) -> DataFrame:
         before = F.sum("count").over(Window.partitionBy(keys[:-1]).orderBy(keys[-1])) - F.col("count")
         return counts.select(*keys, before.alias(f"before_{keys[-1]}"))
 
-    offsets = with_rows_before(minutes, cell).join(with_rows_before(sites, cell[:-1]), cell[:-1])
-    ranked = placed.join(offsets, cell).withColumn(
-        "within", F.row_number().over(Window.partitionBy(cell).orderBy("event_time"))
-    )
-    return ranked.withColumn("file", F.expr(f"(before_site + before_minute + within - 1) div {rows_per_file}"))
+    offsets = with_rows_before(slots, [*site, "slot"]).join(with_rows_before(sites, site), site)
+    return offsets.select(*_DAY, "site.gudang_id", "slot", F.expr("before_site + before_slot as before"))

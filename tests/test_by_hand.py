@@ -62,6 +62,26 @@ def test_compaction_fills_files_in_order_and_leaves_settled_days_alone(spark, tm
     assert settled < data_files(out / "compacted")
 
 
+@pytest.mark.parametrize("rows_per_file", [2, 5, 100], ids=["crowded slots", "several files a day", "one file a day"])
+def test_compaction_parts_files_exactly_among_nulls_and_repeats(spark, tmp_path, rows_per_file):
+    day = [(None, at(5))] * 3 + [(None, at(80_000)), ("", at(9)), ("", at(9)), ("A", at(0)), *[("A", at(70))] * 4]
+    day += [("A", at(30_000)), ("A", at(86_399)), ("a", at(0)), ("é", at(1)), ("é", at(2))]
+    undated = [(None, None)] * 3 + [("A", None)] * 5
+    days = [day, undated, [("A", at(86_400))], [("A", at(-2e9))]]
+    readings = [(site, None, at(3600 * (n % 3)), time) for one in days for n, (site, time) in enumerate(one[::-1])]
+    data_dir = add_rows(tmp_path, humidity_history=readings)
+    result, files = archive.history_compaction(spark, data_dir, rows_per_file=rows_per_file), defaultdict(list)
+    for file, site, time in rows(result.select("file_id", "gudang_id", "event_time")).elements():
+        files[file].append((site, time))
+    expected = [one[first : first + rows_per_file] for one in days for first in range(0, len(one), rows_per_file)]
+    assert Counter(map(tuple, files.values())) == Counter(map(tuple, expected))
+    assert rows(result.drop("kind", "file_id")) == Counter(readings)
+
+
+def test_an_empty_archive_compacts_to_nothing(spark, tmp_path):
+    assert archive.history_compaction(spark, add_rows(tmp_path)).isEmpty()
+
+
 def test_repairable_messages_are_published_once(spark, tmp_path, out):
     # Faulty messages, made up for the test.
     fields = [("G1", "80"), (" g1 ", "80"), ("G1", "80.5"), ("G9", '"-0.5"'), ("G1", "8e1"), ("G1", '"8e1"')]

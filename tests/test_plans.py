@@ -5,9 +5,32 @@ from __future__ import annotations
 from unittest.mock import patch
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 
+from depotwatch.plans.archive import history_compaction
 from depotwatch.plans.delivery import lateness
-from tests.builders import send
+from depotwatch.storage.folders import Folder
+from tests.builders import add_rows, at, send
+
+
+@pytest.fixture
+def rows_read_from(spark, monkeypatch):
+    """Starts counting the rows that are read from the files below a folder."""
+
+    def watch(folder: Folder) -> Accumulator:
+        total, parquet = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+        counted = F.udf(lambda: total.add(1) or True, "boolean").asNondeterministic()
+
+        def read(reader: DataFrameReader, *paths: str) -> DataFrame:
+            table = parquet(reader, *paths)
+            return table.where(counted()) if any(path.startswith(folder.path) for path in paths) else table
+
+        monkeypatch.setattr(DataFrameReader, "parquet", read)
+        return total
+
+    return watch
 
 
 @pytest.mark.parametrize("job", [lateness.late_readings, lateness.watermark_delay_sweep])
@@ -18,3 +41,13 @@ def test_each_topic_is_decoded_once(spark, tmp_path, capsys, job):
         step.explain("formatted")
     schemas = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
     assert sum("payload" in schema for schema in schemas) == 2
+
+
+@pytest.mark.parametrize("rows_per_file", [4, 10], ids=["several files a day", "one file a day"])
+def test_compaction_reads_the_appends_once_to_count_and_once_to_copy(
+    spark, tmp_path, out, rows_read_from, rows_per_file
+):
+    readings = [(f"G{number}", 75, at(0), at(number)) for number in range(10)]
+    data_dir, read = add_rows(tmp_path, temperature_history=readings), rows_read_from(out / "appends")
+    history_compaction(spark, data_dir, out.path, rows_per_file=rows_per_file)
+    assert read.value == 2 * len(readings)
