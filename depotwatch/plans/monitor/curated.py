@@ -12,6 +12,7 @@ from depotwatch.functions.status import in_range, is_alert, is_high, is_kind
 from depotwatch.operators.nearby import Nearby
 from depotwatch.operators.readings import SENSOR, decode
 from depotwatch.operators.rows import lookup, union_all
+from depotwatch.operators.series import time_stretch
 from depotwatch.sources.tables import MESSAGE_SCHEMA
 from depotwatch.storage.folders import Folder
 from depotwatch.storage.tables import PartialTable, Table, cached, partition_values
@@ -23,6 +24,7 @@ _REPORT = (
     "gudang_id string, hour_start timestamp, step bigint, readings bigint, alerts bigint, peak_suhu int, "
     "peak_kelembaban int, mean_suhu double, mean_kelembaban double, critical_readings bigint"
 )
+_REPORT_ROW = ("gudang_id", "report_hour")
 
 
 class CuratedTables:
@@ -60,14 +62,25 @@ class CuratedTables:
 
     def summarise(self, step: int) -> None:
         """Redo the report rows that the readings of ``step`` bear on, reading only the hours around those."""
+        own = self._by_report_hour(self.readings.part(step))
+        with cached(own.select(*_REPORT_ROW).distinct()) as touched:
+            candidates = union_all([own, self._earlier(step, touched)]) if step else own
+            if (micros(self.settings.stretch) or time_stretch(own.sparkSession)) >= micros(HOUR):
+                # A task may take a warehouse's whole hour, so one shuffle serves to pick winners and to measure them.
+                candidates = candidates.repartition(*_REPORT_ROW)
+            context = _winners(candidates, "report_hour")
+            self.report.add(self._hourly(context).withColumn("step", F.lit(step).cast("bigint")), step)
+
+    def _earlier(self, step: int, touched: DataFrame) -> DataFrame:
+        """What the steps before ``step`` have stored for the ``touched`` report rows, superseded or not."""
         reach, hour = micros(self.settings.tolerance), micros(HOUR)
-        bearing = F.explode(self._hours_in_reach()).alias("report_hour")
-        touched = self.readings.part(step).select("gudang_id", bearing).distinct()
         starts = map(int, partition_values(touched, "report_hour"))
         around = {start + shift for start in starts for shift in range(-reach // hour * hour, hour + reach, hour)}
-        stored = self.readings.read().where(F.col("hour").isin(sorted(around)))
-        context = lookup(stored.select("*", bearing), touched, touched.columns, "left_semi")
-        self.report.add(self._hourly(context).withColumn("step", F.lit(step).cast("bigint")), step)
+        stored = self.readings.other_parts(step).where(F.col("hour").isin(sorted(around)))
+        return lookup(self._by_report_hour(stored), touched, _REPORT_ROW, "left_semi")
+
+    def _by_report_hour(self, readings: DataFrame) -> DataFrame:
+        return readings.withColumn("report_hour", F.explode(self._hours_in_reach()))
 
     def _hours_in_reach(self) -> Column:
         """A reading's own hour, and for humidity also any other in which it could confirm a temperature alert."""
@@ -76,7 +89,7 @@ class CuratedTables:
 
     def _hourly(self, context: DataFrame) -> DataFrame:
         temperature, humidity = self.settings.sensors
-        near = Nearby(["gudang_id", "report_hour"], self.settings.tolerance, self.settings.stretch)
+        near = Nearby(_REPORT_ROW, self.settings.tolerance, self.settings.stretch)
         flagged = context.withColumn("damp", is_alert(humidity).cast("int"))
         own = near.measure(flagged, damp_nearby=near.total("damp")).where("hour = report_hour")
         values = {"suhu": temperature, "kelembaban": humidity}
@@ -119,8 +132,8 @@ def monitor_curated_tables(
     return tables.report.read().drop("step")
 
 
-def _winners(readings: DataFrame) -> DataFrame:
-    keys = [*SENSOR, "hour", "at"]
+def _winners(readings: DataFrame, *more_keys: str) -> DataFrame:
+    keys = [*more_keys, *SENSOR, "hour", "at"]
     last = F.max(F.struct("kafka_timestamp", "reading")).alias("last")
     return readings.groupBy(keys).agg(last).select(*keys, "last.*")
 

@@ -188,6 +188,11 @@ class PartialTable:
         """The stored partial result of one batch."""
         return self.folder.spark.read.schema(self._schema).parquet(self._place(batch_id, batch_id).path)
 
+    def other_parts(self, batch_id: int) -> DataFrame:
+        """The rows of all parts but that of one batch, not yet combined. A wider part may hold that batch too."""
+        paths = [path for path in self._paths(0) if path != self._place(batch_id, batch_id).path]
+        return self.folder.spark.read.schema(self._schema).parquet(*paths)
+
     def _place(self, first: int, last: int) -> Folder:
         return self.folder / f"batches-{first}-{last}"
 
@@ -199,13 +204,16 @@ class PartialTable:
                 staged.move_to(part)
 
     def _combined(self, since: int) -> DataFrame:
+        return self._combine(self.folder.spark.read.schema(self._schema).parquet(*self._paths(since)))
+
+    def _paths(self, since: int) -> list[str]:
         spans = [tuple(map(int, name.split("-")[1:])) for name in self.folder.names() if name.startswith("batches-")]
         paths = []
         for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
             if first >= since:
                 paths.append(self._place(first, last).path)
                 since = last + 1
-        return self._combine(self.folder.spark.read.schema(self._schema).parquet(*paths))
+        return paths
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from depotwatch.config import HUMIDITY
+from depotwatch.config import DEFAULTS, HUMIDITY, TEMPERATURE
 from depotwatch.plans.monitor.curated import CuratedTables, monitor_curated_tables
 from tests.builders import add_rows, at, data_files, payload, rows, send
 
@@ -36,5 +38,27 @@ def test_a_correction_reaches_the_hour_before_it_despite_a_crash_between_two_tab
     assert stored < data_files(out) and tables.report.part(1).count() == 2
 
 
+@pytest.mark.parametrize("stretch", [3600, 45], ids=["whole hours", "short stretches"])
+def test_readings_of_several_days_count_once_among_nulls_and_repeats(spark, tmp_path, monkeypatch, stretch):
+    monkeypatch.setattr("depotwatch.storage.tables.PARTS_PER_COMPACTION", 2)
+    # Arrival day, warehouse, value and event time.
+    temperature = [(0, "G1", 90, at(3595))] * 2 + [(0, "G1", 99, at(5)), (0, "G2", 70, at(5)), (0, None, 90, at(5))]
+    temperature += [(1, "G1", 70, at(5)), (1, "G1", 90, at(3595)), (1, "G1", None, at(5)), (2, "G1", 90, None)]
+    humidity = [(0, "G1", 60, at(3605)), (3, "G1", 71, at(3605)), (3, "G1", 71, at(3605))]
+    topics = {
+        f"{sensor.kind}_topic": [
+            (0, offset, at(86_400 * day), payload(sensor, *body)) for offset, (day, *body) in enumerate(messages)
+        ]
+        + [(1, 0, at(0), None)]
+        for sensor, messages in [(TEMPERATURE, temperature), (HUMIDITY, humidity)]
+    }
+    settings = replace(DEFAULTS, stretch=timedelta(seconds=stretch))
+    assert rows(monitor_curated_tables(spark, add_rows(tmp_path, **topics), settings=settings)) == {
+        ("G1", at(0), 2, 1, 90, None, 80.0, None, 1): 1,
+        ("G1", at(3600), 1, 1, None, 71, None, 71.0, 0): 1,
+        ("G2", at(0), 1, 0, 70, None, 70.0, None, 0): 1,
+    }
+
+
 def test_empty_topics_give_an_empty_report(spark, tmp_path):
     assert monitor_curated_tables(spark, add_rows(tmp_path)).isEmpty()

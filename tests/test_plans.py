@@ -9,10 +9,12 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
+from depotwatch.config import TEMPERATURE
 from depotwatch.plans.archive import history_compaction
 from depotwatch.plans.delivery import lateness
+from depotwatch.plans.monitor import monitor_curated_tables
 from depotwatch.storage.folders import Folder
-from tests.builders import add_rows, at, send
+from tests.builders import add_rows, at, payload, send
 
 
 @pytest.fixture
@@ -51,3 +53,13 @@ def test_compaction_reads_the_appends_once_to_count_and_once_to_copy(
     data_dir, read = add_rows(tmp_path, temperature_history=readings), rows_read_from(out / "appends")
     history_compaction(spark, data_dir, out.path, rows_per_file=rows_per_file)
     assert read.value == 2 * len(readings)
+
+
+def test_a_report_step_reads_its_readings_at_most_twice_and_earlier_ones_once(spark, tmp_path, out, rows_read_from):
+    first_day, second_day = (
+        [(day, second, at(86_400 * day), payload(TEMPERATURE, "G1", 75, at(second))) for second in range(size)]
+        for day, size in enumerate([10, 3])
+    )
+    data_dir, read = add_rows(tmp_path, temperature_topic=first_day + second_day), rows_read_from(out / "readings")
+    monitor_curated_tables(spark, data_dir, out.path)
+    assert read.value == len(first_day) + (2 * len(second_day) + len(first_day))
