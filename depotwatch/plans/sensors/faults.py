sensor_outages: count only the readings within an outage

Symptom: The job shuffled several times as many bytes as the archive holds.
Evidence: On 0.06 GB it wrote 352 MB of shuffle and read 417 MB. All 5.3 million instants went through the four large shuffles of a running count that is needed at the ends of only 11,304 outages.
Fix: Readings are first joined, per sensor and slot of time, to the outages of the warehouse's other sensor, and only those inside one are counted. That join never broadcasts, and copies are removed ahead of it if they crowd a slot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1513 -> 902 s, shuffle 6.16 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.83 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 7205 -> 2126 s, shuffle 44.25 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 5.00 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 285 -> 202 MB; with hot keys, at 1 GB of input CPU 1516 -> 931 s, shuffle 6.02 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.85 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULTS, Settings
-from depotwatch.functions.clock import HOUR, MINUTE, floor_time, micros
-from depotwatch.functions.folds import tally
+from depotwatch.functions.clock import HOUR, MINUTE, floor_multiple, floor_time, micros
+from depotwatch.functions.folds import Fold, tally
 from depotwatch.functions.status import is_kind
 from depotwatch.operators.medians import lower_median, value_counts
 from depotwatch.operators.readings import SENSOR, complete, points
-from depotwatch.operators.series import timeline
+from depotwatch.operators.rows import union_all
+from depotwatch.operators.series import time_stretch, timeline
 from depotwatch.operators.sessions import sessions
 from depotwatch.sources.sizing import sized_to_history
 from depotwatch.sources.tables import history, sensor_history
 from depotwatch.storage.tables import materialize
 
+# A slot of time goes to one task. With more rows than this, as from a frozen clock, copies are worth removing first.
+CROWDED_SLOT_ROWS = 250_000
+
 
 @sized_to_history
 def sensor_outages(
@@ -32,14 +36,16 @@ def sensor_outages(
     """Find each sensor's long silences, and tell a failed sensor from a warehouse that was offline.
 
     ``other_readings`` counts what the warehouse's other sensor sent meanwhile, more than ``margin``
-    from either end. It is the difference of that sensor's running count at the two ends.
+    from either end. It is the difference of that sensor's running count at the two ends. Readings
+    outside all silences cancel out of that difference, so they are dropped before they are counted.
     """
     readings = complete(history(spark, data_dir, settings))
     next_start = F.lead("started_at").over(Window.partitionBy(*SENSOR).orderBy("started_at"))
-    pauses = sessions(readings, SENSOR, silence).select(
-        *SENSOR, F.col("ended_at").alias("silent_from"), next_start.alias("silent_until")
+    spells = materialize(
+        sessions(readings, SENSOR, silence, {"fullest_slot": _fullest_slot()}).withColumn("silent_until", next_start)
     )
-    outages = materialize(pauses.where(F.col("silent_until").isNotNull()))
+    pauses = spells.select(*SENSOR, F.col("ended_at").alias("silent_from"), "silent_until")
+    outages = pauses.where(F.col("silent_until").isNotNull())
 
     def end(at: Column, sign: int) -> Column:
         return F.struct(at.alias("at"), F.lit(sign).alias("sign"))
@@ -53,7 +59,12 @@ def sensor_outages(
         "gudang_id",
         F.inline(F.array(end(opening, -1), end(closing, 1))),
     )
-    counted = timeline(settings, *SENSOR).as_of(ends, points(readings), {"heard": tally()})
+    spans = outages.select(other_kind.alias("kind"), "gudang_id", opening.alias("since"), closing.alias("until"))
+    if not spells.where(F.col("fullest_slot") > CROWDED_SLOT_ROWS).isEmpty():
+        readings = readings.dropDuplicates([*SENSOR, "event_time"])
+    width = min(micros(silence), micros(settings.stretch) or time_stretch(spark))
+    meanwhile = _within(readings, _while_reporting(spans, spells), width)
+    counted = timeline(settings, *SENSOR).as_of(ends, points(meanwhile), {"heard": tally()})
     heard_between = F.sum(F.col("sign") * F.coalesce("heard", F.lit(0)))
     return counted.groupBy("outage").agg(heard_between.alias("other_readings")).select("outage.*", "other_readings")
 
@@ -119,3 +130,35 @@ def temperature_drift(
     )
     drifting = (F.col("excess") > alarm_above).alias("drifting")
     return charted.select("gudang_id", "hour_start", "hour_median", "baseline", "excess", drifting)
+
+
+def _fullest_slot() -> Fold:
+    """The most rows in one slot of a session: a slot counts its rows, and a session takes the highest count."""
+    return Fold(lambda counts: F.coalesce(F.max(counts), F.count("*")), F.lit(None).cast("bigint"))
+
+
+def _while_reporting(spans: DataFrame, spells: DataFrame) -> DataFrame:
+    """The parts of each sensor's ``spans`` that lie in its ``spells`` of reporting.
+
+    A wrong clock makes a span of decades. Its parts are no longer than the time in which the sensor has readings.
+    """
+    reporting = spells.select(
+        *SENSOR, F.unix_micros("started_at").alias("since"), F.unix_micros("ended_at").alias("until")
+    )
+    # An overlap begins with the later of two periods, and lasts no further than the earlier one reaches.
+    earlier = Window.partitionBy(*SENSOR).orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    periods = union_all([spans, reporting]).withColumn("reached", F.max("until").over(earlier))
+    return periods.where("since <= reached").select(*SENSOR, "since", F.least("until", "reached").alias("until"))
+
+
+def _within(readings: DataFrame, spans: DataFrame, width: int) -> DataFrame:
+    """The readings in each of their sensor's ``spans``, from ``since`` to ``until`` in microseconds, both included.
+
+    The two meet per slot of ``width`` microseconds, which spreads a busy sensor over all tasks.
+    """
+    at = F.unix_micros("event_time")
+    slots = spans.withColumn("slot", F.explode(F.sequence(floor_multiple("since", width), "until", F.lit(width))))
+    same_slot = [floor_multiple(at, width) == slots["slot"], *(readings[key] == slots[key] for key in SENSOR)]
+    # The slots grow with the archive, and Spark's estimate of their size ignores the explode: never broadcast them.
+    inside = readings.join(slots.hint("merge"), [*same_slot, at.between(slots["since"], slots["until"])])
+    return inside.select(readings["*"])
